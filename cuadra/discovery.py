@@ -35,7 +35,8 @@ def _functions_taking(parameters: list[str]) -> dict[str, Callable]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in functions:
                 declared = inspect.signature(function).parameters.values()
                 leading = [p.name for p in declared if p.kind is not p.KEYWORD_ONLY]
                 if function.__module__ == module.name and name[0] != "_" and leading == parameters:

@@ -37,8 +37,9 @@ def tax_id(number: ColumnOrName, check_digit: ColumnOrName) -> Column:
 
 def grouped_id(number: ColumnOrName, min_digits: int = 1) -> Column:
     """An id with thousands commas, zero-padded to ``min_digits``, like ``07,654,321``."""
-    digits = F.format_string(f"%0{min_digits}d", as_column(number))
-    return F.regexp_replace(digits, r"(?<=\d)(?=(\d{3})+$)", ",")
+    digits = F.format_number(as_column(number), 0)
+    zeros = f"{10**min_digits - 1:,}".replace("9", "0")
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(len(zeros))), zeros)
 
 
 def title_case(text: ColumnOrName) -> Column:

@@ -54,10 +54,10 @@ def screen(
     return checked.select(*rows.columns, names_that_apply(faults).alias(REASONS))
 
 
-def rule_violations(rows: DataFrame, row_key: str, rules: Sequence[RowRule]) -> DataFrame:
+def rule_violations(rows: DataFrame, keys: Sequence[str], rules: Sequence[RowRule]) -> DataFrame:
     """One row per rule and row that breaks it, from one scan; copies of a row count once.
 
-    The columns are ``row_key``, ``rule_name`` and ``column_name``, and for a limit also what is
+    The columns are the ``keys``, ``rule_name`` and ``column_name``, and for a limit also what is
     ``allowed`` and the ``actual`` measure.
     """
 
@@ -74,7 +74,7 @@ def rule_violations(rows: DataFrame, row_key: str, rules: Sequence[RowRule]) ->
     return (
         without_blanks(rows)
         .where(any_of(rule.broken() for rule in rules))
-        .select(F.col(row_key).alias("row_key"), F.inline(F.array(*map(finding, rules))))
+        .select(*keys, F.inline(F.array(*map(finding, rules))))
         .where("_broken")
         .drop("_broken")
         .distinct()
@@ -148,8 +148,10 @@ def audit(rows: DataFrame, constraints: Sequence[Constraint], tables: Tables) ->
         if isinstance(constraint, RowRule):
             rule_lines.append(line(constraint, F.count_if(constraint.broken())))
             continue
-        is_primary = isinstance(constraint, PrimaryKey)
-        keys = faulty_keys(rows, constraint) if is_primary else orphan_keys(rows, constraint, tables)
+        if isinstance(constraint, PrimaryKey):
+            keys = faulty_keys(rows, constraint)
+        else:
+            keys = orphan_keys(rows, constraint, tables)
         parts.append(summarised(keys, line(constraint, total("row_count"))))
     if rule_lines:
         parts.append(summarised(without_blanks(rows), *rule_lines))

@@ -29,7 +29,7 @@ def chains(rows: DataFrame, key: str, parent: str) -> DataFrame:
 
 
 def subtree_totals(rows: DataFrame, key: str, parent: str, amount: str) -> DataFrame:
-    """For each row with descendants: ``children``, ``descendants``, ``levels`` and ``amount_below``.
+    """For each parent: its ``children``, ``descendants``, ``levels`` and ``amount_below``.
 
     Rows in or below a loop are left out. In pass k every row hands what it has gathered, its own
     amount included, to its ancestor 2**k steps up. A distance is a sum of powers of two in exactly

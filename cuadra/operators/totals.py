@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cuadra.functions.columns import ColumnOrName
@@ -25,13 +25,16 @@ def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def control_totals(rows: DataFrame, **amounts: ColumnOrName) -> DataFrame:
     """One row with ``row_count`` and the sum of each amount, 0 if there is nothing to sum."""
-    sums = (total(amount).alias(name) for name, amount in amounts.items())
-    return rows.agg(F.count("*").alias("row_count"), *sums)
+    return rows.agg(*_count_and_sums(amounts))
+
 
+def observe_totals(rows: DataFrame, **amounts: ColumnOrName) -> tuple[DataFrame, Observation]:
+    """The same rows, and their :func:`control_totals` once they have been written.
 
-def control_figures(rows: DataFrame, **amounts: ColumnOrName) -> Figures:
-    """:func:`control_totals` as plain values, for the report of a job."""
-    return control_totals(rows, **amounts).first().asDict()
+    Write them directly: only in the last stage does Spark count a repeated task just once.
+    """
+    observation = Observation()
+    return rows.observe(observation, *_count_and_sums(amounts)), observation
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,3 +55,8 @@ def reconcile(source: DataFrame, output: DataFrame) -> DataFrame:
     return count_each(source_rows=source, output_rows=output).withColumns(
         {"missed_rows": missed, "is_complete": (F.col("source_rows") > 0) & (missed == 0)}
     )
+
+
+def _count_and_sums(amounts: Mapping[str, ColumnOrName]) -> list[Column]:
+    sums = (total(amount).alias(name) for name, amount in amounts.items())
+    return [F.count("*").alias("row_count"), *sums]

@@ -46,10 +46,10 @@ def approx_active_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("nro_tarjeta", month_of("fecha_transaccion").alias("month"))
     )
     cards = source.table("tarjeta_cliente").select("nro_tarjeta", "numrun").dropna()
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("ALL"))
+    periods = [F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("ALL")]
     return (
         distinct_sketches(lookup(uses, cards, "nro_tarjeta"), "month", "numrun")
-        .select(F.explode(periods).alias("period_key"), "sketch")
+        .select(F.explode(F.array(*periods)).alias("period_key"), "sketch")
         .groupBy("period_key")
         .agg(distinct_estimate("sketch").alias("holders_estimate"))
     )

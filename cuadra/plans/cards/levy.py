@@ -1,14 +1,12 @@
 """The regulatory levy on cash advances, a percentage that goes by amount bracket."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.functions.dates import in_year, month_of
 from cuadra.functions.money import percent_of, total, whole
 from cuadra.operators.joins import join_bracket
-from cuadra.operators.totals import Figures, control_figures
+from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.cards.transactions import (
     CASH_TYPES,
@@ -16,12 +14,11 @@ from cuadra.plans.cards.transactions import (
     month_key,
     once_with_holder,
 )
+from cuadra.plans.trial import trial_run
 from cuadra.sources.catalog import Catalog
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import PublishRefused, Store
 
-log = logging.getLogger(__name__)
-
 # An amount below, between or above the brackets pays the rate of the bracket that starts here.
 FALLBACK_BRACKET_START = 600_001
 
@@ -78,46 +75,38 @@ def rebuild_levy(source: Extracts, target: Store, *, year: int) -> Figures:
     """
     unassigned = F.when(F.col("numrun").isNull(), "UNKNOWN_CARD_OR_HOLDER")
     advances = levies_of_year(source, year).withColumn("reason", unassigned)
+    lacks_levy = F.col("levy").isNull() & F.col(LEVIED_AMOUNT).isNotNull()
     with target.release() as release:
-        detail, others = release.split(advances, "reason", "levy_detail", "advances_without_holder")
-        lacks_levy = F.col("levy").isNull() & F.col(LEVIED_AMOUNT).isNotNull()
-        figures = control_figures(
-            detail,
+        detail, others = release.split(
+            advances,
+            "reason",
+            "levy_detail",
+            "advances_without_holder",
             total_amount=LEVIED_AMOUNT,
             total_levy="levy",
             amounts_without_levy=lacks_levy.cast("int"),
         )
-        if figures["amounts_without_levy"]:
-            _require_one_bracket(detail.where(lacks_levy), source.catalog)
-        summary = monthly_levy(detail.unionByName(others.drop("reason")))
-        monthly = release.replace("levy_monthly", summary)
-    return {**figures, "monthly_rows": monthly.count()}
+        release.replace("levy_monthly", monthly_levy(detail.unionByName(others.drop("reason"))))
+        if release.figures["levy_detail"]["amounts_without_levy"]:
+            unlevied = with_levy(detail.where(lacks_levy), source.catalog)
+            if faulty := unlevied.where(F.col("brackets_applying") != 1).count():
+                reason = "Amounts lie in two brackets or lack their fallback"
+                raise PublishRefused(release, reason, advances=faulty)
+    return release.figures
 
 
 def advance_levy_detail(
     spark: SparkSession, data_dir: str, *, year: int = PROCESS_DATE.year
 ) -> DataFrame:
     """The levy on every cash advance of the year, also when faulty brackets stop its release."""
-    source, target = Extracts(spark, data_dir), Store.scratch(spark)
-    try:
-        rebuild_levy(source, target, year=year)
-    except PublishRefused as refusal:
-        log.warning("Returning unpublished levies. %s", refusal)
-        return levies_of_year(source, year).where(F.col("numrun").isNotNull())
-    return target.read("levy_detail")
+    return trial_run(rebuild_levy, spark, data_dir, year=year).read("levy_detail")
 
 
 def advance_levy_monthly(
     spark: SparkSession, data_dir: str, *, year: int = PROCESS_DATE.year
 ) -> DataFrame:
     """Advances and levies by month and type, also when faulty brackets stop their release."""
-    source, target = Extracts(spark, data_dir), Store.scratch(spark)
-    try:
-        rebuild_levy(source, target, year=year)
-    except PublishRefused as refusal:
-        log.warning("Returning unpublished levies. %s", refusal)
-        return monthly_levy(levies_of_year(source, year))
-    return target.read("levy_monthly")
+    return trial_run(rebuild_levy, spark, data_dir, year=year).read("levy_monthly")
 
 
 def levy_by_rate(spark: SparkSession, data_dir: str, *, year: int = PROCESS_DATE.year) -> DataFrame:
@@ -139,9 +128,3 @@ def levy_by_rate(spark: SparkSession, data_dir: str, *, year: int = PROCESS_DATE
 def _advances_of_year(source: Extracts, year: int) -> DataFrame:
     of_year = source.table("transaccion_tarjeta").where(in_year("fecha_transaccion", year))
     return cash_advances(of_year, source.catalog)
-
-
-def _require_one_bracket(advances: DataFrame, catalog: Catalog) -> None:
-    faulty = with_levy(advances, catalog).where(F.col("brackets_applying") != 1).count()
-    if faulty:
-        raise PublishRefused("Amounts lie in two brackets or lack a fallback", advances=faulty)

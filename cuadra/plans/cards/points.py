@@ -7,7 +7,7 @@ from cuadra.functions.columns import decode, first_match
 from cuadra.functions.dates import in_year, month_of
 from cuadra.functions.money import total
 from cuadra.operators.ordered import running_total
-from cuadra.operators.totals import Figures, count_each
+from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.cards.transactions import (
     ADVANCE,
@@ -17,6 +17,7 @@ from cuadra.plans.cards.transactions import (
     month_key,
     once_with_holder,
 )
+from cuadra.plans.trial import trial_run
 from cuadra.sources.catalog import Catalog
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Store
@@ -80,26 +81,22 @@ def rebuild_points(source: Extracts, target: Store, *, year: int) -> Figures:
     with target.release() as release:
         earned = points_of_year(source, year).select(*DETAIL_COLUMNS)
         detail = release.replace("points_detail", earned)
-        monthly = release.replace("points_monthly", monthly_points(detail))
-    return count_each(detail_rows=detail, monthly_rows=monthly).first().asDict()
+        release.replace("points_monthly", monthly_points(detail))
+    return release.figures
 
 
 def card_points_detail(
     spark: SparkSession, data_dir: str, *, year: int = PROCESS_DATE.year
 ) -> DataFrame:
     """The loyalty points of every card transaction of the year."""
-    target = Store.scratch(spark)
-    rebuild_points(Extracts(spark, data_dir), target, year=year)
-    return target.read("points_detail")
+    return trial_run(rebuild_points, spark, data_dir, year=year).read("points_detail")
 
 
 def card_points_monthly(
     spark: SparkSession, data_dir: str, *, year: int = PROCESS_DATE.year
 ) -> DataFrame:
     """Amounts and points of the year by month, for purchases and both kinds of advance."""
-    target = Store.scratch(spark)
-    rebuild_points(Extracts(spark, data_dir), target, year=year)
-    return target.read("points_monthly")
+    return trial_run(rebuild_points, spark, data_dir, year=year).read("points_monthly")
 
 
 def late_rows_restatement(

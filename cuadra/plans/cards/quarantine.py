@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from cuadra.operators.checks import REASONS, names_that_apply
 from cuadra.operators.skew import lookup
-from cuadra.operators.totals import Figures, count_each
+from cuadra.operators.totals import Figures
 from cuadra.plans.cards.transactions import TRANSACTION_KEY
 from cuadra.plans.customers.identity import by_national_id
+from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import PublishRefused, Store
 
@@ -19,7 +20,8 @@ def screened_transactions(source: Extracts) -> DataFrame:
     cards = lookup(source.table("tarjeta_cliente"), customers, "numrun", "left").select(
         "nro_tarjeta", F.col("is_customer").isNotNull().alias("has_holder")
     )
-    carded = lookup(raw.dropDuplicates(TRANSACTION_KEY), cards, "nro_tarjeta", "left", keys_like=raw)
+    distinct = raw.dropDuplicates(TRANSACTION_KEY)
+    carded = lookup(distinct, cards, "nro_tarjeta", "left", keys_like=raw)
     faults = {
         "NO_DATE": F.isnull("fecha_transaccion"),
         "NO_AMOUNT": F.isnull("monto_transaccion") | F.isnull("monto_total_transaccion"),
@@ -32,23 +34,24 @@ def screened_transactions(source: Extracts) -> DataFrame:
 
 
 def quarantine_transactions(source: Extracts, target: Store) -> Figures:
-    """Replace ``clean_transactions`` and ``quarantined_transactions``, checking that none is lost."""
+    """Replace ``clean_transactions`` and ``quarantined_transactions``.
+
+    Refuses to publish unless the two stored tables together hold every distinct transaction.
+    """
     with target.release() as release:
         clean, quarantined = release.split(
             screened_transactions(source), REASONS, "clean_transactions", "quarantined_transactions"
         )
-        received = source.table("transaccion_tarjeta").dropDuplicates(TRANSACTION_KEY)
-        counts = count_each(received=received, accepted=clean, quarantined=quarantined).first()
-        if counts.received != counts.accepted + counts.quarantined:
-            raise PublishRefused("Transactions were lost or repeated", **counts.asDict())
-    return counts.asDict()
+        screened = sum(written["row_count"] for written in release.figures.values())
+        stored = clean.unionByName(quarantined.drop(REASONS)).count()
+        if stored != screened:
+            raise PublishRefused(release, "Rows were lost", screened=screened, stored=stored)
+    return release.figures
 
 
 def transaction_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each card transaction is accepted or quarantined, with all its reasons."""
-    target = Store.scratch(spark)
-    quarantine_transactions(Extracts(spark, data_dir), target)
-    stored = target.current()
+    stored = trial_run(quarantine_transactions, spark, data_dir)
     return (
         stored.read("quarantined_transactions")
         .unionByName(stored.read("clean_transactions"), allowMissingColumns=True)

@@ -42,7 +42,7 @@ def spending_habits(source: Extracts) -> DataFrame:
 
 
 def with_segments(habits: DataFrame, segments: int) -> DataFrame:
-    """Add a k-means ``segment`` over log frequency, log amount and cash share, each standardised."""
+    """Add a k-means ``segment`` over standardised log frequency, log amount and cash share."""
     habits = materialize(habits)
     measures = [F.log("transactions"), F.log("mean_amount"), F.col("cash_share")]
     scaled = _standardised(habits, measures)

@@ -4,7 +4,8 @@ WITH advances AS (
            coalesce(
                (SELECT list(porcentaje) FROM catalogo
                 WHERE campo = 'tramo_aporte' AND t.monto_total_transaccion BETWEEN desde AND hasta),
-               (SELECT list(porcentaje) FROM catalogo WHERE campo = 'tramo_aporte' AND desde = 600001)
+               (SELECT list(porcentaje) FROM catalogo
+                WHERE campo = 'tramo_aporte' AND desde = 600001)
            ) AS rates
     FROM (SELECT DISTINCT * FROM transaccion_tarjeta) t
     JOIN tarjeta_cliente USING (nro_tarjeta)

@@ -1,6 +1,7 @@
 SELECT nro_tarjeta, concat(numrun, '-', dvrun) AS rut,
        date_sub('year', fecha_nacimiento, DATE '2025-12-15') AS age,
-       replace(format('${:,}', round(cupo_disponible_compra)::BIGINT), '$-', '-$') AS available_limit,
+       replace(format('${:,}', round(cupo_disponible_compra)::BIGINT), '$-', '-$')
+           AS available_limit,
        k.nombre AS customer_type,
        replace(format('${:,}', round(cupo_anio_pasado)::BIGINT), '$-', '-$') AS last_year_limit
 FROM tarjeta_cliente

@@ -2,7 +2,8 @@ WITH screened AS (
     SELECT t.nro_tarjeta, t.nro_transaccion,
            concat_ws(',',
                if(t.fecha_transaccion IS NULL, 'NO_DATE', NULL),
-               if(t.monto_transaccion IS NULL OR t.monto_total_transaccion IS NULL, 'NO_AMOUNT', NULL),
+               if(t.monto_transaccion IS NULL OR t.monto_total_transaccion IS NULL,
+                  'NO_AMOUNT', NULL),
                if(k.nombre IS NULL, 'UNKNOWN_TYPE', NULL),
                if(card.nro_tarjeta IS NULL, 'UNKNOWN_CARD', NULL),
                if(card.nro_tarjeta IS NOT NULL AND c.numrun IS NULL, 'UNKNOWN_HOLDER', NULL)

@@ -8,9 +8,10 @@ from cuadra.functions.dates import completed_years, in_year
 from cuadra.functions.money import percent_of, whole
 from cuadra.functions.text import full_name, title_case
 from cuadra.operators.skew import lookup
-from cuadra.operators.totals import Figures, control_figures
+from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.customers.identity import NAME_PARTS, by_national_id
+from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Store
 
@@ -67,14 +68,12 @@ def fines_of_year(source: Extracts, year: int) -> DataFrame:
 def rebuild_fines(source: Extracts, target: Store, *, year: int) -> Figures:
     """Replace ``fines`` with those of one year."""
     with target.release() as release:
-        fines = release.replace("fines", fines_of_year(source, year))
-    return control_figures(fines, total_fines="fine")
+        release.replace("fines", fines_of_year(source, year), total_fines="fine")
+    return release.figures
 
 
 def late_payment_fines(
     spark: SparkSession, data_dir: str, *, year: int = PROCESS_DATE.year - 1
 ) -> DataFrame:
     """The fine for every visit paid late in the year, by default last year."""
-    target = Store.scratch(spark)
-    rebuild_fines(Extracts(spark, data_dir), target, year=year)
-    return target.read("fines")
+    return trial_run(rebuild_fines, spark, data_dir, year=year).read("fines")

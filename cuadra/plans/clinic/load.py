@@ -7,6 +7,7 @@ from cuadra.operators.totals import Figures
 from cuadra.plans.customers.identity import NAME_PARTS
 from cuadra.plans.quality import rules
 from cuadra.plans.quality.loading import SUMMARY, TableLoad, load_tables
+from cuadra.plans.trial import trial_run
 from cuadra.sources.catalog import KnownCode
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Store
@@ -21,9 +22,7 @@ def load_clinic(source: Extracts, target: Store) -> Figures:
 
 def clinic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patients, doctors, visits and payments the clinic's load accepts and rejects."""
-    target = Store.scratch(spark)
-    load_clinic(Extracts(spark, data_dir), target)
-    return target.read(SUMMARY)
+    return trial_run(load_clinic, spark, data_dir).read(SUMMARY)
 
 
 def _patients(customers: DataFrame) -> TableLoad:

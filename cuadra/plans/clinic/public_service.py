@@ -9,8 +9,9 @@ from cuadra.functions.columns import first_match
 from cuadra.functions.dates import in_year
 from cuadra.functions.money import zero_if_null
 from cuadra.functions.text import contains_any, full_name, joined, slice_text, tax_id
-from cuadra.operators.totals import Figures, count_each
+from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
+from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Store
 
@@ -73,8 +74,9 @@ def institutional_email(unit: Column, surname: Column, national_id: Column, doma
         F.when(F.length(surname) == 2, surname),
         joined(surname, F.lit("x")),
     )
-    local_part = joined(F.substring(F.trim(unit), 1, 2), from_surname, slice_text(national_id, -3, 3))
-    return F.substring(F.lower(F.concat(local_part, F.lit(f"@{domain}"))), 1, EMAIL_LENGTH)
+    from_unit, from_id = F.substring(F.trim(unit), 1, 2), slice_text(national_id, -3, 3)
+    address = joined(from_unit, from_surname, from_id, F.lit(f"@{domain}"))
+    return F.substring(F.lower(address), 1, EMAIL_LENGTH)
 
 
 def assign_doctors(doctors: DataFrame, workloads: DataFrame, domain: str) -> DataFrame:
@@ -109,19 +111,21 @@ def rebuild_assignments(
     doctors = doctors_in_units(source)
     with target.release() as release:
         workloads = release.replace("workload", workload(source.table("atencion"), year))
-        assigned = release.replace("assignments", assign_doctors(doctors, workloads, domain))
-    counts = count_each(doctors_read=doctors, doctors_selected=assigned)
-    figures = counts.withColumn("max_visits", peak(workloads).scalar()).first().asDict()
-    if not figures["max_visits"]:
+        release.replace("assignments", assign_doctors(doctors, workloads, domain))
+    max_visits = peak(workloads).first().max_visits
+    if not max_visits:
         log.warning("There were no visits in %d, so no doctor is assigned.", year)
-    return figures
+    return {
+        "doctors_read": doctors.count(),
+        "doctors_selected": release.figures["assignments"]["row_count"],
+        "max_visits": max_visits,
+    }
 
 
 def service_assignment(spark: SparkSession, data_dir: str, *, year: int = _LAST_YEAR) -> DataFrame:
     """The destination of every doctor who had fewer visits in the year than the busiest one."""
-    target = Store.scratch(spark)
-    rebuild_assignments(Extracts(spark, data_dir), target, year=year)
-    return target.read("assignments").drop("email")
+    stored = trial_run(rebuild_assignments, spark, data_dir, year=year)
+    return stored.read("assignments").drop("email")
 
 
 def doctor_emails(

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuadra.operators.totals import Figures, count_each
+from cuadra.operators.totals import Figures
 from cuadra.sources.delimited import UNREADABLE, read_delimited, write_delimited
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.schemas import SCHEMAS
@@ -29,13 +29,14 @@ def import_visits(target: Store, *, folder: str, exported: int) -> Figures:
     """
     records = read_delimited(target.spark, folder, SCHEMAS["atencion"])
     with target.release() as release:
-        loaded, unreadable = release.split(records, UNREADABLE, "visits", "unreadable_visits")
-        counts = count_each(loaded=loaded, unreadable=unreadable).first()
-        figures = {"exported": exported, **counts.asDict()}
-        if counts.loaded + counts.unreadable != exported:
-            raise PublishRefused("The files do not hold the exported records", **figures)
-    if counts.unreadable:
-        log.warning("%d records cannot be read; see unreadable_visits.", counts.unreadable)
+        release.split(records, UNREADABLE, "visits", "unreadable_visits")
+        loaded = release.figures["visits"]["row_count"]
+        unreadable = release.figures["unreadable_visits"]["row_count"]
+        figures = {"exported": exported, "loaded": loaded, "unreadable": unreadable}
+        if loaded + unreadable != exported:
+            raise PublishRefused(release, "The files do not hold the exported records", **figures)
+    if unreadable:
+        log.warning("%d records cannot be read; see unreadable_visits.", unreadable)
     return figures
 
 

@@ -11,6 +11,7 @@ from cuadra.operators.totals import Figures, stack_labelled
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.closing.year_end import FINES, LEVY, POINTS, PUBLIC_SERVICE, close_year
 from cuadra.plans.lending.rewards import award_rewards
+from cuadra.plans.trial import trial_run
 from cuadra.runtime.session import side_by_side
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.fixed_width import Cell, Listing, write_listing
@@ -141,9 +142,8 @@ def job_listings_export(
     spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE
 ) -> DataFrame:
     """Run the rewards and yearly jobs, export their listings and return the lines of the files."""
-    source, target = Extracts(spark, data_dir), Store.scratch(spark)
-    award_rewards(source, target.child(REWARDS_JOB))
-    close_year(source, target, as_of=as_of)
+    target = Store(spark, trial_run(close_year, spark, data_dir, as_of=as_of).path)
+    award_rewards(Extracts(spark, data_dir), target.child(REWARDS_JOB))
     folders = export_listings(target)
     lines = {name: spark.read.text(folder).toDF("text_line") for name, folder in folders.items()}
     return stack_labelled(lines, "listing")

@@ -14,9 +14,10 @@ from cuadra.plans.cards.levy import rebuild_levy
 from cuadra.plans.cards.points import rebuild_points
 from cuadra.plans.clinic.fines import rebuild_fines
 from cuadra.plans.clinic.public_service import rebuild_assignments
+from cuadra.plans.trial import trial_run
 from cuadra.runtime.session import side_by_side
 from cuadra.sources.extracts import Extracts
-from cuadra.sources.store import Store
+from cuadra.sources.store import PublishRefused, Snapshot, Store
 
 
 @dataclass(frozen=True)
@@ -30,10 +31,10 @@ class YearlyJob:
     base: str
     result: str | None = None
 
-    def control_totals(self, target: Store) -> DataFrame:
+    def control_totals(self, stored: Snapshot) -> DataFrame:
         """Row count and totals of the stored table."""
         result = F.lit(None) if self.result is None else total(self.result)
-        return target.read(self.table).agg(
+        return stored.read(self.table).agg(
             F.count("*").alias("row_count"),
             total(self.base).cast(MONEY_TOTAL).alias("base_total"),
             result.cast("long").alias("result_total"),
@@ -62,29 +63,34 @@ def close_year(
     """Run the yearly jobs, each into ``<target>/<job name>``, and publish ``control_totals``.
 
     A finished job is recorded, so after a stop the same call runs only the others. To close a
-    date afresh, say after late rows have arrived, raise ``attempt``.
+    date afresh, say after late rows have arrived, raise ``attempt``. If a job refuses to publish,
+    the others still finish, and then the close refuses too.
     """
     run = f"{as_of}, attempt {attempt}"
+    reports: Figures = {}
+    refusals: Figures = {}
 
-    def finish(job: YearlyJob) -> Figures:
+    def finish(job: YearlyJob) -> tuple[str, DataFrame]:
         own = target.child(job.name)
-        if own.current().marks.get("closed") == run:
-            return {"finished_earlier": True}
-        figures = job.rebuild(source, own, year=as_of.year - job.years_back)
-        with own.release() as release:
-            release.marks["closed"] = run
-        return figures
-
-    reports = side_by_side(source.spark, finish, jobs)
-    totals = {job.name: job.control_totals(target.child(job.name)) for job in jobs}
+        if own.current().marks.get("closed") != run:
+            try:
+                reports[job.name] = job.rebuild(source, own, year=as_of.year - job.years_back)
+            except PublishRefused as refusal:
+                refusals[job.name] = str(refusal)
+                return job.name, job.control_totals(refusal.draft)
+            with own.release() as release:
+                release.marks["closed"] = run
+        return job.name, job.control_totals(own.current())
+
+    totals = dict(side_by_side(source.spark, finish, jobs))
     with target.release() as release:
         release.replace("control_totals", stack_labelled(totals, "job_name"))
+        if refusals:
+            raise PublishRefused(release, "Not every job has published", **refusals)
         release.marks["closed"] = run
-    return {job.name: report for job, report in zip(jobs, reports, strict=True)}
+    return reports
 
 
 def year_end_close(spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE) -> DataFrame:
     """The control totals of the four yearly jobs, taken from the tables that they stored."""
-    target = Store.scratch(spark)
-    close_year(Extracts(spark, data_dir), target, as_of=as_of)
-    return target.read("control_totals")
+    return trial_run(close_year, spark, data_dir, as_of=as_of).read("control_totals")

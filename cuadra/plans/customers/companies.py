@@ -10,8 +10,9 @@ from cuadra.functions.dates import completed_years, in_year
 from cuadra.functions.money import MONEY, rounded_quotient, zero_if_null
 from cuadra.functions.text import blank_as_null, tax_id
 from cuadra.operators.joins import join_child_totals
-from cuadra.operators.totals import Figures, control_figures
+from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
+from cuadra.plans.trial import trial_run
 from cuadra.sources.clustered import Clustering
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Store
@@ -73,7 +74,7 @@ def store_engagements(source: Extracts, target: Store) -> Figures:
     )
     with target.release() as release:
         ENGAGEMENT_LAYOUT.write(engagements, release, "engagements")
-    return control_figures(release.read("engagements"))
+    return {"engagements": {"row_count": release.read("engagements").count()}}
 
 
 def find_engagements(target: Store, **values: object) -> DataFrame:
@@ -113,10 +114,9 @@ def company_tiers(
 
 def engagement_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the engagements by year and status, and describe each part of the written table."""
-    target = Store.scratch(spark)
-    store_engagements(Extracts(spark, data_dir), target)
     return (
-        target.read("engagements")
+        trial_run(store_engagements, spark, data_dir)
+        .read("engagements")
         .groupBy("end_year", "estado")
         .agg(
             F.count("*").alias("row_count"),

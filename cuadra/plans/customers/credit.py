@@ -65,7 +65,10 @@ def customer_credit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         REGULAR: joined(F.lit(f"{REGULAR}: Saldo "), whole(balance)),
         CRITICAL: joined(F.lit(f"{CRITICAL}: "), percent_used, F.lit("% usado")),
     }
-    risks = [(balance > limit, "SOBREPASA LÍMITE"), (use_beyond(HIGH_RISK_ABOVE) > 0, "ALTO RIESGO")]
+    risks = [
+        (balance > limit, "SOBREPASA LÍMITE"),
+        (use_beyond(HIGH_RISK_ABOVE) > 0, "ALTO RIESGO"),
+    ]
     emails = [(mail.isNull(), NO_EMAIL), (is_email(mail), mail)]
     customers = source.table("cliente").where((F.col("estado") == ACTIVE) & (limit > 0))
     return (

@@ -49,7 +49,8 @@ def email_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 def postal_only_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who have an address but neither a telephone nor a mobile number."""
     by_post = F.isnull("telefono") & F.isnull("celular") & blank_as_null("direccion").isNotNull()
-    return _customers(spark, data_dir).where(by_post).select("nro_cliente", "direccion", "codcomuna")
+    customers = _customers(spark, data_dir)
+    return customers.where(by_post).select("nro_cliente", "direccion", "codcomuna")
 
 
 def contact_sheet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,11 +29,9 @@ def customer_position(
         credit_requested=F.sum("monto_solicitado"),
         open_balance=F.sum("open_balance").cast(MONEY_TOTAL),
     )
-    return (
-        borrowing.join(_spending_by_holder(source, year), "numrun", "left")
-        .withColumns({name: zero_if_null(name) for name in ("cards", "transactions", "card_amount")})
-        .drop("numrun")
-    )
+    zeroed = {name: zero_if_null(name) for name in ("cards", "transactions", "card_amount")}
+    spending = _spending_by_holder(source, year)
+    return borrowing.join(spending, "numrun", "left").withColumns(zeroed).drop("numrun")
 
 
 def _loans_with_balance(source: Extracts) -> DataFrame:

@@ -3,7 +3,8 @@ WITH companies AS (
            date_sub('year', empresa.fecha_inicio_actividades, DATE '2025-12-15') AS age_years,
            coalesce(empresa.iva_declarado, 0) AS vat,
            (SELECT count(DISTINCT id_asesoria) FROM asesoria a
-            WHERE id_empresa = nro_cliente AND a.estado = 'TERMINADA' AND year(fecha_termino) = 2024)
+            WHERE id_empresa = nro_cliente AND a.estado = 'TERMINADA'
+              AND year(fecha_termino) = 2024)
                AS engagements
     FROM cliente
     WHERE empresa.fecha_inicio_actividades IS NOT NULL

@@ -1,7 +1,8 @@
 WITH companies AS (
     SELECT (coalesce(empresa.iva_declarado, 0)::DECIMAL(24, 2) * 100)::HUGEINT AS vat_cents,
            (SELECT count(DISTINCT id_asesoria) FROM asesoria a
-            WHERE id_empresa = nro_cliente AND a.estado = 'TERMINADA' AND year(fecha_termino) = 2024)
+            WHERE id_empresa = nro_cliente AND a.estado = 'TERMINADA'
+              AND year(fecha_termino) = 2024)
                AS finished
     FROM cliente
     WHERE empresa.fecha_inicio_actividades <= DATE '2024-12-15'

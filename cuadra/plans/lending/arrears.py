@@ -65,10 +65,11 @@ def arrears_ageing(spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_
 def credit_freeze(
     spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE, grace_days: int = 90
 ) -> DataFrame:
-    """Store credit after blocking the borrowers in long arrears and capping them at what they owe."""
+    """All store accounts, with those of borrowers in long arrears blocked at what they owe."""
     source = Extracts(spark, data_dir)
     long_overdue = overdue(source.table("cuota_credito"), as_of - timedelta(grace_days))
     debtors = source.table("credito_cliente").join(long_overdue.select(LOAN).distinct(), LOAN)
     accounts = source.table("cliente").select("nro_cliente", "estado", "credito", "saldo")
-    frozen = {"estado": F.lit(BLOCKED), "credito": F.least("credito", F.greatest("saldo", F.lit(0)))}
+    owed = F.greatest("saldo", F.lit(0))
+    frozen = {"estado": F.lit(BLOCKED), "credito": F.least("credito", owed)}
     return update_by_key(accounts, debtors, ["nro_cliente"], frozen)

@@ -15,9 +15,10 @@ from cuadra.functions.dates import in_year, shift_months
 from cuadra.functions.money import MONEY
 from cuadra.operators.changes import update_by_key
 from cuadra.operators.skew import lookup
-from cuadra.operators.totals import Figures, count_each
+from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.lending.schedule import INSTALLMENT_KEY, LOAN, distinct_installments
+from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.literal import literal_table
 from cuadra.sources.store import Store
@@ -138,23 +139,21 @@ def apply_deferrals(source: Extracts, target: Store, *, as_of: date) -> Figures:
     requests = source.table("solicitud_cliente")
     with target.release() as release:
         if "granted_requests" in release.tables:
-            release.append("booked_requests", _booked(release.read("granted_requests"), installments))
+            booked = _booked(release.read("granted_requests"), installments)
+            release.append("booked_requests", booked)
             requests = requests.join(release.read("booked_requests"), "id_solicitud", "left_anti")
         judged = judge_requests(requests, loans, installments)
-        granted, rejected = release.split(judged, "reason", "granted_requests", "rejected_requests")
-        schedule = release.replace(
-            "schedule", deferred_schedule(distinct_installments(source), granted, loans, as_of)
-        )
-    return count_each(granted=granted, rejected=rejected, installments=schedule).first().asDict()
+        granted, _ = release.split(judged, "reason", "granted_requests", "rejected_requests")
+        schedule = deferred_schedule(distinct_installments(source), granted, loans, as_of)
+        release.replace("schedule", schedule)
+    return release.figures
 
 
 def defer_installments(
     spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE
 ) -> DataFrame:
     """The loan schedule after all valid deferral requests, each row with what happened to it."""
-    target = Store.scratch(spark)
-    apply_deferrals(Extracts(spark, data_dir), target, as_of=as_of)
-    return target.read("schedule")
+    return trial_run(apply_deferrals, spark, data_dir, as_of=as_of).read("schedule")
 
 
 def deferral_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

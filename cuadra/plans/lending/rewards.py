@@ -13,8 +13,9 @@ from cuadra.functions.money import exact, whole
 from cuadra.functions.text import full_name, tax_id
 from cuadra.operators.changes import replace_by_key
 from cuadra.operators.joins import FOUND, join_child_totals, join_exactly_one
-from cuadra.operators.totals import Figures, control_figures
+from cuadra.operators.totals import Figures
 from cuadra.plans.customers.identity import NAME_PARTS
+from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Store
 
@@ -67,8 +68,9 @@ def serve_requests(requests: DataFrame, source: Extracts, target: Store, rate: D
         served, _ = release.split(matches, "reason", "served_requests", "unserved_requests")
         fresh = rewards_for(served, source, rate)
         stored = release.read_or_empty("rewards", like=fresh)
-        rewards = release.replace("rewards", replace_by_key(stored, fresh, ["nro_cliente"]))
-    return control_figures(rewards, total_credit="total_credit", total_reward="reward")
+        rewards = replace_by_key(stored, fresh, ["nro_cliente"])
+        release.replace("rewards", rewards, total_credit="total_credit", total_reward="reward")
+    return release.figures
 
 
 def award_rewards(source: Extracts, target: Store, *, rate: Decimal = REWARD_RATE) -> Figures:
@@ -80,9 +82,7 @@ def loyalty_rewards(
     spark: SparkSession, data_dir: str, *, rate: Decimal = REWARD_RATE
 ) -> DataFrame:
     """The reward of every customer whom a request names unambiguously."""
-    target = Store.scratch(spark)
-    award_rewards(Extracts(spark, data_dir), target, rate=rate)
-    return target.read("rewards")
+    return trial_run(award_rewards, spark, data_dir, rate=rate).read("rewards")
 
 
 def reward_request_matches(spark: SparkSession, data_dir: str) -> DataFrame:

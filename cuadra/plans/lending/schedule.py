@@ -10,6 +10,7 @@ from cuadra.functions.money import amount_text, total, zero_if_null
 from cuadra.operators.rows import latest_per_key
 from cuadra.operators.skew import lookup
 from cuadra.operators.totals import Figures, control_totals
+from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.fixed_width import Cell, fixed_width_line, write_lines
 from cuadra.sources.store import Store
@@ -57,10 +58,9 @@ def schedule_lines(
     spark: SparkSession, data_dir: str, *, layout: Sequence[Cell] = SCHEDULE_LAYOUT
 ) -> DataFrame:
     """Export all installments as fixed-width text, and return each one's key with its line."""
-    source = Extracts(spark, data_dir)
-    export_schedule(source, Store.scratch(spark), layout=layout)
+    trial_run(export_schedule, spark, data_dir, layout=layout)
     line = fixed_width_line(layout).alias("text_line")
-    return distinct_installments(source).select(*INSTALLMENT_KEY, line)
+    return distinct_installments(Extracts(spark, data_dir)).select(*INSTALLMENT_KEY, line)
 
 
 def installment_statement(spark: SparkSession, data_dir: str) -> DataFrame:

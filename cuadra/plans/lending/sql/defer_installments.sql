@@ -11,7 +11,8 @@ WITH rates (cod_credito, cuotas_postergar, rate) AS (
     SELECT nro_solic_credito, cuotas_postergar, last_number, last_due,
            round(last_value::DECIMAL(28, 2) * (1 + rate), 2)::DECIMAL(18, 2) AS new_value,
            (SELECT count(*) > 1 FROM credito_cliente other
-            WHERE other.nro_cliente = r.nro_cliente AND year(other.fecha_solic_cred) = 2024) AS loyal
+            WHERE other.nro_cliente = r.nro_cliente AND year(other.fecha_solic_cred) = 2024)
+                AS loyal
     FROM solicitud_cliente r
     JOIN credito_cliente l USING (nro_solic_credito)
     JOIN rates USING (cod_credito, cuotas_postergar)

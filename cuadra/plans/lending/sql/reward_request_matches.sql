@@ -1,5 +1,6 @@
 WITH candidates AS (
-    SELECT nro_cliente, upper(concat(pnombre, ' ', snombre, ' ', appaterno, ' ', apmaterno)) AS nombre
+    SELECT nro_cliente, upper(concat(pnombre, ' ', snombre, ' ', appaterno, ' ', apmaterno))
+        AS nombre
     FROM cliente
     WHERE cod_tipo_cliente IN (SELECT codigo FROM catalogo WHERE campo = 'cod_tipo_cliente')
 )

@@ -55,7 +55,8 @@ def check_primary_key(
     def faults(table: str, key: PrimaryKey) -> DataFrame:
         parts = [*map(F.col, key.columns), *[F.lit(None)] * (width - len(key.columns))]
         numbered = (part.alias(f"key_{place}") for place, part in enumerate(parts, 1))
-        return checks.faulty_keys(source.table(table), key).select(*numbered, "problem", "row_count")
+        found = checks.faulty_keys(source.table(table), key)
+        return found.select(*numbered, "problem", "row_count")
 
     return stack_labelled({t: faults(t, key) for t, key in constraints.items()}, "table_name")
 
@@ -126,8 +127,15 @@ def _valid(source: Extracts, table: str) -> DataFrame:
 def _rule_violations(source: Extracts, constraints: RulesByTable) -> DataFrame:
     found = {}
     for table, declared in constraints.items():
-        rows = _valid(source, table)
-        found[table] = checks.rule_violations(rows, rows.columns[0], declared)
+        rows = source.table(table)
+        if table == "venta":
+            # Checking all revisions first keeps the wide rows out of the shuffle.
+            version = ["folio", "revision"]
+            valid = valid_sales(source).select(*version)
+            violations = checks.rule_violations(rows, version, declared).join(valid, version)
+        else:
+            violations = checks.rule_violations(rows, rows.columns[:1], declared)
+        found[table] = violations.drop("revision").withColumnRenamed(rows.columns[0], "row_key")
     return stack_labelled(found, "table_name")
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 
 from cuadra.operators.checks import REASONS, screen
 from cuadra.operators.constraints import ForeignKey, RowRule
-from cuadra.operators.totals import Figures, count_each, stack_labelled
+from cuadra.operators.totals import Figures, count_each
 from cuadra.runtime.session import side_by_side
 from cuadra.sources.extracts import Extracts
-from cuadra.sources.store import PublishRefused, Store
+from cuadra.sources.literal import literal_table
+from cuadra.sources.store import PublishRefused, Release, Store
 
 SUMMARY = "load_summary"
+_SUMMARY_COLUMNS = "table_name string, rows_in bigint, loaded bigint, rejected bigint"
 
 
 @dataclass(frozen=True)
@@ -33,30 +35,32 @@ def load_tables(source: Extracts, target: Store, *stages: Sequence[TableLoad]) -
 
     The tables of a stage load side by side. A foreign key to a table of an earlier stage sees only
     its accepted rows, so a rejected parent rejects its children; any other parent is an extract.
-    Nothing is published unless the written rows add up to the candidates.
+    Nothing is published unless the written files hold as many rows as were screened.
     """
     loaded: dict[str, DataFrame] = {}
-    counts: dict[str, DataFrame] = {}
 
     def parent(name: str) -> DataFrame:
         return loaded[name] if name in loaded else source.table(name)
 
     with target.release() as release:
 
-        def write(table: TableLoad) -> tuple[DataFrame, DataFrame]:
+        def load(table: TableLoad) -> tuple[str, DataFrame]:
             screened = table.complete(screen(table.candidates, table.constraints, parent))
-            return release.split(screened, REASONS, table.name, f"{table.name}_rejected")
+            accepted, _ = release.split(screened, REASONS, table.name, f"{table.name}_rejected")
+            return table.name, accepted
 
         for stage in stages:
-            written = side_by_side(source.spark, write, stage)
-            for table, (accepted, rejected) in zip(stage, written, strict=True):
-                loaded[table.name] = accepted
-                counts[table.name] = count_each(
-                    rows_in=table.candidates, loaded=accepted, rejected=rejected
-                )
-        summary = release.replace(SUMMARY, stack_labelled(counts, "table_name"))
-        lines = [line.asDict() for line in summary.collect()]  # One row per table.
-        figures = {line.pop("table_name"): line for line in lines}
-        if any(line["rows_in"] != line["loaded"] + line["rejected"] for line in lines):
-            raise PublishRefused("The written rows do not add up to the candidates", **figures)
-    return figures
+            loaded.update(side_by_side(source.spark, load, stage))
+        counts = _verified_counts(release)
+        outcomes = ((name, counts[name], counts[f"{name}_rejected"]) for name in loaded)
+        lines = [(name, good + bad, good, bad) for name, good, bad in outcomes]
+        release.replace(SUMMARY, literal_table(source.spark, _SUMMARY_COLUMNS, lines))
+    return release.figures
+
+
+def _verified_counts(release: Release) -> dict[str, int]:
+    screened = {table: written["row_count"] for table, written in release.figures.items()}
+    stored = count_each(**{table: release.read(table) for table in screened}).first().asDict()
+    if stored != screened:
+        raise PublishRefused(release, "Rows were lost", screened=screened, stored=stored)
+    return stored

@@ -1,6 +1,7 @@
 WITH transactions AS (
     SELECT nro_tarjeta IN (SELECT nro_tarjeta FROM tarjeta_cliente JOIN cliente USING (numrun))
-           AND cod_tptran_tarjeta IN (SELECT codigo FROM catalogo WHERE campo = 'cod_tptran_tarjeta')
+           AND cod_tptran_tarjeta
+               IN (SELECT codigo FROM catalogo WHERE campo = 'cod_tptran_tarjeta')
                AS reached
     FROM (SELECT DISTINCT * FROM transaccion_tarjeta)
     WHERE year(fecha_transaccion) = 2025
@@ -10,7 +11,8 @@ WITH transactions AS (
     FROM (SELECT DISTINCT * FROM atencion)
     WHERE year(fecha_pago) = 2024 AND fecha_pago > fecha_venc_pago
 ), staff AS (
-    SELECT id_estado_civil IN (SELECT codigo FROM catalogo WHERE campo = 'id_estado_civil') AS reached
+    SELECT id_estado_civil IN (SELECT codigo FROM catalogo WHERE campo = 'id_estado_civil')
+        AS reached
     FROM empleado
 ), counts (job_name, source_rows, output_rows) AS (
     SELECT 'employee_logins', count(*), count(*) FILTER (reached) FROM staff

@@ -11,6 +11,7 @@ from cuadra.operators.totals import Figures
 from cuadra.plans.quality import rules
 from cuadra.plans.quality.loading import SUMMARY, TableLoad, load_tables
 from cuadra.plans.retail.revisions import lines_of, valid_sales, with_sale_keys
+from cuadra.plans.trial import trial_run
 from cuadra.plans.workforce.roster import FORMAL_NAME
 from cuadra.runtime.scratch import materialize
 from cuadra.sources.catalog import KnownCode
@@ -36,9 +37,7 @@ def load_shop(source: Extracts, target: Store) -> Figures:
 
 def shop_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staff, sellers, products, sales and lines the shop's load accepts and rejects."""
-    target = Store.scratch(spark)
-    load_shop(Extracts(spark, data_dir), target)
-    return target.read(SUMMARY)
+    return trial_run(load_shop, spark, data_dir).read(SUMMARY)
 
 
 def _staff(staff: DataFrame) -> TableLoad:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cuadra.operators.changes import newer_rows, replace_by_key
 from cuadra.operators.ordered import assign_keys, next_key
 from cuadra.operators.rows import latest_per_key
-from cuadra.operators.totals import Figures, control_figures, count_each
+from cuadra.operators.totals import Figures
+from cuadra.plans.trial import trial_run
 from cuadra.runtime.scratch import materialize
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Store
@@ -47,20 +48,20 @@ def merge_sales(batch: DataFrame, target: Store) -> Figures:
     with target.release() as release:
         stored = release.read_or_empty("sales", like=batch)
         changes = release.replace("sale_changes", newer_rows(stored, batch, "folio", "revision"))
-        sales = release.replace("sales", replace_by_key(stored, changes.drop("action"), ["folio"]))
-    return count_each(changed=changes, stored=sales).first().asDict()
+        release.replace("sales", replace_by_key(stored, changes.drop("action"), ["folio"]))
+    return release.figures
 
 
 def upsert_sales(source: Extracts, target: Store) -> Figures:
-    """Merge the sales of an extract, whole or only its latest delivery, into the stored ``sales``."""
+    """Merge the sales of an extract, which may hold just the latest ones, into ``sales``."""
     return merge_sales(source.table("venta"), target)
 
 
 def rebuild_sale_lines(source: Extracts, target: Store) -> Figures:
     """Replace ``sale_lines`` with the lines of all valid sales."""
     with target.release() as release:
-        lines = release.replace("sale_lines", lines_of(valid_sales(source)))
-    return control_figures(lines, total_subtotal="subtotal")
+        release.replace("sale_lines", lines_of(valid_sales(source)), total_subtotal="subtotal")
+    return release.figures
 
 
 def sale_keys(
@@ -75,6 +76,4 @@ def sale_keys(
 
 def sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all valid sales, rebuilt as a flat table."""
-    target = Store.scratch(spark)
-    rebuild_sale_lines(Extracts(spark, data_dir), target)
-    return target.read("sale_lines")
+    return trial_run(rebuild_sale_lines, spark, data_dir).read("sale_lines")

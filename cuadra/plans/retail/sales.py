@@ -201,7 +201,7 @@ def sale_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_payment_plans(spark: SparkSession, data_dir: str, *, parts: int = 3) -> DataFrame:
-    """Each positive sale with VAT, split into equal whole-peso payments; the first takes the rest."""
+    """Each positive sale with VAT, in equal whole-peso payments; the first takes the rest."""
     gross = F.col("gross_amount")
     regular = F.floor(gross.cast("decimal(20,0)") / parts).cast("long")
     return (

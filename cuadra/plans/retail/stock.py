@@ -15,6 +15,7 @@ from cuadra.operators.changes import apply_defaults
 from cuadra.operators.totals import Figures, stack
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.quality.rules import MINIMUM_STOCK
+from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.schemas import SCHEMAS
 from cuadra.sources.store import Store
@@ -41,21 +42,16 @@ def take_deliveries(
 
 
 def record_stock(source: Extracts, target: Store, *, as_of: date) -> Figures:
-    """Append the day's stock levels to ``stock_history``. A day that is there is not added again."""
-    run = f"stock {as_of}"
-    if run not in target.current().marks:
-        levels = source.table("producto").select("id_producto", "stock_actual", "stock_minimo")
-        with target.release() as release:
-            added = release.append("stock_history", levels.withColumn("counted_on", F.lit(as_of)))
-            release.marks[run] = added.count()
-    return {"row_count": target.current().marks[run]}
+    """Append the day's stock levels to ``stock_history``, unless that day is there already."""
+    levels = source.table("producto").select(
+        "id_producto", "stock_actual", "stock_minimo", F.lit(as_of).alias("counted_on")
+    )
+    return target.append_once("stock_history", levels, str(as_of))
 
 
 def stock_history(spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE) -> DataFrame:
     """The stock history after the levels of the process date have been appended to it."""
-    target = Store.scratch(spark)
-    record_stock(Extracts(spark, data_dir), target, as_of=as_of)
-    return target.read("stock_history")
+    return trial_run(record_stock, spark, data_dir, as_of=as_of).read("stock_history")
 
 
 def product_stock_valuation(
@@ -69,7 +65,7 @@ def product_stock_valuation(
     restock_up_to: int = 60,
 ) -> DataFrame:
     """Imported products valued in pesos, with a stock alert, a stock-adjusted price and margin."""
-    stock, price, dollars = F.col("stock_actual"), F.col("precio_unitario"), F.col("valorcompradolar")
+    stock, price, dollars = map(F.col, ("stock_actual", "precio_unitario", "valorcompradolar"))
     cost = dollars * exact(exchange_rate)
     margin = rounded_quotient((price - cost) * 100, cost, 2)
     return (

@@ -9,6 +9,7 @@ from cuadra.operators.totals import Figures
 from cuadra.plans.customers.identity import NAME_PARTS
 from cuadra.plans.quality import rules
 from cuadra.plans.quality.loading import SUMMARY, TableLoad, load_tables
+from cuadra.plans.trial import trial_run
 from cuadra.sources.catalog import KnownCode
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Store
@@ -17,16 +18,14 @@ _OF_LOADED_PERSON = ForeignKey("id_emp", "personal", "id_emp")
 
 
 def load_personnel(source: Extracts, target: Store) -> Figures:
-    """Replace ``personal``, ``personal_idioma`` and ``asignacion_turno``, with their quarantines."""
+    """Replace ``personal``, ``personal_idioma`` and ``asignacion_turno``."""
     staff = source.table("empleado")
     return load_tables(source, target, [_people(staff)], [_languages(staff), _shifts(staff)])
 
 
 def personnel_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people, language skills and shift assignments the load accepts and rejects."""
-    target = Store.scratch(spark)
-    load_personnel(Extracts(spark, data_dir), target)
-    return target.read(SUMMARY)
+    return trial_run(load_personnel, spark, data_dir).read(SUMMARY)
 
 
 def _people(staff: DataFrame) -> TableLoad:

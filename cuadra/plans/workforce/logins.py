@@ -4,7 +4,6 @@ Both are derived from personnel data. User names may collide, and the code is gu
 first-use code to be changed at once, not a secret.
 """
 
-import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +15,11 @@ from cuadra.functions.money import whole
 from cuadra.functions.text import blank_as_null, full_name, joined, slice_text
 from cuadra.operators.totals import Figures, reconcile
 from cuadra.plans import PROCESS_DATE
+from cuadra.plans.trial import trial_run
 from cuadra.sources.catalog import Catalog
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import PublishRefused, Store
 
-log = logging.getLogger(__name__)
-
 NAME_LENGTH = 60
 LOGIN_LENGTH = 20
 # A user name ends in X until this many years of service.
@@ -58,19 +56,13 @@ def rebuild_logins(source: Extracts, target: Store, *, as_of: date) -> Figures:
         logins = release.replace("logins", derive_logins(staff, source.catalog, as_of))
         counts = reconcile(staff, logins).first().asDict()
         if not counts["is_complete"]:
-            raise PublishRefused("Not every employee has a login", **counts)
+            raise PublishRefused(release, "Not every employee has a login", **counts)
     return counts
 
 
 def employee_logins(spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE) -> DataFrame:
     """Every user name that can be derived, also when a missed employee stops their release."""
-    source, target = Extracts(spark, data_dir), Store.scratch(spark)
-    try:
-        rebuild_logins(source, target, as_of=as_of)
-        logins = target.read("logins")
-    except PublishRefused as refusal:
-        log.warning("Returning unpublished logins. %s", refusal)
-        logins = derive_logins(source.table("empleado"), source.catalog, as_of)
+    logins = trial_run(rebuild_logins, spark, data_dir, as_of=as_of).read("logins")
     return logins.drop("initial_code")
 
 

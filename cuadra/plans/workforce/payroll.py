@@ -10,6 +10,7 @@ from cuadra.functions.money import percent_of, percent_text, pesos, whole, zero_
 from cuadra.functions.text import full_name, tax_id
 from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
+from cuadra.plans.trial import trial_run
 from cuadra.sources.catalog import Catalog
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Store
@@ -79,27 +80,20 @@ def printable(statement: DataFrame) -> DataFrame:
 
 def run_payroll(source: Extracts, target: Store, *, as_of: date) -> Figures:
     """Append the run of a process date to ``statement``. A date that is there is not run again."""
-    run = f"payroll {as_of}"
-    if run not in target.current().marks:
-        pay = pay_per_contract(source.table("empleado"), source.catalog)
-        with target.release() as release:
-            added = release.append("statement", pay.withColumn("generated_on", F.lit(as_of)))
-            release.marks[run] = added.count()
-    return {"row_count": target.current().marks[run]}
+    pay = pay_per_contract(source.table("empleado"), source.catalog)
+    return target.append_once("statement", pay.withColumn("generated_on", F.lit(as_of)), str(as_of))
 
 
-def stored_statement(target: Store, as_of: date) -> DataFrame:
-    """The stored run of one process date."""
-    return target.read("statement").where(F.col("generated_on") == as_of).drop("generated_on")
+def run_of(statement: DataFrame, as_of: date) -> DataFrame:
+    """The rows of one process date in the stored statement."""
+    return statement.where(F.col("generated_on") == as_of).drop("generated_on")
 
 
 def payroll_statement(
     spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE
 ) -> DataFrame:
     """Each professional's pay per contract."""
-    target = Store.scratch(spark)
-    run_payroll(Extracts(spark, data_dir), target, as_of=as_of)
-    return stored_statement(target, as_of)
+    return run_of(trial_run(run_payroll, spark, data_dir, as_of=as_of).read("statement"), as_of)
 
 
 def payroll_report(spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE) -> DataFrame:

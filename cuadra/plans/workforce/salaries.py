@@ -49,12 +49,13 @@ def salary_by_category_branch(
         )
     )
     payroll, salaries = F.col("total_salary"), F.col("salaries")
-    mean = rounded_quotient(payroll, salaries, 0).cast("long").alias("avg_salary")
+    figures = ("employees", "avg_salary", "max_salary", "min_salary", "total_salary")
     return (
         source.catalog.named(groups, category="id_categoria_emp", branch="id_sucursal")
         .where(payroll > salaries * exact(min_average))
         .orderBy(F.try_divide(payroll, salaries).desc(), *codes)
-        .select(*codes, "category", "branch", "employees", mean, "max_salary", "min_salary", payroll)
+        .withColumn("avg_salary", rounded_quotient(payroll, salaries, 0).cast("long"))
+        .select(*codes, "category", "branch", *figures)
     )
 
 

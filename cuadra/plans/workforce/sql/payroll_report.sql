@@ -23,7 +23,8 @@ WITH contracts AS (
 )
 SELECT id_emp, contract_no, concat(numrun_emp, '-', dvrun_emp) AS rut,
        concat(pnombre, ' ', appaterno) AS full_name, p.nombre AS profession, texts[1] AS salary,
-       s.nombre AS insurer, rtrim(rtrim(commission_rate::VARCHAR, '0'), '.') || '%' AS commission_pct,
+       s.nombre AS insurer, rtrim(rtrim(commission_rate::VARCHAR, '0'), '.') || '%'
+           AS commission_pct,
        texts[2] AS commission, fee_rate || '%' AS fee_pct, texts[3] AS fee,
        texts[4] AS travel_bonus, texts[5] AS total_pay
 FROM printed

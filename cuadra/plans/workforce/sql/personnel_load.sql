@@ -17,7 +17,8 @@ WITH people AS (
 ), counts (table_name, rows_in, loaded) AS (
     SELECT 'personal', count(*), count(*) FILTER (sound) FROM people
     UNION ALL
-    SELECT 'personal_idioma', count(*), count(DISTINCT (id_emp, id_idioma)) FILTER (sound) FROM skills
+    SELECT 'personal_idioma', count(*), count(DISTINCT (id_emp, id_idioma)) FILTER (sound)
+    FROM skills
     UNION ALL
     SELECT 'asignacion_turno', count(*), count(*) FILTER (sound) FROM shifts
 )

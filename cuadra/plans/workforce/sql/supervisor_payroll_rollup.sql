@@ -8,5 +8,7 @@ WITH RECURSIVE ending AS (
 )
 SELECT id_emp, count(*) FILTER (steps = 1) AS direct_reports, count(*) AS all_reports,
        max(steps) AS levels, coalesce(sum(sueldo_base), 0)::DECIMAL(28, 2) AS team_salary
-FROM (SELECT unnest(above) AS id_emp, generate_subscripts(above, 1) AS steps, sueldo_base FROM ending)
+FROM (
+    SELECT unnest(above) AS id_emp, generate_subscripts(above, 1) AS steps, sueldo_base FROM ending
+)
 GROUP BY id_emp

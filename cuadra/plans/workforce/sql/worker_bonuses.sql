@@ -6,7 +6,8 @@ WITH current_statuses AS (
 )
 SELECT id_emp, status_code, concat(format('{:,}', numrun_emp), '-', dvrun_emp) AS rut,
        array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(
-           concat(pnombre, ' ', appaterno, ' ', apmaterno), '[\pL\pN]+|[^\pL\pN]+')], '') AS full_name,
+           concat(pnombre, ' ', appaterno, ' ', apmaterno), '[\pL\pN]+|[^\pL\pN]+')], '')
+               AS full_name,
        year(fecha_contrato) AS hire_year,
        2025 - hire_year - (strftime(fecha_contrato, '%m%d') > '1215')::INTEGER AS tenure,
        coalesce(list_count(cargas), 0) * records AS dependants,

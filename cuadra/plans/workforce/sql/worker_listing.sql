@@ -2,7 +2,8 @@ WITH workers AS (
     SELECT e.*, c.nombre AS stored_city,
            [array_to_string([upper(w[1]) || lower(w[2:])
                              FOR w IN regexp_extract_all(t, '[\pL\pN]+|[^\pL\pN]+')], '')
-            FOR t IN [concat(pnombre, ' ', appaterno, ' ', apmaterno), c.nombre, k.nombre]] AS titles
+            FOR t IN [concat(pnombre, ' ', appaterno, ' ', apmaterno), c.nombre, k.nombre]]
+                AS titles
     FROM empleado e
     JOIN catalogo c ON c.campo = 'codcomuna' AND c.codigo = codcomuna
     JOIN catalogo k ON k.campo = 'id_categoria_emp' AND k.codigo = id_categoria_emp

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.runtime.files import SharedPath
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path under ``spark.checkpoint.dir``.
@@ -40,6 +44,17 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     return stored, observation.get["rows"]
 
 
+@contextmanager
+def temporary_table(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """``rows`` as a scratch table read by ``spark``, which is removed when the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        SharedPath(spark, folder).remove()
+
+
 @cache
 def _local_root() -> str:
     return tempfile.mkdtemp(prefix="cuadra-")

@@ -25,17 +25,16 @@ class Clustering:
         """Replace a table. A large folder gets many files, each with its own range of keys."""
         names = {f"{name}_folder": _folder_name(F.col(name)) for name in self._texts(rows)}
         folders = [f"{n}_folder" if f"{n}_folder" in names else n for n in self.partition_by]
-        order = [*folders, F.asc_nulls_last(self.sort_by)]
-        rows = rows.withColumns(names)
-        (
-            # The input partition breaks ties, so the rows of one very common key are split too.
+        key = F.asc_nulls_last(self.sort_by)
+        # The input partition breaks ties, so the rows of one very common key are split too.
+        arranged = (
             rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(*order, "_origin")
+            .repartitionByRange(*self.partition_by, key, "_origin")
             .drop("_origin")
-            .sortWithinPartitions(*order)
-            .write.partitionBy(*folders)
-            .parquet(release.new_folder(table, rows.schema))
+            .withColumns(names)
+            .sortWithinPartitions(*folders, key)
         )
+        arranged.write.partitionBy(*folders).parquet(release.new_folder(table, arranged.schema))
 
     def find(self, stored: DataFrame, **values: Any) -> DataFrame:
         """The rows with these column values, None included, read from their folders alone."""

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cuadra.runtime.files import SharedPath
 from cuadra.sources.catalog import Catalog
 from cuadra.sources.schemas import SCHEMAS
 
@@ -22,11 +23,14 @@ class Extracts:
     def stream(self, name: str, batch_bytes: int) -> DataFrame:
         """The table's files as they arrive, in batches of about ``batch_bytes``."""
         # A stream needs a folder or a pattern; the braces make a pattern of a single file too.
+        pattern = f"{self.folder}/{{{name}.parquet}}"
+        if not SharedPath(self.spark, pattern).matches():
+            raise FileNotFoundError(f"{self.folder}/{name}.parquet")
         return (
             self.spark.readStream.schema(SCHEMAS[name])
             .option("maxBytesPerTrigger", batch_bytes)
-            .option("maxFileAge", "36500d")
-            .parquet(f"{self.folder}/{{{name}.parquet}}")
+            .option("maxFileAge", "36500d")  # By default, a file with an old date is skipped.
+            .parquet(pattern)
         )
 
     @cached_property

@@ -14,7 +14,7 @@ Nothing that was published is ever overwritten or removed, so long-running reade
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -22,15 +22,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cuadra.functions.columns import ColumnOrName, as_column
+from cuadra.operators.totals import Figures, observe_totals
 from cuadra.runtime.files import SharedPath
 from cuadra.runtime.scratch import scratch_folder
 
 
 class PublishRefused(RuntimeError):
-    """A job's own check failed, so the earlier tables stay. ``figures`` holds the evidence."""
+    """A job's own check failed, so the earlier tables stay.
 
-    def __init__(self, reason: str, **figures: Any) -> None:
+    ``figures`` holds the evidence, and ``draft`` the unpublished tables, kept for inspection.
+    """
+
+    def __init__(self, draft: "Snapshot", reason: str, **figures: Any) -> None:
         super().__init__(f"{reason}: {figures}")
+        self.draft = draft
+        self.reason = reason
         self.figures = figures
 
 
@@ -43,7 +50,7 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = path
+        self.path = path
         name = SharedPath(spark, f"{path}/_releases/*.json").last_match()
         text = SharedPath(spark, f"{path}/_releases/{name}").read_text() if name else "{}"
         content = json.loads(text)
@@ -54,8 +61,8 @@ class Snapshot:
     def folders(self, table: str) -> list[str]:
         """Where the files of a table or export lie."""
         if table not in self.tables:
-            raise LookupError(f"No table {table!r} is published in {self._path}.")
-        return [f"{self._path}/{folder}" for folder in self.tables[table]["folders"]]
+            raise LookupError(f"No table {table!r} is published in {self.path}.")
+        return [f"{self.path}/{folder}" for folder in self.tables[table]["folders"]]
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table."""
@@ -69,35 +76,51 @@ class Snapshot:
 
 
 class Release(Snapshot):
-    """The next snapshot while it is being written. Tables that it does not touch carry over."""
+    """The next snapshot while it is being written. Tables that it does not touch carry over.
+
+    ``figures`` holds, by table, the ``row_count`` that this release wrote and any totals asked for.
+    They are added up during the write and cost no further pass.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.number += 1
+        self.figures: dict[str, Figures] = {}
         self._run = f"run-{self.number:010d}-{uuid.uuid4().hex}"
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, **totals: ColumnOrName) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read from the written files."""
-        rows.write.parquet(f"{self._path}/{self._run}/{table}")
-        return self._enter(table, table, rows.schema, append=False)
+        return self._write(table, rows, totals, append=False)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, **totals: ColumnOrName) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be, and return them as written."""
-        rows.write.parquet(f"{self._path}/{self._run}/{table}")
-        return self._enter(table, table, rows.schema, append=True)
+        return self._write(table, rows, totals, append=True)
 
     def split(
-        self, rows: DataFrame, fault: str, clean: str, quarantine: str, *, append: bool = False
+        self,
+        rows: DataFrame,
+        fault: str,
+        clean: str,
+        quarantine: str,
+        *,
+        append: bool = False,
+        **totals: ColumnOrName,
     ) -> tuple[DataFrame, DataFrame]:
         """Write two tables in one pass: rows with a null ``fault`` column, and the others.
 
-        Only the quarantine table keeps that column. Returns both parts as written.
+        Only the quarantine keeps that column, and only clean rows count in the totals. Returns both
+        parts as written.
         """
-        folder = f"{self._path}/{self._run}/{clean}"
-        routed = rows.withColumn("accepted", F.col(fault).isNull())
-        routed.write.partitionBy("accepted").parquet(folder)
+        folder, is_clean = f"{self.path}/{self._run}/{clean}", F.col(fault).isNull()
+        clean_totals = {name: F.when(is_clean, as_column(value)) for name, value in totals.items()}
+        rows, observation = observe_totals(rows, faulty=(~is_clean).cast("int"), **clean_totals)
+        rows.withColumn("accepted", is_clean).write.partitionBy("accepted").parquet(folder)
         for outcome in ("true", "false"):
             SharedPath(self._spark, f"{folder}/accepted={outcome}").make_folder()
+        figures = dict(observation.get)
+        faulty = figures.pop("faulty")
+        self.figures[clean] = {**figures, "row_count": figures["row_count"] - faulty}
+        self.figures[quarantine] = {"row_count": faulty}
         return (
             self._enter(clean, f"{clean}/accepted=true", rows.drop(fault).schema, append),
             self._enter(quarantine, f"{clean}/accepted=false", rows.schema, append),
@@ -108,17 +131,25 @@ class Release(Snapshot):
         self.tables[name] = {"folders": [f"{self._run}/{name}"]}
         if schema is not None:
             self.tables[name]["schema"] = schema.jsonValue()
-        return f"{self._path}/{self._run}/{name}"
+        return f"{self.path}/{self._run}/{name}"
 
     def publish(self) -> None:
         """Make all written tables visible. Fails if another run has published in between."""
         content = {"number": self.number, "tables": self.tables, "marks": self.marks}
-        listing = SharedPath(self._spark, f"{self._path}/_releases/{self.number:010d}.json")
+        listing = SharedPath(self._spark, f"{self.path}/_releases/{self.number:010d}.json")
         listing.create_text(json.dumps(content))
 
     def discard(self) -> None:
         """Remove the unpublished folder that this release has made."""
-        SharedPath(self._spark, f"{self._path}/{self._run}").remove()
+        SharedPath(self._spark, f"{self.path}/{self._run}").remove()
+
+    def _write(
+        self, table: str, rows: DataFrame, totals: Mapping[str, ColumnOrName], append: bool
+    ) -> DataFrame:
+        rows, observation = observe_totals(rows, **totals)
+        rows.write.parquet(f"{self.path}/{self._run}/{table}")
+        self.figures[table] = observation.get
+        return self._enter(table, table, rows.schema, append)
 
     def _enter(self, table: str, folder: str, schema: StructType, append: bool) -> DataFrame:
         folders = [f"{self._run}/{folder}"]
@@ -128,7 +159,7 @@ class Release(Snapshot):
                 raise ValueError(f"{table} is {stored.simpleString()}, not {schema.simpleString()}")
             folders = self.tables[table]["folders"] + folders
         self.tables[table] = {"folders": folders, "schema": schema.jsonValue()}
-        return self._spark.read.schema(schema).parquet(f"{self._path}/{folders[-1]}")
+        return self._spark.read.schema(schema).parquet(f"{self.path}/{folders[-1]}")
 
 
 class Store:
@@ -161,11 +192,28 @@ class Store:
         release = Release(self.spark, self.path)
         try:
             yield release
-        except Exception:
-            release.discard()
+        except Exception as failure:
+            if not isinstance(failure, PublishRefused):
+                release.discard()
             raise
         release.publish()
 
+    def append_once(self, table: str, rows: DataFrame, run: str) -> Figures:
+        """Append the rows of a named run unless an earlier call has, and report their number."""
+        mark = f"{table} {run}"
+        if mark not in self.current().marks:
+            with self.release() as release:
+                release.append(table, rows)
+                release.marks[mark] = release.figures
+        return self.current().marks[mark]
+
+    def compact(self) -> Figures:
+        """Rewrite each table that appends have spread over several folders into one."""
+        with self.release() as release:
+            for table in [name for name in release.tables if len(release.folders(name)) > 1]:
+                release.replace(table, release.read(table))
+        return release.figures
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier runs that the latest release no longer lists."""
         snapshot = self.current()

@@ -10,6 +10,7 @@ from cuadra.operators.totals import Figures
 from cuadra.plans.cards.levy import LEVIED_AMOUNT, cash_advances, with_levy
 from cuadra.plans.cards.points import with_points
 from cuadra.plans.cards.transactions import TRANSACTION_KEY, card_holders, month_key
+from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Release, Store
 from cuadra.streaming.runner import BATCH_BYTES, first_arrivals, run_stream
@@ -57,22 +58,19 @@ def follow_levies(
         columns = (*TRANSACTION_KEY, "numrun", "fecha_transaccion", LEVIED_AMOUNT, "levy")
         release.append("levies", levied.select(*columns))
 
-    advances = cash_advances(_dated_transactions(source, LEVIED_AMOUNT, batch_bytes), source.catalog)
+    dated = _dated_transactions(source, LEVIED_AMOUNT, batch_bytes)
+    advances = cash_advances(dated, source.catalog)
     return run_stream(first_arrivals(advances, TRANSACTION_KEY), target, add_batch, every)
 
 
 def stream_card_points_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, amount and points per month and type, once all transactions have arrived."""
-    target = Store.scratch(spark)
-    follow_points(Extracts(spark, data_dir), target)
-    return target.read("points_by_month")
+    return trial_run(follow_points, spark, data_dir).read("points_by_month")
 
 
 def stream_advance_levy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levy on every cash advance, once all transactions have arrived."""
-    target = Store.scratch(spark)
-    follow_levies(Extracts(spark, data_dir), target)
-    return target.read("levies")
+    return trial_run(follow_levies, spark, data_dir).read("levies")
 
 
 def _dated_transactions(source: Extracts, amount: str, batch_bytes: int) -> DataFrame:

@@ -13,6 +13,7 @@ from cuadra.plans.lending.rewards import (
     match_requests,
     with_reward,
 )
+from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Release, Store
 from cuadra.streaming.runner import BATCH_BYTES, run_stream
@@ -55,9 +56,8 @@ def follow_reward_requests(
 
 def stream_loyalty_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's reward and served requests, once all requests have arrived."""
-    target = Store.scratch(spark)
-    follow_reward_requests(Extracts(spark, data_dir), target)
-    return target.read("rewards").drop("last_request_at")
+    rewards = trial_run(follow_reward_requests, spark, data_dir).read("rewards")
+    return rewards.drop("last_request_at")
 
 
 def _merged(tallies: DataFrame) -> DataFrame:

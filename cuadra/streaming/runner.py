@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadra.operators.totals import Figures
+from cuadra.runtime.scratch import temporary_table
 from cuadra.sources.literal import literal_table
 from cuadra.sources.store import Release, Store
 
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = threading.Lock()
 
@@ -54,21 +56,20 @@ def run_stream(
     keeps looking for more. The number of a batch is published along with its tables, so a batch
     that Spark replays after a stop is recognised and not applied again.
     """
+    spark = rows.sparkSession
 
-    def publish(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            batch.count()  # Read in full even when replayed: only that commits the stream's state.
+    def publish(arrived: DataFrame, number: int) -> None:
+        # Storing the batch runs its stateful steps once, however often the rows are used. A
+        # replayed batch is stored too, because only reading it in full commits that state.
+        with temporary_table(arrived, spark) as batch:
             if number > target.current().marks.get("batch", -1):
                 with target.release() as release:
                     apply_batch(batch, release)
                     release.marks["batch"] = number
-        finally:
-            batch.unpersist()
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = rows.writeStream.foreachBatch(publish).trigger(**trigger)
-    with _state_on_disk(rows.sparkSession):
+    with _state_on_disk(spark):
         query = writer.start(checkpointLocation=f"{target.path}/_checkpoint")
     try:
         query.awaitTermination()
@@ -76,7 +77,7 @@ def run_stream(
         query.stop()
     if not target.current().tables:
         with target.release() as release:
-            apply_batch(literal_table(rows.sparkSession, rows.schema.toDDL(), []), release)
+            apply_batch(literal_table(spark, rows.schema.toDDL(), []), release)
     return {"batches": target.current().marks.get("batch", -1) + 1}
 
 

@@ -13,6 +13,7 @@ from cuadra.operators.rows import latest_per_key
 from cuadra.operators.skew import lookup
 from cuadra.operators.totals import Figures
 from cuadra.plans.retail.sales import monthly_figures
+from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Release, Store
 from cuadra.streaming.runner import BATCH_BYTES, run_stream
@@ -30,9 +31,7 @@ def follow_sales(
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales figures of every month, once all sales and corrections have arrived."""
-    target = Store.scratch(spark)
-    follow_sales(Extracts(spark, data_dir), target)
-    return target.read("monthly_sales")
+    return trial_run(follow_sales, spark, data_dir).read("monthly_sales")
 
 
 def _add_batch(batch: DataFrame, release: Release) -> None:

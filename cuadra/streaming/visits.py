@@ -8,6 +8,7 @@ from cuadra.operators.checks import REASONS, screen
 from cuadra.operators.constraints import ForeignKey
 from cuadra.operators.totals import Figures
 from cuadra.plans.quality import rules
+from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Release, Store
 from cuadra.streaming.runner import BATCH_BYTES, first_arrivals, run_stream
@@ -51,8 +52,6 @@ def follow_visits(
 
 def stream_visit_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each visit was accepted, or else why not, once all visits have arrived."""
-    target = Store.scratch(spark)
-    follow_visits(Extracts(spark, data_dir), target)
-    stored = target.current()
+    stored = trial_run(follow_visits, spark, data_dir)
     accepted = stored.read("visits").select("ate_id", F.lit("ACCEPTED").alias("status"))
     return accepted.unionByName(stored.read("quarantined_visits").select("ate_id", "status"))

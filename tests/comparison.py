@@ -6,7 +6,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
 
 from cuadra.sources.schemas import SCHEMAS
 
@@ -16,15 +15,15 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
     return connection
 
 
-def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_equals_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """Names, types and rows must agree, and so must the order if the SQL ends by giving one."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     if not re.search(r"^ORDER BY .*\n?\Z", sql, re.MULTILINE):
         order = [(f.name, "ascending") for f in actual.schema if not pa.types.is_floating(f.type)]
