@@ -1,4 +1,4 @@
-"""The command line: ``cuadra job ...``, ``cuadra query ...`` and ``cuadra target ...``.
+"""The command line: ``cuadra job``, ``cuadra query``, ``cuadra sql`` and ``cuadra target``.
 
 The options of a job or query are its keyword parameters, so ``--help`` on any of them lists them.
 """
@@ -14,9 +14,10 @@ from datetime import date
 from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cuadra.discovery import all_jobs, all_queries
+from cuadra.runtime.scratch import scratch_scope
 from cuadra.runtime.session import build_session
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import PublishRefused, Store
@@ -30,8 +31,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit code."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        options.command(SparkSession.getActiveSession() or build_session(), options)
+        with scratch_scope(spark):
+            options.command(spark, options)
     except PublishRefused as refusal:
         _print_json({"refused": refusal.reason, **refusal.figures})
         return REFUSED_EXIT_CODE
@@ -44,7 +47,15 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = options.function(spark, options.data, **_keywords(options))
+    _deliver(options.function(spark, options.data, **_keywords(options)), options)
+
+
+def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    Extracts(spark, options.data).define_views()
+    _deliver(spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -69,7 +80,11 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--target", required=True, help="the folder that holds the job's tables")
 
     queries = commands.add_parser("query", help="show the result of a query, or write it out")
-    for query in _add_functions(queries, all_queries(), _run_query):
+    sql = commands.add_parser("sql", help="ask the extracts a question in Spark SQL")
+    sql.add_argument("statement")
+    sql.add_argument("--data", required=True, help="the folder of extracts")
+    sql.set_defaults(command=_run_sql)
+    for query in (sql, *_add_functions(queries, all_queries(), _run_query)):
         query.add_argument("--out", help="a new folder for the whole result, as Parquet")
         query.add_argument("--show", type=int, default=20, help="rows to print without --out")
 

@@ -40,3 +40,11 @@ def month_of(day: ColumnOrName) -> Column:
 def day_text(day: ColumnOrName) -> Column:
     """A date like ``31/12/2025``."""
     return F.date_format(as_column(day), "dd/MM/yyyy")
+
+
+def time_text(moment: ColumnOrName) -> Column:
+    """A wall-clock time like ``09:30:00``.
+
+    ``date_format`` would go through the session's time zone and move times in a skipped hour.
+    """
+    return F.substring(F.substring_index(as_column(moment).cast("string"), " ", -1), 1, 8)

@@ -10,7 +10,8 @@ from cuadra.functions.columns import ColumnOrName, any_of, as_column
 # A well-formed e-mail address.
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
-_WORD_BREAK = r"([^\p{L}\p{N} ])"
+_PLAIN_WORDS = r"\A[ \p{L}\p{N}]*+\z"
+_OTHER_BREAK = r"([^ \p{L}\p{N}])"
 
 
 def blank_as_null(text: ColumnOrName) -> Column:
@@ -45,10 +46,13 @@ def grouped_id(number: ColumnOrName, min_digits: int = 1) -> Column:
 def title_case(text: ColumnOrName) -> Column:
     """Capitalise each run of letters and digits: ``o'neil-paz`` becomes ``O'Neil-Paz``.
 
-    ``initcap`` starts a word only after a space, so every other break is lent one.
+    ``initcap`` starts a word only after a space, so any other break is lent one for a moment.
     """
-    spaced = F.regexp_replace(as_column(text), _WORD_BREAK, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")
+    text = as_column(text)
+    spaced = F.initcap(F.regexp_replace(text, _OTHER_BREAK, "$1 "))
+    return F.when(text.rlike(_PLAIN_WORDS), F.initcap(text)).otherwise(
+        F.regexp_replace(spaced, f"{_OTHER_BREAK} ", "$1")
+    )
 
 
 def slice_text(text: ColumnOrName, start: int, length: int) -> Column:

@@ -32,10 +32,16 @@ def names_that_apply(conditions: Mapping[str, Column]) -> Column:
 
 
 def screen(
-    rows: DataFrame, constraints: Sequence[RowRule | ForeignKey], tables: Tables
+    rows: DataFrame,
+    constraints: Sequence[RowRule | ForeignKey],
+    tables: Tables,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``reasons``: all the constraints that a row breaks, or null for a sound row."""
-    checked = without_blanks(rows)
+    """Add ``reasons``: all the constraints that a row breaks, or null for a sound row.
+
+    Foreign keys are resolved by :func:`lookup`, which explains ``keys_like``.
+    """
+    checked, probed = without_blanks(rows), rows if keys_like is None else keys_like
     faults = {}
     for index, constraint in enumerate(constraints):
         if isinstance(constraint, ForeignKey):
@@ -45,7 +51,7 @@ def screen(
                 constraint.parent_keys(tables).toDF("_key").withColumn(found, F.lit(True)),
                 "_key",
                 "left",
-                keys_like=rows.select(value.alias("_key")),
+                keys_like=probed.select(value.alias("_key")),
                 broadcast_limit=constraint.broadcast_limit,
             )
             faults[constraint.name] = value.isNotNull() & F.col(found).isNull()

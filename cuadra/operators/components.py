@@ -29,11 +29,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
     with the lowest hash. That shrinks any graph by a constant factor on average, so the passes are
-    logarithmic in the longest chain and the total work is linear in the edges.
+    logarithmic in the longest chain and the total work is linear in the edges. A hash serves two
+    passes in a row: the first gives a hub the lowest hash around it, the second draws in the rest.
     """
     edges, mergers = materialize(edges), []
     while True:
-        mergers.append(materialize(_lowest_neighbours(edges, seed=len(mergers))))
+        mergers.append(materialize(_lowest_neighbours(edges, seed=len(mergers) // 2)))
         edges, remaining = materialize_counting(_contract(edges, mergers[-1]), F.lit(True))
         if not remaining:
             break

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.005
 _PROBE_FRACTION = 0.02
 _SALT = "_salt"
+_SALTS_PER_PARTITION = 4
 
 
 def lookup(
@@ -33,7 +34,7 @@ def lookup(
         broadcast_limit = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
     if estimated_bytes(table) <= broadcast_limit:
         return facts.join(F.broadcast(table), key, how)
-    hot = hot_keys(facts if keys_like is None else keys_like, key)
+    hot = [] if facts.isStreaming else hot_keys(facts if keys_like is None else keys_like, key)
     return salted_join(facts, table, key, how, hot) if hot else facts.join(table, key, how)
 
 
@@ -63,15 +64,17 @@ def salted_join(
 ) -> DataFrame:
     """Spread the facts of each hot key over all shuffle partitions and copy its table row to each.
 
-    The salt is the number of the input partition. It splits even identical rows, and a task that
-    is run again after the loss of an executor sends every row where it sent it before.
+    The salt comes from a row's first other column, usually its id, and from its input partition,
+    which splits even identical rows. Neither is random, so a task that is run again after the loss
+    of an executor sends every row where it sent it before.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row_hash = F.xxhash64(F.spark_partition_id(), *facts.drop(key).columns[:1])
     is_hot = F.col(key).isin([value for value in hot if value is not None])
-    own_salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    own_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(row_hash, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
-        facts.withColumn(_SALT, own_salt)
+        facts.withColumn(_SALT, own_salt.cast("int"))
         .join(table.withColumn(_SALT, every_salt), [key, _SALT], how)
         .drop(_SALT)
     )

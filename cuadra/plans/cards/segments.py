@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from cuadra.operators.skew import lookup
 from cuadra.plans.cards.transactions import CASH_TYPES, TRANSACTION_KEY, card_holders
 from cuadra.runtime.scratch import materialize
-from cuadra.runtime.session import side_by_side
 from cuadra.sources.extracts import Extracts
 
-# k-means can settle in a poor split, so it starts from each of these seeds and the best is kept.
-_SEEDS = (1, 2, 3)
-
 
 def spending_habits(source: Extracts) -> DataFrame:
     """Each holder's number of positive transactions, their mean amount and their share of cash.
@@ -49,11 +45,9 @@ def with_segments(habits: DataFrame, segments: int) -> DataFrame:
     if not scaled:
         return habits.withColumn("segment", F.lit(0).cast("long"))
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    starts = [KMeans(k=segments, seed=seed, maxIter=40, tol=0.01) for seed in _SEEDS]
-    models = side_by_side(habits.sparkSession, lambda start: start.fit(points), starts)
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    model = KMeans(k=segments, seed=1, maxIter=40, tol=0.01).fit(points)
     segment = F.col("prediction").cast("long").alias("segment")
-    return best.transform(points).select(*habits.columns, segment)
+    return model.transform(points).select(*habits.columns, segment)
 
 
 def cardholder_segments(spark: SparkSession, data_dir: str, *, segments: int = 4) -> DataFrame:

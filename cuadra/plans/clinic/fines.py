@@ -10,7 +10,8 @@ from cuadra.functions.text import full_name, title_case
 from cuadra.operators.skew import lookup
 from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
-from cuadra.plans.customers.identity import NAME_PARTS, by_national_id
+from cuadra.plans.customers.identity import by_national_id
+from cuadra.plans.names import WHOLE_NAME
 from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Store
@@ -44,7 +45,7 @@ def fines_of_year(source: Extracts, year: int) -> DataFrame:
     late = paid_late(source.table("atencion"), year).select(
         "ate_id", "pac_run", "esp_id", "fecha_venc_pago", "fecha_pago"
     )
-    customers = source.table("cliente").withColumn("patient_name", full_name(*NAME_PARTS))
+    customers = source.table("cliente").withColumn("patient_name", full_name(*WHOLE_NAME))
     patients = by_national_id(customers, "dvrun", "patient_name", "fecha_nacimiento")
     visits = lookup(
         late.distinct(), patients.withColumnRenamed("numrun", "pac_run"), "pac_run", keys_like=late

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuadra.operators.constraints import ForeignKey, required
 from cuadra.operators.totals import Figures
-from cuadra.plans.customers.identity import NAME_PARTS
+from cuadra.plans.names import WHOLE_NAME
 from cuadra.plans.quality import rules
 from cuadra.plans.quality.loading import SUMMARY, TableLoad, load_tables
 from cuadra.plans.trial import trial_run
@@ -27,7 +27,7 @@ def clinic_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _patients(customers: DataFrame) -> TableLoad:
     people = customers.where("empresa IS NULL").select(
-        "numrun", "dvrun", *NAME_PARTS, "sexo", "fecha_nacimiento", "direccion", "codcomuna"
+        "numrun", "dvrun", *WHOLE_NAME, "sexo", "fecha_nacimiento", "direccion", "codcomuna"
     )
     filled = required("pnombre", "fecha_nacimiento", "sexo", "codcomuna")
     return TableLoad("paciente", people, [*filled, rules.SEX_CODE, KnownCode("codcomuna")])
@@ -36,7 +36,7 @@ def _patients(customers: DataFrame) -> TableLoad:
 def _doctors(staff: DataFrame) -> TableLoad:
     employment = ("fecha_contrato", "medico.esp_id", "id_afp", "id_salud", "id_supervisor")
     doctors = staff.where("medico IS NOT NULL").select(
-        "id_emp", "numrun_emp", "dvrun_emp", *NAME_PARTS, *employment
+        "id_emp", "numrun_emp", "dvrun_emp", *WHOLE_NAME, *employment
     )
     filled = required("pnombre", "fecha_contrato", "esp_id", "id_afp", "id_salud")
     return TableLoad("medico", doctors, [*filled, KnownCode("esp_id"), *rules.STAFF_CODES])
@@ -50,11 +50,13 @@ def _visits(visits: DataFrame) -> TableLoad:
         ForeignKey("pac_run", "paciente", "numrun"),
         ForeignKey("med_run", "medico", "numrun_emp"),
     ]
-    return TableLoad("atencion", visits.drop("fecha_pago", "tipo_pago").distinct(), constraints)
+    distinct = visits.drop("fecha_pago", "tipo_pago").distinct()
+    return TableLoad("atencion", distinct, constraints, raw=visits)
 
 
 def _payments(visits: DataFrame) -> TableLoad:
     paid = visits.where("fecha_pago IS NOT NULL")
     payments = paid.select("ate_id", "monto", "tipo_pago", "fecha_pago").distinct()
     of_visit = ForeignKey("ate_id", "atencion", "ate_id")
-    return TableLoad("pago", payments, [*required("tipo_pago"), rules.PAYMENT_TYPE, of_visit])
+    constraints = [*required("tipo_pago"), rules.PAYMENT_TYPE, of_visit]
+    return TableLoad("pago", payments, constraints, raw=paid)

@@ -11,6 +11,7 @@ from cuadra.functions.money import zero_if_null
 from cuadra.functions.text import contains_any, full_name, joined, slice_text, tax_id
 from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
+from cuadra.plans.names import WHOLE_NAME
 from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Store
@@ -91,7 +92,7 @@ def assign_doctors(doctors: DataFrame, workloads: DataFrame, domain: str) -> Dat
         "id_emp",
         "unit",
         tax_id("numrun_emp", "dvrun_emp").alias("rut"),
-        full_name("pnombre", "snombre", "appaterno", "apmaterno").alias("doctor_name"),
+        full_name(*WHOLE_NAME).alias("doctor_name"),
         email.alias("email"),
         "visits",
         destination(F.col("unit"), F.col("visits")).alias("destination"),

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.functions.columns import any_of
-from cuadra.functions.dates import day_text, month_of
+from cuadra.functions.dates import day_text, month_of, time_text
 from cuadra.functions.money import MONEY, rounded_quotient, total
 from cuadra.functions.text import full_name
 from cuadra.operators.skew import lookup
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.customers.identity import by_national_id
+from cuadra.plans.names import SHORT_NAME
 from cuadra.plans.quality.rules import PAYMENT_TYPES
 from cuadra.sources.extracts import Extracts
 
@@ -25,12 +26,12 @@ def visit_register(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = source.table("atencion").selectExpr(
         "ate_id", "fecha_atencion", "esp_id", "pac_run AS numrun"
     )
-    patients = by_national_id(source.table("cliente"), "pnombre", "appaterno", "codcomuna")
+    patients = by_national_id(source.table("cliente"), *SHORT_NAME, "codcomuna")
     visits = lookup(raw.distinct(), patients, "numrun", keys_like=raw)
     return source.catalog.named(visits, district="codcomuna", specialty="esp_id").select(
         "ate_id",
         "fecha_atencion",
-        full_name("pnombre", "appaterno").alias("patient_name"),
+        full_name(*SHORT_NAME).alias("patient_name"),
         "district",
         "specialty",
     )
@@ -79,7 +80,7 @@ def visit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "ate_id",
             day_text("fecha_atencion").alias("visit_date"),
-            F.date_format("fecha_atencion", "HH:mm:ss").alias("visit_time"),
+            time_text("fecha_atencion").alias("visit_time"),
             F.date_format("fecha_atencion", "yyyy-MM").alias("billing_month"),
             F.date_format("fecha_venc_pago", "dd-MM-yyyy").alias("due_date"),
             F.date_format("fecha_pago", "dd/MM/yy").alias("paid_date"),

@@ -27,9 +27,11 @@ from cuadra.functions.text import (
     title_case,
 )
 from cuadra.plans.customers.directory import NO_DISTRICT, NO_DOMAIN, NO_EMAIL, NO_PHONE
-from cuadra.plans.customers.identity import ACTIVE, NAME_PARTS
+from cuadra.plans.names import FORMAL_NAME, SHORT_NAME, WHOLE_NAME
 from cuadra.sources.extracts import Extracts
 
+ACTIVE = "A"
+
 # Credit classes by the share of the limit in use: good below a half, regular up to 80%.
 GOOD, REGULAR, CRITICAL, NO_CREDIT = "Bueno", "Regular", "Crítico", "Sin crédito asignado"
 GOOD_BELOW, REGULAR_UP_TO, HIGH_RISK_ABOVE = Decimal("0.5"), Decimal("0.8"), Decimal("0.9")
@@ -73,7 +75,7 @@ def customer_credit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = source.table("cliente").where((F.col("estado") == ACTIVE) & (limit > 0))
     return (
         source.catalog.named_if_known(customers, district="codcomuna")
-        .withColumn("customer_name", full_name("pnombre", "appaterno"))
+        .withColumn("customer_name", full_name(*SHORT_NAME))
         .orderBy("customer_name", "nro_cliente")
         .select(
             "nro_cliente",
@@ -124,7 +126,7 @@ def income_brackets(
         Extracts(spark, data_dir)
         .table("cliente")
         .where(income.between(low, high) & F.col("celular").isNotNull())
-        .withColumn("full_name", title_case(full_name("pnombre", "appaterno", "apmaterno")))
+        .withColumn("full_name", title_case(full_name(*FORMAL_NAME)))
         .orderBy("full_name", "nro_cliente")
         .select(
             "nro_cliente",
@@ -150,7 +152,7 @@ def collection_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "nro_cliente",
             grouped_id("numrun", min_digits=8).alias("rut"),
-            title_case(full_name(*NAME_PARTS)).alias("full_name"),
+            title_case(full_name(*WHOLE_NAME)).alias("full_name"),
             "occupation",
             F.date_format("fecha_inscripcion", "dd-MM-yyyy").alias("signup_date"),
             "direccion",

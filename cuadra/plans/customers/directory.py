@@ -17,7 +17,7 @@ from cuadra.functions.text import (
 )
 from cuadra.operators.components import linked_groups
 from cuadra.plans import PROCESS_DATE
-from cuadra.plans.customers.identity import NAME_PARTS
+from cuadra.plans.names import WHOLE_NAME
 from cuadra.sources.extracts import Extracts
 
 # What is printed in place of missing contact data.
@@ -69,7 +69,7 @@ def mailing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's name and street address in title case."""
     return _customers(spark, data_dir).select(
         "nro_cliente",
-        title_case(full_name(*NAME_PARTS)).alias("addressee"),
+        title_case(full_name(*WHOLE_NAME)).alias("addressee"),
         title_case("direccion").alias("street"),
     )
 

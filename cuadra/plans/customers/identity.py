@@ -1,11 +1,8 @@
-"""How customers are named, and found by their national id."""
+"""Finding customers by their national id, as cards and visits name them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ACTIVE = "A"
-NAME_PARTS = ("pnombre", "snombre", "appaterno", "apmaterno")
-
 
 def by_national_id(customers: DataFrame, *columns: str) -> DataFrame:
     """One row per ``numrun``, with the given columns.

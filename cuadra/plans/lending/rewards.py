@@ -14,7 +14,7 @@ from cuadra.functions.text import full_name, tax_id
 from cuadra.operators.changes import replace_by_key
 from cuadra.operators.joins import FOUND, join_child_totals, join_exactly_one
 from cuadra.operators.totals import Figures
-from cuadra.plans.customers.identity import NAME_PARTS
+from cuadra.plans.names import WHOLE_NAME
 from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Store
@@ -28,7 +28,7 @@ def eligible_customers(source: Extracts) -> DataFrame:
     return source.catalog.named(source.table("cliente"), customer_type="cod_tipo_cliente").select(
         "nro_cliente",
         tax_id("numrun", "dvrun").alias("rut"),
-        full_name(*NAME_PARTS).alias("full_name"),
+        full_name(*WHOLE_NAME).alias("full_name"),
         "customer_type",
     )
 

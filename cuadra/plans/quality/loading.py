@@ -22,12 +22,15 @@ class TableLoad:
     """A target table, the rows offered to it and the constraints they must meet.
 
     ``complete`` may fill generated columns once it is known, from ``reasons``, which rows pass.
+    If the candidates took a shuffle to find, ``raw`` holds the rows before it; hot keys are then
+    looked for there.
     """
 
     name: str
     candidates: DataFrame
     constraints: Sequence[RowRule | ForeignKey]
     complete: Callable[[DataFrame], DataFrame] = lambda screened: screened
+    raw: DataFrame | None = None
 
 
 def load_tables(source: Extracts, target: Store, *stages: Sequence[TableLoad]) -> Figures:
@@ -45,8 +48,8 @@ def load_tables(source: Extracts, target: Store, *stages: Sequence[TableLoad]) -
     with target.release() as release:
 
         def load(table: TableLoad) -> tuple[str, DataFrame]:
-            screened = table.complete(screen(table.candidates, table.constraints, parent))
-            accepted, _ = release.split(screened, REASONS, table.name, f"{table.name}_rejected")
+            rows = table.complete(screen(table.candidates, table.constraints, parent, table.raw))
+            accepted, _ = release.split(rows, REASONS, table.name, f"{table.name}_rejected")
             return table.name, accepted
 
         for stage in stages:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cuadra.operators.checks import REASONS
 from cuadra.operators.constraints import ForeignKey, at_least
 from cuadra.operators.totals import Figures
+from cuadra.plans.names import FORMAL_NAME
 from cuadra.plans.quality import rules
 from cuadra.plans.quality.loading import SUMMARY, TableLoad, load_tables
 from cuadra.plans.retail.revisions import lines_of, valid_sales, with_sale_keys
 from cuadra.plans.trial import trial_run
-from cuadra.plans.workforce.roster import FORMAL_NAME
 from cuadra.runtime.scratch import materialize
 from cuadra.sources.catalog import KnownCode
 from cuadra.sources.extracts import Extracts
@@ -24,14 +24,14 @@ def load_shop(source: Extracts, target: Store) -> Figures:
 
     Faulty rows go to quarantine, and accepted sales that lack an ``id_venta`` get one.
     """
-    staff, sales = source.table("empleado"), valid_sales(source)
+    staff, revisions, sales = source.table("empleado"), source.table("venta"), valid_sales(source)
     return load_tables(
         source,
         target,
         [_staff(staff), _products(source.table("producto"))],
         [_sellers(staff)],
-        [_sales(sales, keys_in_use=source.table("venta"))],
-        [_lines(sales)],
+        [_sales(sales, revisions)],
+        [_lines(sales, revisions)],
     )
 
 
@@ -68,20 +68,20 @@ def _products(products: DataFrame) -> TableLoad:
     return TableLoad("producto", products, constraints)
 
 
-def _sales(sales: DataFrame, keys_in_use: DataFrame) -> TableLoad:
+def _sales(sales: DataFrame, revisions: DataFrame) -> TableLoad:
     def key_accepted_sales(screened: DataFrame) -> DataFrame:
         screened, accepted = materialize(screened), F.isnull(REASONS)
-        keyed = with_sale_keys(screened.where(accepted), keys_in_use)
+        keyed = with_sale_keys(screened.where(accepted), revisions)
         return keyed.unionByName(screened.where(~accepted))
 
     constraints = [ForeignKey("id_emp", "vendedor", "id_emp"), KnownCode("codpago")]
-    return TableLoad("venta", sales.drop("detalle"), constraints, complete=key_accepted_sales)
+    return TableLoad("venta", sales.drop("detalle"), constraints, key_accepted_sales, raw=revisions)
 
 
-def _lines(sales: DataFrame) -> TableLoad:
+def _lines(sales: DataFrame, revisions: DataFrame) -> TableLoad:
     constraints = [
         ForeignKey("folio", "venta", "folio"),
         ForeignKey("codproducto", "producto", "codproducto"),
         at_least(rules.POSITIVE_QUANTITIES.name, "cantidad", 1),
     ]
-    return TableLoad("detalle_venta", lines_of(sales), constraints)
+    return TableLoad("detalle_venta", lines_of(sales), constraints, raw=lines_of(revisions))

@@ -23,8 +23,8 @@ from cuadra.operators.joins import join_exactly_one
 from cuadra.operators.rows import latest_per_key
 from cuadra.operators.skew import lookup
 from cuadra.plans import PROCESS_DATE
+from cuadra.plans.names import FORMAL_NAME, SHORT_NAME
 from cuadra.plans.retail.revisions import valid_sales
-from cuadra.plans.workforce.roster import FORMAL_NAME, SHORT_NAME
 from cuadra.sources.extracts import Extracts
 
 VAT_RATE = Decimal("0.19")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cuadra.operators.checks import REASONS
 from cuadra.operators.constraints import ForeignKey, required
 from cuadra.operators.totals import Figures
-from cuadra.plans.customers.identity import NAME_PARTS
+from cuadra.plans.names import WHOLE_NAME
 from cuadra.plans.quality import rules
 from cuadra.plans.quality.loading import SUMMARY, TableLoad, load_tables
 from cuadra.plans.trial import trial_run
@@ -30,7 +30,7 @@ def personnel_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _people(staff: DataFrame) -> TableLoad:
     codes = ("id_sucursal", "codcomuna", "id_estado_civil")
-    people = staff.select("id_emp", "numrun_emp", "dvrun_emp", *NAME_PARTS, "sueldo_base", *codes)
+    people = staff.select("id_emp", "numrun_emp", "dvrun_emp", *WHOLE_NAME, "sueldo_base", *codes)
     constraints = [
         *required("pnombre", "appaterno", *codes),
         *rules.STAFF_NAME_LENGTHS,

@@ -10,6 +10,7 @@ from cuadra.functions.money import percent_of, percent_text, pesos, whole, zero_
 from cuadra.functions.text import full_name, tax_id
 from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
+from cuadra.plans.names import SHORT_NAME
 from cuadra.plans.trial import trial_run
 from cuadra.sources.catalog import Catalog
 from cuadra.sources.extracts import Extracts
@@ -48,7 +49,7 @@ def pay_per_contract(staff: DataFrame, catalog: Catalog) -> DataFrame:
         "id_emp",
         (F.col("place") + 1).cast("long").alias("contract_no"),
         tax_id("numrun_emp", "dvrun_emp").alias("rut"),
-        full_name("pnombre", "appaterno").alias("full_name"),
+        full_name(*SHORT_NAME).alias("full_name"),
         "profession",
         salary,
         "insurer",

@@ -12,11 +12,10 @@ from cuadra.functions.money import Amount, pesos, whole
 from cuadra.functions.text import full_name, joined, tax_id, title_case
 from cuadra.operators.joins import is_current
 from cuadra.plans import PROCESS_DATE
+from cuadra.plans.names import FORMAL_NAME, SHORT_NAME, WHOLE_NAME
 from cuadra.sources.extracts import Extracts
 
 ACTIVE = "S"
-SHORT_NAME = ("pnombre", "appaterno")
-FORMAL_NAME = ("pnombre", "appaterno", "apmaterno")
 
 # Seniority cohorts by the year of hiring.
 COHORTS = {2018: "Antiguo", 2019: "Antiguo", 2020: "Medio", 2021: "Medio"}
@@ -141,7 +140,7 @@ def staff_names(spark: SparkSession, data_dir: str) -> DataFrame:
     staff = Extracts(spark, data_dir).table("empleado")
     return staff.select(
         "id_emp",
-        full_name("pnombre", "snombre", "appaterno", "apmaterno").alias("full_name"),
+        full_name(*WHOLE_NAME).alias("full_name"),
         filing_name.alias("filing_name"),
     )
 

@@ -22,7 +22,8 @@ from cuadra.functions.money import (
 )
 from cuadra.functions.text import full_name, grouped_id, tax_id, title_case
 from cuadra.plans import PROCESS_DATE
-from cuadra.plans.workforce.roster import FORMAL_NAME, active_staff, current_marital_statuses
+from cuadra.plans.names import FORMAL_NAME
+from cuadra.plans.workforce.roster import active_staff, current_marital_statuses
 from cuadra.sources.extracts import Extracts
 
 # Members of this insurer get a bonus of this percentage of their salary.

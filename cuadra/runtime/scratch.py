@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from cuadra.runtime.files import SharedPath
 
+_handed_out: set[str] = set()
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path under ``spark.checkpoint.dir``.
@@ -23,7 +25,23 @@ def scratch_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = _local_root()
-    return f"{root.rstrip('/')}/cuadra-{context.applicationId}/{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/cuadra-{context.applicationId}/{uuid.uuid4().hex}"
+    _handed_out.add(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this process made while it ran.
+
+    A query's result may lie in one of them, so it must be used up inside the block.
+    """
+    earlier = set(_handed_out)
+    try:
+        yield
+    finally:
+        for folder in _handed_out - earlier:
+            _remove(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,7 +70,12 @@ def temporary_table(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]
         rows.write.parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
-        SharedPath(spark, folder).remove()
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    _handed_out.remove(folder)
+    SharedPath(spark, folder).remove()
 
 
 @cache

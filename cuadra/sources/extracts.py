@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cuadra.runtime.files import SharedPath
 from cuadra.sources.catalog import Catalog
 from cuadra.sources.schemas import SCHEMAS
+from cuadra.sources.views import define_view
 
 
 class Extracts:
@@ -33,6 +34,13 @@ class Extracts:
             .parquet(pattern)
         )
 
+    def define_views(self) -> None:
+        """Make each extract that is present usable from SQL, under its own name."""
+        present = SharedPath(self.spark, f"{self.folder}/*.parquet").matches()
+        for name in SCHEMAS:
+            if f"{name}.parquet" in present:
+                define_view(self.table(name), name)
+
     @cached_property
     def catalog(self) -> Catalog:
         """The names behind the code columns."""

@@ -32,6 +32,12 @@ def test_a_query_takes_typed_options_and_writes_its_result(spark, extracts, tmp_
     assert values_of(spark.read.parquet(out), "gross_amount") == [111]
 
 
+def test_the_extracts_can_be_asked_in_sql(extracts, capsys):
+    source = extracts(venta=[sale(1, 1, 100), sale(2, 1, 23)])
+    main(["sql", "SELECT sum(total) FROM venta", "--data", source.folder])
+    assert "123.00" in capsys.readouterr().out
+
+
 def test_a_job_never_guesses_its_year(capsys):
     with pytest.raises(SystemExit):
         main(["job", "rebuild_fines", "--data", "extracts", "--target", "fines"])

@@ -115,6 +115,11 @@ def test_a_year_includes_its_last_moment_in_any_time_zone(check, configure):
     check(dates.in_year("x", 2024), "timestamp_ntz", moments)
 
 
+def test_a_time_in_the_hour_that_summer_time_skips_is_printed_as_stored(check, configure):
+    configure({"spark.sql.session.timeZone": "America/Santiago"})
+    check(dates.time_text("x"), "timestamp_ntz", {"2024-09-08 00:30:00.25": "00:30:00", None: None})
+
+
 def test_null_falls_to_the_default_of_a_band_or_code(check):
     check(columns.band_up_to("x", {20: "b", 10: "a"}, "c"), "int", {10: "a", 11: "b", None: "c"})
     check(columns.band_from("x", {10: "a", 20: "b"}, "-"), "int", {9: "-", 19: "a", 20: "b"})

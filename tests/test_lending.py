@@ -82,7 +82,7 @@ def test_a_deferral_is_rejected_for_its_first_fault(extracts):
         cuota_credito=[installment(1, "2025-01-05", loan=loan) for loan in range(1, 6)],
         solicitud_cliente=numbered("id_solicitud", *(row for row, _, _ in asked), request(1, 1)),
     )
-    rejected = rows_of(ask(deferrals.deferral_rejects, source), "id_solicitud", "reason", "error_code")
+    rejected = rows_of(ask(deferrals.deferral_rejects, source).drop("nro_solic_credito"))
     assert rejected == [(number, *case[1:]) for number, case in enumerate(asked, 1)]
 
 

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cuadra import PublishRefused
-from cuadra.runtime.scratch import scratch_folder, temporary_table
+from cuadra.runtime.scratch import materialize, scratch_folder, scratch_scope, temporary_table
 from tests.building import rows_of, table
 
 
@@ -98,6 +98,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert not file.exists()
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    def file_of(rows):
+        return Path(urlparse(materialize(rows).inputFiles()[0]).path)
+
+    outside = file_of(spark.range(3))
+    with scratch_scope(spark):
+        inside = file_of(spark.range(3))
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
