@@ -1,8 +1,8 @@
-"""Gap-free keys and running totals that never put a table, or one large group, in one task.
+"""Work in row order that never puts a table, or one large group, in a single task.
 
-Both cut the sorted rows into slices of about equal size, work inside each slice and then add what
-the earlier slices come to. The slices are stored first: Spark draws their borders from a sample,
-and every later step has to see the same ones.
+Gap-free keys and running totals cut the sorted rows into slices of about equal size, work inside
+each slice and then add what the earlier slices come to. The slices are stored first: Spark draws
+their borders from a sample, and every later step has to see the same ones.
 """
 
 from collections.abc import Sequence
@@ -12,11 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadra.functions.money import zero_if_null
+from cuadra.functions.money import total, zero_if_null
+from cuadra.operators.skew import hot_keys
 from cuadra.runtime.scratch import materialize
 
 KeyMode = Literal["always", "when_omitted", "when_null"]
 
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Add each row's place in the order, counting from 0. The order must have no ties."""
@@ -102,3 +105,33 @@ def running_total(
         .join(F.broadcast(carried), continues, "left")
         .select(*rows.columns, (zero_if_null(name) + zero_if_null("_carry")).alias(name))
     )
+
+
+def sorted_with_totals(rows: DataFrame, key: str, number: str, **totals: str) -> DataFrame:
+    """One row per non-null ``key`` and ``number``, in that order, with sums over its whole key.
+
+    Copies are dropped and keys are summed within the one shuffle that the sort needs anyway. Hot
+    keys take a step more: they are summed beforehand, so that the sort is free to split them.
+    """
+    hot = hot_keys(rows, key)
+    if hot is None:
+        distinct = rows.repartitionByRange(key).dropDuplicates([key, number])
+        parts = distinct.withColumns(dict.fromkeys(["_part", *totals], F.lit(None)))
+    else:
+        distinct = rows.dropDuplicates([key, number])
+        hot_totals = (
+            distinct.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left_semi")
+            .groupBy(key, F.lit(True).alias("_is_hot"))
+            .agg(*(total(amount).alias(name) for name, amount in totals.items()))
+        )
+        parts = (
+            distinct.join(F.broadcast(hot_totals), key, "left")
+            .withColumn("_part", F.when(F.col("_is_hot"), F.col(number)))
+            .repartitionByRange(key, "_part")
+        )
+    whole_part = Window.partitionBy(key, "_part").orderBy(number).rowsBetween(*_ALL_ROWS)
+    sums = {
+        name: F.coalesce(name, zero_if_null(F.sum(amount).over(whole_part)))
+        for name, amount in totals.items()
+    }
+    return parts.withColumns(sums).orderBy(key, "_part", number).select(*rows.columns, *totals)

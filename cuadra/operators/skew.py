@@ -1,17 +1,13 @@
 """The many-to-one join behind every lookup, safe for a key that holds a large share of the rows."""
 
-from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this share of the rows, so at most 200 keys are. Partitions that smaller keys
-# overfill are split by Spark's adaptive skew join.
-HOT_SHARE = 0.005
+# A hot key is cut into pieces of this fraction of an even shuffle partition.
+_PIECES_PER_PARTITION = 8
 _PROBE_FRACTION = 0.02
-_SALT = "_salt"
-_SALTS_PER_PARTITION = 4
 
 
 def lookup(
@@ -25,23 +21,45 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a table that has one row per key: inner, left, left_semi or left_anti.
 
-    The table is broadcast if its size is within ``broadcast_limit`` bytes, by default the
-    session's ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are shuffled and
-    the hot keys are salted. They are looked for in ``keys_like`` if given: pass the raw scan when
-    the facts are costly to compute. That choice affects balance only, never the result.
+    The table is broadcast if it :func:`fits_broadcast`. Otherwise both sides are shuffled and the
+    :func:`hot_keys` are salted. Those are looked for in ``keys_like`` if it is given: pass the raw
+    scan when the facts are costly to compute. That affects balance only, never the result.
     """
-    if broadcast_limit is None:
-        broadcast_limit = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if estimated_bytes(table) <= broadcast_limit:
+    if fits_broadcast(table, broadcast_limit):
         return facts.join(F.broadcast(table), key, how)
-    hot = [] if facts.isStreaming else hot_keys(facts if keys_like is None else keys_like, key)
-    return salted_join(facts, table, key, how, hot) if hot else facts.join(table, key, how)
+    hot = None if facts.isStreaming else hot_keys(facts if keys_like is None else keys_like, key)
+    if hot is None:
+        return facts.join(table, key, how)
+    # The first other column is usually the row's id, and the input partition splits even copies.
+    spread = F.xxhash64(F.spark_partition_id(), *facts.drop(key).columns[:1])
+    return _salted_join(facts, table, key, how, hot, spread).drop("_salt")
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's size estimate, from file sizes and the columns kept. No job is run.
+def lookup_once(
+    facts: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left :func:`lookup` that keeps one of the rows equal in ``key`` and ``row_id``.
 
-    Spark multiplies the sizes of joined tables; for joins on a key their sum is the fair figure.
+    A shuffle for the join brings copies together anyway, so they are dropped right after it and
+    the facts cross the network once. Only if the copies of a single row are themselves hot are
+    they merged beforehand, in a shuffle of their own.
+    """
+    whole_rows = facts.select(F.xxhash64(key, row_id).alias("row"))
+    if fits_broadcast(table) or hot_keys(whole_rows, "row") is not None:
+        return lookup(facts.dropDuplicates([key, row_id]), table, key, how, keys_like=facts)
+    alike = [*table.columns, row_id]
+    hot = hot_keys(facts, key)
+    if hot is None:
+        return facts.join(table, key, how).dropDuplicates(alike)
+    joined = _salted_join(facts, table, key, how, hot, F.xxhash64(row_id))
+    return joined.dropDuplicates([*alike, "_salt"]).drop("_salt")
+
+
+def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
+    """Whether the table is within ``limit`` bytes, by default the session's broadcast threshold.
+
+    The size is Spark's estimate from the files and the columns kept, so no job is run. Spark
+    multiplies the sizes of joined tables; for joins on a key their sum is the fair figure.
     """
 
     def size(plan: Any) -> int:
@@ -49,32 +67,41 @@ def estimated_bytes(table: DataFrame) -> int:
         sizes = [size(inputs.apply(index)) for index in range(inputs.size())]
         return min(own, sum(sizes)) if sizes else own
 
-    return size(table._jdf.queryExecution().optimizedPlan())
+    if limit is None:
+        limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size(table._jdf.queryExecution().optimizedPlan()) <= limit
+
 
+def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """Each ``_hot_key``, null included, that fills two ``_pieces`` or more; None if there is none.
 
-def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The values of ``key``, null included, that hold about ``HOT_SHARE`` of the rows or more."""
-    counts = rows.select(key).sample(fraction=_PROBE_FRACTION, seed=1).groupBy(key).count()
-    probed = counts.agg(F.sum("count")).scalar()
-    return [row[0] for row in counts.where(F.col("count") >= probed * HOT_SHARE).collect()]
+    The rows make only so many pieces, so there are at most four hot keys per shuffle partition and
+    the table is safe to broadcast. It is fixed here, once, because shares come from a probe and
+    every later step must see the same ones.
+    """
+    spark = rows.sparkSession
+    all_pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    probe = rows.select(F.col(key).alias("_hot_key")).sample(fraction=_PROBE_FRACTION, seed=1)
+    counts = probe.groupBy("_hot_key").count()
+    pieces = (F.col("count") * all_pieces / counts.agg(F.sum("count")).scalar()).cast("int")
+    hot = counts.select("_hot_key", pieces.alias("_pieces")).where("_pieces > 1").toArrow()
+    return spark.createDataFrame(hot) if hot.num_rows else None
 
 
-def salted_join(
-    facts: DataFrame, table: DataFrame, key: str, how: str, hot: Sequence[Any]
+def _salted_join(
+    facts: DataFrame, table: DataFrame, key: str, how: str, hot: DataFrame, spread: Column
 ) -> DataFrame:
-    """Spread the facts of each hot key over all shuffle partitions and copy its table row to each.
+    """Deal the facts of a hot key into its pieces by ``spread``, and copy its table row to each.
 
-    The salt comes from a row's first other column, usually its id, and from its input partition,
-    which splits even identical rows. Neither is random, so a task that is run again after the loss
-    of an executor sends every row where it sent it before.
+    The salt is not random, so a task that is run again after the loss of an executor sends every
+    row where it sent it before.
     """
-    salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_hash = F.xxhash64(F.spark_partition_id(), *facts.drop(key).columns[:1])
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    own_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(row_hash, F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        facts.withColumn(_SALT, own_salt.cast("int"))
-        .join(table.withColumn(_SALT, every_salt), [key, _SALT], how)
-        .drop(_SALT)
-    )
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.select(*rows.columns, salt.alias("_salt"))
+
+    pieces = F.coalesce("_pieces", F.lit(1))
+    one_salt = F.pmod(spread, pieces).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return salted(facts, one_salt).join(salted(table, every_salt), [key, "_salt"], how)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.operators.checks import REASONS, names_that_apply
-from cuadra.operators.skew import lookup
+from cuadra.operators.skew import lookup, lookup_once
 from cuadra.operators.totals import Figures
 from cuadra.plans.cards.transactions import TRANSACTION_KEY
 from cuadra.plans.customers.identity import by_national_id
@@ -20,8 +20,7 @@ def screened_transactions(source: Extracts) -> DataFrame:
     cards = lookup(source.table("tarjeta_cliente"), customers, "numrun", "left").select(
         "nro_tarjeta", F.col("is_customer").isNotNull().alias("has_holder")
     )
-    distinct = raw.dropDuplicates(TRANSACTION_KEY)
-    carded = lookup(distinct, cards, "nro_tarjeta", "left", keys_like=raw)
+    carded = lookup_once(raw, cards, *TRANSACTION_KEY, "left")
     faults = {
         "NO_DATE": F.isnull("fecha_transaccion"),
         "NO_AMOUNT": F.isnull("monto_transaccion") | F.isnull("monto_total_transaccion"),

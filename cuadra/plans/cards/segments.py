@@ -5,35 +5,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.operators.skew import lookup
-from cuadra.plans.cards.transactions import CASH_TYPES, TRANSACTION_KEY, card_holders
+from cuadra.plans.cards.transactions import CASH_TYPES, once_with_holder
 from cuadra.runtime.scratch import materialize
 from cuadra.sources.extracts import Extracts
 
 
 def spending_habits(source: Extracts) -> DataFrame:
-    """Each holder's number of positive transactions, their mean amount and their share of cash.
-
-    Transactions are summed per card before the join, so a busy card is one row by then.
-    """
+    """Each holder's number of positive transactions, their mean amount and their share of cash."""
     spending = source.table("transaccion_tarjeta").where(F.col("monto_transaccion") > 0)
-    typed = source.catalog.named_if_known(
-        spending.dropDuplicates(TRANSACTION_KEY), transaction_type="cod_tptran_tarjeta"
-    )
-    per_card = typed.groupBy("nro_tarjeta").agg(
-        F.count("*").alias("uses"),
-        F.sum("monto_transaccion").alias("amount"),
-        F.count_if(F.col("transaction_type").isin(*CASH_TYPES)).alias("cash_uses"),
-    )
-    cards = source.table("tarjeta_cliente")
-    return (
-        lookup(per_card, card_holders(source), "nro_tarjeta", keys_like=cards)
-        .groupBy("numrun")
-        .agg(
-            F.sum("uses").alias("transactions"),
-            (F.sum("amount") / F.sum("uses")).cast("double").alias("mean_amount"),
-            (F.sum("cash_uses") / F.sum("uses")).alias("cash_share"),
-        )
+    held = once_with_holder(spending, source)
+    typed = source.catalog.named_if_known(held, transaction_type="cod_tptran_tarjeta")
+    transactions, is_cash = F.count("*"), F.col("transaction_type").isin(*CASH_TYPES)
+    return typed.groupBy("numrun").agg(
+        transactions.alias("transactions"),
+        (F.sum("monto_transaccion") / transactions).cast("double").alias("mean_amount"),
+        (F.count_if(is_cash) / transactions).alias("cash_share"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.functions.columns import ColumnOrName
-from cuadra.operators.skew import lookup
+from cuadra.operators.skew import lookup, lookup_once
 from cuadra.plans.customers.identity import by_national_id
 from cuadra.sources.extracts import Extracts
 
@@ -28,8 +28,7 @@ def once_with_holder(transactions: DataFrame, source: Extracts, how: str = "inne
 
     Filter first: whatever reaches this function is shuffled.
     """
-    distinct = transactions.dropDuplicates(TRANSACTION_KEY)
-    return lookup(distinct, card_holders(source), "nro_tarjeta", how, keys_like=transactions)
+    return lookup_once(transactions, card_holders(source), *TRANSACTION_KEY, how)
 
 
 def month_key(day: ColumnOrName) -> Column:

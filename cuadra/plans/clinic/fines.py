@@ -7,7 +7,7 @@ from cuadra.functions.columns import band_from, decode
 from cuadra.functions.dates import completed_years, in_year
 from cuadra.functions.money import percent_of, whole
 from cuadra.functions.text import full_name, title_case
-from cuadra.operators.skew import lookup
+from cuadra.operators.skew import lookup_once
 from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.customers.identity import by_national_id
@@ -42,14 +42,10 @@ def paid_late(visits: DataFrame, year: int) -> DataFrame:
 
 def fines_of_year(source: Extracts, year: int) -> DataFrame:
     """The fine for each late payment of the year whose patient and specialty are known."""
-    late = paid_late(source.table("atencion"), year).select(
-        "ate_id", "pac_run", "esp_id", "fecha_venc_pago", "fecha_pago"
-    )
+    late = paid_late(source.table("atencion"), year)
     customers = source.table("cliente").withColumn("patient_name", full_name(*WHOLE_NAME))
     patients = by_national_id(customers, "dvrun", "patient_name", "fecha_nacimiento")
-    visits = lookup(
-        late.distinct(), patients.withColumnRenamed("numrun", "pac_run"), "pac_run", keys_like=late
-    )
+    visits = lookup_once(late, patients.withColumnRenamed("numrun", "pac_run"), "pac_run", "ate_id")
     days_late = F.datediff("fecha_pago", "fecha_venc_pago").cast("long")
     full_fine = days_late * decode("specialty", DAILY_RATES, OTHER_DAILY_RATE)
     discount = band_from(completed_years("fecha_nacimiento", "fecha_pago"), AGE_DISCOUNTS, 0)

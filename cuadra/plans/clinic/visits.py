@@ -10,7 +10,7 @@ from cuadra.functions.columns import any_of
 from cuadra.functions.dates import day_text, month_of, time_text
 from cuadra.functions.money import MONEY, rounded_quotient, total
 from cuadra.functions.text import full_name
-from cuadra.operators.skew import lookup
+from cuadra.operators.skew import lookup_once
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.customers.identity import by_national_id
 from cuadra.plans.names import SHORT_NAME
@@ -23,11 +23,9 @@ WEEKDAYS = ("Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Do
 def visit_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit whose patient, district and specialty are known, with their names."""
     source = Extracts(spark, data_dir)
-    raw = source.table("atencion").selectExpr(
-        "ate_id", "fecha_atencion", "esp_id", "pac_run AS numrun"
-    )
+    raw = source.table("atencion").withColumnRenamed("pac_run", "numrun")
     patients = by_national_id(source.table("cliente"), *SHORT_NAME, "codcomuna")
-    visits = lookup(raw.distinct(), patients, "numrun", keys_like=raw)
+    visits = lookup_once(raw, patients, "numrun", "ate_id")
     return source.catalog.named(visits, district="codcomuna", specialty="esp_id").select(
         "ate_id",
         "fecha_atencion",

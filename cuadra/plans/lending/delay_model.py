@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.functions.money import total, zero_if_null
-from cuadra.operators.skew import lookup
+from cuadra.operators.skew import lookup, lookup_once
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.lending.deferrals import MORTGAGE
 from cuadra.plans.lending.schedule import INSTALLMENT_KEY, LOAN
@@ -35,7 +35,8 @@ def loan_histories(source: Extracts, cutoff: date) -> DataFrame:
     """
     earlier = F.col("fecha_venc_cuota") < cutoff - HORIZON
     counts = (
-        _outcomes(source.table("cuota_credito").where(F.col("fecha_venc_cuota") < cutoff))
+        _with_outcome(source.table("cuota_credito").where(F.col("fecha_venc_cuota") < cutoff))
+        .dropDuplicates(INSTALLMENT_KEY)
         .groupBy(LOAN)
         .agg(
             F.count_if(earlier).alias("due_earlier"),
@@ -91,15 +92,14 @@ def installment_delay_model(
     forecast = histories.select(LOAN, fit_late_probability(histories).alias("late_probability"))
     due = F.col("fecha_venc_cuota")
     upcoming = source.table("cuota_credito").where((due >= cutoff) & (due < as_of))
-    return lookup(_outcomes(upcoming), forecast, LOAN, keys_like=upcoming).select(
+    return lookup_once(_with_outcome(upcoming), forecast, *INSTALLMENT_KEY).select(
         *INSTALLMENT_KEY, "late_probability", "was_late"
     )
 
 
-def _outcomes(installments: DataFrame) -> DataFrame:
+def _with_outcome(installments: DataFrame) -> DataFrame:
     paid = F.col("fecha_pago_cuota")
-    was_late = paid.isNull() | (paid > F.col("fecha_venc_cuota"))
-    return installments.withColumn("was_late", was_late).dropDuplicates(INSTALLMENT_KEY)
+    return installments.withColumn("was_late", paid.isNull() | (paid > F.col("fecha_venc_cuota")))
 
 
 def _features(period: str, late_share: float) -> list[Column]:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.functions.dates import day_text
-from cuadra.functions.money import amount_text, total, zero_if_null
+from cuadra.functions.money import amount_text, zero_if_null
+from cuadra.operators.ordered import sorted_with_totals
 from cuadra.operators.rows import latest_per_key
-from cuadra.operators.skew import lookup
 from cuadra.operators.totals import Figures, control_totals
 from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
@@ -64,26 +64,17 @@ def schedule_lines(
 
 
 def installment_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loan's installments in order and ready to print, with the loan's totals on each row.
-
-    The totals are joined back and not computed in a window, which would put a loan in one task.
-    """
-    raw = Extracts(spark, data_dir).table("cuota_credito")
-    installments = raw.distinct()  # On all columns, so that rows and totals share one shuffle.
-    totals = installments.groupBy(LOAN).agg(*(total(c).alias(name) for name, c in _TOTALS.items()))
-    return (
-        lookup(installments, totals, LOAN, keys_like=raw)
-        .orderBy(*INSTALLMENT_KEY)
-        .select(
-            *INSTALLMENT_KEY,
-            day_text("fecha_venc_cuota").alias("due_date"),
-            zero_if_null("valor_cuota").alias("amount"),
-            F.coalesce(day_text("fecha_pago_cuota"), F.lit(UNPAID)).alias("paid_date"),
-            zero_if_null("monto_pagado").alias("paid"),
-            zero_if_null("saldo_por_pagar").alias("balance"),
-            F.nvl(F.col("cod_forma_pago").cast("string"), F.lit(NO_METHOD)).alias("payment_method"),
-            *_TOTALS,
-        )
+    """Every loan's installments in order and ready to print, with the loan's totals on each row."""
+    installments = Extracts(spark, data_dir).table("cuota_credito")
+    return sorted_with_totals(installments, *INSTALLMENT_KEY, **_TOTALS).select(
+        *INSTALLMENT_KEY,
+        day_text("fecha_venc_cuota").alias("due_date"),
+        zero_if_null("valor_cuota").alias("amount"),
+        F.coalesce(day_text("fecha_pago_cuota"), F.lit(UNPAID)).alias("paid_date"),
+        zero_if_null("monto_pagado").alias("paid"),
+        zero_if_null("saldo_por_pagar").alias("balance"),
+        F.nvl(F.col("cod_forma_pago").cast("string"), F.lit(NO_METHOD)).alias("payment_method"),
+        *_TOTALS,
     )
 
 

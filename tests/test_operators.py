@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadra.operators import changes, joins
-from cuadra.operators.ordered import assign_keys, running_total
+from cuadra.operators.ordered import assign_keys, running_total, sorted_with_totals
 from cuadra.operators.rows import first_distinct_rows, latest_per_key
-from cuadra.operators.skew import hot_keys, lookup
+from cuadra.operators.skew import hot_keys, lookup, lookup_once
 from cuadra.operators.totals import reconcile
 from tests.building import rows_of, table, values_of
 
@@ -24,6 +24,11 @@ def skewed_facts(spark):
     return spark.range(0, 30_000, numPartitions=16).selectExpr("id", key)
 
 
+def largest_partition(rows):
+    placed = rows.withColumn("partition", F.spark_partition_id())
+    return max(Counter(values_of(placed, "partition")).values())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed_facts, large_tables, how):
     names = spark.range(1, 30_000, 2).selectExpr("id AS key", "string(id) AS name")
@@ -33,21 +38,32 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed_facts, large_tables,
 
 def test_a_hot_key_is_spread_over_the_partitions(spark, skewed_facts, large_tables, configure):
     configure({"spark.sql.shuffle.partitions": "16"})
-    assert set(hot_keys(skewed_facts, "key")) == {7, None}
+    assert set(values_of(hot_keys(skewed_facts, "key"), "_hot_key")) == {7, None}
     joined = lookup(skewed_facts, spark.range(30_000).toDF("key"), "key", "left")
-    sizes = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
-    assert max(sizes.values()) < 30_000 / 6
+    assert largest_partition(joined) < 30_000 / 6
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("skew", ["none", "key", "copies"])
+def test_a_lookup_drops_copies_whatever_is_hot(spark, skewed_facts, large_tables, how, skew):
+    facts = skewed_facts.where("key <> 7") if skew == "none" else skewed_facts
+    one_row = spark.range(20_000 if skew == "copies" else 1).selectExpr("2L AS id", "2L AS key")
+    repeated = facts.union(facts.where("id < 900")).union(one_row)
+    names = spark.range(1, 20_000).selectExpr("id AS key", "string(id) AS name")
+    once = lookup_once(repeated, names, "key", "id", how)
+    assert rows_of(once) == rows_of(facts.join(names, "key", how))
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, skewed_facts, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10000"})
 
-    def plan(rows):
-        joined = lookup(skewed_facts, spark.range(rows).toDF("key"), "key")
-        return joined._jdf.queryExecution().executedPlan().toString()
+    def is_broadcast(size):
+        joined = lookup(skewed_facts, spark.range(size).toDF("key"), "key")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        return "BroadcastHashJoin [key#" in plan
 
-    assert "BroadcastHashJoin" in plan(100)
-    assert "BroadcastHashJoin" not in plan(100_000)
+    assert is_broadcast(100)
+    assert not is_broadcast(100_000)
 
 
 def test_a_request_finds_none_one_or_several(spark):
@@ -133,6 +149,17 @@ def test_a_running_total_carries_across_slices(spark, large_tables):
     assert values_of(totalled, "balance", by="step") == expected
 
 
+@pytest.mark.parametrize("key", ["coalesce(key, id % 500)", "id % 500"])
+def test_sorted_rows_carry_the_whole_total_even_of_a_hot_key(skewed_facts, large_tables, key):
+    rows = skewed_facts.selectExpr(f"{key} AS key", "id", "nullif(id % 5, 0) AS amount")
+    totals = Counter()
+    for owner, _, amount in rows_of(rows):
+        totals[owner] += amount or 0
+    statement = sorted_with_totals(rows.union(rows.where("id < 900")), "key", "id", sum="amount")
+    assert statement.collect() == [(*row, totals[row[0]]) for row in rows_of(rows)]
+    assert largest_partition(statement) < 30_000 / 6
+
+
 def test_a_job_without_input_is_not_complete(spark):
     assert rows_of(reconcile(spark.range(0), spark.range(0))) == [(0, 0, 0, False)]
     assert rows_of(reconcile(spark.range(3), spark.range(2))) == [(3, 2, 1, False)]

@@ -8,6 +8,7 @@ from cuadra import Extracts
 from cuadra.plans.cards.levy import levies_of_year
 from cuadra.plans.cards.points import DETAIL_COLUMNS, points_of_year
 from cuadra.plans.clinic.fines import fines_of_year
+from cuadra.plans.lending.schedule import installment_statement
 from cuadra.plans.retail.sales import monthly_sales, sale_line_reconciliation
 from cuadra.plans.workforce.payroll import pay_per_contract
 from tests.building import ask
@@ -41,9 +42,14 @@ def test_the_year_is_pushed_to_the_only_scan_of_transactions(source):
         assert "fecha_registro" not in scan
 
 
-def test_transactions_are_never_shuffled_by_card_alone(source):
+def test_transactions_are_shuffled_once_and_never_by_card_alone(source):
     by_card = [keys for keys in shuffles_of(points_of_year(source, 2025)) if "nro_tarjeta" in keys]
-    assert by_card and all("nro_transaccion" in keys or "_salt" in keys for keys in by_card)
+    transactions, holders = by_card
+    assert "_salt" in transactions and "_salt" in holders
+
+
+def test_a_statement_is_totalled_within_its_sort(source):
+    assert len(shuffles_of(ask(installment_statement, source))) == 1
 
 
 def test_long_texts_and_lists_are_read_only_where_needed(source):
