@@ -55,6 +55,12 @@ def title_case(text: ColumnOrName) -> Column:
     )
 
 
+def folded(text: ColumnOrName) -> Column:
+    """Upper-case words between single spaces, without Spanish accents, composed or not."""
+    plain = F.translate(F.regexp_replace(F.upper(text), r"\p{M}", ""), "ÁÉÍÓÚÜÑ", "AEIOUUN")
+    return F.trim(F.regexp_replace(plain, r"\s+", " "))
+
+
 def slice_text(text: ColumnOrName, start: int, length: int) -> Column:
     """``substring``, but null if ``start`` lies outside the text. Negative counts from the end."""
     text = as_column(text).cast("string")

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.functions.money import exact, whole
-from cuadra.functions.text import full_name, tax_id
+from cuadra.functions.text import folded, full_name, tax_id
 from cuadra.operators.changes import replace_by_key
-from cuadra.operators.joins import FOUND, join_child_totals, join_exactly_one
+from cuadra.operators.joins import FOUND, NOT_FOUND, join_child_totals, join_exactly_one
+from cuadra.operators.spelling import join_closest
 from cuadra.operators.totals import Figures
 from cuadra.plans.names import WHOLE_NAME
 from cuadra.plans.trial import trial_run
+from cuadra.runtime.scratch import materialize
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Store
 
@@ -90,3 +92,18 @@ def reward_request_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Extracts(spark, data_dir)
     matches = match_requests(source.table("solicitud_cliente"), eligible_customers(source))
     return matches.select("id_solicitud", "match_count", "status", "nro_cliente")
+
+
+def reward_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reward request that finds nobody, the customer who was probably meant.
+
+    Case, accents and spacing are ignored, and one typing error is allowed. No reward follows from
+    a suggestion; it is for the clerk who has the request sent again.
+    """
+    source = Extracts(spark, data_dir)
+    customers = eligible_customers(source)
+    matches = match_requests(source.table("solicitud_cliente"), customers)
+    unmatched = matches.where(F.col("status") == NOT_FOUND)
+    typed = materialize(unmatched.select("id_solicitud", "nombre", folded("nombre").alias("name")))
+    names = customers.select("nro_cliente", folded("full_name").alias("name"))
+    return join_closest(typed, names, "id_solicitud", "name", "nro_cliente").drop("name")

@@ -1,10 +1,10 @@
 """Reports on sales. Each looks only at the valid revision of a sale; totals are net of VAT."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.functions.columns import band_up_to, decode, first_match
@@ -15,6 +15,7 @@ from cuadra.functions.money import (
     Amount,
     exact,
     rounded_quotient,
+    total,
     whole,
     zero_if_null,
 )
@@ -74,6 +75,36 @@ def monthly_sales(
     return monthly_figures(amounts).orderBy(F.desc("month_key"))
 
 
+def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How corrections have changed each month's sales, from first revisions to valid ones."""
+
+    def booked(pick: Callable[..., Column], restated: bool) -> Column:
+        month, amount = pick(month_of("fecha_venta"), "revision"), pick("total", "revision")
+        return F.struct(
+            month.alias("month_key"), amount.alias("total"), F.lit(restated).alias("restated")
+        )
+
+    versions = F.array(booked(F.min_by, False), booked(F.max_by, True)).alias("versions")
+    restated, amount = F.col("restated"), F.col("total")
+    return (
+        Extracts(spark, data_dir)
+        .table("venta")
+        .groupBy("folio")
+        .agg(versions)
+        .select(F.inline("versions"))
+        .where(F.col("month_key").isNotNull())
+        .groupBy("month_key")
+        .agg(
+            F.count_if(~restated).alias("first_count"),
+            total(F.when(~restated, amount)).alias("first_revenue"),
+            F.count_if(restated).alias("restated_count"),
+            total(F.when(restated, amount)).alias("restated_revenue"),
+        )
+        .orderBy("month_key")
+        .withColumn("month_key", F.date_format("month_key", "MM/yyyy"))
+    )
+
+
 def invoice_classification(
     spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE, vat: Decimal = VAT_RATE
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from cuadra.functions.columns import decode
 from cuadra.functions.dates import years_between
 from cuadra.functions.money import whole
 from cuadra.functions.text import blank_as_null, full_name, joined, slice_text
+from cuadra.operators.skew import lookup
 from cuadra.operators.totals import Figures, reconcile
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.trial import trial_run
@@ -75,6 +76,20 @@ def employee_initial_codes(
     return logins.select("id_emp", "initial_code")
 
 
+def login_collisions(
+    spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE
+) -> DataFrame:
+    """The employees who would share a user name, and who of them came first and may keep it."""
+    source = Extracts(spark, data_dir)
+    logins = derive_logins(source.table("empleado"), source.catalog, as_of)
+    shared = (
+        logins.groupBy("user_name")
+        .agg(F.count("*").alias("employees"), F.min("id_emp").alias("kept_by"))
+        .where(F.col("employees") > 1)
+    )
+    return lookup(logins, shared, "user_name").select("id_emp", *shared.columns)
+
+
 def _user_name(as_of: date) -> Column:
     tenure = whole(years_between("fecha_contrato", as_of))
     return joined(

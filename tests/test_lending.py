@@ -44,6 +44,18 @@ def test_a_later_run_replaces_only_the_rewards_asked_for(extracts, target):
         assert rows_of(target.read("rewards"), "nro_cliente", "reward") == [(1, 25), (2, 0)]
 
 
+def test_a_misspelt_name_gets_a_suggestion(extracts):
+    typed = ["ANA  PAZ ", " a\u0301na paz", "BRUNO PAS", "CLEO PA", "BRUNA PAS", None]
+    suggested = ask(rewards.reward_name_suggestions, extracts(**reward_tables(*typed)))
+    assert rows_of(suggested, "id_solicitud", "typos", "status", "nro_cliente") == [
+        (2, 0, "FOUND", 1),
+        (3, 1, "FOUND", 2),
+        (4, 1, "AMBIGUOUS", None),
+        (5, None, "NOT_FOUND", None),
+        (6, None, "NOT_FOUND", None),
+    ]
+
+
 def request(loan, count, customer=1):
     return {
         "tipo": "POSTERGACION",

@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,6 +90,12 @@ def test_brackets_fall_back_in_gaps_and_never_multiply_rows(spark):
     assert rated(99)[:2] == [(5, 0, None), (10, 1, 1)]
 
 
+def test_a_table_too_long_for_a_tariff_fails_and_is_never_cut_short(spark):
+    brackets = spark.range(joins.MAX_BRACKETS + 5).selectExpr("id low", "id high", "1 rate")
+    with pytest.raises(Py4JJavaError, match="A tariff has at most"):
+        joins.join_bracket(spark.range(1), brackets, "id", 0).collect()
+
+
 def test_the_latest_row_wins_with_its_nulls(spark):
     rows = table(spark, "k int, v int, x string", [(1, 1, "old"), (1, 2, None), (1, 2, None)])
     assert rows_of(latest_per_key(rows, "k", "v")) == [(1, 2, None)]

@@ -10,6 +10,7 @@ from cuadra.plans.workforce.load import load_personnel
 from tests.building import ask, catalog, deliver, numbered, rows_of, values_of
 
 STATUSES = catalog(id_estado_civil={1: "Casado", 2: "SOLTERO", 3: "viudo", 4: "SEPARADO", 5: "?"})
+# A made-up employee.
 MARTA = {
     "id_emp": 120,
     "numrun_emp": 12345678,
