@@ -80,7 +80,7 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     every later step must see the same ones.
     """
     spark = rows.sparkSession
-    all_pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    all_pieces = _PIECES_PER_PARTITION * spark._jconf.numShufflePartitions()
     probe = rows.select(F.col(key).alias("_hot_key")).sample(fraction=_PROBE_FRACTION, seed=1)
     counts = probe.groupBy("_hot_key").count()
     pieces = (F.col("count") * all_pieces / counts.agg(F.sum("count")).scalar()).cast("int")

@@ -144,6 +144,5 @@ def job_listings_export(
     """Run the rewards and yearly jobs, export their listings and return the lines of the files."""
     target = Store(spark, trial_run(close_year, spark, data_dir, as_of=as_of).path)
     award_rewards(Extracts(spark, data_dir), target.child(REWARDS_JOB))
-    folders = export_listings(target)
-    lines = {name: spark.read.text(folder).toDF("text_line") for name, folder in folders.items()}
+    lines = {table: target.read(f"{table}_listing") for table in export_listings(target)}
     return stack_labelled(lines, "listing")

@@ -65,8 +65,10 @@ class Snapshot:
         return [f"{self.path}/{folder}" for folder in self.tables[table]["folders"]]
 
     def read(self, table: str) -> DataFrame:
-        """The rows of a table."""
+        """The rows of a table, or the lines of a text export."""
         folders = self.folders(table)
+        if "schema" not in self.tables[table]:
+            return self._spark.read.text(folders).toDF("text_line")
         schema = StructType.fromJson(self.tables[table]["schema"])
         return self._spark.read.schema(schema).parquet(*folders)
 

@@ -45,7 +45,7 @@ def follow_points(
         release.replace("points_by_month", summed)
 
     dated = _dated_transactions(source, "monto_transaccion", batch_bytes)
-    return run_stream(first_arrivals(dated, TRANSACTION_KEY), target, add_batch, every)
+    return run_stream("points", first_arrivals(dated, TRANSACTION_KEY), target, add_batch, every)
 
 
 def follow_levies(
@@ -60,7 +60,7 @@ def follow_levies(
 
     dated = _dated_transactions(source, LEVIED_AMOUNT, batch_bytes)
     advances = cash_advances(dated, source.catalog)
-    return run_stream(first_arrivals(advances, TRANSACTION_KEY), target, add_batch, every)
+    return run_stream("levies", first_arrivals(advances, TRANSACTION_KEY), target, add_batch, every)
 
 
 def stream_card_points_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def follow_reward_requests(
         stored = release.read_or_empty("rewards", like=fresh)
         release.replace("rewards", replace_by_key(stored, fresh, ["nro_cliente"]))
 
-    return run_stream(source.stream("solicitud_cliente", batch_bytes), target, add_batch, every)
+    requests = source.stream("solicitud_cliente", batch_bytes)
+    return run_stream("rewards", requests, target, add_batch, every)
 
 
 def stream_loyalty_rewards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadra.operators.totals import Figures
+from cuadra.runtime.files import SharedPath
 from cuadra.runtime.scratch import temporary_table
 from cuadra.sources.literal import literal_table
 from cuadra.sources.store import Release, Store
@@ -45,40 +46,49 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def run_stream(
+    name: str,
     rows: DataFrame,
     target: Store,
     apply_batch: Callable[[DataFrame, Release], None],
     every: str | None = None,
 ) -> Figures:
-    """Apply each batch to the target exactly once, and report how many it holds.
+    """Apply each batch of a named stream to the target exactly once, and report how many it holds.
 
     Returns when the files that are there now are done; with ``every``, such as ``"1 minute"``, it
-    keeps looking for more. The number of a batch is published along with its tables, so a batch
+    keeps looking for more. The count of batches is published along with the tables, so a batch
     that Spark replays after a stop is recognised and not applied again.
     """
     spark = rows.sparkSession
+    checkpoint, mark = f"{target.path}/_checkpoints/{name}", f"{name} batches"
 
-    def publish(arrived: DataFrame, number: int) -> None:
+    def applied() -> int:
+        return target.current().marks.get(mark, 0)
+
+    def publish(batch: DataFrame, count: int) -> None:
+        with target.release() as release:
+            apply_batch(batch, release)
+            release.marks[mark] = count
+
+    def receive(arrived: DataFrame, number: int) -> None:
         # Storing the batch runs its stateful steps once, however often the rows are used. A
         # replayed batch is stored too, because only reading it in full commits that state.
         with temporary_table(arrived, spark) as batch:
-            if number > target.current().marks.get("batch", -1):
-                with target.release() as release:
-                    apply_batch(batch, release)
-                    release.marks["batch"] = number
+            if number >= applied():
+                publish(batch, number + 1)
 
+    if applied() and not SharedPath(spark, checkpoint).matches():
+        raise FileNotFoundError(f"{checkpoint} is gone; rebuild the stream in a new target.")
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = rows.writeStream.foreachBatch(publish).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(receive).trigger(**trigger)
     with _state_on_disk(spark):
-        query = writer.start(checkpointLocation=f"{target.path}/_checkpoint")
+        query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not target.current().tables:
-        with target.release() as release:
-            apply_batch(literal_table(spark, rows.schema.toDDL(), []), release)
-    return {"batches": target.current().marks.get("batch", -1) + 1}
+    if mark not in target.current().marks:  # No file has arrived yet; publish the tables empty.
+        publish(literal_table(spark, rows.schema.toDDL(), []), 0)
+    return {"batches": applied()}
 
 
 @contextmanager

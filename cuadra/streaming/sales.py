@@ -26,7 +26,7 @@ def follow_sales(
 ) -> Figures:
     """Keep ``monthly_sales`` up to date, with ``counted_revisions`` and ``sale_amounts``."""
     sales = source.stream("venta", batch_bytes).withColumn("month", month_of("fecha_venta"))
-    return run_stream(sales.select("folio", *_REVISION), target, _add_batch, every)
+    return run_stream("sales", sales.select("folio", *_REVISION), target, _add_batch, every)
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def follow_visits(
         release.split(checked, "status", "visits", "quarantined_visits", append=True)
 
     visits = first_arrivals(source.stream("atencion", batch_bytes), ["ate_id"])
-    return run_stream(visits, target, add_batch, every)
+    return run_stream("visits", visits, target, add_batch, every)
 
 
 def stream_visit_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,11 +41,12 @@ def write_extracts(folder: Path, **tables: list[dict]) -> str:
 
 
 def deliver(folder: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one more file to an extract."""
+    """Add one more file to an extract. It gets its name only when it is complete."""
     files = Path(folder, f"{name}.parquet")
     files.mkdir(parents=True, exist_ok=True)
     number = len(list(files.iterdir()))
-    pq.write_table(arrow_table(SCHEMAS[name], rows), files / f"part-{number}.parquet")
+    pq.write_table(arrow_table(SCHEMAS[name], rows), files / "_unfinished")
+    (files / "_unfinished").rename(files / f"part-{number}.parquet")
 
 
 def catalog(**fields: dict[int, str]) -> list[dict]:

@@ -1,6 +1,8 @@
 """Streams across batches, restarts and a stop between publishing a batch and acknowledging it."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from pathlib import Path
 
@@ -57,6 +59,40 @@ def test_each_levy_is_appended_once(extracts, target, monkeypatch):
     assert rows_of(target.read("levies"), "nro_transaccion", "levy") == [(1, 2), (3, 3)]
 
 
+def test_two_streams_can_take_turns_in_one_target(extracts, target):
+    source = extracts(**CARD_TABLES, transaccion_tarjeta=[transaction(1, 200, ADVANCE)])
+    cards.follow_points(source, target)
+    cards.follow_levies(source, target)
+    assert [target.read(table).count() for table in ("points_by_month", "levies")] == [1, 1]
+
+
+def test_a_stream_does_not_go_on_without_its_checkpoint(extracts, target):
+    with target.release() as release:
+        release.marks["sales batches"] = 3
+    with pytest.raises(FileNotFoundError, match="new target"):
+        sales.follow_sales(extracts(), target)
+
+
+def test_a_running_stream_picks_up_new_files(spark, extracts, target):
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 120
+        while target.current().marks.get("sales batches") != count:
+            assert time.monotonic() < deadline and not following.done()
+            time.sleep(0.2)
+
+    source = extracts(venta=[sale(1, 1, 10)])
+    with ThreadPoolExecutor(1) as background:
+        following = background.submit(sales.follow_sales, source, target, every="1 second")
+        try:
+            wait_for_batches(1)
+            deliver(source.folder, "venta", [sale(1, 2, 30)])
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(target.read("monthly_sales"), "sale_count", "revenue") == [(1, 30)]
+
+
 def test_requests_add_up_without_raising_the_reward(extracts, target, monkeypatch):
     def request(number, name, day):
         moment = f"2025-12-{day:02d} 10:00"
