@@ -1,18 +1,17 @@
 """Following a parent column to any depth, in tables that have loops and missing parents.
 
-Each pass doubles how far every row has climbed, so a chain of a million steps takes about twenty
-passes, and ancestors are never listed pair by pair.
+Each pass doubles how far a row has climbed, so a chain of a million steps takes about twenty passes
+and ancestors are never listed pair by pair. Only rows that have children climb; the many others
+are settled in a single step.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.functions.money import zero_if_null
+from cuadra.functions.money import total, zero_if_null
 from cuadra.operators.skew import lookup
 from cuadra.operators.totals import stack
-from cuadra.runtime.scratch import materialize_counting
-
-_GATHERED = ("children", "descendants", "levels", "amount_below")
+from cuadra.runtime.scratch import materialize, materialize_counting
 
 
 def chains(rows: DataFrame, key: str, parent: str) -> DataFrame:
@@ -21,8 +20,10 @@ def chains(rows: DataFrame, key: str, parent: str) -> DataFrame:
     ROOTED ends at a row without a parent, and BROKEN at one whose parent is not in the table.
     CYCLE never ends, and has neither top nor depth.
     """
+    links = rows.select(key, parent).toDF("node", "parent")
+    parents = links.join(links.select("parent").toDF("node").distinct(), "node")
     ended = F.col("status").isNotNull()
-    return _positions(_climb(rows, key, parent)).select(
+    return _one_step_below(links, _positions(_climb(parents))).select(
         F.col("node").alias(key),
         F.coalesce("status", F.lit("CYCLE")).alias("status"),
         F.when(ended, F.col("reached")).alias("top_id"),
@@ -33,38 +34,38 @@ def chains(rows: DataFrame, key: str, parent: str) -> DataFrame:
 def subtree_totals(rows: DataFrame, key: str, parent: str, amount: str) -> DataFrame:
     """For each parent: its ``children``, ``descendants``, ``levels`` and ``amount_below``.
 
-    Rows in or below a loop are left out. In pass k every row hands what it has gathered, its own
-    amount included, to its ancestor 2**k steps up. A distance is a sum of powers of two in exactly
-    one way, so each descendant reaches each of its ancestors exactly once.
+    Rows in or below a loop are left out. A parent starts with the figures of its children, and in
+    pass k hands all it has gathered to its ancestor 2**k steps up. A distance is a sum of powers of
+    two in exactly one way, so each figure reaches each ancestor exactly once.
     """
-    *passes, last = _climb(rows, key, parent)
-    gathered = rows.select(
-        F.col(key).alias("node"),
-        zero_if_null(amount).alias("own"),
-        *(F.lit(0).cast("long").alias(name) for name in _GATHERED),
-    ).join(_climbing(last), "node", "left_anti")
+    families = rows.groupBy(F.col(parent).alias("node")).agg(
+        F.count("*").alias("children"),
+        F.count("*").alias("descendants"),
+        F.lit(1).cast("long").alias("levels"),
+        total(amount).alias("amount_below"),
+    )
+    parents = families.join(rows.select(key, parent).toDF("node", "parent"), "node")
+    *passes, last = _climb(parents.select("node", "parent"))
+    gathered = parents.drop("parent").join(_climbing(last), "node", "left_anti")
     for positions in passes:
         gathered = _hand_up(gathered, _climbing(positions))
-    return gathered.where(F.col("descendants") > 0).select(F.col("node").alias(key), *_GATHERED)
+    return gathered.withColumnRenamed("node", key)
 
 
 def _hand_up(gathered: DataFrame, ancestors: DataFrame) -> DataFrame:
-    kept = F.struct("node", "own", *_GATHERED)
     handed = F.struct(
         F.col("reached").alias("node"),
-        F.lit(None).alias("own"),
-        (F.col("steps") == 1).cast("long").alias("children"),
-        (F.col("descendants") + 1).alias("descendants"),
+        F.lit(0).alias("children"),
+        "descendants",
         (F.col("levels") + F.col("steps")).alias("levels"),
-        (F.col("amount_below") + F.col("own")).alias("amount_below"),
+        "amount_below",
     )
     return (
         gathered.join(ancestors, "node", "left")
-        .select(F.inline(F.array(kept, handed)))
+        .select(F.inline(F.array(F.struct(*gathered.columns), handed)))
         .where(F.col("node").isNotNull())
         .groupBy("node")
         .agg(
-            F.max("own").alias("own"),
             F.sum("children").alias("children"),
             F.sum("descendants").alias("descendants"),
             F.max("levels").alias("levels"),
@@ -73,22 +74,15 @@ def _hand_up(gathered: DataFrame, ancestors: DataFrame) -> DataFrame:
     )
 
 
-def _climb(rows: DataFrame, key: str, parent: str) -> list[DataFrame]:
-    """One stored table per pass, with the rows that were still climbing when the pass began.
+def _climb(links: DataFrame) -> list[DataFrame]:
+    """One stored table of positions per pass, with the rows that were climbing when it began.
 
     A ``node`` has ``reached`` an ancestor after ``steps``; ``status`` is null until its chain ends.
     Depths have no gaps, so once a pass ends no chain, only loops are left.
     """
-    links = rows.select(F.col(key).alias("node"), F.col(parent).alias("parent"))
-    present = rows.select(F.col(key).alias("parent"), F.lit(1).cast("long").alias("steps"))
-    at_top = F.col("steps").isNull()
-    positions = lookup(links, present, "parent", "left").select(
-        "node",
-        F.when(at_top, F.col("node")).otherwise(F.col("parent")).alias("reached"),
-        zero_if_null("steps").alias("steps"),
-        F.when(F.col("parent").isNull(), "ROOTED").when(at_top, "BROKEN").alias("status"),
-    )
-    passes, climbing_before = [], None
+    links = materialize(links)
+    at_start = links.selectExpr("node", "node AS reached", "0L AS steps", "NULL AS status")
+    positions, passes, climbing_before = _one_step_below(links, at_start), [], None
     while True:
         stored, climbing = materialize_counting(positions, F.col("status").isNull())
         passes.append(stored)
@@ -101,10 +95,22 @@ def _climb(rows: DataFrame, key: str, parent: str) -> list[DataFrame]:
         )
 
 
+def _one_step_below(links: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each node's position from its parent's. Without such a parent, its chain ends at itself."""
+    at_top = F.col("steps").isNull()
+    status = F.when(F.col("parent").isNull(), "ROOTED").when(at_top, "BROKEN")
+    return lookup(links, positions.withColumnRenamed("node", "parent"), "parent", "left").select(
+        "node",
+        F.coalesce("reached", "node").alias("reached"),
+        zero_if_null(F.col("steps") + 1).alias("steps"),
+        status.otherwise(F.col("status")).alias("status"),
+    )
+
+
 def _climbing(positions: DataFrame) -> DataFrame:
     return positions.where("status IS NULL").drop("status")
 
 
 def _positions(passes: list[DataFrame]) -> DataFrame:
-    """Every row's position after the last of the passes."""
+    """Every climber's position after the last of the passes."""
     return stack([*(earlier.where("status IS NOT NULL") for earlier in passes[:-1]), passes[-1]])
