@@ -17,6 +17,17 @@ def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
     return rows.groupBy(key).agg(*winners)
 
 
+def latest_where(rows: DataFrame, key: str, version: str, condition: Column) -> DataFrame:
+    """The rows of :func:`latest_per_key` that meet a condition.
+
+    Filtering first would let a superseded row win. But a row that fails the condition matters only
+    if its version could supersede one that meets it, so most of them need not be shuffled.
+    """
+    lowest = rows.where(condition).agg(F.min(version)).scalar()
+    contenders = rows.where(condition | (F.col(version) > lowest))
+    return latest_per_key(contenders, key, version).where(condition)
+
+
 def first_distinct_rows(rows: DataFrame, count: int, order_by: Sequence[Column]) -> DataFrame:
     """The first ``count`` different rows in an order without ties, numbered in ``row_no``.
 

@@ -44,15 +44,14 @@ def lookup_once(
     the facts cross the network once. Only if the copies of a single row are themselves hot are
     they merged beforehand, in a shuffle of their own.
     """
-    whole_rows = facts.select(F.xxhash64(key, row_id).alias("row"))
-    if fits_broadcast(table) or hot_keys(whole_rows, "row") is not None:
-        return lookup(facts.dropDuplicates([key, row_id]), table, key, how, keys_like=facts)
-    alike = [*table.columns, row_id]
-    hot = hot_keys(facts, key)
-    if hot is None:
-        return facts.join(table, key, how).dropDuplicates(alike)
-    joined = _salted_join(facts, table, key, how, hot, F.xxhash64(row_id))
-    return joined.dropDuplicates([*alike, "_salt"]).drop("_salt")
+    if not fits_broadcast(table):
+        alike, hot = [*table.columns, row_id], hot_keys(facts, key)
+        if hot is None:
+            return facts.join(table, key, how).dropDuplicates(alike)
+        if hot_keys(facts.select(F.xxhash64(key, row_id).alias("row")), "row") is None:
+            joined = _salted_join(facts, table, key, how, hot, F.xxhash64(row_id))
+            return joined.dropDuplicates([*alike, "_salt"]).drop("_salt")
+    return lookup(facts.dropDuplicates([key, row_id]), table, key, how, keys_like=facts)
 
 
 def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.functions.dates import in_year
-from cuadra.functions.money import MONEY_TOTAL, zero_if_null
+from cuadra.functions.money import zero_if_null
 from cuadra.operators.joins import join_child_totals
+from cuadra.operators.skew import lookup_once
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.cards.transactions import TRANSACTION_KEY
 from cuadra.plans.lending.schedule import INSTALLMENT_KEY, LOAN
@@ -17,53 +18,43 @@ def customer_position(
 ) -> DataFrame:
     """Every customer's loans, open balance, cards and card spending of the year.
 
-    Each table is summed up to its parent before it is joined. So every join is one to one: no
-    figure is multiplied, and no busy card, loan or customer is a hot spot.
+    Each table is summed per customer before it meets the others, so no figure is multiplied.
     """
     source = Extracts(spark, data_dir)
-    borrowing = join_child_totals(
+    loans, cards = source.table("credito_cliente"), source.table("tarjeta_cliente")
+    position = join_child_totals(
         source.table("cliente").select("nro_cliente", "numrun"),
-        _loans_with_balance(source),
+        loans,
         "nro_cliente",
         credits=F.count("*"),
         credit_requested=F.sum("monto_solicitado"),
-        open_balance=F.sum("open_balance").cast(MONEY_TOTAL),
     )
-    zeroed = {name: zero_if_null(name) for name in ("cards", "transactions", "card_amount")}
-    spending = _spending_by_holder(source, year)
-    return borrowing.join(spending, "numrun", "left").withColumns(zeroed).drop("numrun")
+    position = join_child_totals(
+        position, _open_installments(source), "nro_cliente", open_balance=F.sum("saldo_por_pagar")
+    )
+    return (
+        join_child_totals(position, cards, "numrun", cards=F.count("*"))
+        .join(_spending_by_holder(source, year), "numrun", "left")
+        .withColumns({name: zero_if_null(name) for name in ("transactions", "card_amount")})
+        .drop("numrun")
+    )
 
 
-def _loans_with_balance(source: Extracts) -> DataFrame:
+def _open_installments(source: Extracts) -> DataFrame:
     unsettled = source.table("cuota_credito").where(F.col("saldo_por_pagar") != 0)
-    return join_child_totals(
-        source.table("credito_cliente"),
-        unsettled.dropDuplicates(INSTALLMENT_KEY),
-        LOAN,
-        open_balance=F.sum("saldo_por_pagar"),
-    )
+    owners = source.table("credito_cliente").select(LOAN, "nro_cliente")
+    return lookup_once(unsettled, owners, *INSTALLMENT_KEY)
 
 
 def _spending_by_holder(source: Extracts, year: int) -> DataFrame:
-    by_card = (
-        source.table("transaccion_tarjeta")
-        .where(in_year("fecha_transaccion", year))
-        .dropDuplicates(TRANSACTION_KEY)
-        .groupBy("nro_tarjeta")
+    of_year = source.table("transaccion_tarjeta").where(in_year("fecha_transaccion", year))
+    holders = source.table("tarjeta_cliente").select("nro_tarjeta", "numrun")
+    return (
+        lookup_once(of_year, holders, *TRANSACTION_KEY)
+        .groupBy("numrun")
         .agg(
             F.count("*").alias("transactions"),
             F.sum("monto_transaccion").alias("card_amount"),
             F.max("fecha_transaccion").alias("last_transaction"),
         )
     )
-    return (
-        source.table("tarjeta_cliente")
-        .join(by_card, "nro_tarjeta", "left")
-        .groupBy("numrun")
-        .agg(
-            F.count("*").alias("cards"),
-            F.sum("transactions").alias("transactions"),
-            F.sum("card_amount").cast(MONEY_TOTAL).alias("card_amount"),
-            F.max("last_transaction").alias("last_transaction"),
-        )
-    )

@@ -4,12 +4,12 @@ A sale is corrected by sending it again, whole, under a higher revision of its f
 arrive in any order, and only the highest one counts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.operators.changes import newer_rows, replace_by_key
 from cuadra.operators.ordered import assign_keys, next_key
-from cuadra.operators.rows import latest_per_key
+from cuadra.operators.rows import latest_per_key, latest_where
 from cuadra.operators.totals import Figures
 from cuadra.plans.trial import trial_run
 from cuadra.runtime.scratch import materialize
@@ -20,9 +20,11 @@ from cuadra.sources.store import Store
 FIRST_SALE_KEY, SALE_KEY_STEP = 5050, 3
 
 
-def valid_sales(source: Extracts) -> DataFrame:
-    """The highest revision of every folio. Filter after this, or a superseded row may win."""
-    return latest_per_key(source.table("venta"), "folio", "revision")
+def valid_sales(source: Extracts, condition: Column | None = None) -> DataFrame:
+    """The highest revision of every folio. Pass a selective ``condition`` here to shuffle less."""
+    if condition is None:
+        return latest_per_key(source.table("venta"), "folio", "revision")
+    return latest_where(source.table("venta"), "folio", "revision", condition)
 
 
 def lines_of(sales: DataFrame) -> DataFrame:

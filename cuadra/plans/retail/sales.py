@@ -68,10 +68,9 @@ def monthly_sales(
     last_day: date = date(2025, 9, 30),
 ) -> DataFrame:
     """The sales of a date range by month. Months are ordered as text, descending."""
-    in_range = valid_sales(Extracts(spark, data_dir)).where(
-        F.col("fecha_venta").between(first_day, last_day)
-    )
-    amounts = in_range.withColumns({"month": month_of("fecha_venta"), "sales": F.lit(1)})
+    in_range = F.col("fecha_venta").between(first_day, last_day)
+    sales = valid_sales(Extracts(spark, data_dir), in_range)
+    amounts = sales.withColumns({"month": month_of("fecha_venta"), "sales": F.lit(1)})
     return monthly_figures(amounts).orderBy(F.desc("month_key"))
 
 
@@ -110,8 +109,7 @@ def invoice_classification(
 ) -> DataFrame:
     """Last year's invoices with amount band, payment method and gross amount, newest first."""
     return (
-        valid_sales(Extracts(spark, data_dir))
-        .where(in_year("fecha_venta", as_of.year - 1))
+        valid_sales(Extracts(spark, data_dir), in_year("fecha_venta", as_of.year - 1))
         .orderBy(F.desc("fecha_venta"), F.desc_nulls_first("total"), "folio")
         .select(
             "folio",
@@ -219,7 +217,7 @@ def sales_by_payment_method(
     spark: SparkSession, data_dir: str, *, methods: Sequence[int] = (2, 3)
 ) -> DataFrame:
     """The sales paid by any of the given methods, by default those paid by card."""
-    paid = valid_sales(Extracts(spark, data_dir)).where(F.col("codpago").isin(list(methods)))
+    paid = valid_sales(Extracts(spark, data_dir), F.col("codpago").isin(list(methods)))
     return paid.select("folio", "fecha_venta", "codpago", "total")
 
 

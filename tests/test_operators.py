@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from cuadra.operators import changes, joins
 from cuadra.operators.ordered import assign_keys, running_total, sorted_with_totals
-from cuadra.operators.rows import first_distinct_rows, latest_per_key
+from cuadra.operators.rows import first_distinct_rows, latest_per_key, latest_where
 from cuadra.operators.skew import hot_keys, lookup, lookup_once
 from cuadra.operators.totals import reconcile
 from tests.building import rows_of, table, values_of
@@ -101,6 +101,16 @@ def test_the_latest_row_wins_with_its_nulls(spark):
     assert rows_of(latest_per_key(rows, "k", "v")) == [(1, 2, None)]
 
 
+@pytest.mark.parametrize("condition", ["x = 1", "x = 1 AND v > 0", "x IS NULL", "x = 9"])
+def test_a_condition_never_lets_a_superseded_row_win(spark, condition):
+    chance = random.Random(6)
+    versions = [(key, v) for key in range(200) for v in chance.sample(range(-2, 3), key % 4)]
+    values = [(*version, chance.choice([1, 2, None])) for version in versions]
+    rows = table(spark, "k int, v int, x int", values)
+    expected = rows_of(latest_per_key(rows, "k", "v").where(condition))
+    assert rows_of(latest_where(rows, "k", "v", F.expr(condition))) == expected
+
+
 @pytest.mark.parametrize("copies", [1, 500])
 def test_a_top_list_counts_copies_once(spark, copies):
     rows = table(spark, "x int", [(9,)] * copies + [(x,) for x in range(9)])
