@@ -24,9 +24,10 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def scan_of(rows, table):
-    (scan,) = (line for line in plan_of(rows).splitlines() if f"/{table}.parquet" in line)
-    return scan
+def scans_of(rows, table):
+    scans = [line for line in plan_of(rows).splitlines() if f"/{table}.parquet" in line]
+    assert scans
+    return scans
 
 
 def shuffles_of(rows):
@@ -36,7 +37,7 @@ def shuffles_of(rows):
 def test_the_year_is_pushed_to_the_only_scan_of_transactions(source):
     points = points_of_year(source, 2025).select(*DETAIL_COLUMNS)
     for rows in (points, levies_of_year(source, 2025)):
-        scan = scan_of(rows, "transaccion_tarjeta")
+        (scan,) = scans_of(rows, "transaccion_tarjeta")
         assert "GreaterThanOrEqual(fecha_transaccion,2025-01-01)" in scan
         assert "LessThan(fecha_transaccion,2026-01-01)" in scan
         assert "fecha_registro" not in scan
@@ -53,9 +54,12 @@ def test_a_statement_is_totalled_within_its_sort(source):
 
 
 def test_long_texts_and_lists_are_read_only_where_needed(source):
-    assert "diagnostico" not in scan_of(fines_of_year(source, 2024), "atencion")
-    assert "detalle" not in scan_of(ask(monthly_sales, source), "venta")
-    assert "codproducto" not in scan_of(ask(sale_line_reconciliation, source), "venta")
+    for rows, table, column in [
+        (fines_of_year(source, 2024), "atencion", "diagnostico"),
+        (ask(monthly_sales, source), "venta", "detalle"),
+        (ask(sale_line_reconciliation, source), "venta", "codproducto"),
+    ]:
+        assert not any(column in scan for scan in scans_of(rows, table))
 
 
 def test_catalog_names_cost_no_shuffle(source):
