@@ -2,6 +2,7 @@
 
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from importlib import import_module, resources
 
@@ -25,10 +26,19 @@ def all_jobs() -> dict[str, Job]:
 
 
 def equivalent_sql(query: Query) -> str | None:
-    """DuckDB SQL for what the query returns with its default parameters, if SQL can state that."""
+    """DuckDB SQL for what the query returns with its default parameters, if SQL can state that.
+
+    In a query's file, ``{{name}}`` stands for the result of another query.
+    """
     package = query.__module__.rpartition(".")[0]
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None
+    if not file.is_file():
+        return None
+    return re.sub(
+        r"\{\{(\w+)}}",
+        lambda other: f"(\n{equivalent_sql(all_queries()[other[1]])})",
+        file.read_text(encoding="utf-8"),
+    )
 
 
 def _functions_taking(parameters: list[str]) -> dict[str, Callable]:

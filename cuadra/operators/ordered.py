@@ -124,6 +124,7 @@ def sorted_with_totals(rows: DataFrame, key: str, number: str, **totals: str) ->
             .groupBy(key, F.lit(True).alias("_is_hot"))
             .agg(*(total(amount).alias(name) for name, amount in totals.items()))
         )
+        # One row per hot key, and their number is bounded.
         parts = (
             distinct.join(F.broadcast(hot_totals), key, "left")
             .withColumn("_part", F.when(F.col("_is_hot"), F.col(number)))

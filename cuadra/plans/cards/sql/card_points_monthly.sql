@@ -1,24 +1,16 @@
 WITH detail AS (
-    SELECT strftime(fecha_transaccion, '%m%Y') AS month_key, monto_transaccion AS amount,
-           k.nombre = 'Compras Tiendas Retail o Asociadas' AS purchase,
-           k.nombre = 'Avance en Efectivo' AS advance,
-           k.nombre = 'Súper Avance en Efectivo' AS super_advance,
-           CASE WHEN amount BETWEEN 20000 AND 50000 THEN 300
-                WHEN amount BETWEEN 50001 AND 100000 THEN 550
-                WHEN amount >= 100001 THEN 700
-                ELSE 250 END AS points_if_purchase
-    FROM (SELECT DISTINCT * FROM transaccion_tarjeta)
-    JOIN tarjeta_cliente USING (nro_tarjeta)
-    SEMI JOIN cliente USING (numrun)
-    JOIN catalogo k ON k.campo = 'cod_tptran_tarjeta' AND k.codigo = cod_tptran_tarjeta
-    WHERE year(fecha_transaccion) = 2025
+    SELECT strftime(fecha_transaccion, '%m%Y') AS month_key, monto_transaccion AS amount, points,
+           transaction_type = 'Compras Tiendas Retail o Asociadas' AS purchase,
+           transaction_type = 'Avance en Efectivo' AS advance,
+           transaction_type = 'Súper Avance en Efectivo' AS super_advance
+    FROM {{card_points_detail}}
 )
 SELECT month_key,
        coalesce(sum(amount) FILTER (purchase), 0)::DECIMAL(28, 2) AS purchase_amount,
-       coalesce(sum(points_if_purchase) FILTER (purchase), 0)::BIGINT AS purchase_points,
+       coalesce(sum(points) FILTER (purchase), 0)::BIGINT AS purchase_points,
        coalesce(sum(amount) FILTER (advance), 0)::DECIMAL(28, 2) AS advance_amount,
-       250 * count(*) FILTER (advance) AS advance_points,
+       coalesce(sum(points) FILTER (advance), 0)::BIGINT AS advance_points,
        coalesce(sum(amount) FILTER (super_advance), 0)::DECIMAL(28, 2) AS super_advance_amount,
-       250 * count(*) FILTER (super_advance) AS super_advance_points
+       coalesce(sum(points) FILTER (super_advance), 0)::BIGINT AS super_advance_points
 FROM detail
 GROUP BY month_key

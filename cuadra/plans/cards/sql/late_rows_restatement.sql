@@ -1,17 +1,9 @@
 WITH detail AS (
-    SELECT strftime(fecha_transaccion, '%m%Y') AS month_key,
-           date_trunc('month', fecha_registro) > date_trunc('month', fecha_transaccion) AS late,
-           CASE WHEN k.nombre IN ('Avance en Efectivo', 'Súper Avance en Efectivo') THEN 250
-                WHEN k.nombre <> 'Compras Tiendas Retail o Asociadas' THEN 0
-                WHEN monto_transaccion BETWEEN 20000 AND 50000 THEN 300
-                WHEN monto_transaccion BETWEEN 50001 AND 100000 THEN 550
-                WHEN monto_transaccion >= 100001 THEN 700
-                ELSE 250 END AS points
-    FROM (SELECT DISTINCT * FROM transaccion_tarjeta)
-    JOIN tarjeta_cliente USING (nro_tarjeta)
-    SEMI JOIN cliente USING (numrun)
-    JOIN catalogo k ON k.campo = 'cod_tptran_tarjeta' AND k.codigo = cod_tptran_tarjeta
-    WHERE year(fecha_transaccion) = 2025
+    SELECT strftime(fecha_transaccion, '%m%Y') AS month_key, points,
+           date_trunc('month', fecha_registro) > date_trunc('month', fecha_transaccion) AS late
+    FROM {{card_points_detail}}
+    JOIN (SELECT DISTINCT nro_tarjeta, nro_transaccion, fecha_registro FROM transaccion_tarjeta)
+        USING (nro_tarjeta, nro_transaccion)
 )
 SELECT month_key,
        count(*) FILTER (NOT late) AS closed_count,

@@ -1,17 +1,4 @@
-WITH detail AS (
-    SELECT numrun, nro_tarjeta, nro_transaccion, fecha_transaccion,
-           CASE WHEN k.nombre IN ('Avance en Efectivo', 'Súper Avance en Efectivo') THEN 250
-                WHEN k.nombre <> 'Compras Tiendas Retail o Asociadas' THEN 0
-                WHEN monto_transaccion BETWEEN 20000 AND 50000 THEN 300
-                WHEN monto_transaccion BETWEEN 50001 AND 100000 THEN 550
-                WHEN monto_transaccion >= 100001 THEN 700
-                ELSE 250 END::BIGINT AS points
-    FROM (SELECT DISTINCT * FROM transaccion_tarjeta)
-    JOIN tarjeta_cliente USING (nro_tarjeta)
-    SEMI JOIN cliente USING (numrun)
-    JOIN catalogo k ON k.campo = 'cod_tptran_tarjeta' AND k.codigo = cod_tptran_tarjeta
-    WHERE year(fecha_transaccion) = 2025
-)
-SELECT *, sum(points) OVER so_far::BIGINT AS balance
-FROM detail
+SELECT numrun, nro_tarjeta, nro_transaccion, fecha_transaccion, points,
+       sum(points) OVER so_far::BIGINT AS balance
+FROM {{card_points_detail}}
 WINDOW so_far AS (PARTITION BY numrun ORDER BY fecha_transaccion, nro_tarjeta, nro_transaccion)

@@ -1,26 +1,4 @@
-WITH workload AS (
-    SELECT med_run, count(DISTINCT ate_id) AS visits
-    FROM atencion WHERE year(fecha_atencion) = 2024 GROUP BY med_run
-), selected AS (
-    SELECT upper(k.nombre) AS unit,
-           'Servicio de Atención Primaria de Urgencia (SAPU)' AS primary_care,
-           'Hospitales del área de la Salud Pública' AS hospital,
-           if(coalesce(w.visits, 0) <= 3, primary_care, hospital) AS by_visits
-    FROM empleado
-    JOIN catalogo k ON k.campo = 'uni_id' AND k.codigo = medico.uni_id
-    LEFT JOIN workload w ON w.med_run = numrun_emp
-    WHERE coalesce(w.visits, 0) < (SELECT max(visits) FROM workload)
-)
-SELECT CASE WHEN regexp_matches(unit, 'ADULTO|AMBULATORIA') THEN primary_care
-            WHEN contains(unit, 'URGENCIA') THEN by_visits
-            WHEN regexp_matches(unit, 'CARDIOLOGÍA|ONCOLÓGICA') THEN hospital
-            WHEN contains(unit, 'CIRUGÍA') THEN by_visits
-            WHEN contains(unit, 'CRÍTICO') THEN hospital
-            WHEN regexp_matches(unit, 'PSIQUIATRÍA|SALUD MENTAL')
-                THEN 'Centros de Salud Familiar (CESFAM)'
-            WHEN contains(unit, 'TRAUMATOLOGÍA') THEN by_visits
-            ELSE 'Por determinar - Unidad no reconocida' END AS destination,
-       count(*) AS doctors
-FROM selected
+SELECT destination, count(*) AS doctors
+FROM {{service_assignment}}
 GROUP BY destination
 ORDER BY doctors DESC, destination

@@ -1,17 +1,11 @@
-WITH workload AS (
-    SELECT med_run, count(DISTINCT ate_id) AS visits
-    FROM atencion WHERE year(fecha_atencion) = 2024 GROUP BY med_run
-)
 SELECT id_emp,
        left(lower(concat(
-           left(trim(k.nombre, ' '), 2),
+           left(trim(unit, ' '), 2),
            CASE WHEN length(appaterno) >= 3 THEN appaterno[-3:-2]
                 WHEN length(appaterno) = 2 THEN appaterno
                 ELSE concat(appaterno, 'x') END,
            if(numrun_emp >= 100, right(numrun_emp::VARCHAR, 3), ''),
            '@clinica.example'
        )), 25) AS email
-FROM empleado
-JOIN catalogo k ON k.campo = 'uni_id' AND k.codigo = medico.uni_id
-LEFT JOIN workload w ON w.med_run = numrun_emp
-WHERE coalesce(w.visits, 0) < (SELECT max(visits) FROM workload)
+FROM {{service_assignment}}
+JOIN empleado USING (id_emp)

@@ -1,60 +1,16 @@
-WITH transactions AS (
-    SELECT t.monto_transaccion AS amount, t.monto_total_transaccion::DECIMAL(28, 2) AS gross,
-           k.nombre = 'Compras Tiendas Retail o Asociadas' AS purchase,
-           k.nombre IN ('Avance en Efectivo', 'Súper Avance en Efectivo') AS cash
-    FROM (SELECT DISTINCT * FROM transaccion_tarjeta) t
-    JOIN tarjeta_cliente USING (nro_tarjeta)
-    SEMI JOIN cliente USING (numrun)
-    JOIN catalogo k ON k.campo = 'cod_tptran_tarjeta' AND k.codigo = t.cod_tptran_tarjeta
-    WHERE year(t.fecha_transaccion) = 2025
-), advances AS (
-    SELECT gross, coalesce(
-        (SELECT list(porcentaje) FROM catalogo
-         WHERE campo = 'tramo_aporte' AND gross BETWEEN desde AND hasta),
-        (SELECT list(porcentaje) FROM catalogo WHERE campo = 'tramo_aporte' AND desde = 600001)
-    ) AS rates
-    FROM transactions WHERE cash
-), late AS (
-    SELECT fecha_pago - fecha_venc_pago AS days_late,
-           date_sub('year', fecha_nacimiento, fecha_pago) AS age,
-           CASE WHEN k.nombre = 'Medicina General' THEN 1100
-                WHEN k.nombre IN ('Cirugía General', 'Dermatología') THEN 1200
-                WHEN k.nombre = 'Ortopedia y Traumatología' THEN 1300
-                WHEN k.nombre IN ('Inmunología', 'Otorrinolaringología') THEN 1700
-                WHEN k.nombre IN ('Fisiatría', 'Medicina Interna') THEN 1900
-                WHEN k.nombre = 'Psiquiatría Adultos' THEN 2000
-                WHEN k.nombre IN ('Cirugía Digestiva', 'Reumatología') THEN 2300
-                ELSE 1000 END AS rate
-    FROM (SELECT DISTINCT * FROM atencion)
-    JOIN cliente ON numrun = pac_run
-    JOIN catalogo k ON k.campo = 'esp_id' AND k.codigo = esp_id
-    WHERE year(fecha_pago) = 2024 AND fecha_pago > fecha_venc_pago
-), workload AS (
-    SELECT med_run, count(DISTINCT ate_id) AS visits
-    FROM atencion WHERE year(fecha_atencion) = 2024 GROUP BY med_run
-), totals (job_name, row_count, base, result) AS (
-    SELECT 'card_points_detail', count(*), sum(amount),
-           sum(CASE WHEN cash THEN 250 WHEN NOT purchase THEN 0
-                    WHEN amount BETWEEN 20000 AND 50000 THEN 300
-                    WHEN amount BETWEEN 50001 AND 100000 THEN 550
-                    WHEN amount >= 100001 THEN 700 ELSE 250 END)
-    FROM transactions
+WITH totals (job_name, row_count, base_total, result_total) AS (
+    SELECT 'card_points_detail', count(*), sum(monto_transaccion), coalesce(sum(points), 0)
+    FROM {{card_points_detail}}
     UNION ALL
-    SELECT 'advance_levy_detail', count(*), sum(gross),
-           sum(round(gross * rates[1] * 0.01)) FILTER (len(rates) = 1)
-    FROM advances
+    SELECT 'advance_levy_detail', count(*), sum(monto_total_transaccion), coalesce(sum(levy), 0)
+    FROM {{advance_levy_detail}}
     UNION ALL
-    SELECT 'late_payment_fines', count(*), sum(days_late)::BIGINT,
-           sum(days_late * rate // 100 * CASE WHEN age >= 85 THEN 75 WHEN age >= 75 THEN 80
-                                              WHEN age >= 65 THEN 85 ELSE 100 END)
-    FROM late
+    SELECT 'late_payment_fines', count(*), sum(days_late)::BIGINT, coalesce(sum(fine), 0)
+    FROM {{late_payment_fines}}
     UNION ALL
     SELECT 'service_assignment', count(*), sum(visits)::BIGINT, NULL
-    FROM empleado
-    JOIN catalogo k ON k.campo = 'uni_id' AND k.codigo = medico.uni_id
-    LEFT JOIN workload ON med_run = numrun_emp
-    WHERE coalesce(visits, 0) < (SELECT max(visits) FROM workload)
+    FROM {{service_assignment}}
 )
-SELECT job_name, row_count, coalesce(base, 0)::DECIMAL(28, 2) AS base_total,
-       if(job_name = 'service_assignment', NULL, coalesce(result, 0))::BIGINT AS result_total
+SELECT job_name, row_count, coalesce(base_total, 0)::DECIMAL(28, 2) AS base_total,
+       result_total::BIGINT AS result_total
 FROM totals

@@ -1,15 +1,5 @@
-WITH companies AS (
-    SELECT (coalesce(empresa.iva_declarado, 0)::DECIMAL(24, 2) * 100)::HUGEINT AS vat_cents,
-           (SELECT count(DISTINCT id_asesoria) FROM asesoria a
-            WHERE id_empresa = nro_cliente AND a.estado = 'TERMINADA'
-              AND year(fecha_termino) = 2024)
-               AS finished
-    FROM cliente
-    WHERE empresa.fecha_inicio_actividades <= DATE '2024-12-15'
-)
-SELECT CASE WHEN finished > 60 THEN 'CLIENTE PREMIUM' WHEN finished >= 36 THEN 'CLIENTE'
-            ELSE 'CLIENTE POCO CONCURRIDO' END AS tier,
-       count(*) AS companies, sum(finished)::BIGINT AS engagements,
-       sum(sign(vat_cents) * ((abs(vat_cents) * finished + 60000) // 120000))::BIGINT AS vat_refund
-FROM companies
+SELECT tier, count(*) AS companies, sum(engagements)::BIGINT AS engagements,
+       sum(vat_refund)::BIGINT AS vat_refund
+FROM {{advised_companies}}
+WHERE age_years >= 1
 GROUP BY tier

@@ -1,13 +1,6 @@
-WITH arrears AS (
-    SELECT DATE '2025-12-15' - min(fecha_venc_cuota) AS age, count(*) AS installments,
-           sum(saldo_por_pagar) AS balance
-    FROM (SELECT DISTINCT * FROM cuota_credito)
-    WHERE fecha_venc_cuota < DATE '2025-12-15' AND saldo_por_pagar > 0
-    GROUP BY nro_solic_credito
-)
-SELECT CASE WHEN age > 90 THEN '90+' WHEN age > 60 THEN '61-90'
-            WHEN age > 30 THEN '31-60' ELSE '1-30' END AS days_overdue,
-       count(*) AS loans, sum(installments)::BIGINT AS installments,
-       sum(balance)::DECIMAL(38, 2) AS balance
-FROM arrears
-GROUP BY days_overdue
+SELECT CASE WHEN days_overdue > 90 THEN '90+' WHEN days_overdue > 60 THEN '61-90'
+            WHEN days_overdue > 30 THEN '31-60' ELSE '1-30' END AS days_overdue,
+       count(*) AS loans, sum(overdue_count)::BIGINT AS installments,
+       sum(overdue_balance) AS balance
+FROM {{credit_arrears}}
+GROUP BY 1

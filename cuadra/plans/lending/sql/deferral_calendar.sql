@@ -1,22 +1,3 @@
-WITH rates (cod_credito, cuotas_postergar, rate) AS (
-    VALUES (1, 1, 0.000), (1, 2, 0.005), (2, 1, 0.010), (3, 1, 0.020)
-), ends AS (
-    SELECT nro_solic_credito, max(nro_cuota) AS last_number, max(fecha_venc_cuota) AS last_due,
-           arg_max_null(valor_cuota, nro_cuota) AS last_value
-    FROM cuota_credito
-    GROUP BY nro_solic_credito
-), granted AS (
-    SELECT nro_solic_credito, cuotas_postergar, last_number, last_due,
-           round(last_value::DECIMAL(28, 2) * (1 + rate), 2)::DECIMAL(18, 2) AS new_value
-    FROM solicitud_cliente r
-    JOIN credito_cliente l USING (nro_solic_credito)
-    JOIN rates USING (cod_credito, cuotas_postergar)
-    JOIN ends USING (nro_solic_credito)
-    WHERE r.tipo = 'POSTERGACION' AND coalesce(r.nro_cliente = l.nro_cliente, true)
-    QUALIFY count(*) OVER (PARTITION BY nro_solic_credito) = 1
-)
-SELECT nro_solic_credito, last_number + i AS nro_cuota,
-       if(last_due = last_day(last_due),
-          last_day(last_due + to_months(i)), (last_due + to_months(i))::DATE) AS fecha_venc_cuota,
-       new_value AS valor_cuota, new_value AS saldo_por_pagar
-FROM (SELECT *, unnest(generate_series(1, cuotas_postergar))::INTEGER AS i FROM granted)
+SELECT nro_solic_credito, nro_cuota, fecha_venc_cuota, valor_cuota, saldo_por_pagar
+FROM {{defer_installments}}
+WHERE action = 'ADDED'

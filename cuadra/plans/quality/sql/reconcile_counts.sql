@@ -1,23 +1,14 @@
-WITH transactions AS (
-    SELECT nro_tarjeta IN (SELECT nro_tarjeta FROM tarjeta_cliente JOIN cliente USING (numrun))
-           AND cod_tptran_tarjeta
-               IN (SELECT codigo FROM catalogo WHERE campo = 'cod_tptran_tarjeta')
-               AS reached
+WITH counts (job_name, source_rows, output_rows) AS (
+    SELECT 'employee_logins', count(*), (SELECT count(*) FROM {{employee_logins}})
+    FROM empleado
+    UNION ALL
+    SELECT 'card_points_detail', count(*), (SELECT count(*) FROM {{card_points_detail}})
     FROM (SELECT DISTINCT * FROM transaccion_tarjeta)
     WHERE year(fecha_transaccion) = 2025
-), visits AS (
-    SELECT pac_run IN (SELECT numrun FROM cliente)
-           AND esp_id IN (SELECT codigo FROM catalogo WHERE campo = 'esp_id') AS reached
+    UNION ALL
+    SELECT 'late_payment_fines', count(*), (SELECT count(*) FROM {{late_payment_fines}})
     FROM (SELECT DISTINCT * FROM atencion)
     WHERE year(fecha_pago) = 2024 AND fecha_pago > fecha_venc_pago
-), staff AS (
-    SELECT id_estado_civil IN (SELECT codigo FROM catalogo WHERE campo = 'id_estado_civil')
-        AS reached
-    FROM empleado
-), counts (job_name, source_rows, output_rows) AS (
-    SELECT 'employee_logins', count(*), count(*) FILTER (reached) FROM staff
-    UNION ALL SELECT 'card_points_detail', count(*), count(*) FILTER (reached) FROM transactions
-    UNION ALL SELECT 'late_payment_fines', count(*), count(*) FILTER (reached) FROM visits
 )
 SELECT *, source_rows - output_rows AS missed_rows,
        source_rows > 0 AND source_rows = output_rows AS is_complete

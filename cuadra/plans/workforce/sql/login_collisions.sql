@@ -1,17 +1,5 @@
-WITH staff AS (
-    SELECT e.*, k.nombre AS status,
-           round((date_diff('month', fecha_contrato, DATE '2025-12-15')
-                  + (15 - day(fecha_contrato)) / 31) / 12)::BIGINT AS tenure
-    FROM empleado e
-    JOIN catalogo k ON k.campo = 'id_estado_civil' AND k.codigo = e.id_estado_civil
-), logins AS (
-    SELECT id_emp,
-           left(concat(lower(status[1]), lower(left(pnombre, 3)), nullif(length(pnombre), 0), '*',
-                       abs(round(sueldo_base)::BIGINT) % 10, dvrun_emp, tenure,
-                       if(tenure < 10, 'X', '')), 20) AS user_name
-    FROM staff
-)
-SELECT *, count(*) OVER namesakes AS employees, min(id_emp) OVER namesakes AS kept_by
-FROM logins
+SELECT id_emp, user_name, count(*) OVER namesakes AS employees,
+       min(id_emp) OVER namesakes AS kept_by
+FROM {{employee_logins}}
 WINDOW namesakes AS (PARTITION BY user_name)
 QUALIFY employees > 1

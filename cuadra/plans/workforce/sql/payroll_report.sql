@@ -1,33 +1,13 @@
-WITH contracts AS (
-    SELECT *, generate_subscripts(contratos, 1) AS contract_no, unnest(contratos) AS contract,
-           coalesce(profesional.porcentaje_comision, 0)::DECIMAL(5, 2) AS commission_rate,
-           CASE WHEN sueldo_base <= 1000000 THEN 5 WHEN sueldo_base <= 2000000 THEN 7
-                WHEN sueldo_base <= 3000000 THEN 10 WHEN sueldo_base <= 5000000 THEN 12
-                ELSE 15 END AS fee_rate,
-           sueldo_base::DECIMAL(24, 2) * 0.01 AS one_percent
-    FROM empleado
-    WHERE profesional IS NOT NULL
-), pay AS (
-    SELECT contracts.*,
-           CASE t.nombre WHEN 'Indefinido Jornada Completa' THEN 150000
-                         WHEN 'Indefinido Jornada Parcial' THEN 120000
-                         WHEN 'Plazo fijo' THEN 60000 WHEN 'Honorarios' THEN 50000
-                         ELSE 0 END AS bonus,
-           [sueldo_base, coalesce(one_percent * commission_rate, 0), one_percent * fee_rate, bonus,
-            one_percent * (100 + commission_rate + fee_rate) + bonus] AS amounts
-    FROM contracts
-    JOIN catalogo t ON t.campo = 'id_tipo_contrato' AND t.codigo = contract.id_tipo_contrato
-), printed AS (
-    SELECT *, [replace(format('${:,}', round(a)::BIGINT), '$-', '-$') FOR a IN amounts] AS texts
-    FROM pay
+WITH printed AS (
+    SELECT *,
+           [replace(format('${:,}', round(amount)::BIGINT), '$-', '-$')
+            FOR amount IN [sueldo_base, commission, fee, travel_bonus, total_pay]] AS amounts,
+           [rtrim(rtrim(rate::VARCHAR, '0'), '.') || '%'
+            FOR rate IN [commission_pct, fee_pct]] AS rates
+    FROM {{payroll_statement}}
 )
-SELECT id_emp, contract_no, concat(numrun_emp, '-', dvrun_emp) AS rut,
-       concat(pnombre, ' ', appaterno) AS full_name, p.nombre AS profession, texts[1] AS salary,
-       s.nombre AS insurer, rtrim(rtrim(commission_rate::VARCHAR, '0'), '.') || '%'
-           AS commission_pct,
-       texts[2] AS commission, fee_rate || '%' AS fee_pct, texts[3] AS fee,
-       texts[4] AS travel_bonus, texts[5] AS total_pay
-FROM printed
-LEFT JOIN catalogo p ON p.campo = 'id_profesion' AND p.codigo = profesional.id_profesion
-LEFT JOIN catalogo s ON s.campo = 'id_salud' AND s.codigo = id_salud
-ORDER BY profession NULLS LAST, sueldo_base DESC NULLS FIRST, commission_rate DESC, rut, contract_no
+SELECT id_emp, contract_no, rut, full_name, profession, amounts[1] AS salary, insurer,
+       rates[1] AS commission_pct, amounts[2] AS commission, rates[2] AS fee_pct, amounts[3] AS fee,
+       amounts[4] AS travel_bonus, amounts[5] AS total_pay
+FROM printed p
+ORDER BY profession, sueldo_base DESC NULLS FIRST, p.commission_pct DESC, rut, contract_no

@@ -1,18 +1,6 @@
-WITH unique_names AS (
-    SELECT upper(concat(pnombre, ' ', snombre, ' ', appaterno, ' ', apmaterno)) AS nombre,
-           min(nro_cliente) AS nro_cliente
-    FROM cliente
-    WHERE cod_tipo_cliente IN (SELECT codigo FROM catalogo WHERE campo = 'cod_tipo_cliente')
-    GROUP BY 1
-    HAVING count(*) = 1
-), served AS (
-    SELECT c.nro_cliente, count(*) AS requests,
-           last(id_solicitud ORDER BY fecha_registro, id_solicitud) AS last_request,
-           (SELECT round(coalesce(sum(monto_solicitado), 0))::BIGINT FROM credito_cliente l
-            WHERE l.nro_cliente = c.nro_cliente) AS total_credit
-    FROM solicitud_cliente
-    JOIN unique_names c USING (nombre)
-    WHERE tipo = 'PREMIO'
-    GROUP BY c.nro_cliente
-)
-SELECT *, if(total_credit > 0, round(total_credit * 0.03), 0)::BIGINT AS reward FROM served
+SELECT r.nro_cliente, count(*) AS requests,
+       last(id_solicitud ORDER BY fecha_registro, id_solicitud) AS last_request,
+       total_credit, reward
+FROM {{loyalty_rewards}} r
+JOIN solicitud_cliente ON tipo = 'PREMIO' AND nombre = upper(full_name)
+GROUP BY r.nro_cliente, total_credit, reward
