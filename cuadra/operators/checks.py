@@ -1,7 +1,7 @@
 """Finding the rows and keys that break declared constraints. Empty text counts as null.
 
-Key checks count rows per value before they compare or join anything, so a value that most rows
-share costs no more than any other.
+Key checks count rows per value before they shuffle anything, so a value that most rows share
+costs no more than any other.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +13,7 @@ from cuadra.functions.columns import any_of
 from cuadra.functions.money import total
 from cuadra.functions.text import blank_as_null
 from cuadra.operators.constraints import Constraint, ForeignKey, Limit, PrimaryKey, RowRule, Tables
-from cuadra.operators.skew import lookup
+from cuadra.operators.skew import fits_broadcast, lookup
 from cuadra.operators.totals import stack
 
 REASONS = "reasons"
@@ -108,11 +108,13 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
 def orphan_keys(rows: DataFrame, key: ForeignKey, tables: Tables) -> DataFrame:
     """Each ``missing_key`` that no parent has, with the ``row_count`` of those that carry it."""
-    return (
-        _rows_per_value(rows.select(F.col(key.column).alias("missing_key")))
-        .where(F.col("missing_key").isNotNull())
-        .join(key.parent_keys(tables).toDF("missing_key"), "missing_key", "left_anti")
-    )
+    values = rows.select(F.col(key.column).alias("missing_key"))
+    parents = key.parent_keys(tables).toDF("missing_key")
+    if fits_broadcast(parents, key.broadcast_limit):
+        orphans = _rows_per_value(values.join(F.broadcast(parents), "missing_key", "left_anti"))
+    else:
+        orphans = _rows_per_value(values).join(parents, "missing_key", "left_anti")
+    return orphans.where(F.col("missing_key").isNotNull())
 
 
 def rows_with_missing_parent(rows: DataFrame, key: str, parent_key: str) -> DataFrame:

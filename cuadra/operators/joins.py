@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.columns import ColumnOrName, as_column, decode
 from cuadra.functions.money import Amount, zero_if_null
-from cuadra.operators.skew import lookup
+from cuadra.operators.skew import lookup, narrowed
 
 FOUND, NOT_FOUND, AMBIGUOUS = "FOUND", "NOT_FOUND", "AMBIGUOUS"
 MAX_BRACKETS = 10_000
@@ -19,8 +19,10 @@ def join_exactly_one(requests: DataFrame, candidates: DataFrame, key: str, pick:
     Adds ``match_count``, ``status`` and the candidate's ``pick`` column, which is null unless the
     match is unique. Candidates are counted first, so namesakes are never paired with requests.
     """
-    counted = candidates.groupBy(key).agg(
-        F.count("*").alias("match_count"), F.min(pick).alias(pick)
+    counted = (
+        narrowed(candidates, requests, key)
+        .groupBy(key)
+        .agg(F.count("*").alias("match_count"), F.min(pick).alias(pick))
     )
     matches = zero_if_null("match_count")
     return lookup(requests, counted, key, "left").select(

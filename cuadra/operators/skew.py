@@ -54,6 +54,15 @@ def lookup_once(
     return lookup(facts.dropDuplicates([key, row_id]), table, key, how, keys_like=facts)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows that a later join to ``wanted`` can match; all rows if ``wanted`` is large.
+
+    A few requests then cost a scan of a large table, and not an aggregation of all of it.
+    """
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
 def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
     """Whether the table is within ``limit`` bytes, by default the session's broadcast threshold.
 

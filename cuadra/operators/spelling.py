@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.operators.joins import AMBIGUOUS, FOUND, NOT_FOUND
-from cuadra.operators.skew import fits_broadcast, lookup
+from cuadra.operators.skew import lookup, narrowed
 from cuadra.runtime.scratch import materialize
 
 _WILDCARD = "\n"
@@ -26,9 +26,7 @@ def join_closest(
     same, wrong = (0, _whole()), (1, _spliced(1, _WILDCARD))
     missing, extra = (1, _spliced(0, _WILDCARD)), (1, _spliced(1))
     wanted = materialize(_spellings(requests, request_id, text, [same, wrong, missing, extra]))
-    known = _spellings(candidates, pick, text, [same, wrong])
-    if fits_broadcast(wanted):
-        known = known.join(F.broadcast(wanted), "spelling", "left_semi")
+    known = narrowed(_spellings(candidates, pick, text, [same, wrong]), wanted, "spelling")
     # Many candidates may share a spelling; their lowest and highest tell whether it is just one.
     owners = known.groupBy("spelling").agg(F.min(pick).alias("low"), F.max(pick).alias("high"))
     closest = (

@@ -14,7 +14,7 @@ from cuadra.functions.columns import decode, first_match
 from cuadra.functions.dates import in_year, shift_months
 from cuadra.functions.money import MONEY
 from cuadra.operators.changes import update_by_key
-from cuadra.operators.skew import lookup
+from cuadra.operators.skew import lookup, narrowed
 from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.lending.schedule import INSTALLMENT_KEY, LOAN, distinct_installments
@@ -59,7 +59,8 @@ def judge_requests(requests: DataFrame, loans: DataFrame, installments: DataFram
         .withColumn("reason", _fault_in_terms())
     )
     contenders = checked.where(F.isnull("reason")).groupBy(LOAN).agg(F.count("*").alias("rivals"))
-    ends = installments.groupBy(LOAN).agg(
+    affected = narrowed(installments, asked, LOAN)
+    ends = affected.groupBy(LOAN).agg(
         F.max("nro_cuota").alias("last_number"),
         F.max_by("valor_cuota", "nro_cuota").alias("last_value"),
         F.max("fecha_venc_cuota").alias("last_due"),
@@ -212,5 +213,5 @@ def _fault_in_terms() -> Column:
 def _booked(granted: DataFrame, installments: DataFrame) -> DataFrame:
     """The granted requests whose first added installment is in the schedule by now."""
     first_added = granted.withColumn("nro_cuota", F.col("last_number") + 1)
-    present = installments.select(*INSTALLMENT_KEY).distinct()
+    present = narrowed(installments, granted, LOAN).select(*INSTALLMENT_KEY).distinct()
     return first_added.join(present, INSTALLMENT_KEY).select("id_solicitud", LOAN)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.operators.changes import replace_by_key
+from cuadra.operators.skew import narrowed
 from cuadra.operators.totals import Figures
 from cuadra.plans.lending.rewards import (
     REWARD_RATE,
@@ -47,7 +48,8 @@ def follow_reward_requests(
             asking = served.select("nro_cliente").distinct()
             earlier = release.read("rewards").join(asking, "nro_cliente", "left_semi")
             tallies = tallies.unionByName(earlier.select(*tallies.columns))
-        fresh = with_reward(_merged(tallies), source.table("credito_cliente"), rate)
+        loans = narrowed(source.table("credito_cliente"), served, "nro_cliente")
+        fresh = with_reward(_merged(tallies), loans, rate)
         stored = release.read_or_empty("rewards", like=fresh)
         release.replace("rewards", replace_by_key(stored, fresh, ["nro_cliente"]))
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from cuadra.operators import changes, joins
 from cuadra.operators.ordered import assign_keys, running_total, sorted_with_totals
 from cuadra.operators.rows import first_distinct_rows, latest_per_key, latest_where
-from cuadra.operators.skew import hot_keys, lookup, lookup_once
+from cuadra.operators.skew import hot_keys, lookup, lookup_once, narrowed
 from cuadra.operators.totals import reconcile
 from tests.building import rows_of, table, values_of
 
@@ -67,6 +67,13 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, skewed_facts, configu
     assert not is_broadcast(100_000)
 
 
+def test_a_table_is_narrowed_only_by_keys_that_are_small_enough(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10000"})
+    few = table(spark, "id bigint", [(3,), (3,), (None,), (99,)])
+    assert rows_of(narrowed(spark.range(10), few, "id")) == [(3,)]
+    assert narrowed(spark.range(10), spark.range(5, 100_000), "id").count() == 10
+
+
 def test_a_request_finds_none_one_or_several(spark):
     requests = table(spark, "id int, name string", [(1, "a"), (2, "b"), (3, "c"), (4, None)])
     people = table(spark, "name string, person int", [("a", 10), ("b", 20), ("b", 21), (None, 30)])
