@@ -5,8 +5,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A hot key is cut into pieces of this fraction of an even shuffle partition.
+# A hot key is cut into pieces so small that this many fill an even shuffle partition.
 _PIECES_PER_PARTITION = 8
+# The share of rows that is probed for hot keys. Results always come from all rows.
 _PROBE_FRACTION = 0.02
 
 
@@ -44,14 +45,16 @@ def lookup_once(
     the facts cross the network once. Only if the copies of a single row are themselves hot are
     they merged beforehand, in a shuffle of their own.
     """
-    if not fits_broadcast(table):
-        alike, hot = [*table.columns, row_id], hot_keys(facts, key)
-        if hot is None:
-            return facts.join(table, key, how).dropDuplicates(alike)
-        if hot_keys(facts.select(F.xxhash64(key, row_id).alias("row")), "row") is None:
-            joined = _salted_join(facts, table, key, how, hot, F.xxhash64(row_id))
-            return joined.dropDuplicates([*alike, "_salt"]).drop("_salt")
-    return lookup(facts.dropDuplicates([key, row_id]), table, key, how, keys_like=facts)
+    distinct = facts.dropDuplicates([key, row_id])
+    if fits_broadcast(table):
+        return distinct.join(F.broadcast(table), key, how)
+    alike, hot, spread = [*table.columns, row_id], hot_keys(facts, key), F.xxhash64(row_id)
+    if hot is None:
+        return facts.join(table, key, how).dropDuplicates(alike)
+    if hot_keys(facts.select(F.xxhash64(key, row_id).alias("row")), "row") is not None:
+        return _salted_join(distinct, table, key, how, hot, spread).drop("_salt")
+    joined = _salted_join(facts, table, key, how, hot, spread)
+    return joined.dropDuplicates([*alike, "_salt"]).drop("_salt")
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

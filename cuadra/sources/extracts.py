@@ -1,7 +1,5 @@
 """The folder of raw extracts that every job and report reads."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadra.runtime.files import SharedPath
@@ -41,7 +39,7 @@ class Extracts:
             if f"{name}.parquet" in present:
                 define_view(self.table(name), name)
 
-    @cached_property
+    @property
     def catalog(self) -> Catalog:
-        """The names behind the code columns."""
+        """The names behind the code columns, as they are stored now."""
         return Catalog(self.table("catalogo"))

@@ -4,7 +4,7 @@ import pytest
 
 from cuadra import PublishRefused
 from cuadra.plans.cards import levy, points, quarantine
-from tests.building import ask, deliver, rows_of, values_of
+from tests.building import ask, catalog, deliver, rows_of, values_of
 from tests.samples import ADVANCE, BRACKETS, CARD_TABLES, PAYMENT, bracket, transaction
 
 
@@ -30,6 +30,13 @@ def test_a_rebuild_picks_up_late_rows_in_detail_and_summary(extracts, target):
     assert rows_of(target.read("points_monthly")) == [("032025", 150, 500, 0, 0, 0, 0)]
 
 
+def test_a_later_run_sees_codes_added_to_the_catalog(extracts):
+    source = card_extracts(extracts, transaction(1, 100, kind=77))
+    assert points.points_of_year(source, 2025).isEmpty()
+    deliver(source.folder, "catalogo", catalog(cod_tptran_tarjeta={77: "Avance en Efectivo"}))
+    assert values_of(points.points_of_year(source, 2025), "points") == [250]
+
+
 def test_two_customers_with_one_national_id_do_not_double_the_points(extracts):
     twins = [{"nro_cliente": n, "numrun": 11, "dvrun": digit} for n, digit in ((2, "9"), (1, "K"))]
     source = card_extracts(extracts, transaction(1, 100), cliente=twins)
