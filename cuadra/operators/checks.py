@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from cuadra.functions.columns import any_of
 from cuadra.functions.money import total
 from cuadra.functions.text import blank_as_null
-from cuadra.operators.constraints import Constraint, ForeignKey, Limit, PrimaryKey, RowRule, Tables
+from cuadra.operators.constraints import (
+    Constraint,
+    ForeignKey,
+    Limit,
+    PrimaryKey,
+    RowRule,
+    Tables,
+    Unique,
+)
 from cuadra.operators.skew import fits_broadcast, lookup
 from cuadra.operators.totals import stack
 
@@ -97,10 +105,11 @@ def faulty_keys(rows: DataFrame, key: PrimaryKey) -> DataFrame:
     )
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+def repeated_values(rows: DataFrame, unique: Unique) -> DataFrame:
     """Each ``repeated_value`` of a column, as text, with its ``row_count``. Nulls never clash."""
+    values = rows.where(unique.among).select(F.col(unique.column).alias("repeated_value"))
     return (
-        _rows_per_value(rows.select(F.col(column).alias("repeated_value")))
+        _rows_per_value(values)
         .where(F.col("repeated_value").isNotNull() & (F.col("row_count") > 1))
         .withColumn("repeated_value", F.col("repeated_value").cast("string"))
     )
@@ -151,18 +160,19 @@ def audit(rows: DataFrame, constraints: Sequence[Constraint], tables: Tables) ->
     def summarised(table: DataFrame, *lines: Column) -> DataFrame:
         return table.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
-    parts, rule_lines = [], []
-    for constraint in constraints:
-        if isinstance(constraint, RowRule):
-            rule_lines.append(line(constraint, F.count_if(constraint.broken())))
-            continue
+    def faulty_values(constraint: PrimaryKey | Unique | ForeignKey) -> DataFrame:
         if isinstance(constraint, PrimaryKey):
-            keys = faulty_keys(rows, constraint)
-        else:
-            keys = orphan_keys(rows, constraint, tables)
-        parts.append(summarised(keys, line(constraint, total("row_count"))))
-    if rule_lines:
-        parts.append(summarised(without_blanks(rows), *rule_lines))
+            return faulty_keys(rows, constraint)
+        if isinstance(constraint, Unique):
+            return repeated_values(rows, constraint)
+        return orphan_keys(rows, constraint, tables)
+
+    rules = [rule for rule in constraints if isinstance(rule, RowRule)]
+    keys = [key for key in constraints if not isinstance(key, RowRule)]
+    parts = [summarised(faulty_values(key), line(key, total("row_count"))) for key in keys]
+    if rules:
+        counted = (line(rule, F.count_if(rule.broken())) for rule in rules)
+        parts.append(summarised(without_blanks(rows), *counted))
     status = F.when(F.col("violations") == 0, "OK").otherwise("VIOLATED")
     return stack(parts).withColumn("status", status)
 

@@ -90,10 +90,19 @@ class PrimaryKey:
         return ",".join(self.columns)
 
 
+@dataclass(frozen=True)
+class Unique:
+    """No two of the rows that meet the SQL condition ``among`` share a value. Null passes."""
+
+    column: str
+    among: str = "true"
+    kind: ClassVar[str] = "UNIQUE"
+
+
 RowRule = Required | Check | Limit
 """A constraint that each row meets or breaks on its own."""
 
-Constraint = RowRule | ForeignKey | PrimaryKey
+Constraint = RowRule | ForeignKey | PrimaryKey | Unique
 
 
 def required(*columns: str) -> list[Required]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.operators import checks
-from cuadra.operators.constraints import Constraint, ForeignKey, PrimaryKey, RowRule
+from cuadra.operators.constraints import Constraint, ForeignKey, PrimaryKey, RowRule, Unique
 from cuadra.operators.totals import stack, stack_labelled
 from cuadra.plans.quality import rules
 from cuadra.plans.retail.revisions import valid_sales
@@ -65,13 +65,14 @@ def check_unique(
     spark: SparkSession,
     data_dir: str,
     *,
-    constraints: Sequence[tuple[str, str, str]] = rules.UNIQUE_COLUMNS,
+    constraints: Mapping[str, Sequence[Unique]] = rules.UNIQUE_COLUMNS,
 ) -> DataFrame:
     """Each value that several rows share in a column declared unique."""
     source = Extracts(spark, data_dir)
     return stack(
-        _located(table, column, checks.repeated_values(_valid(source, table).where(scope), column))
-        for table, column, scope in constraints
+        _located(table, unique.column, checks.repeated_values(_valid(source, table), unique))
+        for table, declared in constraints.items()
+        for unique in declared
     )
 
 

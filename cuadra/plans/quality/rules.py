@@ -8,6 +8,7 @@ from cuadra.operators.constraints import (
     Check,
     ForeignKey,
     PrimaryKey,
+    Unique,
     at_least,
     max_digits,
     max_length,
@@ -67,12 +68,11 @@ PRIMARY_KEYS = {
     "venta": PrimaryKey(["id_venta"]),
 }
 
-# (table, column, the rows among which the column is unique)
-UNIQUE_COLUMNS = (
-    ("cliente", "mail", "true"),
-    ("catalogo", "nombre", "campo = 'id_marca'"),
-    ("venta", "id_venta", "true"),
-)
+UNIQUE_COLUMNS = {
+    "cliente": [Unique("mail")],
+    "catalogo": [Unique("nombre", among="campo = 'id_marca'")],
+    "venta": [Unique("id_venta")],
+}
 
 FOREIGN_KEYS = {
     "transaccion_tarjeta": [ForeignKey("nro_tarjeta", "tarjeta_cliente", "nro_tarjeta")],

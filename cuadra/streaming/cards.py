@@ -51,7 +51,11 @@ def follow_points(
 def follow_levies(
     source: Extracts, target: Store, *, batch_bytes: int = BATCH_BYTES, every: str | None = None
 ) -> Figures:
-    """Append the levy on each new cash advance to ``levies``."""
+    """Append the levy on each new cash advance to ``levies``.
+
+    Which type codes are cash advances is read when the stream starts; brackets and holders are
+    read for every batch.
+    """
 
     def add_batch(batch: DataFrame, release: Release) -> None:
         levied = with_levy(lookup(batch, card_holders(source), "nro_tarjeta"), source.catalog)

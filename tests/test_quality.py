@@ -1,6 +1,13 @@
 """The checks, given other constraints than the declared ones."""
 
-from cuadra.operators.constraints import ForeignKey, PrimaryKey, max_digits, required, within
+from cuadra.operators.constraints import (
+    ForeignKey,
+    PrimaryKey,
+    Unique,
+    max_digits,
+    required,
+    within,
+)
 from cuadra.plans.quality import checks, counts
 from tests.building import ask, numbered, rows_of
 
@@ -16,6 +23,7 @@ def test_an_audit_counts_rows_for_every_kind_of_constraint(extracts):
     declared = [
         PrimaryKey(["id_asesoria", "id_emp"]),
         ForeignKey("id_emp", "empleado", "id_emp"),
+        Unique("estado"),
         within("known_range", "id_emp", 5, 10),
         *required("estado"),
     ]
@@ -26,6 +34,7 @@ def test_an_audit_counts_rows_for_every_kind_of_constraint(extracts):
         ("id_emp", "FOREIGN_KEY", 2, "VIOLATED"),
         ("estado", "NOT_NULL", 1, "VIOLATED"),
         ("id_asesoria,id_emp", "PRIMARY_KEY", 3, "VIOLATED"),
+        ("estado", "UNIQUE", 2, "VIOLATED"),
     ]
 
 
