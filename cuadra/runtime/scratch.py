@@ -1,10 +1,8 @@
 """Scratch tables in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +13,13 @@ _handed_out: set[str] = set()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path under ``spark.checkpoint.dir``.
-
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
+    """An unused path under ``spark.checkpoint.dir``, or in the warehouse if that is not set."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = _local_root()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch-tables"
+    )
     folder = f"{root.rstrip('/')}/cuadra-{context.applicationId}/{uuid.uuid4().hex}"
     _handed_out.add(folder)
     return folder
@@ -44,14 +39,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and read them back with no lineage.
 
     Unlike a checkpoint, the table has a known size and lets later steps prune columns.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -76,8 +71,3 @@ def temporary_table(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]
 def _remove(spark: SparkSession, folder: str) -> None:
     _handed_out.remove(folder)
     SharedPath(spark, folder).remove()
-
-
-@cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="cuadra-")
