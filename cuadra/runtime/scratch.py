@@ -13,13 +13,16 @@ _handed_out: set[str] = set()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path under ``spark.checkpoint.dir``, or in the warehouse if that is not set."""
+    """An unused path under ``spark.checkpoint.dir``.
+
+    Only a local session may leave that setting out; it then uses its warehouse folder.
+    """
     context = spark.sparkContext
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or context.getCheckpointDir()
-        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch-tables"
-    )
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     folder = f"{root.rstrip('/')}/cuadra-{context.applicationId}/{uuid.uuid4().hex}"
     _handed_out.add(folder)
     return folder
