@@ -31,8 +31,8 @@ def equivalent_sql(query: Query) -> str | None:
     In a query's file, ``{{name}}`` stands for the result of another query.
     """
     package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
-    if not file.is_file():
+    file = resources.files(package) / "sql" / f"{query.__name__}.sql" if package else None
+    if file is None or not file.is_file():
         return None
     return re.sub(
         r"\{\{(\w+)}}",
