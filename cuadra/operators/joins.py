@@ -10,7 +10,6 @@ from cuadra.functions.money import Amount, zero_if_null
 from cuadra.operators.skew import lookup, narrowed
 
 FOUND, NOT_FOUND, AMBIGUOUS = "FOUND", "NOT_FOUND", "AMBIGUOUS"
-MAX_BRACKETS = 10_000
 
 
 def join_exactly_one(requests: DataFrame, candidates: DataFrame, key: str, pick: str) -> DataFrame:
@@ -54,14 +53,10 @@ def join_bracket(
     An amount in no bracket falls back to the one that starts at ``fallback_low``. The column
     ``brackets_applying`` says how many brackets apply; ``rate`` is null unless it is 1.
 
-    A tariff is a handful of rows, so it reaches every task as one list. The facts are neither
-    shuffled nor multiplied, not even by overlapping brackets. A table of more than
-    ``MAX_BRACKETS`` rows is no tariff, and fails the query.
+    A tariff does not grow with the facts, so it reaches every task as one list. The facts are
+    neither shuffled nor multiplied, not even by overlapping brackets.
     """
-    listed = F.when(
-        F.count("*") <= MAX_BRACKETS, F.collect_list(F.struct("low", "high", "rate"))
-    ).otherwise(F.raise_error(f"A tariff has at most {MAX_BRACKETS} brackets."))
-    tariff = brackets.limit(MAX_BRACKETS + 1).agg(listed).scalar()
+    tariff = brackets.agg(F.collect_list(F.struct("low", "high", "rate"))).scalar()
     holding = F.filter("_tariff", lambda b: F.col(amount).between(b["low"], b["high"]))
     fallback = F.filter("_tariff", lambda b: b["low"] == fallback_low)
     applying = F.col("_applying")

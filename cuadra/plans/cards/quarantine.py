@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cuadra.operators.checks import REASONS, names_that_apply
 from cuadra.operators.skew import lookup, lookup_once
-from cuadra.operators.totals import Figures
+from cuadra.operators.totals import Figures, count_each
 from cuadra.plans.cards.transactions import TRANSACTION_KEY
 from cuadra.plans.customers.identity import by_national_id
 from cuadra.plans.trial import trial_run
@@ -41,10 +41,12 @@ def quarantine_transactions(source: Extracts, target: Store) -> Figures:
         clean, quarantined = release.split(
             screened_transactions(source), REASONS, "clean_transactions", "quarantined_transactions"
         )
-        screened = sum(written["row_count"] for written in release.figures.values())
-        stored = clean.unionByName(quarantined.drop(REASONS)).count()
-        if stored != screened:
-            raise PublishRefused(release, "Rows were lost", screened=screened, stored=stored)
+        counts = count_each(
+            offered=source.table("transaccion_tarjeta").select(*TRANSACTION_KEY).distinct(),
+            stored=clean.unionByName(quarantined.drop(REASONS)),
+        ).first()
+        if counts.stored != counts.offered:
+            raise PublishRefused(release, "Rows were lost or doubled", **counts.asDict())
     return release.figures
 
 

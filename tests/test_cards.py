@@ -77,3 +77,23 @@ def test_a_quarantined_row_keeps_its_columns_and_all_its_reasons(extracts, targe
     assert values_of(target.read("quarantined_transactions"), "reasons") == [
         "NO_DATE,NO_AMOUNT,UNKNOWN_TYPE,UNKNOWN_CARD"
     ]
+
+
+def test_a_tariff_may_have_any_number_of_brackets(extracts):
+    many = [bracket(10 + n, 10**6 + 10 * n, 10**6 + 10 * n + 9, n % 9) for n in range(10_002)]
+    advances = [transaction(1, 1_000_010, ADVANCE), transaction(2, 1_100_019, ADVANCE)]
+    advances.append(transaction(3, 1_100_020, ADVANCE))
+    source = card_extracts(extracts, *advances, catalogo=CARD_TABLES["catalogo"] + many)
+    levies = values_of(ask(levy.advance_levy_detail, source), "levy", by="nro_transaccion")
+    assert levies == [10_000, 22_000, 55_001]
+
+
+@pytest.mark.parametrize("fault", [lambda rows: rows.limit(1), lambda rows: rows.union(rows)])
+def test_lost_or_doubled_rows_are_not_published(extracts, target, monkeypatch, fault):
+    source = card_extracts(extracts, transaction(1, 5), transaction(1, 5), transaction(2, 5))
+    quarantine.quarantine_transactions(source, target)
+    faulty = fault(quarantine.screened_transactions(source))
+    monkeypatch.setattr(quarantine, "screened_transactions", lambda _: faulty)
+    with pytest.raises(PublishRefused):
+        quarantine.quarantine_transactions(source, target)
+    assert target.read("clean_transactions").count() == 2
