@@ -19,6 +19,7 @@ from cuadra.runtime.scratch import materialize
 KeyMode = Literal["always", "when_omitted", "when_null"]
 
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
@@ -81,32 +82,28 @@ def assign_keys(
 def running_total(
     rows: DataFrame, key: str, order_by: Sequence[str], amount: str, name: str
 ) -> DataFrame:
-    """Add the sum of ``amount`` over each key's rows, up to and including the row itself."""
-    sliced = materialize(
-        rows.repartitionByRange(key, *order_by).withColumn("_slice", F.spark_partition_id())
-    )
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy("_slice", key)
-        .agg(F.sum(amount).alias("_subtotal"))
-        .select(
-            F.col("_slice").alias("_into_slice"),
-            F.col(key).alias("_for_key"),
-            F.sum("_subtotal").over(earlier).alias("_carry"),
-        )
-        .where(F.col("_carry").isNotNull())
-    )
-    within = Window.partitionBy("_slice", key).orderBy(*order_by)
-    so_far = F.sum(amount).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    continues = (F.col("_slice") == F.col("_into_slice")) & F.col(key).eqNullSafe(F.col("_for_key"))
-    # A border between two slices cuts at most one key, so there are fewer carries than slices.
-    return (
-        sliced.withColumn(name, so_far)
-        .join(F.broadcast(carried), continues, "left")
-        .select(*rows.columns, (zero_if_null(name) + zero_if_null("_carry")).alias(name))
+    """Add the sum of ``amount`` over each key's rows, up to and including the row itself.
+
+    Only hot keys are sliced; all others take one window.
+    """
+    rows = materialize(rows)
+    so_far = F.sum(amount).over(Window.partitionBy(key).orderBy(*order_by).rowsBetween(*_SO_FAR))
+    hot = hot_keys(rows, key)
+    if hot is None:
+        return rows.withColumn(name, zero_if_null(so_far))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    usual, heavy = (rows.join(F.broadcast(hot), is_hot, how) for how in ("left_anti", "left_semi"))
+    return usual.withColumn(name, zero_if_null(so_far)).unionByName(
+        _sliced_total(heavy, key, order_by, amount, name)
     )
 
 
+def number_within(rows: DataFrame, key: str, order_by: Sequence[str], name: str) -> DataFrame:
+    """Add each row's place among those of its key, counting from 1."""
+    counted = rows.withColumn("_one", F.lit(1))
+    return running_total(counted, key, order_by, "_one", name).drop("_one")
+
+
 def sorted_with_totals(rows: DataFrame, key: str, number: str, **totals: str) -> DataFrame:
     """One row per non-null ``key`` and ``number``, in that order, with sums over its whole key.
 
@@ -136,3 +133,31 @@ def sorted_with_totals(rows: DataFrame, key: str, number: str, **totals: str) ->
         for name, amount in totals.items()
     }
     return parts.withColumns(sums).orderBy(key, "_part", number).select(*rows.columns, *totals)
+
+
+def _sliced_total(
+    rows: DataFrame, key: str, order_by: Sequence[str], amount: str, name: str
+) -> DataFrame:
+    sliced = materialize(
+        rows.repartitionByRange(key, *order_by).withColumn("_slice", F.spark_partition_id())
+    )
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy("_slice", key)
+        .agg(F.sum(amount).alias("_subtotal"))
+        .select(
+            F.col("_slice").alias("_into_slice"),
+            F.col(key).alias("_for_key"),
+            F.sum("_subtotal").over(earlier).alias("_carry"),
+        )
+        .where(F.col("_carry").isNotNull())
+    )
+    within = Window.partitionBy("_slice", key).orderBy(*order_by)
+    so_far = F.sum(amount).over(within.rowsBetween(*_SO_FAR))
+    continues = (F.col("_slice") == F.col("_into_slice")) & F.col(key).eqNullSafe(F.col("_for_key"))
+    # A border between two slices cuts at most one key, so there are fewer carries than slices.
+    return (
+        sliced.withColumn(name, so_far)
+        .join(F.broadcast(carried), continues, "left")
+        .select(*rows.columns, (zero_if_null(name) + zero_if_null("_carry")).alias(name))
+    )

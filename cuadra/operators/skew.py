@@ -2,6 +2,7 @@
 
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,10 +49,11 @@ def lookup_once(
     distinct = facts.dropDuplicates([key, row_id])
     if fits_broadcast(table):
         return distinct.join(F.broadcast(table), key, how)
-    alike, hot, spread = [*table.columns, row_id], hot_keys(facts, key), F.xxhash64(row_id)
-    if hot is None:
+    alike, found, spread = [*table.columns, row_id], _probe(facts, key, row_id), F.xxhash64(row_id)
+    if not found.num_rows:
         return facts.join(table, key, how).dropDuplicates(alike)
-    if hot_keys(facts.select(F.xxhash64(key, row_id).alias("row")), "row") is not None:
+    hot = facts.sparkSession.createDataFrame(found)
+    if max(found["_copy_pieces"].to_pylist()) > 1:
         return _salted_join(distinct, table, key, how, hot, spread).drop("_salt")
     joined = _salted_join(facts, table, key, how, hot, spread)
     return joined.dropDuplicates([*alike, "_salt"]).drop("_salt")
@@ -90,13 +92,24 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     the table is safe to broadcast. It is fixed here, once, because shares come from a probe and
     every later step must see the same ones.
     """
-    spark = rows.sparkSession
-    all_pieces = _PIECES_PER_PARTITION * spark._jconf.numShufflePartitions()
-    probe = rows.select(F.col(key).alias("_hot_key")).sample(fraction=_PROBE_FRACTION, seed=1)
-    counts = probe.groupBy("_hot_key").count()
-    pieces = (F.col("count") * all_pieces / counts.agg(F.sum("count")).scalar()).cast("int")
-    hot = counts.select("_hot_key", pieces.alias("_pieces")).where("_pieces > 1").toArrow()
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    hot = _probe(rows, key)
+    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+
+
+def _probe(rows: DataFrame, key: str, row_id: str | None = None) -> pa.Table:
+    """The hot keys; with ``row_id``, also the ``_copy_pieces`` that one row of each fills."""
+    all_pieces = _PIECES_PER_PARTITION * rows.sparkSession._jconf.numShufflePartitions()
+    probe = rows.select(F.col(key).alias("_hot_key"), *filter(None, [row_id]))
+    counts = probe.sample(fraction=_PROBE_FRACTION, seed=1).groupBy(*probe.columns).count()
+    sizes = {"_pieces": F.sum("count")} | ({"_copy_pieces": F.max("count")} if row_id else {})
+    per_row = all_pieces / counts.agg(F.sum("count")).scalar()
+    return (
+        counts.groupBy("_hot_key")
+        .agg(*(size.alias(name) for name, size in sizes.items()))
+        .withColumns({name: (F.col(name) * per_row).cast("int") for name in sizes})
+        .where("_pieces > 1")
+        .toArrow()
+    )
 
 
 def _salted_join(

@@ -3,13 +3,15 @@
 Every text is filed under itself and under each spelling in which a wildcard stands for one of its
 characters. Two texts meet under such a key exactly if one wrong, missing or extra character is all
 that parts them, so an equi-join finds every match and nothing needs to be checked afterwards.
+Of the candidates' spellings, only those that a request may ask for are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadra.operators.bloom import possibly_among
 from cuadra.operators.joins import AMBIGUOUS, FOUND, NOT_FOUND
-from cuadra.operators.skew import lookup, narrowed
+from cuadra.operators.skew import lookup
 from cuadra.runtime.scratch import materialize
 
 _WILDCARD = "\n"
@@ -25,10 +27,14 @@ def join_closest(
     """
     same, wrong = (0, _whole()), (1, _spliced(1, _WILDCARD))
     missing, extra = (1, _spliced(0, _WILDCARD)), (1, _spliced(1))
-    wanted = materialize(_spellings(requests, request_id, text, [same, wrong, missing, extra]))
-    known = narrowed(_spellings(candidates, pick, text, [same, wrong]), wanted, "spelling")
+    wanted = materialize(_spellings(requests, [request_id], text, [same, wrong, missing, extra]))
     # Many candidates may share a spelling; their lowest and highest tell whether it is just one.
-    owners = known.groupBy("spelling").agg(F.min(pick).alias("low"), F.max(pick).alias("high"))
+    texts = candidates.groupBy(text).agg(F.min(pick).alias("low"), F.max(pick).alias("high"))
+    owners = (
+        possibly_among(_spellings(texts, ["low", "high"], text, [same, wrong]), wanted, "spelling")
+        .groupBy("spelling")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    )
     closest = (
         lookup(wanted, owners, "spelling")
         .groupBy(request_id, "typos")
@@ -40,13 +46,15 @@ def join_closest(
     return requests.join(closest, request_id, "left").withColumn("status", status)
 
 
-def _spellings(rows: DataFrame, key: str, text: str, edits: list[tuple[int, Column]]) -> DataFrame:
+def _spellings(
+    rows: DataFrame, kept: list[str], text: str, edits: list[tuple[int, Column]]
+) -> DataFrame:
     """Each row's ``spelling`` under each edit at each place, with the ``typos`` that it assumes."""
     places = F.explode(F.sequence(F.lit(0), F.length(text))).alias("_place")
     spelt = (F.struct(F.lit(typos).alias("typos"), edit.alias("spelling")) for typos, edit in edits)
     return (
-        rows.select(key, F.col(text).alias("_text"), places)
-        .select(key, F.inline(F.array(*spelt)))
+        rows.select(*kept, F.col(text).alias("_text"), places)
+        .select(*kept, F.inline(F.array(*spelt)))
         .where(F.col("spelling").isNotNull())
     )
 

@@ -13,6 +13,7 @@ from cuadra.functions.money import exact, whole
 from cuadra.functions.text import folded, full_name, tax_id
 from cuadra.operators.changes import replace_by_key
 from cuadra.operators.joins import FOUND, NOT_FOUND, join_child_totals, join_exactly_one
+from cuadra.operators.skew import narrowed
 from cuadra.operators.spelling import join_closest
 from cuadra.operators.totals import Figures
 from cuadra.plans.names import WHOLE_NAME
@@ -60,7 +61,8 @@ def rewards_for(served: DataFrame, source: Extracts, rate: Decimal) -> DataFrame
     """One reward row for each customer of the served requests, however many they sent."""
     asking = served.select("nro_cliente").distinct()
     customers = eligible_customers(source).join(asking, "nro_cliente", "left_semi")
-    return with_reward(customers, source.table("credito_cliente"), rate)
+    loans = narrowed(source.table("credito_cliente"), served, "nro_cliente")
+    return with_reward(customers, loans, rate)
 
 
 def serve_requests(requests: DataFrame, source: Extracts, target: Store, rate: Decimal) -> Figures:

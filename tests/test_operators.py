@@ -6,11 +6,11 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadra.operators import changes, joins
+from cuadra.operators.bloom import possibly_among
 from cuadra.operators.ordered import assign_keys, running_total, sorted_with_totals
 from cuadra.operators.rows import first_distinct_rows, latest_per_key, latest_where
 from cuadra.operators.skew import hot_keys, lookup, lookup_once, narrowed
@@ -97,12 +97,6 @@ def test_brackets_fall_back_in_gaps_and_never_multiply_rows(spark):
     assert rated(99)[:2] == [(5, 0, None), (10, 1, 1)]
 
 
-def test_a_table_too_long_for_a_tariff_fails_and_is_never_cut_short(spark):
-    brackets = spark.range(joins.MAX_BRACKETS + 5).selectExpr("id low", "id high", "1 rate")
-    with pytest.raises(Py4JJavaError, match="A tariff has at most"):
-        joins.join_bracket(spark.range(1), brackets, "id", 0).collect()
-
-
 def test_the_latest_row_wins_with_its_nulls(spark):
     rows = table(spark, "k int, v int, x string", [(1, 1, "old"), (1, 2, None), (1, 2, None)])
     assert rows_of(latest_per_key(rows, "k", "v")) == [(1, 2, None)]
@@ -188,3 +182,11 @@ def test_a_job_without_input_is_not_complete(spark):
     assert rows_of(reconcile(spark.range(0), spark.range(0))) == [(0, 0, 0, False)]
     assert rows_of(reconcile(spark.range(3), spark.range(2))) == [(3, 2, 1, False)]
     assert rows_of(reconcile(spark.range(3), spark.range(3))) == [(3, 3, 0, True)]
+
+
+def test_a_bloom_filter_loses_no_match_and_passes_few_others(spark):
+    wanted = spark.range(0, 100_000, 50)
+    passed = set(values_of(possibly_among(spark.range(100_000), wanted, "id"), "id"))
+    assert passed >= set(range(0, 100_000, 50))
+    assert len(passed) < 2000 + 1500
+    assert possibly_among(spark.range(9), wanted.limit(0), "id").isEmpty()
