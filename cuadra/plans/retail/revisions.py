@@ -7,13 +7,14 @@ arrive in any order, and only the highest one counts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.operators.changes import newer_rows, replace_by_key
+from cuadra.operators.changes import newer_rows
 from cuadra.operators.ordered import assign_keys, next_key
 from cuadra.operators.rows import latest_per_key, latest_where
 from cuadra.operators.totals import Figures
 from cuadra.plans.trial import trial_run
 from cuadra.runtime.scratch import materialize
 from cuadra.sources.extracts import Extracts
+from cuadra.sources.keyed import KEYS_PER_RANGE, KeyedTable
 from cuadra.sources.store import Store
 
 # The sequence of id_venta.
@@ -41,22 +42,24 @@ def with_sale_keys(
     return assign_keys(sales, "id_venta", ["fecha_registro", "folio"], start=start, step=step)
 
 
-def merge_sales(batch: DataFrame, target: Store) -> Figures:
+def merge_sales(batch: DataFrame, target: Store, keys_per_range: int = KEYS_PER_RANGE) -> Figures:
     """Merge new and corrected sales into ``sales``; ``sale_changes`` holds what this merge did.
 
-    The batch is compared with the stored revisions first, so a small batch is broadcast and the
-    wide stored rows are copied without a shuffle.
+    The batch is compared with the stored revisions of its folio ranges first, and only ranges
+    that change are written again.
     """
     with target.release() as release:
-        stored = release.read_or_empty("sales", like=batch)
-        changes = release.replace("sale_changes", newer_rows(stored, batch, "folio", "revision"))
-        release.replace("sales", replace_by_key(stored, changes.drop("action"), ["folio"]))
+        sales = KeyedTable(release, "sales", "folio", keys_per_range)
+        newer = newer_rows(sales.near(batch), batch, "folio", "revision")
+        sales.upsert(release.replace("sale_changes", newer).drop("action"))
     return release.figures
 
 
-def upsert_sales(source: Extracts, target: Store) -> Figures:
+def upsert_sales(
+    source: Extracts, target: Store, *, keys_per_range: int = KEYS_PER_RANGE
+) -> Figures:
     """Merge the sales of an extract, which may hold just the latest ones, into ``sales``."""
-    return merge_sales(source.table("venta"), target)
+    return merge_sales(source.table("venta"), target, keys_per_range)
 
 
 def rebuild_sale_lines(source: Extracts, target: Store) -> Figures:

@@ -8,17 +8,20 @@ file exists they see the earlier tables untouched::
     target/run-0000000001-<id>/fines/part-*.parquet      superseded
     target/run-0000000002-<id>/fines/part-*.parquet
 
+A table that changes a little at a time has a folder per *part*, such as a month or a range of keys,
+and a run replaces only the parts that it touches.
+
 Nothing that was published is ever overwritten or removed, so long-running readers stay safe;
 :meth:`Store.unused_folders` tells housekeeping what may go. A target takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +29,9 @@ from cuadra.functions.columns import ColumnOrName, as_column
 from cuadra.operators.totals import Figures, observe_totals
 from cuadra.runtime.files import SharedPath
 from cuadra.runtime.scratch import scratch_folder
+from cuadra.sources.literal import literal_table
+
+_PART = "table_part"
 
 
 class PublishRefused(RuntimeError):
@@ -57,6 +63,7 @@ class Snapshot:
         self.number: int = content.get("number", 0)
         self.tables: dict[str, dict[str, Any]] = content.get("tables", {})
         self.marks: dict[str, Any] = content.get("marks", {})
+        self.is_published = True
 
     def folders(self, table: str) -> list[str]:
         """Where the files of a table or export lie."""
@@ -69,13 +76,28 @@ class Snapshot:
         folders = self.folders(table)
         if "schema" not in self.tables[table]:
             return self._spark.read.text(folders).toDF("text_line")
-        schema = StructType.fromJson(self.tables[table]["schema"])
-        return self._spark.read.schema(schema).parquet(*folders)
+        return self._parquet(table, folders)
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
         """The rows of a table or, before its first release, none with the columns of ``like``."""
         return self.read(table) if table in self.tables else like.limit(0)
 
+    def read_parts(self, table: str, parts: Collection[str], like: DataFrame) -> DataFrame:
+        """:meth:`read_or_empty` for some parts. A folder that is no part may hold rows of any."""
+        if table not in self.tables:
+            return like.limit(0)
+        return self._parquet(table, [f for f in self.folders(table) if _may_hold(f, parts)])
+
+    def stamp_of(self, table: str) -> str | None:
+        """The stamp of the :meth:`Store.stamped` target that last wrote the table, if one did."""
+        return self.tables.get(table, {}).get("stamp")
+
+    def _parquet(self, table: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[table]["schema"]).toNullable()
+        if not folders:
+            return literal_table(self._spark, schema.toDDL(), [])
+        return self._spark.read.schema(schema).parquet(*folders)
+
 
 class Release(Snapshot):
     """The next snapshot while it is being written. Tables that it does not touch carry over.
@@ -84,9 +106,11 @@ class Release(Snapshot):
     They are added up during the write and cost no further pass.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, stamp: str | None = None) -> None:
         super().__init__(spark, path)
         self.number += 1
+        self.is_published = False
+        self._stamp = stamp
         self.figures: dict[str, Figures] = {}
         self._run = f"run-{self.number:010d}-{uuid.uuid4().hex}"
 
@@ -98,6 +122,20 @@ class Release(Snapshot):
         """Add ``rows`` to the table, creating it if need be, and return them as written."""
         return self._write(table, rows, totals, append=True)
 
+    def replace_parts(
+        self, table: str, rows: DataFrame, part: Column, parts: Collection[str] | None
+    ) -> None:
+        """Put ``rows`` in place of what :meth:`read_parts` gives for ``parts``; None only appends.
+
+        ``part`` names each row's part in letters, digits and hyphens.
+        """
+        folder = f"{self._run}/{table}"
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        written = SharedPath(self._spark, f"{self.path}/{folder}/{_PART}=*").matches()
+        earlier = self.tables.get(table, {}).get("folders", [])
+        kept = [name for name in earlier if parts is None or not _may_hold(name, parts)]
+        self._list(table, kept, [f"{folder}/{name}" for name in written], rows.schema)
+
     def split(
         self,
         rows: DataFrame,
@@ -140,6 +178,7 @@ class Release(Snapshot):
         content = {"number": self.number, "tables": self.tables, "marks": self.marks}
         listing = SharedPath(self._spark, f"{self.path}/_releases/{self.number:010d}.json")
         listing.create_text(json.dumps(content))
+        self.is_published = True
 
     def discard(self) -> None:
         """Remove the unpublished folder that this release has made."""
@@ -154,22 +193,26 @@ class Release(Snapshot):
         return self._enter(table, table, rows.schema, append)
 
     def _enter(self, table: str, folder: str, schema: StructType, append: bool) -> DataFrame:
-        folders = [f"{self._run}/{folder}"]
-        if append and table in self.tables:
+        kept = self.tables[table]["folders"] if append and table in self.tables else []
+        self._list(table, kept, [f"{self._run}/{folder}"], schema)
+        return self._spark.read.schema(schema).parquet(f"{self.path}/{self._run}/{folder}")
+
+    def _list(self, table: str, kept: list[str], added: list[str], schema: StructType) -> None:
+        if kept:
             stored = StructType.fromJson(self.tables[table]["schema"])
             if stored.simpleString() != schema.simpleString():
                 raise ValueError(f"{table} is {stored.simpleString()}, not {schema.simpleString()}")
-            folders = self.tables[table]["folders"] + folders
-        self.tables[table] = {"folders": folders, "schema": schema.jsonValue()}
-        return self._spark.read.schema(schema).parquet(f"{self.path}/{folders[-1]}")
+        entry = {"folders": kept + added, "schema": schema.jsonValue(), "stamp": self._stamp}
+        self.tables[table] = entry
 
 
 class Store:
     """The target folder of a job."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, stamp: str | None = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._stamp = stamp
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -180,6 +223,15 @@ class Store:
         """A target of its own inside this one."""
         return Store(self.spark, f"{self.path}/{name}")
 
+    def children(self) -> dict[str, "Store"]:
+        """The targets inside this one, by name."""
+        names = SharedPath(self.spark, f"{self.path}/*").matches()
+        return {name: self.child(name) for name in names if not name.startswith(("run-", "_"))}
+
+    def stamped(self, stamp: str) -> "Store":
+        """This target, with ``stamp`` on each table written through it until that changes again."""
+        return Store(self.spark, self.path, stamp)
+
     def current(self) -> Snapshot:
         """The latest release. Read several tables from one snapshot to have them agree."""
         return Snapshot(self.spark, self.path)
@@ -191,7 +243,7 @@ class Store:
     @contextmanager
     def release(self) -> Iterator[Release]:
         """Publish everything written in the ``with`` block at its end, or nothing if it raises."""
-        release = Release(self.spark, self.path)
+        release = Release(self.spark, self.path, self._stamp)
         try:
             yield release
         except Exception as failure:
@@ -210,10 +262,17 @@ class Store:
         return self.current().marks[mark]
 
     def compact(self) -> Figures:
-        """Rewrite each table that appends have spread over several folders into one."""
+        """Rewrite each table that appends have spread out into one folder, or one per part."""
+        part = F.regexp_extract(F.input_file_name(), f"/{_PART}=([^/]+)/[^/]+$", 1)
         with self.release() as release:
-            for table in [name for name in release.tables if len(release.folders(name)) > 1]:
-                release.replace(table, release.read(table))
+            for table in list(release.tables):
+                parts = [_part_of(folder) for folder in release.folders(table)]
+                if len(set(parts)) == len(parts):
+                    continue
+                if None in parts:
+                    release.replace(table, release.read(table))
+                else:
+                    release.replace_parts(table, release.read(table), part, set(parts))
         return release.figures
 
     def unused_folders(self) -> list[str]:
@@ -226,3 +285,17 @@ class Store:
             for run in SharedPath(self.spark, f"{self.path}/run-*").matches()
             if run not in used and int(run.split("-")[1]) <= snapshot.number
         ]
+
+
+def parts_of(rows: DataFrame, part: Column) -> set[str]:
+    """The parts that the rows belong to. A table has a bounded number of them."""
+    return {name for (name,) in rows.select(part).distinct().collect()}
+
+
+def _part_of(folder: str) -> str | None:
+    column, _, name = folder.rpartition("/")[2].partition("=")
+    return name if column == _PART else None
+
+
+def _may_hold(folder: str, parts: Collection[str]) -> bool:
+    return _part_of(folder) is None or _part_of(folder) in parts

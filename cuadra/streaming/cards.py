@@ -11,9 +11,10 @@ from cuadra.plans.cards.levy import LEVIED_AMOUNT, cash_advances, with_levy
 from cuadra.plans.cards.points import with_points
 from cuadra.plans.cards.transactions import TRANSACTION_KEY, card_holders, month_key
 from cuadra.plans.trial import trial_run
+from cuadra.runtime.scratch import temporary_table
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.store import Release, Store
-from cuadra.streaming.runner import BATCH_BYTES, first_arrivals, run_stream
+from cuadra.streaming.runner import BATCH_BYTES, ApplyBatch, first_arrivals, run_stream
 
 
 def follow_points(
@@ -23,7 +24,7 @@ def follow_points(
 
     def add_batch(batch: DataFrame, release: Release) -> None:
         added = (
-            with_points(lookup(batch, card_holders(source), "nro_tarjeta"), source.catalog)
+            with_points(batch, source.catalog)
             .groupBy(month_of("fecha_transaccion").alias("month_key"), "transaction_type")
             .agg(
                 F.count("*").alias("transactions"),
@@ -45,7 +46,7 @@ def follow_points(
         release.replace("points_by_month", summed)
 
     dated = _dated_transactions(source, "monto_transaccion", batch_bytes)
-    return run_stream("points", first_arrivals(dated, TRANSACTION_KEY), target, add_batch, every)
+    return _follow_holders("points", dated, source, target, add_batch, every)
 
 
 def follow_levies(
@@ -53,18 +54,18 @@ def follow_levies(
 ) -> Figures:
     """Append the levy on each new cash advance to ``levies``.
 
-    Which type codes are cash advances is read when the stream starts; brackets and holders are
+    Holders, and which type codes are cash advances, are read when the stream starts; brackets are
     read for every batch.
     """
 
     def add_batch(batch: DataFrame, release: Release) -> None:
-        levied = with_levy(lookup(batch, card_holders(source), "nro_tarjeta"), source.catalog)
+        levied = with_levy(batch, source.catalog)
         columns = (*TRANSACTION_KEY, "numrun", "fecha_transaccion", LEVIED_AMOUNT, "levy")
         release.append("levies", levied.select(*columns))
 
     dated = _dated_transactions(source, LEVIED_AMOUNT, batch_bytes)
     advances = cash_advances(dated, source.catalog)
-    return run_stream("levies", first_arrivals(advances, TRANSACTION_KEY), target, add_batch, every)
+    return _follow_holders("levies", advances, source, target, add_batch, every)
 
 
 def stream_card_points_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +78,24 @@ def stream_advance_levy(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial_run(follow_levies, spark, data_dir).read("levies")
 
 
+def _follow_holders(
+    name: str,
+    transactions: DataFrame,
+    source: Extracts,
+    target: Store,
+    add_batch: ApplyBatch,
+    every: str | None,
+) -> Figures:
+    """Give ``add_batch`` each transaction of a known holder once, with that holder."""
+    with temporary_table(card_holders(source), source.spark) as holders:
+
+        def with_holders(batch: DataFrame, release: Release) -> None:
+            add_batch(lookup(batch, holders, "nro_tarjeta"), release)
+
+        add_new = first_arrivals(with_holders, f"{name}_seen", TRANSACTION_KEY, "fecha_transaccion")
+        return run_stream(name, transactions, target, add_new, every)
+
+
 def _dated_transactions(source: Extracts, amount: str, batch_bytes: int) -> DataFrame:
     return (
         source.stream("transaccion_tarjeta", batch_bytes)

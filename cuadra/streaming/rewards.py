@@ -5,7 +5,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.operators.changes import replace_by_key
 from cuadra.operators.skew import narrowed
 from cuadra.operators.totals import Figures
 from cuadra.plans.lending.rewards import (
@@ -15,7 +14,9 @@ from cuadra.plans.lending.rewards import (
     with_reward,
 )
 from cuadra.plans.trial import trial_run
+from cuadra.runtime.scratch import temporary_table
 from cuadra.sources.extracts import Extracts
+from cuadra.sources.keyed import KEYS_PER_RANGE, KeyedTable
 from cuadra.sources.store import Release, Store
 from cuadra.streaming.runner import BATCH_BYTES, run_stream
 
@@ -25,6 +26,7 @@ def follow_reward_requests(
     target: Store,
     *,
     rate: Decimal = REWARD_RATE,
+    keys_per_range: int = KEYS_PER_RANGE,
     batch_bytes: int = BATCH_BYTES,
     every: str | None = None,
 ) -> Figures:
@@ -44,14 +46,13 @@ def follow_reward_requests(
             "id_solicitud AS last_request",
             "fecha_registro AS last_request_at",
         )
-        if "rewards" in release.tables:
-            asking = served.select("nro_cliente").distinct()
-            earlier = release.read("rewards").join(asking, "nro_cliente", "left_semi")
-            tallies = tallies.unionByName(earlier.select(*tallies.columns))
+        rewards = KeyedTable(release, "rewards", "nro_cliente", keys_per_range)
+        asking = served.select("nro_cliente").distinct()
+        earlier = rewards.near(tallies).join(asking, "nro_cliente", "left_semi")
+        tallies = _merged(tallies.unionByName(earlier.select(*tallies.columns)))
         loans = narrowed(source.table("credito_cliente"), served, "nro_cliente")
-        fresh = with_reward(_merged(tallies), loans, rate)
-        stored = release.read_or_empty("rewards", like=fresh)
-        release.replace("rewards", replace_by_key(stored, fresh, ["nro_cliente"]))
+        with temporary_table(with_reward(tallies, loans, rate), source.spark) as fresh:
+            rewards.upsert(fresh)
 
     requests = source.stream("solicitud_cliente", batch_bytes)
     return run_stream("rewards", requests, target, add_batch, every)

@@ -1,55 +1,48 @@
 """Running a stream into a target, one release per batch."""
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cuadra.operators.totals import Figures
 from cuadra.runtime.files import SharedPath
 from cuadra.runtime.scratch import temporary_table
 from cuadra.sources.literal import literal_table
-from cuadra.sources.store import Release, Store
+from cuadra.sources.store import Release, Store, parts_of
 
 BATCH_BYTES = 64 * 1024**3
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-# Seen keys are kept for ever, so they belong on disk and not on the heap.
-_STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-_starting = threading.Lock()
+ApplyBatch = Callable[[DataFrame, Release], None]
 
 
-def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stream without the copies of rows that it has delivered before, however long ago.
+def first_arrivals(apply_batch: ApplyBatch, seen: str, keys: Sequence[str], day: str) -> ApplyBatch:
+    """``apply_batch`` for only those rows that no batch has delivered before, however long ago.
 
-    A copy may come at any time, so there is no watermark and the state holds every key. Spark
-    would shuffle all copies of a row to one task; thinning them out as they are read prevents that.
+    The keys go into the table ``seen``, in the same release. Copies share their ``day``, null
+    included, so a batch is compared only with the keys of the days that it touches.
     """
-    keys = list(keys)
+    date = F.col(day).cast("date")
+    month = F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("undated"))
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].to_numpy())
+    def apply_new(batch: DataFrame, release: Release) -> None:
+        known = release.read_parts(seen, parts_of(batch, month), like=batch)
+        days = F.broadcast(batch.select(date.alias("_day")).distinct())
+        known = known.join(days, date.eqNullSafe(F.col("_day")), "left_semi").select(*keys)
+        new = batch.dropDuplicates(list(keys)).join(known, list(keys), "left_anti")
+        with temporary_table(new, batch.sparkSession) as new:
+            by_day = new.select(*keys, date).repartitionByRange(day, *keys)
+            release.replace_parts(seen, by_day, month, parts=None)
+            apply_batch(new, release)
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
+    return apply_new
 
 
 def run_stream(
     name: str,
     rows: DataFrame,
     target: Store,
-    apply_batch: Callable[[DataFrame, Release], None],
+    apply_batch: ApplyBatch,
     every: str | None = None,
 ) -> Figures:
     """Apply each batch of a named stream to the target exactly once, and report how many it holds.
@@ -70,18 +63,16 @@ def run_stream(
             release.marks[mark] = count
 
     def receive(arrived: DataFrame, number: int) -> None:
-        # Storing the batch runs its stateful steps once, however often the rows are used. A
-        # replayed batch is stored too, because only reading it in full commits that state.
-        with temporary_table(arrived, spark) as batch:
-            if number >= applied():
+        if number >= applied():
+            # Stored, the batch has a known size and its columns can be read one by one.
+            with temporary_table(arrived, spark) as batch:
                 publish(batch, number + 1)
 
     if applied() and not SharedPath(spark, checkpoint).matches():
         raise FileNotFoundError(f"{checkpoint} is gone; rebuild the stream in a new target.")
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = rows.writeStream.foreachBatch(receive).trigger(**trigger)
-    with _state_on_disk(spark):
-        query = writer.start(checkpointLocation=checkpoint)
+    query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
@@ -89,17 +80,3 @@ def run_stream(
     if mark not in target.current().marks:  # No file has arrived yet; publish the tables empty.
         publish(literal_table(spark, rows.schema.toDDL(), []), 0)
     return {"batches": applied()}
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a stream copies them."""
-    with _starting:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

@@ -2,7 +2,7 @@
 
 A correction must take back what its predecessor added, even the month's highest or lowest sale.
 So the stream keeps a count of sales per month and amount, and a log of the revisions that have
-counted. A batch only appends to that log and adjusts those counts; no history is rewritten.
+counted. A batch appends to that log, and rewrites the counts and figures of the months it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from cuadra.operators.totals import Figures
 from cuadra.plans.retail.sales import monthly_figures
 from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
-from cuadra.sources.store import Release, Store
+from cuadra.sources.store import Release, Store, parts_of
 from cuadra.streaming.runner import BATCH_BYTES, run_stream
 
 _REVISION = ("revision", "month", "total")
@@ -42,14 +42,23 @@ def _add_batch(batch: DataFrame, release: Release) -> None:
         .where("replaces IS NULL OR revision > replaces.revision")
     )
     changes = _changes_in_amounts(release.append("counted_revisions", newer))
+    month = F.date_format("month", "MM-yyyy")
+    months = parts_of(changes, month)
+    if not months and "monthly_sales" in release.tables:
+        return
     amounts = (
-        release.read_or_empty("sale_amounts", like=changes)
+        release.read_parts("sale_amounts", months, like=changes)
         .unionByName(changes)
         .groupBy("month", "total")
         .agg(F.sum("sales").alias("sales"))
         .where(F.col("sales") != 0)
+        .hint("rebalance", "month")
     )
-    release.replace("monthly_sales", monthly_figures(release.replace("sale_amounts", amounts)))
+    release.replace_parts("sale_amounts", amounts, month, months)
+    changed = monthly_figures(release.read_parts("sale_amounts", months, like=amounts))
+    earlier = release.read_or_empty("monthly_sales", like=changed)
+    others = earlier.where(~F.translate("month_key", "/", "-").isin(*months))
+    release.replace("monthly_sales", others.unionByName(changed))
 
 
 def _counted_so_far(log: DataFrame, batch: DataFrame) -> DataFrame:

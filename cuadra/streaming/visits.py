@@ -46,8 +46,8 @@ def follow_visits(
         checked = with_status(batch, source)
         release.split(checked, "status", "visits", "quarantined_visits", append=True)
 
-    visits = first_arrivals(source.stream("atencion", batch_bytes), ["ate_id"])
-    return run_stream("visits", visits, target, add_batch, every)
+    add_new = first_arrivals(add_batch, "visits_seen", ["ate_id"], "fecha_atencion")
+    return run_stream("visits", source.stream("atencion", batch_bytes), target, add_new, every)
 
 
 def stream_visit_intake(spark: SparkSession, data_dir: str) -> DataFrame:

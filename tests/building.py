@@ -62,6 +62,11 @@ def numbered(key: str, *rows: dict, **common: Any) -> list[dict]:
     return [{key: number, **common, **row} for number, row in enumerate(rows, 1)]
 
 
+def records(columns: str, *rows: tuple, **common: Any) -> list[dict]:
+    """Rows given as tuples of the named columns, each with the common values too."""
+    return [common | dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def ask(query: Callable[..., DataFrame], source: Extracts, **parameters: Any) -> DataFrame:
     return query(source.spark, source.folder, **parameters)
 
@@ -72,6 +77,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def in_order(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples, in the order in which they are delivered."""
+    return [tuple(row[name] for name in columns or result.columns) for row in result.collect()]
+
+
 def values_of(result: DataFrame, column: str, by: str | None = None) -> list:
     """One column, ordered by another or else as delivered."""
     rows = result.collect()

@@ -79,6 +79,16 @@ def test_compacting_keeps_rows_and_marks(spark, target):
     assert rows_of(target.read("log")) == [(0,), (0,), (1,), (1,)]
 
 
+def test_compacting_leaves_one_folder_per_part(spark, target):
+    for _ in range(2):
+        with target.release() as release:
+            release.replace_parts("log", spark.range(3), F.expr("string(id % 2)"), parts=None)
+    target.compact()
+    assert len(target.current().folders("log")) == 2
+    assert rows_of(target.current().read_parts("log", {"1"}, spark.range(0))) == [(1,), (1,)]
+    assert rows_of(target.current().read_parts("log", {"7"}, spark.range(0))) == []
+
+
 def test_a_split_reports_both_parts_even_if_one_is_empty(spark, target):
     rows = table(spark, "amount int, fault string", [(1, None), (2, None), (40, "BAD")])
     with target.release() as release:
@@ -112,3 +122,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, applicationId="a")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "/tables"})
+    assert scratch_folder(session).startswith("/tables/cuadra-a/")

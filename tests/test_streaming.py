@@ -14,7 +14,7 @@ from cuadra import Extracts
 from cuadra.discovery import equivalent_sql
 from cuadra.sources.store import Release
 from cuadra.streaming import cards, rewards, sales, visits
-from tests.building import catalog, deliver, rows_of
+from tests.building import catalog, deliver, records, rows_of
 from tests.comparison import assert_equals_sql
 from tests.samples import ADVANCE, CARD_TABLES, sale, transaction, visit
 
@@ -123,6 +123,51 @@ def test_a_superseded_sale_leaves_no_trace(extracts, target, monkeypatch):
     assert rows_of(target.read("monthly_sales")) == [("09/2025", 2, 25, Decimal("12.5"), 15, 10)]
 
 
+def test_a_batch_rewrites_only_the_months_that_it_changes(extracts, target):
+    def followed(*rows):
+        deliver(source.folder, "venta", list(rows))
+        sales.follow_sales(source, target)
+        return set(target.current().folders("sale_amounts"))
+
+    source = extracts()
+    first = followed(sale(1, 1, 10), sale(2, 1, 20, day="2025-01-05"))
+    figures = target.current().folders("monthly_sales")
+    assert followed(sale(1, 1, 10)) == first
+    assert target.current().folders("monthly_sales") == figures
+    assert [folder[-7:] for folder in first - followed(sale(3, 1, 5))] == ["09-2025"]
+    revenues = rows_of(target.read("monthly_sales"), "month_key", "revenue")
+    assert revenues == [("01/2025", 20), ("09/2025", 15)]
+
+
+def test_a_request_rewrites_only_its_own_range_of_rewards(extracts, target):
+    def followed(*requests):
+        rows = records("id_solicitud nombre", *requests, tipo="PREMIO")
+        deliver(source.folder, "solicitud_cliente", rows)
+        rewards.follow_reward_requests(source, target, keys_per_range=10)
+        return set(target.current().folders("rewards"))
+
+    source = extracts(
+        catalogo=catalog(cod_tipo_cliente={1: "Jubilados"}),
+        cliente=records("nro_cliente pnombre", (1, "a"), (11, "b"), cod_tipo_cliente=1),
+    )
+    first = followed((1, "A   "), (2, "B   "))
+    assert followed((3, "nobody")) == first
+    assert [folder[-2:] for folder in first - followed((4, "B   "))] == ["=1"]
+    assert rows_of(target.read("rewards"), "nro_cliente", "requests") == [(1, 1), (11, 2)]
+
+
+def test_a_batch_reads_the_seen_keys_of_its_own_months_only(extracts, target):
+    march, may = transaction(1, 200, ADVANCE), transaction(2, 300, ADVANCE, day="2025-05-01")
+    source = extracts(**CARD_TABLES, transaccion_tarjeta=[march, may])
+    cards.follow_levies(source, target)
+    (file,) = Path(target.path).glob("*/levies_seen/*2025-03/*.parquet")
+    file.write_bytes(b"damaged on purpose, so that opening this file fails")
+    deliver(source.folder, "transaccion_tarjeta", [may, may | {"nro_transaccion": 3}])
+    cards.follow_levies(source, target)
+    assert rows_of(target.read("levies"), "nro_transaccion") == [(1,), (2,), (3,)]
+    assert not list(Path(target.path).glob("_checkpoints/*/state"))
+
+
 def test_sales_in_any_order_and_batches_give_the_batch_result(spark, data_root, target, tmp_path):
     rows = pq.read_table(data_root / "sf0.01" / "venta.parquet").to_pylist()
     random.Random(8).shuffle(rows)
