@@ -1,5 +1,7 @@
 """Printed listings of what the rewards job and the yearly jobs have stored."""
 
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -7,29 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuadra.functions.dates import day_text
 from cuadra.functions.money import amount_text, pesos
-from cuadra.operators.totals import Figures, stack_labelled
+from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
-from cuadra.plans.closing.year_end import FINES, LEVY, POINTS, PUBLIC_SERVICE, close_year
+from cuadra.plans.clinic.public_service import doctors_per_destination
+from cuadra.plans.closing.year_end import FINES, LEVY, POINTS, PUBLIC_SERVICE, YEARLY_JOBS
 from cuadra.plans.lending.rewards import award_rewards
 from cuadra.plans.trial import trial_run
 from cuadra.runtime.session import side_by_side
-from cuadra.sources.extracts import Extracts
-from cuadra.sources.fixed_width import Cell, Listing, write_listing
-from cuadra.sources.store import Store
+from cuadra.sources.fixed_width import Cell, Listing, numbered_lines, write_listing
+from cuadra.sources.store import PublishRefused, Snapshot, Store
 
 REWARDS_JOB = "loyalty_rewards"
+DRAFT_NOTICE = "BORRADOR NO PUBLICADO"
 
-# Wide enough for any amount that its column can hold, so that no figure is ever cut.
+# Wide enough for any id or amount that its column can hold, so that none is ever cut.
+_id = partial(Cell, width=20)
 _money = partial(Cell, width=24, formatter=pesos, right_aligned=True)
 _number = partial(Cell, width=20, formatter=amount_text, right_aligned=True)
 _day = partial(Cell, width=17, formatter=day_text)
 _words = partial(Cell, ellipsis=True)
 
 _TRANSACTION_CELLS = (
-    Cell("numrun", 12),
+    _id("numrun"),
     Cell("dvrun", 5),
-    Cell("nro_tarjeta", 19),
-    Cell("nro_transaccion", 15),
+    _id("nro_tarjeta"),
+    _id("nro_transaccion"),
     _day("fecha_transaccion"),
     _words("transaction_type", 36),
 )
@@ -48,8 +52,8 @@ LISTINGS = {
     (REWARDS_JOB, "rewards"): Listing(
         "PREMIOS POR CRÉDITOS",
         [
-            Cell("nro_cliente", 12),
-            Cell("rut", 14),
+            _id("nro_cliente"),
+            _id("rut", width=22),
             _words("full_name", 40),
             _words("customer_type", 30),
             _money("total_credit"),
@@ -61,10 +65,10 @@ LISTINGS = {
     (FINES.name, "fines"): Listing(
         "MULTAS POR PAGO ATRASADO",
         [
-            Cell("pac_run", 12),
+            _id("pac_run"),
             Cell("dvrun", 5),
             _words("patient_name", 40),
-            Cell("ate_id", 14),
+            _id("ate_id"),
             _day("fecha_venc_pago"),
             _day("fecha_pago"),
             _number("days_late", width=9),
@@ -78,7 +82,7 @@ LISTINGS = {
         "MÉDICOS EN SERVICIO PÚBLICO",
         [
             _words("unit", 26),
-            Cell("rut", 14),
+            _id("rut", width=22),
             _words("doctor_name", 40),
             Cell("email", 25),
             _number("visits"),
@@ -87,6 +91,12 @@ LISTINGS = {
         order_by=["unit", "rut", "id_emp"],
         totals=["visits"],
     ),
+    (PUBLIC_SERVICE.name, "destinations"): Listing(
+        "MÉDICOS POR DESTINACIÓN",
+        [Cell("destination", 48), _number("doctors")],
+        order_by=["place", "destination"],
+        totals=["doctors"],
+    ),
     (POINTS.name, "points_detail"): Listing(
         "PUNTOS POR TRANSACCIÓN",
         [*_TRANSACTION_CELLS, _money("monto_transaccion"), _number("points", width=6)],
@@ -120,29 +130,49 @@ LISTINGS = {
 
 
 def export_listings(target: Store) -> Figures:
-    """Replace the export ``<table>_listing`` for each table that a job has in ``<target>/<job>``.
+    """Replace each export ``<table>_listing``, from what its job published in ``<target>/<job>``.
+
+    Returns the folder of each listing. Refuses, and prints none, unless every job has published.
+    """
+    return _print_listings({job: target.child(job).current() for job, _ in LISTINGS}, target)
+
+
+def job_listings_export(
+    spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE
+) -> DataFrame:
+    """Run the rewards and yearly jobs, export their listings and return the files' numbered lines.
 
-    Returns the folder of each listing.
+    The listings of a job that refuses to publish show its draft, and say so in their title.
     """
-    stored = {job: target.child(job).current() for job, _ in LISTINGS}
-    wanted = [(job, table) for job, table in LISTINGS if table in stored[job].tables]
+    jobs = {job.name: (job.rebuild, {"year": as_of.year - job.years_back}) for job in YEARLY_JOBS}
+    jobs[REWARDS_JOB] = award_rewards, {}
+
+    def run(name: str) -> tuple[str, Snapshot]:
+        job, parameters = jobs[name]
+        return name, trial_run(job, spark, data_dir, **parameters)
+
+    stored = dict(side_by_side(spark, run, list(jobs)))
+    return numbered_lines(spark, _print_listings(stored, Store.scratch(spark)))
+
+
+def _print_listings(stored: Mapping[str, Snapshot], target: Store) -> Figures:
     with target.release() as release:
+        if missing := [job for job, snapshot in stored.items() if not snapshot.tables]:
+            raise PublishRefused(release, "Not every job has published", missing=missing)
 
         def export(listed: tuple[str, str]) -> tuple[str, str]:
-            job, table = listed
+            (job, table), listing = listed, LISTINGS[listed]
+            if not stored[job].is_published:
+                listing = replace(listing, title=f"{listing.title} ({DRAFT_NOTICE})")
             folder = release.new_folder(f"{table}_listing")
-            write_listing(stored[job].read(table), LISTINGS[listed], folder)
+            write_listing(_rows(stored[job], table), listing, folder)
             return table, folder
 
-        folders = side_by_side(target.spark, export, wanted)
+        folders = side_by_side(target.spark, export, list(LISTINGS))
     return dict(folders)
 
 
-def job_listings_export(
-    spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE
-) -> DataFrame:
-    """Run the rewards and yearly jobs, export their listings and return the lines of the files."""
-    target = Store(spark, trial_run(close_year, spark, data_dir, as_of=as_of).path)
-    award_rewards(Extracts(spark, data_dir), target.child(REWARDS_JOB))
-    lines = {table: target.read(f"{table}_listing") for table in export_listings(target)}
-    return stack_labelled(lines, "listing")
+def _rows(stored: Snapshot, table: str) -> DataFrame:
+    if table == "destinations":
+        return doctors_per_destination(stored.read("assignments")).selectExpr("*", "-doctors place")
+    return stored.read(table)

@@ -32,12 +32,13 @@ class YearlyJob:
     result: str | None = None
 
     def control_totals(self, stored: Snapshot) -> DataFrame:
-        """Row count and totals of the stored table."""
+        """Row count and totals of the table, and whether it is published or a refused draft."""
         result = F.lit(None) if self.result is None else total(self.result)
         return stored.read(self.table).agg(
             F.count("*").alias("row_count"),
             total(self.base).cast(MONEY_TOTAL).alias("base_total"),
             result.cast("long").alias("result_total"),
+            F.lit(stored.is_published).alias("published"),
         )
 
 
@@ -62,24 +63,23 @@ def close_year(
 ) -> Figures:
     """Run the yearly jobs, each into ``<target>/<job name>``, and publish ``control_totals``.
 
-    A finished job is recorded, so after a stop the same call runs only the others. To close a
-    date afresh, say after late rows have arrived, raise ``attempt``. If a job refuses to publish,
-    the others still finish, and then the close refuses too.
+    A job's tables are published with this run's stamp, so after a stop the same call runs only
+    the jobs that are unfinished or whose table something else has replaced since. To close a date
+    afresh, say after late rows have arrived, raise ``attempt``. If a job refuses to publish, the
+    others still finish, and then the close refuses too.
     """
     run = f"{as_of}, attempt {attempt}"
     reports: Figures = {}
     refusals: Figures = {}
 
     def finish(job: YearlyJob) -> tuple[str, DataFrame]:
-        own = target.child(job.name)
-        if own.current().marks.get("closed") != run:
+        own = target.child(job.name).stamped(run)
+        if own.current().stamp_of(job.table) != run:
             try:
                 reports[job.name] = job.rebuild(source, own, year=as_of.year - job.years_back)
             except PublishRefused as refusal:
                 refusals[job.name] = str(refusal)
                 return job.name, job.control_totals(refusal.draft)
-            with own.release() as release:
-                release.marks["closed"] = run
         return job.name, job.control_totals(own.current())
 
     totals = dict(side_by_side(source.spark, finish, jobs))
@@ -92,5 +92,5 @@ def close_year(
 
 
 def year_end_close(spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE) -> DataFrame:
-    """The control totals of the four yearly jobs, taken from the tables that they stored."""
+    """The control totals of the four yearly jobs, and whether each could publish its table."""
     return trial_run(close_year, spark, data_dir, as_of=as_of).read("control_totals")

@@ -1,19 +1,21 @@
 """Fixed-width text: single lines, and whole listings with a header and totals."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.functions.money import total
+from cuadra.operators.ordered import number_within
+from cuadra.operators.totals import stack_labelled
 
 _ELLIPSIS = "..."
 
 
 @dataclass(frozen=True)
 class Cell:
-    """How one column is printed. Text that is wider than the cell keeps its first characters."""
+    """How one column is printed. Longer text keeps its first characters, unless it ``widens``."""
 
     column: str
     width: int
@@ -21,6 +23,7 @@ class Cell:
     missing: str = ""
     right_aligned: bool = False
     ellipsis: bool = False
+    widens: bool = False
 
     def text(self, value: Column) -> Column:
         """The value as text of any length."""
@@ -28,12 +31,13 @@ class Cell:
         return F.coalesce(text, F.lit(self.missing))
 
     def padded(self) -> Column:
-        """The column's value in exactly ``width`` characters."""
+        """The column's value in ``width`` characters."""
         text = self.text(F.col(self.column))
         if self.ellipsis:
             cut = F.concat(F.substring(text, 1, self.width - len(_ELLIPSIS)), F.lit(_ELLIPSIS))
             text = F.when(F.length(text) > self.width, cut).otherwise(text)
-        return (F.lpad if self.right_aligned else F.rpad)(text, self.width, " ")
+        width = F.greatest(F.length(text), F.lit(self.width)) if self.widens else self.width
+        return (F.lpad if self.right_aligned else F.rpad)(text, width, " ")
 
     def heading(self) -> str:
         """The column's name in exactly ``width`` characters."""
@@ -86,3 +90,12 @@ def write_listing(rows: DataFrame, listing: Listing, folder: str) -> None:
         .select(F.coalesce("_frame_line", fixed_width_line(listing.layout)))
         .write.text(folder)
     )
+
+
+def numbered_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """Written listings, by name, read back as ``listing``, ``line_no`` from 1 and ``text_line``."""
+    place = "_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id() id"
+    files = {name: spark.read.text(path).selectExpr("*", *place) for name, path in folders.items()}
+    in_order = ["file_name", "file_block_start", "id"]
+    lines = number_within(stack_labelled(files, "listing"), "listing", in_order, "line_no")
+    return lines.selectExpr("listing", "line_no", "value AS text_line")

@@ -7,9 +7,10 @@ import pytest
 
 from cuadra import PublishRefused
 from cuadra.discovery import all_queries, equivalent_sql
+from cuadra.plans.cards.points import rebuild_points
 from cuadra.plans.closing import year_end
-from cuadra.plans.closing.listings import job_listings_export
-from tests.building import deliver, rows_of
+from cuadra.plans.closing.listings import export_listings, job_listings_export
+from tests.building import ask, deliver, rows_of
 from tests.comparison import connect
 from tests.samples import ADVANCE, CARD_TABLES, bracket, transaction
 
@@ -32,10 +33,10 @@ def test_a_restart_runs_only_the_unfinished_jobs(source, target):
 
     assert list(year_end.close_year(source, target, as_of=TODAY)) == ["advance_levy_detail"]
     assert rows_of(target.read("control_totals")) == [
-        ("advance_levy_detail", 1, 200, 2),
-        ("card_points_detail", 1, 200, 250),
-        ("late_payment_fines", 0, 0, 0),
-        ("service_assignment", 0, 0, None),
+        ("advance_levy_detail", 1, 200, 2, True),
+        ("card_points_detail", 1, 200, 250, True),
+        ("late_payment_fines", 0, 0, 0, True),
+        ("service_assignment", 0, 0, None, True),
     ]
     assert len(year_end.close_year(source, target, as_of=TODAY, attempt=2)) == 4
 
@@ -47,6 +48,41 @@ def test_one_refusal_stops_the_close_but_not_the_other_jobs(source, target):
     assert list(refusal.value.figures) == ["advance_levy_detail"]
     assert not target.current().tables
     assert target.child("card_points_detail").read("points_detail").count() == 1
+    assert rows_of(refusal.value.draft.read("control_totals"))[:2] == [
+        ("advance_levy_detail", 1, 200, 0, False),
+        ("card_points_detail", 1, 200, 250, True),
+    ]
+
+
+def test_a_table_that_another_year_has_replaced_is_built_again(source, target):
+    deliver(source.folder, "transaccion_tarjeta", [transaction(2, 7, day="2024-05-05")])
+    year_end.close_year(source, target, as_of=TODAY)
+    rebuild_points(source, target.child("card_points_detail"), year=2024)
+
+    assert list(year_end.close_year(source, target, as_of=TODAY)) == ["card_points_detail"]
+    assert rows_of(target.read("control_totals"))[1] == ("card_points_detail", 1, 200, 250, True)
+
+
+def test_no_listing_is_exported_while_a_job_has_not_published(source, target):
+    rebuild_points(source, target.child("card_points_detail"), year=2025)
+    with pytest.raises(PublishRefused) as refusal:
+        export_listings(target)
+    assert "advance_levy_detail" in refusal.value.figures["missing"]
+    assert not target.current().tables
+
+
+def test_a_refused_levy_is_listed_as_a_draft_with_whole_ids_and_numbered_lines(source):
+    longest = 2**63 - 1
+    deliver(source.folder, "catalogo", [bracket(3, 150, 300, 2)])
+    deliver(source.folder, "transaccion_tarjeta", [transaction(longest, 900, ADVANCE)])
+    printed = ask(job_listings_export, source)
+    numbers, lines = zip(*rows_of(printed.where("listing = 'levy_detail'").drop("listing")))
+
+    assert printed.select("listing").distinct().count() == 8
+    assert numbers == tuple(range(1, 11))
+    assert lines[0] == "APORTE POR AVANCE (BORRADOR NO PUBLICADO)"
+    assert [line.split()[3] for line in lines[4:6]] == ["1", str(longest)]
+    assert lines[-1] == "Total LEVY: $9"
 
 
 def test_every_listing_holds_all_rows_and_totals_of_its_job(spark, data_root):
@@ -56,6 +92,7 @@ def test_every_listing_holds_all_rows_and_totals_of_its_job(spark, data_root):
         "rewards": ("loyalty_rewards", "reward", "$"),
         "fines": ("late_payment_fines", "fine", "$"),
         "assignments": ("service_assignment", "visits", ""),
+        "destinations": ("assignment_distribution", "doctors", ""),
         "points_detail": ("card_points_detail", "points", ""),
         "points_monthly": ("card_points_monthly", "purchase_points", ""),
         "levy_detail": ("advance_levy_detail", "levy", "$"),

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from cuadra.functions.money import pesos
 from cuadra.sources.clustered import Clustering
 from cuadra.sources.delimited import UNREADABLE, read_delimited, write_delimited
-from cuadra.sources.fixed_width import Cell, Listing, fixed_width_line, write_listing
+from cuadra.sources.fixed_width import (
+    Cell,
+    Listing,
+    fixed_width_line,
+    numbered_lines,
+    write_listing,
+)
 from cuadra.sources.views import define_view
 from tests.building import lines_in, rows_of, table
 
@@ -59,6 +65,8 @@ def test_the_files_of_a_listing_make_one_ordered_document(spark, tmp_path, large
         *(f"{number:<4} $2 " for number in range(size)),
         *("--------", f"Total registros: {size}", f"Total PAY: ${2 * size:,}"),
     ]
+    read_back = numbered_lines(spark, {"pay": str(tmp_path / "listing")}).drop("listing")
+    assert rows_of(read_back) == list(enumerate(lines_in(tmp_path / "listing"), 1))
 
 
 def test_a_clustered_lookup_opens_only_its_own_files(spark, target):
