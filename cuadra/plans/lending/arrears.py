@@ -65,11 +65,16 @@ def arrears_ageing(spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_
 def credit_freeze(
     spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE, grace_days: int = 90
 ) -> DataFrame:
-    """All store accounts, with those of borrowers in long arrears blocked at what they owe."""
+    """All store accounts, with those of borrowers in long arrears blocked and their limit cut.
+
+    The limit is lowered to the balance, so no credit is left. It is never raised, and an account
+    without a limit gets none. A balance that is unknown or negative counts as 0.
+    """
     source = Extracts(spark, data_dir)
     long_overdue = overdue(source.table("cuota_credito"), as_of - timedelta(grace_days))
     debtors = source.table("credito_cliente").join(long_overdue.select(LOAN).distinct(), LOAN)
     accounts = source.table("cliente").select("nro_cliente", "estado", "credito", "saldo")
     owed = F.greatest("saldo", F.lit(0))
-    frozen = {"estado": F.lit(BLOCKED), "credito": F.least("credito", owed)}
+    limit = F.when(F.col("credito") > owed, owed).otherwise(F.col("credito"))
+    frozen = {"estado": F.lit(BLOCKED), "credito": limit}
     return update_by_key(accounts, debtors, ["nro_cliente"], frozen)

@@ -7,5 +7,5 @@ WITH accounts AS (
     FROM cliente c
 )
 SELECT nro_cliente, if(frozen, 'B', estado) AS estado,
-       if(frozen, least(credito, greatest(saldo, 0)), credito) AS credito, saldo
+       if(frozen AND credito > greatest(saldo, 0), greatest(saldo, 0), credito) AS credito, saldo
 FROM accounts

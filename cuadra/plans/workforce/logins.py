@@ -79,12 +79,17 @@ def employee_initial_codes(
 def login_collisions(
     spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE
 ) -> DataFrame:
-    """The employees who would share a user name, and who of them came first and may keep it."""
+    """The employees who would share a user name, and who of them was hired first and may keep it.
+
+    An unknown hire date comes last, and among equal dates the lowest id comes first.
+    """
     source = Extracts(spark, data_dir)
-    logins = derive_logins(source.table("empleado"), source.catalog, as_of)
+    staff = source.catalog.named(source.table("empleado"), marital_status="id_estado_civil")
+    logins = staff.withColumn("user_name", F.substring(_user_name(as_of), 1, LOGIN_LENGTH))
+    first = F.min(F.struct(F.isnull("fecha_contrato"), "fecha_contrato", "id_emp"))
     shared = (
         logins.groupBy("user_name")
-        .agg(F.count("*").alias("employees"), F.min("id_emp").alias("kept_by"))
+        .agg(F.count("*").alias("employees"), first["id_emp"].alias("kept_by"))
         .where(F.col("employees") > 1)
     )
     return lookup(logins, shared, "user_name").select("id_emp", *shared.columns)
