@@ -18,7 +18,7 @@ def as_column(value: ColumnOrName) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if any condition is; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, [*conditions] or [F.lit(False)])
 
 
 def first_match(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Column:

@@ -23,8 +23,13 @@ from cuadra.operators.constraints import (
 )
 from cuadra.operators.skew import fits_broadcast, lookup
 from cuadra.operators.totals import stack
+from cuadra.runtime.scratch import materialize
 
 REASONS = "reasons"
+DUPLICATE = "DUPLICATE"
+
+Screened = Sequence[RowRule | ForeignKey] | Mapping[str, Sequence[RowRule | ForeignKey]]
+"""Constraints that are reported by their own names, or in groups by the name of each group."""
 
 
 def without_blanks(rows: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def names_that_apply(conditions: Mapping[str, Column]) -> Column:
 
 def screen(
     rows: DataFrame,
-    constraints: Sequence[RowRule | ForeignKey],
+    constraints: Screened,
     tables: Tables,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
@@ -50,8 +55,11 @@ def screen(
     Foreign keys are resolved by :func:`lookup`, which explains ``keys_like``.
     """
     checked, probed = without_blanks(rows), rows if keys_like is None else keys_like
-    faults = {}
-    for index, constraint in enumerate(constraints):
+    if not isinstance(constraints, Mapping):
+        constraints = {constraint.name: [constraint] for constraint in constraints}
+    faults: dict[str, list[Column]] = {name: [] for name in constraints}
+    named = [(name, constraint) for name, group in constraints.items() for constraint in group]
+    for index, (name, constraint) in enumerate(named):
         if isinstance(constraint, ForeignKey):
             value, found = F.col(constraint.column), f"_found_{index}"
             checked = lookup(
@@ -62,10 +70,32 @@ def screen(
                 keys_like=probed.select(value.alias("_key")),
                 broadcast_limit=constraint.broadcast_limit,
             )
-            faults[constraint.name] = value.isNotNull() & F.col(found).isNull()
+            faults[name].append(value.isNotNull() & F.col(found).isNull())
         else:
-            faults[constraint.name] = constraint.broken()
-    return checked.select(*rows.columns, names_that_apply(faults).alias(REASONS))
+            faults[name].append(constraint.broken())
+    reasons = names_that_apply({name: any_of(broken) for name, broken in faults.items()})
+    return checked.select(*rows.columns, reasons.alias(REASONS))
+
+
+def reject_repeats(screened: DataFrame, unique: str, entered: str) -> DataFrame:
+    """Of the sound rows that share a value of ``unique``, keep the one with the lowest ``entered``.
+
+    The others get the reason DUPLICATE, and that row's ``entered`` in ``duplicate_of``. Nulls never
+    clash, and a faulty row blocks no value.
+    """
+    screened, is_sound = materialize(screened), F.isnull(REASONS)
+    firsts = (
+        screened.where(is_sound & F.col(unique).isNotNull())
+        .groupBy(unique)
+        .agg(F.min(entered).alias("_first"), F.count("*").alias("_rows"))
+        .where(F.col("_rows") > 1)
+    )
+    repeats = is_sound & (F.col(entered) > F.col("_first"))
+    return lookup(screened, firsts, unique, "left").select(
+        *screened.drop(REASONS).columns,
+        F.when(repeats, F.col("_first")).alias("duplicate_of"),
+        F.when(repeats, DUPLICATE).otherwise(F.col(REASONS)).alias(REASONS),
+    )
 
 
 def rule_violations(rows: DataFrame, keys: Sequence[str], rules: Sequence[RowRule]) -> DataFrame:

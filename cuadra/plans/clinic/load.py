@@ -1,12 +1,14 @@
 """The clinic's own tables, loaded from the extracts: patients, doctors, visits and payments."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadra.operators.constraints import ForeignKey, required
 from cuadra.operators.totals import Figures
 from cuadra.plans.names import WHOLE_NAME
 from cuadra.plans.quality import rules
-from cuadra.plans.quality.loading import SUMMARY, TableLoad, load_tables
+from cuadra.plans.quality.loading import SUMMARY, TableLoad, accepted_rows, load_tables
 from cuadra.plans.trial import trial_run
 from cuadra.sources.catalog import KnownCode
 from cuadra.sources.extracts import Extracts
@@ -15,9 +17,15 @@ from cuadra.sources.store import Store
 
 def load_clinic(source: Extracts, target: Store) -> Figures:
     """Replace ``paciente``, ``medico``, ``atencion`` and ``pago``, quarantining faulty rows."""
-    visits = source.table("atencion")
-    people = [_patients(source.table("cliente")), _doctors(source.table("empleado"))]
-    return load_tables(source, target, people, [_visits(visits)], [_payments(visits)])
+    payments = _payments(source.table("atencion"))
+    return load_tables(source, target, *_up_to_visits(source), [payments])
+
+
+def accepted_visits(source: Extracts) -> DataFrame:
+    """The ``ate_id`` of the visits that :func:`load_clinic` accepts, copies included."""
+    people, (visits,) = _up_to_visits(source)
+    as_delivered = replace(visits, candidates=visits.raw)
+    return accepted_rows(source, people, [as_delivered])["atencion"].select("ate_id")
 
 
 def clinic_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +33,11 @@ def clinic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial_run(load_clinic, spark, data_dir).read(SUMMARY)
 
 
+def _up_to_visits(source: Extracts) -> list[list[TableLoad]]:
+    people = [_patients(source.table("cliente")), _doctors(source.table("empleado"))]
+    return [people, [_visits(source.table("atencion"))]]
+
+
 def _patients(customers: DataFrame) -> TableLoad:
     people = customers.where("empresa IS NULL").select(
         "numrun", "dvrun", *WHOLE_NAME, "sexo", "fecha_nacimiento", "direccion", "codcomuna"

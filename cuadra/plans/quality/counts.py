@@ -27,6 +27,8 @@ class Selection:
     where: str = "true"
 
 
+# Rows that wait to be loaded, known by their nro_fila, are counted by their loads.
+COUNTED_TABLES = tuple(table for table, columns in SCHEMAS.items() if "nro_fila" not in columns)
 PROFILED_TABLES = {
     "asesoria": Selection("asesoria"),
     "empresa": Selection("cliente", ("numrun", "empresa.*"), where="empresa IS NOT NULL"),
@@ -34,7 +36,7 @@ PROFILED_TABLES = {
 
 
 def table_row_counts(
-    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = tuple(SCHEMAS)
+    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = COUNTED_TABLES
 ) -> DataFrame:
     """The number of stored rows in each extract, also as a label like ``cliente: 2000``."""
     source = Extracts(spark, data_dir)

@@ -1,17 +1,18 @@
 """Loading a set of related tables under their constraints, parents before children."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cuadra.operators.checks import REASONS, screen
-from cuadra.operators.constraints import ForeignKey, RowRule
+from cuadra.operators.checks import REASONS, Screened, reject_repeats, screen
+from cuadra.operators.constraints import Tables
 from cuadra.operators.totals import Figures, count_each
 from cuadra.runtime.session import side_by_side
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.literal import literal_table
-from cuadra.sources.store import PublishRefused, Release, Store
+from cuadra.sources.store import PublishRefused, Release, Snapshot, Store
 
 SUMMARY = "load_summary"
 _SUMMARY_COLUMNS = "table_name string, rows_in bigint, loaded bigint, rejected bigint"
@@ -21,49 +22,84 @@ _SUMMARY_COLUMNS = "table_name string, rows_in bigint, loaded bigint, rejected b
 class TableLoad:
     """A target table, the rows offered to it and the constraints they must meet.
 
-    ``complete`` may fill generated columns once it is known, from ``reasons``, which rows pass.
-    If the candidates took a shuffle to find, ``raw`` holds the rows before it; hot keys are then
-    looked for there.
+    Of otherwise sound rows that share a value of ``unique``, the one that is lowest in the first
+    column is loaded. ``complete`` may fill generated columns once it is known, from ``reasons``,
+    which rows pass. If the candidates took a shuffle to find, ``raw`` holds the rows before it; hot
+    keys are then looked for there.
     """
 
     name: str
     candidates: DataFrame
-    constraints: Sequence[RowRule | ForeignKey]
+    constraints: Screened
     complete: Callable[[DataFrame], DataFrame] = lambda screened: screened
     raw: DataFrame | None = None
+    unique: str | None = None
 
+    def screened(self, parents: Tables) -> DataFrame:
+        """The candidates with their ``reasons``."""
+        rows = screen(self.candidates, self.constraints, parents, self.raw)
+        return reject_repeats(rows, self.unique, rows.columns[0]) if self.unique else rows
 
-def load_tables(source: Extracts, target: Store, *stages: Sequence[TableLoad]) -> Figures:
+
+def load_tables(
+    source: Extracts, target: Store, *stages: Sequence[TableLoad], **parents: DataFrame
+) -> Figures:
     """Replace each table, its quarantine ``<table>_rejected`` and ``load_summary``, all together.
 
     The tables of a stage load side by side. A foreign key to a table of an earlier stage sees only
-    its accepted rows, so a rejected parent rejects its children; any other parent is an extract.
-    Nothing is published unless the written files hold as many rows as were screened.
+    its accepted rows, so a rejected parent rejects its children; any other parent is one of
+    ``parents`` or an extract. The candidates are counted on their own, and nothing is published
+    unless the written files hold just as many rows.
     """
-    loaded: dict[str, DataFrame] = {}
-
-    def parent(name: str) -> DataFrame:
-        return loaded[name] if name in loaded else source.table(name)
-
     with target.release() as release:
 
         def load(table: TableLoad) -> tuple[str, DataFrame]:
-            rows = table.complete(screen(table.candidates, table.constraints, parent, table.raw))
+            rows = table.complete(table.screened(_finder(source, parents)))
             accepted, _ = release.split(rows, REASONS, table.name, f"{table.name}_rejected")
             return table.name, accepted
 
         for stage in stages:
-            loaded.update(side_by_side(source.spark, load, stage))
-        counts = _verified_counts(release)
-        outcomes = ((name, counts[name], counts[f"{name}_rejected"]) for name in loaded)
-        lines = [(name, good + bad, good, bad) for name, good, bad in outcomes]
+            parents.update(side_by_side(source.spark, load, stage))
+        lines = _verified_counts(release, [table for stage in stages for table in stage])
         release.replace(SUMMARY, literal_table(source.spark, _SUMMARY_COLUMNS, lines))
     return release.figures
 
 
-def _verified_counts(release: Release) -> dict[str, int]:
-    screened = {table: written["row_count"] for table, written in release.figures.items()}
-    stored = count_each(**{table: release.read(table) for table in screened}).first().asDict()
-    if stored != screened:
-        raise PublishRefused(release, "Rows were lost", screened=screened, stored=stored)
-    return stored
+def accepted_rows(
+    source: Extracts, *stages: Sequence[TableLoad], **parents: DataFrame
+) -> dict[str, DataFrame]:
+    """By table, the rows that :func:`load_tables` would accept, without their generated columns."""
+    for stage in stages:
+        for table in stage:
+            screened = table.screened(_finder(source, parents))
+            parents[table.name] = screened.where(F.isnull(REASONS)).drop(REASONS)
+    return parents
+
+
+def loaded_and_rejected(stored: Snapshot, tables: Iterable[str]) -> DataFrame:
+    """The rows of the tables and of their quarantines, with ``table_name`` and ``loaded``.
+
+    A column that a table lacks is null in its rows.
+    """
+    rows = None
+    for table in tables:
+        for name in (table, f"{table}_rejected"):
+            own = stored.read(name).withColumn("table_name", F.lit(table))
+            rows = own if rows is None else rows.unionByName(own, allowMissingColumns=True)
+    return rows.withColumn("loaded", F.isnull(REASONS))
+
+
+def _finder(source: Extracts, parents: dict[str, DataFrame]) -> Tables:
+    return lambda name: parents[name] if name in parents else source.table(name)
+
+
+def _verified_counts(release: Release, tables: Sequence[TableLoad]) -> list[tuple]:
+    offered = {f"{table.name}_offered": table.candidates for table in tables}
+    counts = count_each(**offered, **{name: release.read(name) for name in release.figures}).first()
+    lines = [
+        (table.name, *(counts[table.name + part] for part in ("_offered", "", "_rejected")))
+        for table in tables
+    ]
+    if uneven := {name: good + bad - n for name, n, good, bad in lines if good + bad != n}:
+        raise PublishRefused(release, "Rows were lost or doubled", **uneven)
+    return lines

@@ -1,6 +1,7 @@
 """The shop's own tables, loaded from the extracts: staff, sellers, products, sales and lines."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,12 @@ def shop_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial_run(load_shop, spark, data_dir).read(SUMMARY)
 
 
+def key_accepted_sales(screened: DataFrame, in_use: DataFrame) -> DataFrame:
+    """The screened sales, with a new ``id_venta`` on each accepted one that lacks it."""
+    screened, accepted = materialize(screened), F.isnull(REASONS)
+    return with_sale_keys(screened.where(accepted), in_use).unionByName(screened.where(~accepted))
+
+
 def _staff(staff: DataFrame) -> TableLoad:
     employment = ("fecha_contrato", "sueldo_base", "bono_jefatura", "activo", "id_afp", "id_salud")
     constraints = [
@@ -69,13 +76,9 @@ def _products(products: DataFrame) -> TableLoad:
 
 
 def _sales(sales: DataFrame, revisions: DataFrame) -> TableLoad:
-    def key_accepted_sales(screened: DataFrame) -> DataFrame:
-        screened, accepted = materialize(screened), F.isnull(REASONS)
-        keyed = with_sale_keys(screened.where(accepted), revisions)
-        return keyed.unionByName(screened.where(~accepted))
-
     constraints = [ForeignKey("id_emp", "vendedor", "id_emp"), KnownCode("codpago")]
-    return TableLoad("venta", sales.drop("detalle"), constraints, key_accepted_sales, raw=revisions)
+    give_keys = partial(key_accepted_sales, in_use=revisions)
+    return TableLoad("venta", sales.drop("detalle"), constraints, give_keys, raw=revisions)
 
 
 def _lines(sales: DataFrame, revisions: DataFrame) -> TableLoad:

@@ -99,4 +99,23 @@ SCHEMAS = {
     "asesoria": """
         id_asesoria bigint, id_empresa bigint, id_emp bigint, fecha_termino date, estado string
     """,
+    # The laboratory's exams. Here and below, nro_fila rises in the order of entry, and rows equal
+    # in it are copies.
+    "examen_laboratorio": """
+        nro_fila bigint, codigo string, nombre string,
+        tipo_muestra string, condiciones_preparacion string
+    """,
+    # Exams requested at clinic visits.
+    "solicitud_examen": """
+        nro_fila bigint, ate_id bigint, examen_codigo string,
+        fecha_solicitud date, fecha_resultado date, resultados string
+    """,
+    # Plants, machine types, machines and shift assignments; tabla says which a row is.
+    "maestro_planta": """
+        nro_fila bigint, tabla string, id_planta bigint, id_tipo_maquina bigint, id_maquina bigint,
+        id_asignacion bigint, nombre string, descripcion string,
+        codcomuna bigint, id_emp bigint, id_turno bigint
+    """,
+    # Maintenance orders.
+    "orden_mantencion": "nro_fila bigint, id_orden bigint, fecha_orden date, id_maquina bigint",
 }

@@ -28,8 +28,13 @@ UNTOUCHED = {
     "producto": {"id_producto", "codproducto"},
     "venta": {"folio", "revision", "fecha_registro"},
     "asesoria": {"id_asesoria"},
+    "examen_laboratorio": {"nro_fila"},
+    "solicitud_examen": {"nro_fila"},
+    "maestro_planta": {"nro_fila"},
+    "orden_mantencion": {"nro_fila"},
 }
 WITH_COPIES = {"cuota_credito", "transaccion_tarjeta", "atencion", "venta", "asesoria"}
+WITH_COPIES |= {"solicitud_examen", "maestro_planta", "orden_mantencion"}
 
 TEXTS = ["", " ", "NULL", "Y", "ab", "o'ñil-2ª vía", 'a;"b"\\', "x\r\ny%0A", "a@b.cl\n", "🙂" * 101]
 AMOUNTS = ["0", "0.5", "-0.5", "-0.49", "-1200.5", "50000.5", "399999.5", "600000.5"]
