@@ -134,17 +134,22 @@ def apply_deferrals(source: Extracts, target: Store, *, as_of: date) -> Figures:
 
     The schedule is always derived from the extract, so a rerun gives the same table. Once the
     extract has caught up with a granted request, that request moves to ``booked_requests`` and is
-    never applied again.
+    never applied again. Until then it is judged anew in each run, and a second request for its loan
+    rejects both. A grant that is lost in this way is appended to ``withdrawn_requests``.
     """
     loans, installments = source.table("credito_cliente"), source.table("cuota_credito")
     requests = source.table("solicitud_cliente")
     with target.release() as release:
-        if "granted_requests" in release.tables:
-            booked = _booked(release.read("granted_requests"), installments)
-            release.append("booked_requests", booked)
+        earlier = release.read("granted_requests") if "granted_requests" in release.tables else None
+        if earlier is not None:
+            booked = release.append("booked_requests", _booked(earlier, installments))
             requests = requests.join(release.read("booked_requests"), "id_solicitud", "left_anti")
         judged = judge_requests(requests, loans, installments)
         granted, _ = release.split(judged, "reason", "granted_requests", "rejected_requests")
+        if earlier is not None:
+            standing = granted.select("id_solicitud").union(booked.select("id_solicitud"))
+            withdrawn = earlier.join(standing, "id_solicitud", "left_anti")
+            release.append("withdrawn_requests", withdrawn.select("id_solicitud", LOAN))
         schedule = deferred_schedule(distinct_installments(source), granted, loans, as_of)
         release.replace("schedule", schedule)
     return release.figures

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from cuadra.plans.lending import deferrals, rewards, schedule
+from cuadra.plans.lending.statements import export_statements
 from tests.building import ask, catalog, deliver, lines_in, numbered, rows_of, values_of
 
 TODAY = date(2025, 12, 15)
@@ -132,6 +133,43 @@ def test_a_deferral_that_reached_the_extract_is_not_applied_again(mortgage, targ
     assert values_of(target.read("schedule").where("action = 'ADDED'"), "nro_cuota") == [15]
 
 
+def test_a_grant_that_a_second_request_undoes_is_reported_once(mortgage, target):
+    deferrals.apply_deferrals(mortgage, target, as_of=TODAY)
+    deliver(mortgage.folder, "solicitud_cliente", [{"id_solicitud": 2, **request(1, 1)}])
+    for newly_withdrawn in (1, 0):
+        figures = deferrals.apply_deferrals(mortgage, target, as_of=TODAY)
+        assert figures["withdrawn_requests"] == {"row_count": newly_withdrawn}
+        assert rows_of(target.read("withdrawn_requests")) == [(1, 1)]
+
+
+def test_statements_are_printed_whole_and_in_order(mortgage, target):
+    wide = [installment(n, None, "-1234567890123.25", loan=123456789012) for n in (2, 1)]
+    deliver(mortgage.folder, "cuota_credito", wide)
+    deferrals.apply_deferrals(mortgage, target, as_of=TODAY)
+    lines = lines_in(export_statements(target)["folder"])
+
+    assert [line.split() for line in lines[:12]] == [
+        "DETALLE DE CUOTAS DEL CRÉDITO 1:".split(),
+        ["=" * 73],
+        "NRO_SOLIC NRO_CUOTA FECHA_VENC VALOR_CUOTA FECHA_PAGO".split()
+        + "MONTO_PAGADO SALDO_POR_PAGAR COD_FORMA_PAGO".split(),
+        ["-" * width for width in (10, 9, 11, 12, 11, 12, 15, 14)],
+        "1 11 28/02/2025 7 PENDIENTE 0 7 -".split(),
+        "1 12 31/01/2025 100,000 31/01/2025 100,000 0 2".split(),
+        "1 13 31/03/2025 100,500 PENDIENTE 0 100,500 -".split(),
+        "1 14 30/04/2025 100,500 PENDIENTE 0 100,500 -".split(),
+        ["=" * 73],
+        ["TOTALES:"],
+        ["301,007", "100,000", "201,007"],
+        ["=" * 73],
+    ]
+    assert [len(line) for line in lines[2:8]] == [101] * 6
+    assert lines[16].split()[:3] == ["123456789012", "1", "-1,234,567,890,123"]
+    assert lines[20] == f"{'':43}-2,469,135,780,247 {0:>12} -2,469,135,780,247"
+    stored = rows_of(target.read("statement_lines"))
+    assert [row[1:] for row in stored] == list(zip([*range(1, 13), *range(1, 11)], lines))
+
+
 def test_the_exported_files_hold_exactly_the_returned_lines(extracts, target):
     wide = installment(2, None, "-1234567890123.5", loan=123456789012)
     source = extracts(cuota_credito=[*[installment(1, "2025-01-31", "1199.5")] * 2, wide])
