@@ -20,6 +20,7 @@ from cuadra.discovery import all_jobs, all_queries
 from cuadra.runtime.scratch import scratch_scope
 from cuadra.runtime.session import build_session
 from cuadra.sources.extracts import Extracts
+from cuadra.sources.questions import ask_sql
 from cuadra.sources.store import PublishRefused, Store
 
 REFUSED_EXIT_CODE = 3
@@ -51,8 +52,8 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    Extracts(spark, options.data).define_views()
-    _deliver(spark.sql(options.statement), options)
+    target = Store(spark, options.target) if options.target else None
+    _deliver(ask_sql(options.statement, Extracts(spark, options.data), target), options)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -80,9 +81,10 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--target", required=True, help="the folder that holds the job's tables")
 
     queries = commands.add_parser("query", help="show the result of a query, or write it out")
-    sql = commands.add_parser("sql", help="ask the extracts a question in Spark SQL")
+    sql = commands.add_parser("sql", help="ask about extracts and stored tables in Spark SQL")
     sql.add_argument("statement")
     sql.add_argument("--data", required=True, help="the folder of extracts")
+    sql.add_argument("--target", help="a target whose tables are to be seen as stored_<table>")
     sql.set_defaults(command=_run_sql)
     for query in (sql, *_add_functions(queries, all_queries(), _run_query)):
         query.add_argument("--out", help="a new folder for the whole result, as Parquet")

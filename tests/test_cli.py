@@ -3,7 +3,9 @@
 import json
 
 import pytest
+from pyspark.errors import ParseException
 
+from cuadra import PublishRefused, ask_sql
 from cuadra.cli import REFUSED_EXIT_CODE, main
 from cuadra.discovery import all_jobs
 from tests.building import values_of
@@ -38,6 +40,24 @@ def test_the_extracts_can_be_asked_in_sql(extracts, capsys):
     assert "123.00" in capsys.readouterr().out
 
 
+def test_sql_sees_only_the_latest_published_tables(spark, extracts, target, capsys):
+    for store, size in [(target, 5), (target, 700), (target.child("a-job"), 11)]:
+        with store.release() as release:
+            release.replace("venta", spark.range(size))
+    with pytest.raises(PublishRefused), target.release() as release:
+        release.replace("venta", spark.range(9))
+        raise PublishRefused(release, "A draft")
+    tables = ("venta", "stored_venta", "stored_a_job__venta")
+    statement = "SELECT " + " + ".join(f"(SELECT count(*) FROM {name})" for name in tables) + " n;"
+    source = extracts(venta=[sale(1, 1, 100)])
+    main(["sql", statement, "--data", source.folder, "--target", target.path])
+    assert "|712|" in capsys.readouterr().out
+
+    with pytest.raises(ParseException):
+        ask_sql("INSERT OVERWRITE stored_venta VALUES (1)", source, target)
+    assert target.read("venta").count() == 700
+
+
 def test_a_job_never_guesses_its_year(capsys):
     with pytest.raises(SystemExit):
         main(["job", "rebuild_fines", "--data", "extracts", "--target", "fines"])
