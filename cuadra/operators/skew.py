@@ -106,7 +106,8 @@ def _probe(rows: DataFrame, key: str, row_id: str | None = None) -> pa.Table:
     return (
         counts.groupBy("_hot_key")
         .agg(*(size.alias(name) for name, size in sizes.items()))
-        .withColumns({name: (F.col(name) * per_row).cast("int") for name in sizes})
+        # Meeting a value once says nothing about it, however small the probe is.
+        .withColumns({name: ((F.col(name) - 1) * per_row).cast("int") for name in sizes})
         .where("_pieces > 1")
         .toArrow()
     )
