@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuadra.discovery import all_jobs, all_queries
+from cuadra.discovery import Query, all_jobs, all_queries
 from cuadra.runtime.scratch import scratch_scope
 from cuadra.runtime.session import build_session
 from cuadra.sources.extracts import Extracts
@@ -28,9 +28,14 @@ REFUSED_EXIT_CODE = 3
 _PARSERS = {date: date.fromisoformat, Decimal: Decimal, int: int, float: float, str: str}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, and return its exit code."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, queries: dict[str, Query] | None = None) -> int:
+    """Run one command, and return its exit code. With ``queries``, the command is one of those."""
+    parser = argparse.ArgumentParser(prog="cuadra")
+    if queries is None:
+        _add_commands(parser)
+    else:
+        _add_queries(parser, queries)
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session()
     try:
@@ -72,8 +77,7 @@ def _inspect_target(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_json({"tables": tables, "marks": stored.marks, "unused": target.unused_folders()})
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cuadra")
+def _add_commands(parser: argparse.ArgumentParser) -> None:
     commands = parser.add_subparsers(required=True)
 
     jobs = commands.add_parser("job", help="run a job or stream into a target folder")
@@ -81,20 +85,29 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--target", required=True, help="the folder that holds the job's tables")
 
     queries = commands.add_parser("query", help="show the result of a query, or write it out")
+    _add_queries(queries, all_queries())
+
     sql = commands.add_parser("sql", help="ask about extracts and stored tables in Spark SQL")
     sql.add_argument("statement")
     sql.add_argument("--data", required=True, help="the folder of extracts")
     sql.add_argument("--target", help="a target whose tables are to be seen as stored_<table>")
     sql.set_defaults(command=_run_sql)
-    for query in (sql, *_add_functions(queries, all_queries(), _run_query)):
-        query.add_argument("--out", help="a new folder for the whole result, as Parquet")
-        query.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    _add_delivery(sql)
 
     target = commands.add_parser("target", help="list a target's tables and its unused folders")
     target.add_argument("folder")
     target.add_argument("--compact", action="store_true", help="first merge appended folders")
     target.set_defaults(command=_inspect_target)
-    return parser
+
+
+def _add_queries(parser: argparse.ArgumentParser, queries: dict[str, Query]) -> None:
+    for query in _add_functions(parser, queries, _run_query):
+        _add_delivery(query)
+
+
+def _add_delivery(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--out", help="a new folder for the whole result, as Parquet")
+    parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
 
 
 def _add_functions(

@@ -3,8 +3,9 @@
 import inspect
 import pkgutil
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,9 +16,9 @@ Query = Callable[..., DataFrame]
 Job = Callable[..., Figures]
 
 
-def all_queries() -> dict[str, Query]:
-    """Every function of ``(spark, data_dir)``, by name."""
-    return _functions_taking(["spark", "data_dir"])
+def all_queries(*modules: ModuleType) -> dict[str, Query]:
+    """Every function of ``(spark, data_dir)`` by name, in these modules or else in the business."""
+    return _functions_taking(["spark", "data_dir"], *modules)
 
 
 def all_jobs() -> dict[str, Job]:
@@ -41,14 +42,18 @@ def equivalent_sql(query: Query) -> str | None:
     )
 
 
-def _functions_taking(parameters: list[str]) -> dict[str, Callable]:
+def _functions_taking(parameters: list[str], *modules: ModuleType) -> dict[str, Callable]:
     found = {}
+    for module in modules or _business_modules():
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            declared = inspect.signature(function).parameters.values()
+            leading = [p.name for p in declared if p.kind is not p.KEYWORD_ONLY]
+            if function.__module__ == module.__name__ and name[0] != "_" and leading == parameters:
+                found[name] = function
+    return found
+
+
+def _business_modules() -> Iterator[ModuleType]:
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
-            for name, function in functions:
-                declared = inspect.signature(function).parameters.values()
-                leading = [p.name for p in declared if p.kind is not p.KEYWORD_ONLY]
-                if function.__module__ == module.name and name[0] != "_" and leading == parameters:
-                    found[name] = function
-    return found
+            yield import_module(module.name)
