@@ -37,6 +37,7 @@ _BYTE_LETTERS = {
 # Each group of texts builds one hash table of the known pre-tokens.
 GROUP_BYTES = 12 << 20
 _REMEMBERED_PRE_TOKENS = 500_000
+_REMEMBERED_IDS = 4_000_000
 _PRE_TOKENS_AT_ONCE = 500
 
 
@@ -111,7 +112,7 @@ class Encoder:
             ids = np.insert(self._ids[ranges(starts, lengths)], bounds[1:], end_id)
             yield part["doc_id"].to_numpy(), ids, bounds + np.arange(len(bounds))
         # What was met first is, by and large, what is met most often.
-        keep = min(len(self._known), _REMEMBERED_PRE_TOKENS if self._cuts_words else 0)
+        keep = min(np.searchsorted(self._bounds, _REMEMBERED_IDS) - 1, _REMEMBERED_PRE_TOKENS)
         self._known, self._bounds = self._known[:keep], self._bounds[: keep + 1]
         self._ids = self._ids[: self._bounds[-1]]
 

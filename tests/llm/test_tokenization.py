@@ -37,6 +37,15 @@ def test_ids_by_pre_token_are_those_of_the_whole_text(name):
     agree()
 
 
+def test_ids_stay_right_when_the_encoder_has_to_forget(monkeypatch):
+    monkeypatch.setattr("cuadra.llm.tokenization._REMEMBERED_IDS", 10)
+    vocabulary = read_vocabulary(tokenizer_path("byte_bpe_50k.json"))
+    encoder, tokenizer = Encoder(vocabulary), Tokenizer.from_buffer(vocabulary)
+    for texts in (ODD_TEXTS[1:], ODD_TEXTS[:0:-1]):
+        assert_same_ids(encoder, tokenizer, texts)
+        assert 0 < len(encoder._ids) <= 10
+
+
 def test_a_model_of_another_kind_is_given_whole_texts():
     config = json.loads(read_vocabulary(tokenizer_path("byte_bpe_50k.json")))
     config["pre_tokenizer"]["add_prefix_space"] = True
