@@ -2,7 +2,9 @@
 
 Of the k-grams in each window of words, only the one with the lowest hash is kept as a fingerprint.
 Equal windows keep the same one, so joining the fingerprints of documents and items finds every
-shared window. Each hit is then extended over the words around it, and counts if it spans a window.
+shared window. Each hit is then extended to the windows around it, and these are matched with the
+items' own. A phrase that many items and many documents contain thus pairs none of them, unless
+they do share a window.
 
 A bit set of fixed size, built from the benchmark's fingerprints, lets the pass over the corpus
 drop most fingerprints that cannot join. A larger benchmark lets more through and loses none.
@@ -22,8 +24,7 @@ from cuadra.operators.skew import lookup
 from cuadra.runtime.scratch import materialize
 
 _FILTER_BITS = 1 << 26
-_ANCHORS = """anchors array<struct<
-    fingerprint: long, width: long, position: long, before: array<long>, onward: array<long>>>"""
+_ANCHORS = "anchors array<struct<fingerprint: long, width: int, first: long, context: array<long>>>"
 
 
 def benchmark_overlap(
@@ -92,7 +93,7 @@ def winnow(words: Words, width: int, gram: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _anchors(words: Words, widths: Sequence[int], gram: int, wanted: Callable) -> pa.ListArray:
-    """Per text, its wanted fingerprints with all words that a window around them could hold."""
+    """Per text, its wanted fingerprints, each with the words of all windows that contain it."""
     texts, anchors = [], []
     for width in widths:
         text, position, fingerprint = winnow(words, width, gram)
@@ -101,13 +102,12 @@ def _anchors(words: Words, widths: Sequence[int], gram: int, wanted: Callable) -
         word = words.bounds[text] + position
         back = np.minimum(position, max(width - gram, 0))
         ahead = np.minimum(words.bounds[text + 1] - word, width)
-        hashes = words.hashes.view(np.int64)
+        context = words.hashes.view(np.int64)[ranges(word - back, back + ahead)]
         fields = {
             "fingerprint": pa.array(fingerprint),
-            "width": pa.array(np.full(len(kept), width)),
-            "position": pa.array(position),
-            "before": as_lists(hashes[-ranges(1 - word, back)], bounds_of(back)),
-            "onward": as_lists(hashes[ranges(word, ahead)], bounds_of(ahead)),
+            "width": pa.array(np.full(len(kept), width, np.int32)),
+            "first": pa.array(position - back),
+            "context": as_lists(context, bounds_of(back + ahead)),
         }
         texts.append(text)
         anchors.append(pa.StructArray.from_arrays(list(fields.values()), list(fields)))
@@ -131,29 +131,29 @@ def _bit_set(items: DataFrame) -> np.ndarray:
 
 def _extended_hits(anchors: DataFrame, items: DataFrame) -> DataFrame:
     """Per document with hits, the sorted positions of its ``hit_words`` and its ``item_ids``."""
-
-    def agreeing(side: str) -> Column:
-        same = F.zip_with(side, f"item_{side}", lambda a, b: a.eqNullSafe(b))
-        return F.array_position(F.array_append(same, False), False) - 1
-
-    contexts = items.selectExpr(
-        "fingerprint", "item_id", "before AS item_before", "onward AS item_onward"
-    )
-    start, end = F.col("position") - agreeing("before"), F.col("position") + agreeing("onward")
-    spans = F.collect_set(F.struct("start", "end"))
-    words = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end - 1)))
+    hits = lookup(anchors, items.select("fingerprint").distinct(), "fingerprint", "left_semi")
+    item_windows = materialize(_windows(items).select("window", "item_id").distinct())
+    spans = F.collect_set(F.struct("start", "width"))
+    words = F.transform(spans, lambda span: F.sequence(span.start, span.start + span.width - 1))
     return (
-        lookup(anchors, contexts, "fingerprint")
-        .withColumns({"start": start, "end": end})
-        .where(F.col("end") - F.col("start") >= F.col("width"))
+        lookup(_windows(hits), item_windows, "window", keys_like=_windows(anchors))
         .groupBy("doc_id")
         .agg(
-            F.sort_array(F.array_distinct(words)).alias("hit_words"),
+            F.sort_array(F.array_distinct(F.flatten(words))).alias("hit_words"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
 
 
+def _windows(anchors: DataFrame) -> DataFrame:
+    """Each anchor once per window that contains it, with that ``window``'s hash and ``start``."""
+    shift = F.col("shift")
+    shifts = F.explode(F.sequence(F.lit(0), F.size("context") - F.col("width")))
+    window = F.xxhash64("fingerprint", F.slice("context", shift + 1, F.col("width")))
+    shifted = anchors.withColumn("shift", shifts)
+    return shifted.withColumns({"window": window, "start": F.col("first") + shift})
+
+
 def _merged(positions: Column) -> Column:
     following = F.transform(positions, lambda position: position + 1)
     starts, ends = F.array_except(positions, following), F.array_except(following, positions)
