@@ -6,9 +6,10 @@
    prefix. Most documents have fewer than T shared postings, and end here.
 3. The posting lists with the same lowest document form a cell, so a text travels to a few cells
    and not to every list. Collisions are counted, and links confirmed, inside bounded tiles.
-4. A crowded cell is first joined only within small blocks, which connects a large group of near
-   copies in linear time. Its other pairs are then joined block against block, skipping those that
-   lie inside its largest component. No list is capped, and no pairs are written out.
+4. A crowded cell is first joined only within small blocks, each together with the cell's most
+   typical text, which connects a large group of near copies in linear time. Its other pairs are
+   then joined block against block, skipping those that lie inside its largest component. No list
+   is capped, and no pairs are written out.
 """
 
 import numpy as np
@@ -24,8 +25,8 @@ from cuadra.operators.components import connected_components
 from cuadra.operators.skew import lookup
 from cuadra.runtime.scratch import materialize
 
-# In a block, a document counts once and once more for every so many shingles.
-_SHINGLES_PER_UNIT = 2000
+# A document weighs so many units and one for each shingle, so long texts make smaller blocks.
+_UNITS_PER_DOCUMENT = 2000
 
 
 def near_duplicate_groups(
@@ -49,15 +50,11 @@ def near_duplicate_groups(
     worded = sketches.where(F.col("n_shingles") > 0)
     copies = _exact_copies(worded)
     prefixes = _prefixes(with_ids(worded, copies.select("doc_id"), "left_anti"), rule)
-    units = sketches.select("doc_id", (1 + F.col("n_shingles") / _SHINGLES_PER_UNIT).alias("units"))
+    units = sketches.select("doc_id", (F.col("n_shingles") + _UNITS_PER_DOCUMENT).alias("units"))
     members = with_ids(texts, prefixes.select("doc_id"), "left_semi")
     members = materialize(members.join(prefixes, "doc_id").join(units, "doc_id"))
 
-    seats = members.select("doc_id", "units", F.explode("cells").alias("cell"))
-    cells = seats.groupBy("cell").agg(
-        F.count("*").alias("size"), _blocks(F.sum("units"), first_block).alias("blocks")
-    )
-    seats = materialize(lookup(seats, cells.where(F.col("size") > 1), "cell"))
+    seats = _seats(members, first_block)
     moves = _lowest_linked(_join_tiles(_own_blocks(seats), members, rule))
     crowded = _unsettled_blocks(seats.where(F.col("blocks") > 1), moves, later_block)
     moves = _followed_by(moves, _lowest_linked(_join_tiles(crowded, members, rule)))
@@ -103,18 +100,31 @@ def _prefixes(sketches: DataFrame, rule: MinHash) -> DataFrame:
         .agg(F.count("*").alias("size"), F.min("doc_id").alias("cell"))
         .where(F.col("size") > 1)
     )
+    shared = F.sort_array(F.collect_list(F.struct("size", "key", "cell")))
     rarest = F.slice("shared", 1, F.size("shared") - rule.min_collisions + 1)
     return materialize(
         lookup(postings, lists.hint("shuffle_hash"), "key")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "key", "cell"))).alias("shared"))
+        .agg(shared.alias("shared"), F.sum("size").alias("collisions"))
         .where(F.size("shared") >= rule.min_collisions)
-        .select("doc_id", rarest.key.alias("prefix"), F.array_distinct(rarest.cell).alias("cells"))
+        .withColumns({"prefix": rarest.key, "cells": F.array_distinct(rarest.cell)})
+        .drop("shared")
+    )
+
+
+def _seats(members: DataFrame, block: int) -> DataFrame:
+    """One row per member and ``cell`` that it shares, with that cell's ``blocks`` and ``hub``."""
+    seats = members.select("doc_id", "units", "collisions", F.explode("cells").alias("cell"))
+    cells = seats.groupBy("cell").agg(
+        F.count("*").alias("size"),
+        _blocks(F.sum("units"), block).alias("blocks"),
+        F.max_by("doc_id", "collisions").alias("hub"),
     )
+    return materialize(lookup(seats, cells.where(F.col("size") > 1), "cell"))
 
 
 def _blocks(units: Column, block: int) -> Column:
-    return F.ceil(units / block)
+    return F.ceil(units / (block * _UNITS_PER_DOCUMENT))
 
 
 def _block_among(blocks: str) -> Column:
@@ -122,11 +132,11 @@ def _block_among(blocks: str) -> Column:
 
 
 def _own_blocks(seats: DataFrame) -> DataFrame:
-    """Seats for joining each block of a cell with itself."""
-    block = _block_among("blocks")
-    return seats.withColumns(
-        {"component": F.col("doc_id"), "block": block, "first": block, "last": block}
-    )
+    """Seats for joining each block of a cell with itself. The hub sits in all of them."""
+    every_block = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    block = F.explode(every_block.otherwise(F.array(_block_among("blocks"))))
+    placed = seats.withColumn("block", block)
+    return placed.withColumns({"component": F.col("doc_id"), "other": F.col("block")})
 
 
 def _unsettled_blocks(seats: DataFrame, moves: DataFrame, block: int) -> DataFrame:
@@ -149,21 +159,20 @@ def _unsettled_blocks(seats: DataFrame, moves: DataFrame, block: int) -> DataFra
     )
     in_core, outer = F.col("component") == F.col("core"), F.col("outer_blocks")
     core_block = outer + _block_among("core_blocks")
-    return lookup(seats, materialize(cells), "cell").withColumns(
-        {
-            "block": F.when(in_core, core_block).otherwise(_block_among("outer_blocks")),
-            "first": F.lit(0),
-            "last": F.when(in_core, outer).otherwise(outer + F.col("core_blocks")) - 1,
-        }
+    partners = F.when(in_core, outer).otherwise(outer + F.col("core_blocks"))
+    return (
+        lookup(seats, materialize(cells), "cell")
+        .withColumn("block", F.when(in_core, core_block).otherwise(_block_among("outer_blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     )
 
 
 def _join_tiles(seats: DataFrame, members: DataFrame, rule: MinHash) -> DataFrame:
-    """Join each seat's ``block`` with the blocks ``first`` to ``last`` of its cell."""
+    """Join each seat's ``block`` with the ``other`` block of its cell."""
+    seats = seats.select("other", "block", "cell", "component", "doc_id")
     low, high = F.least("block", "other"), F.greatest("block", "other")
     return (
-        seats.join(members.select("doc_id", "text", "prefix"), "doc_id")
-        .withColumn("other", F.explode(F.sequence("first", "last")))
+        lookup(seats, members.select("doc_id", "text", "prefix"), "doc_id")
         .select(
             "cell",
             low.alias("low"),

@@ -35,6 +35,8 @@ def hard_cases() -> list[str]:
     for tail in (prose(33, 22), prose(34, 22)):
         texts += [[*prose(32, 90), *tail, f"copy{number}"] for number in range(40)]
     texts += [prose(35, 64) + prose(1000 + number, chance.randint(6, 30)) for number in range(80)]
+    # Variants that are linked with their original and not with each other.
+    texts += [prose(36, 84) + prose(2000 + number, 20 * bool(number)) for number in range(90)]
     chance.shuffle(texts)
     return [" ".join(words) for words in texts]
 
