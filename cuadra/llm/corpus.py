@@ -54,7 +54,7 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, the same in every run; all of them if there are no more."""
+    """At most ``size`` different rows, the same in every run; all of them if there are no more."""
     draw = uniform(*rows.columns)
-    share = (2 * size + 100) / max(rows.count(), 1)
-    return rows.where(draw < share).orderBy(draw).limit(size)
+    share = (2 * size + 100) / max(rows.agg(F.approx_count_distinct(draw)).first()[0], 1)
+    return rows.where(draw < share).distinct().orderBy(draw).limit(size)

@@ -70,7 +70,7 @@ def fit_url_model(
     the model always says the same; without examples it allows.
     """
     known = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
-    examples = materialize(split_urls(bounded_sample(known.distinct(), max_examples)))
+    examples = materialize(split_urls(bounded_sample(known, max_examples)))
     rate = examples.agg(F.avg("label")).first()[0] or 0.0
     for_suffixes = uniform("url", F.lit("suffixes")) < _SUFFIX_SHARE
     smoothed = (F.sum("label") + _PRIOR_EXAMPLES * rate) / (F.count("*") + _PRIOR_EXAMPLES)
