@@ -21,7 +21,7 @@ def lookup(
     keys_like: DataFrame | None = None,
     broadcast_limit: int | None = None,
 ) -> DataFrame:
-    """Join facts to a table that has one row per key: inner, left, left_semi or left_anti.
+    """Join facts to a table with one or a few rows per key: inner, left, left_semi or left_anti.
 
     The table is broadcast if it :func:`fits_broadcast`. Otherwise both sides are shuffled and the
     :func:`hot_keys` are salted. Those are looked for in ``keys_like`` if it is given: pass the raw

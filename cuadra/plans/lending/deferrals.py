@@ -19,6 +19,7 @@ from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.lending.schedule import INSTALLMENT_KEY, LOAN, distinct_installments
 from cuadra.plans.trial import trial_run
+from cuadra.runtime.scratch import materialize
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.literal import literal_table
 from cuadra.sources.store import Store
@@ -53,13 +54,13 @@ def judge_requests(requests: DataFrame, loans: DataFrame, installments: DataFram
     terms = loans.select(
         LOAN, "cod_credito", F.col("nro_cliente").alias("owner"), F.lit(True).alias("loan_exists")
     )
-    checked = (
+    checked = materialize(
         lookup(asked, terms, LOAN, "left")
         .withColumn("rate", _rate())
         .withColumn("reason", _fault_in_terms())
     )
     contenders = checked.where(F.isnull("reason")).groupBy(LOAN).agg(F.count("*").alias("rivals"))
-    affected = narrowed(installments, asked, LOAN)
+    affected = narrowed(installments, checked.where(F.isnull("reason")), LOAN)
     ends = affected.groupBy(LOAN).agg(
         F.max("nro_cuota").alias("last_number"),
         F.max_by("valor_cuota", "nro_cuota").alias("last_value"),
@@ -73,7 +74,7 @@ def judge_requests(requests: DataFrame, loans: DataFrame, installments: DataFram
         "BAD_COUNT": decode("cod_credito", BAD_COUNT_CODES),
         "BAD_TYPE": BAD_TYPE_CODE,
     }
-    return lookup(checked, ends.join(contenders, LOAN), LOAN, "left", keys_like=asked).select(
+    return lookup(checked, ends.join(contenders, LOAN), LOAN, "left").select(
         *asked.columns,
         F.coalesce("reason", fault_in_loan).alias("reason"),
         decode("reason", codes).cast("long").alias("error_code"),

@@ -31,7 +31,7 @@ COLUMNS = {
 }
 OPTIONAL_COLUMNS = ("descripcion",)
 LENGTHS = {"nombre": 50, "descripcion": 100}
-REFERENCES = (
+FOREIGN_KEYS = (
     KnownCode("codcomuna"),
     KnownCode("id_turno"),
     ForeignKey("id_emp", "empleado", "id_emp"),
@@ -103,6 +103,6 @@ def _table_load(source: Extracts, name: str) -> TableLoad:
     rules = {
         "MISSING": required(*(column for column in columns if column not in OPTIONAL_COLUMNS)),
         "TOO_LONG": [max_length(column, LENGTHS[column]) for column in others if column in LENGTHS],
-        "NO_PARENT": [reference for reference in REFERENCES if reference.column in others],
+        "NO_PARENT": [foreign for foreign in FOREIGN_KEYS if foreign.column in others],
     }
     return TableLoad(name, rows.distinct(), rules, raw=rows, unique=key)
