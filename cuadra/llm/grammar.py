@@ -19,7 +19,9 @@ _MIN_GAIN = 0.04
 
 @dataclass(frozen=True)
 class Grammar:
-    """Symbols below ``terminals`` are ids. Symbol ``terminals + i`` stands for the two symbols
+    """Rules, and the ``sequence`` of symbols that is left when they have been applied.
+
+    Symbols below ``terminals`` are ids. Symbol ``terminals + i`` stands for the two symbols
     ``left[i]`` and ``right[i]``, which expand to ``lengths[i]`` ids.
     """
 

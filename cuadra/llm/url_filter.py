@@ -37,8 +37,10 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """``margin`` is SQL for the log-odds of blocking. ``suffixes`` has the statistics of each
-    host suffix: at most one row per example, keyed by a hash, so it is safe to broadcast.
+    """Boosted trees, whose ``margin`` is SQL for the log-odds of blocking.
+
+    ``suffixes`` has the statistics of each host suffix: at most one row per example, keyed by a
+    hash, so it is safe to broadcast.
     """
 
     margin: str
