@@ -39,7 +39,8 @@ def benchmark_overlap(
 
     A null or empty text has no words. Rows without ``doc_id`` are left out, and of rows that share
     one the greatest text is judged, once. Items that share an id are listed once, and an item
-    without one marks words but is not listed.
+    without one marks words but is not listed. Texts of any length are read whole and other columns
+    are ignored. Without documents there are no rows, and without items no hits.
     """
 
     def winnow_items(rows: pa.RecordBatch) -> dict:

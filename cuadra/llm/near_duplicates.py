@@ -42,7 +42,8 @@ def near_duplicate_groups(
     shingle; a null or wordless text has none and is linked with nothing. ``component_id`` is the
     lowest id that links lead to, and that document is kept. Rows without ``doc_id`` are left out,
     and of rows that share one the greatest text is judged, once. The block sizes, in documents,
-    bound the work of a task and do not change the result.
+    bound the work of a task and do not change the result. Texts of any length are read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     texts = texts_by_id(documents)
     schema = "doc_id long, n_shingles long, digest binary, signature array<long>"

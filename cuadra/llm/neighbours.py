@@ -54,7 +54,8 @@ def nearest_neighbours(
     lower id, and with fewer than ``k`` candidates all are returned. Vectors that are null, empty or
     zero, or hold a null or non-finite number, take no part, and vectors of different lengths are
     not compared. Rows without an id are left out, and of rows that share one the greatest vector
-    stands. The vectors are shuffled once per batch of queries.
+    stands. The vectors are shuffled once per batch of queries. Other columns are ignored, and if
+    either table is empty so is the result.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     blocks = max(math.ceil(vectors.count() / block_vectors), 1)

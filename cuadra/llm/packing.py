@@ -113,7 +113,8 @@ def pack_documents(
     The columns are ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``sequence_id``, ``offset``
     and ``ids``, which holds little-endian 32-bit numbers. Sequence ids have gaps. Each document
     ends with ``end_id``, and a null or empty text is that id alone. Rows without ``doc_id`` are
-    left out, and of rows that share one the greatest text is packed, once.
+    left out, and of rows that share one the greatest text is packed, once. Texts of any length are
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
     vocabulary = read_vocabulary(vocabulary_path)
 

@@ -59,6 +59,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES) -> D
 
     A span has ``kind``, ``start`` and ``end``, in code points with the end excluded, and covers the
     whole match. Spans are ordered by start, then as the rules are. A null or empty text has none.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     spans = text_function(_scanner_for(tuple(rules)).spans, _SPANS_IN_SQL)
     return documents.select("doc_id", spans("text").alias("spans"))

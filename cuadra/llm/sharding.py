@@ -37,7 +37,8 @@ def assign_shards(
     gaps. Records with equal keys are neighbours, and are parted only if together they are about a
     range or more. A null size counts as 0 and a null key is a key like any other. Rows without an
     id are left out, and of rows that share one the largest stands, then the one that carries the
-    greater values. With very few records, some shards stay empty.
+    greater values. With very few records, some shards stay empty. A record is never cut, however
+    large. Other columns are ignored, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -43,10 +43,11 @@ def count_tokens(
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each whole text, without begin or end tokens.
 
-    About ``probed_documents`` documents decide which ``common_pre_tokens`` are broadcast. Both
-    only steer the join; the counts are the same for any values. A null or empty text has no bytes
-    and no tokens. Rows without ``doc_id`` are left out, and of rows that share one the greatest
-    text is counted, once. A model that normalises text or has no byte fallback is refused.
+    About ``probed_documents`` documents decide which ``common_pre_tokens`` are broadcast. Both only
+    steer the join; the counts are the same for any values. A null or empty text has no bytes and no
+    tokens. Rows without ``doc_id`` are left out, and of rows that share one the greatest text is
+    counted, once. A model that normalises text or has no byte fallback is refused. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     model, texts = read_vocabulary(model_path), texts_by_id(documents)
     _counter_for(model)

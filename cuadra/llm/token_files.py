@@ -45,7 +45,8 @@ def write_token_files(
 
     A shard ends with the document that brings it to ``shard_tokens`` ids. A null or empty text is
     ``end_id`` alone. Rows without ``doc_id`` are left out, and of rows that share one the greatest
-    text is written, once.
+    text is written, once. Texts of any length are stored whole, other columns are ignored, and an
+    empty table gives files without shards.
     """
     spark, vocabulary = documents.sparkSession, read_vocabulary(vocabulary_path)
 

@@ -82,7 +82,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Per input row, repeats and null ids included: ``doc_id``, ``p_<category>`` and ``toxic``.
 
-    A text is toxic if the probability of the chain's last category is above ``threshold``.
+    A text is toxic if the probability of the chain's last category is above ``threshold``. A null
+    or empty text is scored as one without words. Texts of any length are read whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     scored = documents.select("doc_id", chain.probabilities("text").alias("p"))
     return scored.select(

@@ -109,7 +109,8 @@ def judge_urls(
 
     The longest fitting rule decides, and of equally long ones the first. Without one, ``rule`` is
     null and the URL is blocked if its probability is above ``threshold``. A null URL is judged as
-    an empty one. Repeated rows and null ids are judged like any others.
+    an empty one. Repeated rows and null ids are judged like any others. URLs of any length are read
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for each in reversed(sorted(rules, key=lambda each: -len(str(each)))):
