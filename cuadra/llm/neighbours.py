@@ -23,11 +23,14 @@ from cuadra.llm.corpus import one_per_id
 
 # The half-width of a window as a multiple of the radius; it best tells near from a little further.
 _WINDOW = 1.5
-_FIRST_RADIUS = 1 / 8
-_RADIUS_GROWTH = math.sqrt(2)
+_FIRST_RADIUS = 1 / 4
+_RADIUS_GROWTH = 2
 # Unit vectors project into [-1, 1], so arrays this far apart can be searched as a single one.
 _SPACING = 16.0
 _CALIBRATION_DRAWS = 2000
+# A window takes whole pages of its sorted array. A page number fits in a byte, so a vector's
+# collisions are counted by comparing bytes, many at a time.
+_PAGES = 255
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ def nearest_neighbours(
     method: CollisionCounting = CollisionCounting(),
     *,
     block_vectors: int = 8192,
-    batch_queries: int = 256,
+    batch_queries: int = 4096,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and cosine ``score`` of each query's ``k`` nearest.
 
@@ -103,22 +106,23 @@ class ProjectionIndex:
         self._shifts = _SPACING * np.arange(method.projections)
         projected = self._directions @ vectors.T / self._norms + self._shifts[:, None]
         order = np.argsort(projected, axis=1)
-        self._values, self._rows = np.take_along_axis(projected, order, 1).ravel(), order.ravel()
+        self._sorted = np.take_along_axis(projected, order, 1).ravel()
+        self._page_size, self._pages = math.ceil(len(ids) / _PAGES), np.empty(order.shape, np.uint8)
+        np.put_along_axis(self._pages, order, np.arange(len(ids)) // self._page_size, 1)
+        self._spare = np.empty((2, *order.shape), np.uint8)
 
     def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of the ``k`` nearest vectors found, nearest first."""
         norm = np.sqrt((query**2).sum())
         centres = self._directions @ query / norm + self._shifts
-        low = high = np.searchsorted(self._values, centres).tolist()
-        collisions, waiting = np.zeros(len(self._ids), np.int64), self._ids != own_id
+        waiting = self._ids != own_id
         ids, scores, radius = self._ids[:0], np.zeros(0), _FIRST_RADIUS
         while True:
             reach = min(_WINDOW * radius / math.sqrt(len(query)), _SPACING / 2)
-            ends = np.searchsorted(self._values, [centres - reach, centres + reach]).tolist()
-            gained = [self._rows[a:b] for a, b in zip(ends[0] + high, low + ends[1])]
-            collisions += np.bincount(np.concatenate(gained), minlength=len(collisions))
-            low, high = ends
-            rows = np.flatnonzero(waiting & (collisions >= self._threshold))
+            collisions = np.where(waiting, self._collisions(centres, reach), np.int32(0))
+            # Scoring the k likeliest in any case tells early how far the radius has to grow.
+            likeliest = np.sort(collisions)[-k:][0]
+            rows = np.flatnonzero(waiting & (collisions >= min(self._threshold, max(likeliest, 1))))
             waiting[rows] = False
             self.scored += len(rows)
             # A sum per row, unlike a matrix product, gives equal vectors exactly equal scores.
@@ -131,6 +135,15 @@ class ProjectionIndex:
                 return ids, scores
             radius = min(radius * _RADIUS_GROWTH, furthest)
 
+    def _collisions(self, centres: np.ndarray, reach: float) -> np.ndarray:
+        """For each vector, the number of sorted arrays in which it lies inside the window."""
+        ends = np.searchsorted(self._sorted, [centres - reach, centres + reach])
+        low, high = (ends - len(self._ids) * np.arange(len(centres)))[..., None] / self._page_size
+        first, beyond = np.floor(low).astype(np.uint8), np.ceil(high).astype(np.uint8)
+        along, inside = self._spare
+        np.less(np.subtract(self._pages, first, out=along), beyond - first, out=inside.view(bool))
+        return inside.sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+
 
 def _directions(count: int, size: int, chance: np.random.Generator) -> np.ndarray:
     """Random unit vectors, as many as possible at right angles, which steadies the counts."""
