@@ -8,6 +8,7 @@ handed to it. The ids are exactly those of the whole text.
 import json
 import os
 import re
+from codecs import charmap_decode
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -30,9 +31,10 @@ _VISIBLE = rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]"
 # Latin-1 letters: one pre-token in either kind of model, and already in normal form.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Byte-level vocabularies write the blank and the unprintable bytes as letters from U+0100 on.
-_BYTE_LETTERS = {
-    byte: 0x100 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])
-}
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 # Each group of texts builds one hash table of the known pre-tokens.
 GROUP_BYTES = 12 << 20
@@ -124,8 +126,9 @@ class Encoder:
             return np.zeros(0, np.int32)
         dictionary = coded[-1].dictionary
         ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for first in range(known, len(dictionary), _PRE_TOKENS_AT_ONCE):
-            new = [*map(self._ids_of, dictionary[first : first + _PRE_TOKENS_AT_ONCE].to_pylist())]
+        unknown = dictionary[known:].to_numpy(zero_copy_only=False)
+        for first in range(0, len(unknown), _PRE_TOKENS_AT_ONCE):
+            new = [*map(self._ids_of, unknown[first : first + _PRE_TOKENS_AT_ONCE])]
             ids.append(np.fromiter(chain.from_iterable(new), ID_TYPE))
             lengths.append(np.fromiter(map(len, new), np.int64))
         self._known, self._ids = dictionary, np.concatenate(ids)
@@ -137,7 +140,7 @@ class Encoder:
         if not (self._cuts_words and _PLAIN_WORD.fullmatch(word)):
             return self._tokenizer.encode(word, add_special_tokens=False).ids
         word = word.lstrip().lower() if self._folds_words else word
-        spelling = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        spelling, _ = charmap_decode(word.encode(), "strict", _BYTE_LETTERS)
         return [token.id for token in self._model.tokenize(spelling)]
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
