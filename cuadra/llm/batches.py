@@ -1,6 +1,8 @@
 """Running numpy over Arrow batches inside tasks, a bounded slice of text at a time."""
 
+import ctypes
 import os
+import sys
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -9,23 +11,41 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Working arrays take some twenty times the text they describe, and small ones stay in the cache.
 SLICE_BYTES = 1 << 20
+# A batch is held several times over outside the executor's heap; Spark's own limit is 64 MB.
+BATCH_BYTES = 12 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def importable_on_workers(spark: SparkSession) -> None:
-    """Let Python workers find this library where it is run from a checkout and not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Limit batches unless the session does, and let workers find this library in a checkout."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
-def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+def release_memory() -> None:
+    """Hand freed memory back to the system. Otherwise an idle process keeps its largest size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    importable_on_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
 
 
 def map_slices(
@@ -47,7 +67,7 @@ def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Cal
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
 
-    importable_on_workers(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(run, returns)
 
 

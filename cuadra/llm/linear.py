@@ -29,9 +29,10 @@ class FeatureSets:
 
     def columns(self, chosen: np.ndarray) -> "FeatureSets":
         """Only the given features, which are sorted, each renumbered by its place among them."""
-        kept = np.isin(self.features, chosen, kind="table")
-        places = np.searchsorted(chosen, self.features[kept])
-        return FeatureSets(places, bounds_of(run_sums(kept, self.bounds)))
+        is_chosen = np.zeros(1 << FEATURE_BITS, bool)
+        is_chosen[chosen] = True
+        kept = np.flatnonzero(is_chosen[self.features])
+        return FeatureSets(chosen.searchsorted(self.features[kept]), kept.searchsorted(self.bounds))
 
 
 @dataclass(frozen=True)
@@ -74,10 +75,10 @@ def fit_logistic(sets: FeatureSets, dense: np.ndarray, labels: np.ndarray) -> Lo
 
 def _most_telling(sets: FeatureSets, labels: np.ndarray) -> np.ndarray:
     """The features with the highest chi-square against the labels, in order."""
-    seen = np.bincount(sets.features, minlength=1 << FEATURE_BITS)
-    repeated = np.flatnonzero(seen > 1)
-    positive = np.bincount(sets.rows(labels == 1).features, minlength=1 << FEATURE_BITS)[repeated]
-    seen, rows = seen[repeated], len(labels)
+    features, seen = np.unique(sets.features, return_counts=True)
+    repeated, seen, rows = features[seen > 1], seen[seen > 1], len(labels)
+    of_ones = np.sort(sets.rows(labels == 1).features)
+    positive = of_ones.searchsorted(repeated, "right") - of_ones.searchsorted(repeated)
     excess = positive - seen * labels.sum() / max(rows, 1)
     score = excess**2 / (seen * (rows - seen + 1))
     return np.sort(repeated[np.argsort(-score, kind="stable")[:_SELECTED_FEATURES]])

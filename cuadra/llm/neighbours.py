@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadra.llm.batches import importable_on_workers, list_values
+from cuadra.llm.batches import list_values, prepare_workers
 from cuadra.llm.corpus import one_per_id
 
 # The half-width of a window as a multiple of the radius; it best tells near from a little further.
@@ -84,7 +84,7 @@ def nearest_neighbours(
         schema = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
         return pa.Table.from_pylist(rows, pa.schema(schema))
 
-    importable_on_workers(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         dealt(vectors, one_of(blocks), each_of(batches))

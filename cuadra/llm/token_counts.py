@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cuadra.llm.batches import (
+    BATCH_BYTES,
     as_lists,
     map_batches,
     map_slices,
@@ -26,7 +27,7 @@ from cuadra.llm.batches import (
     text_function,
 )
 from cuadra.llm.corpus import texts_by_id, uniform
-from cuadra.llm.tokenization import GROUP_BYTES, pre_tokens, read_vocabulary
+from cuadra.llm.tokenization import pre_tokens, read_vocabulary
 from cuadra.operators.skew import lookup
 from cuadra.runtime.scratch import materialize
 
@@ -56,7 +57,7 @@ def count_tokens(
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in slices(batch["text"], GROUP_BYTES):
+            for group in slices(batch["text"], BATCH_BYTES):
                 yield from _tally(batch[group], _counter_for(model), common)
 
     schema = "doc_id long, n_bytes long, n_tokens long, rare array<struct<word:string, times:long>>"

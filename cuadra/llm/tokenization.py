@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cuadra.llm.batches import bounds_of, ranges, slices, text_bytes
+from cuadra.llm.batches import BATCH_BYTES, bounds_of, ranges, slices, text_bytes
 from cuadra.llm.words import byte_class
 
 ID_TYPE = np.dtype("<u4")
@@ -36,8 +36,7 @@ _BYTE_LETTERS = "".join(
     chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
 )
 
-# Each group of texts builds one hash table of the known pre-tokens.
-GROUP_BYTES = 12 << 20
+# Each batch builds a hash table of all known pre-tokens.
 _REMEMBERED_PRE_TOKENS = 500_000
 _REMEMBERED_IDS = 4_000_000
 _PRE_TOKENS_AT_ONCE = 500
@@ -98,7 +97,7 @@ class Encoder:
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Slice by slice: each ``doc_id``, the ids of each ``text`` then ``end_id``, and bounds."""
         for batch in batches:
-            for group in slices(batch["text"], GROUP_BYTES):
+            for group in slices(batch["text"], BATCH_BYTES):
                 yield from self._encode_group(batch[group], end_id)
 
     def _encode_group(self, rows: pa.RecordBatch, end_id: int) -> Iterator[tuple]:

@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.llm.batches import as_lists, list_values, map_slices, owners, run_starts, text_function
+from cuadra.llm.batches import (
+    as_lists,
+    list_values,
+    map_slices,
+    owners,
+    release_memory,
+    run_starts,
+    text_function,
+)
 from cuadra.llm.corpus import bounded_sample, texts_by_id, uniform
 from cuadra.llm.linear import FEATURE_BITS, FeatureSets, LogisticModel, fit_logistic
 from cuadra.llm.words import ALPHANUMERIC, Words, mix
@@ -57,7 +65,7 @@ def fit_chain(
 
     At most ``max_examples`` labelled documents are used, each whole, and fewer if together they
     have more than about ``max_features`` features. A null label leaves its document out of that
-    category only. Copies of a text are one example, and where labels disagree the 1 stands.
+    category only. Near copies are mostly one example, and where labels differ the 1 stands.
     A category without labels gives every text the probability 0.5.
     """
     marks = [f"mark_{place}" for place in range(len(categories))]
@@ -73,8 +81,10 @@ def fit_chain(
     schema = "doc_id long, family long, features array<int>"
     examples = materialize(map_slices(texts, _describe, schema).join(chosen, "doc_id"))
     features = examples.agg(F.sum(F.size("features"))).first()[0] or 1
-    sample = examples.where(uniform("doc_id", "family") < max_features / features).toArrow()
-    return _fit(sample.sort_by("doc_id"), dict(zip(categories, marks)), folds)
+    sample = examples.where(uniform("doc_id", "family") < max_features / features)
+    sets, labels_by_category = _one_per_family(sample.toArrow(), marks)
+    release_memory()
+    return ToxicityChain(tuple(categories), _fit(sets, labels_by_category, folds))
 
 
 def score_toxicity(
@@ -123,19 +133,25 @@ def _describe(rows: pa.RecordBatch) -> dict:
     return {"doc_id": rows["doc_id"], "family": family, "features": features}
 
 
-def _fit(sample: pa.Table, marks: dict[str, str], folds: int) -> ToxicityChain:
-    """Fit on one example per family, so that no fold is tested on a copy of what it learnt."""
-    _, first, family = np.unique(sample["family"].to_numpy(), True, True)
-    sets = FeatureSets(*list_values(sample["features"].take(first)))
-    fold, earlier, models = np.arange(len(first)) % folds, np.zeros((len(first), 0)), []
-    for mark in marks.values():
-        labels = np.full(len(first), -1.0)
-        np.maximum.at(labels, family, sample[mark].fill_null(-1).to_numpy())
+def _one_per_family(sample: pa.Table, marks: list[str]) -> tuple[FeatureSets, list[np.ndarray]]:
+    """Examples and their labels, -1 if unknown, such that no fold holds a copy from another."""
+    families = sample["family"].to_numpy()
+    order = np.lexsort((sample["doc_id"].to_numpy(), families))
+    firsts = np.flatnonzero(run_starts(families[order]))
+    given = (sample[mark].fill_null(-1).to_numpy()[order] for mark in marks)
+    labels = [np.maximum.reduceat(own, firsts).astype(float) for own in given]
+    return FeatureSets(*list_values(sample["features"].take(order[firsts]))), labels
+
+
+def _fit(sets: FeatureSets, categories: list[np.ndarray], folds: int) -> tuple[LogisticModel, ...]:
+    fold = np.arange(len(sets.bounds) - 1) % folds
+    earlier, models = np.zeros((len(fold), 0)), []
+    for labels in categories:
         known = labels >= 0
         models.append(fit_logistic(sets.rows(known), earlier[known], labels[known]))
-        if len(models) < len(marks):
+        if len(models) < len(categories):
             earlier = np.column_stack([earlier, _out_of_fold(sets, earlier, labels, fold)])
-    return ToxicityChain(tuple(marks), tuple(models))
+    return tuple(models)
 
 
 def _out_of_fold(
