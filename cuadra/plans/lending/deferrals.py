@@ -54,7 +54,7 @@ def judge_requests(requests: DataFrame, loans: DataFrame, installments: DataFram
     terms = loans.select(
         LOAN, "cod_credito", F.col("nro_cliente").alias("owner"), F.lit(True).alias("loan_exists")
     )
-    checked = materialize(
+    checked = materialize(  # Read three times below.
         lookup(asked, terms, LOAN, "left")
         .withColumn("rate", _rate())
         .withColumn("reason", _fault_in_terms())

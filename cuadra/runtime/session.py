@@ -15,12 +15,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Narrow rows compress well, so a megabyte of shuffle is already worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Skip sorting the facts wherever the other side of a join is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Write clean and quarantined rows side by side, without sorting them apart.
     "spark.sql.maxConcurrentOutputFileWriters": "2",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
