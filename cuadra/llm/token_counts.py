@@ -135,7 +135,7 @@ def _common_pre_tokens(probe: DataFrame, model: bytes, limit: int) -> pa.Table:
         .where(F.octet_length("word") <= _MAX_COMMON_BYTES)
         .groupBy("word")
         .agg(F.sum("times").alias("times"))
-        .orderBy(F.desc("times"), F.length("word"))
+        .orderBy(F.desc("times"), F.length("word"), "word")
         .limit(limit)
         .select("word", _pieces("word", model).alias("pieces"))
         .toArrow()
