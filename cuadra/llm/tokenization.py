@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cuadra.llm.batches import BATCH_BYTES, bounds_of, ranges, slices, text_bytes
-from cuadra.llm.words import byte_class
+from cuadra.llm.words import Words, byte_class
 
 ID_TYPE = np.dtype("<u4")
 
@@ -36,9 +36,10 @@ _BYTE_LETTERS = "".join(
     chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
 )
 
-# Each batch builds a hash table of all known pre-tokens.
-_REMEMBERED_PRE_TOKENS = 500_000
-_REMEMBERED_IDS = 4_000_000
+# What a worker remembers takes some 60 MB at most.
+_SLOTS = 1 << 22
+_REMEMBERED_PRE_TOKENS = 1_000_000
+_REMEMBERED_IDS = 5_000_000
 _PRE_TOKENS_AT_ONCE = 500
 
 
@@ -89,8 +90,9 @@ class Encoder:
         for token in config["added_tokens"]:
             visible[token["content"].encode()[0]] = 0
         self._visible = bytes(visible)
-        self._known = pa.array([], pa.string())
-        self._ids, self._bounds = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
+        # A hash slot holds the number of a known pre-token; a free one that of the empty text.
+        self._known, self._slots = pa.array([""]), np.zeros(_SLOTS, np.int32)
+        self._ids, self._bounds = np.zeros(0, ID_TYPE), np.zeros(2, np.int64)
 
     def encode(
         self, batches: Iterable[pa.RecordBatch], end_id: int
@@ -119,20 +121,27 @@ class Encoder:
 
     def _look_up(self, words: list[pa.Array]) -> np.ndarray:
         """The number of each pre-token among the known ones, after learning those that are new."""
-        known = len(self._known)
-        coded = pc.dictionary_encode(pa.chunked_array([self._known, *words])).chunks
-        if not coded:
-            return np.zeros(0, np.int32)
-        dictionary = coded[-1].dictionary
+        coded = pc.dictionary_encode(pa.concat_arrays(words))
+        distinct, (data, bounds) = coded.dictionary, text_bytes(coded.dictionary)
+        slots = Words(data.tobytes(), bounds[:-1], np.diff(bounds), bounds).hashes % _SLOTS
+        numbers = self._slots[slots]
+        numbers[numbers >= len(self._known)] = 0
+        free = numbers == 0
+        new = np.flatnonzero(pc.not_equal(self._known.take(numbers), distinct))
+        numbers[new] = len(self._known) + np.arange(len(new))
+        self._slots[slots[free]] = numbers[free]
+        self._learn(distinct.take(new))
+        return numbers[coded.indices.to_numpy()]
+
+    def _learn(self, words: pa.Array) -> None:
         ids, lengths = [self._ids], [np.diff(self._bounds)]
-        unknown = dictionary[known:].to_numpy(zero_copy_only=False)
-        for first in range(0, len(unknown), _PRE_TOKENS_AT_ONCE):
-            new = [*map(self._ids_of, unknown[first : first + _PRE_TOKENS_AT_ONCE])]
-            ids.append(np.fromiter(chain.from_iterable(new), ID_TYPE))
-            lengths.append(np.fromiter(map(len, new), np.int64))
-        self._known, self._ids = dictionary, np.concatenate(ids)
+        for first in range(0, len(words), _PRE_TOKENS_AT_ONCE):
+            some = words[first : first + _PRE_TOKENS_AT_ONCE].to_numpy(zero_copy_only=False)
+            encoded = [*map(self._ids_of, some)]
+            ids.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
+            lengths.append(np.fromiter(map(len, encoded), np.int64))
+        self._known, self._ids = pa.concat_arrays([self._known, words]), np.concatenate(ids)
         self._bounds = bounds_of(np.concatenate(lengths))
-        return np.concatenate([chunk.indices.to_numpy() for chunk in coded])[known:]
 
     def _ids_of(self, word: str) -> list[int]:
         """A plain word goes straight to the model, in a third of the time of the full pipeline."""
