@@ -7,9 +7,12 @@
 3. The posting lists with the same lowest document form a cell, so a text travels to a few cells
    and not to every list. Collisions are counted, and links confirmed, inside bounded tiles.
 4. A crowded cell is first joined only within small blocks, each together with the cell's most
-   typical text, which connects a large group of near copies in linear time. Its other pairs are
-   then joined block against block, skipping those that lie inside its largest component. No list
-   is capped, and no pairs are written out.
+   typical text, which connects a large group of near copies in linear time.
+5. Where many texts of a cell are still apart, they usually share a template. Counting the shingles
+   that no other component has proves, in linear time, which of them cannot be linked. Those leave,
+   and the others meet the text that is closest to the bare template.
+6. The remaining pairs of a cell are joined block against block, skipping those that lie inside its
+   largest component. No list is capped, and no pairs are written out.
 """
 
 import numpy as np
@@ -23,10 +26,12 @@ from cuadra.llm.minhash import MinHash
 from cuadra.llm.words import mix
 from cuadra.operators.components import connected_components
 from cuadra.operators.skew import lookup
-from cuadra.runtime.scratch import materialize
+from cuadra.runtime.scratch import materialize, materialize_counting
 
 # A document weighs so many units and one for each shingle, so long texts make smaller blocks.
 _UNITS_PER_DOCUMENT = 2000
+# Sending a text to so many blocks costs about as much as counting its private shingles.
+_CHEAP_BLOCKS = 4
 
 
 def near_duplicate_groups(
@@ -55,11 +60,7 @@ def near_duplicate_groups(
     members = with_ids(texts, prefixes.select("doc_id"), "left_semi")
     members = materialize(members.join(prefixes, "doc_id").join(units, "doc_id"))
 
-    seats = _seats(members, first_block)
-    moves = _lowest_linked(_join_tiles(_own_blocks(seats), members, rule))
-    crowded = _unsettled_blocks(seats.where(F.col("blocks") > 1), moves, later_block)
-    moves = _followed_by(moves, _lowest_linked(_join_tiles(crowded, members, rule)))
-
+    moves = _near_copies(members, rule, first_block, later_block)
     component = F.coalesce("component", "doc_id")
     return sketches.join(_followed_by(copies, moves), "doc_id", "left").select(
         "doc_id",
@@ -113,13 +114,34 @@ def _prefixes(sketches: DataFrame, rule: MinHash) -> DataFrame:
     )
 
 
-def _seats(members: DataFrame, block: int) -> DataFrame:
-    """One row per member and ``cell`` that it shares, with that cell's ``blocks`` and ``hub``."""
-    seats = members.select("doc_id", "units", "collisions", F.explode("cells").alias("cell"))
+def _near_copies(
+    members: DataFrame, rule: MinHash, first_block: int, later_block: int
+) -> DataFrame:
+    """Moves for all links among the members. A seat is one member in one of its cells."""
+
+    def linked(seats: DataFrame) -> DataFrame:
+        return _lowest_linked(_join_tiles(seats, members, rule))
+
+    alone = F.col("doc_id").alias("component")
+    seats = members.select("doc_id", "units", "collisions", alone, F.explode("cells").alias("cell"))
+    seats = _with_hubs(seats, F.col("collisions"), first_block)
+    moves = linked(_own_blocks(seats))
+    seats, costly_cells = _unsettled(seats.where(F.col("blocks") > 1), moves, later_block)
+    if costly_cells:
+        hopeful = _within_reach(seats.where("costly"), members, rule)
+        hopeful = _with_hubs(hopeful, -F.col("private"), first_block)
+        moves = _followed_by(moves, linked(_own_blocks(hopeful)))
+        remaining = seats.where("NOT costly").unionByName(hopeful, allowMissingColumns=True)
+        seats, _ = _unsettled(remaining, moves, later_block)
+    return _followed_by(moves, linked(_all_blocks(seats)))
+
+
+def _with_hubs(seats: DataFrame, typical: Column, block: int) -> DataFrame:
+    """The seats of shared cells, with the cell's ``blocks`` and most typical text, its ``hub``."""
     cells = seats.groupBy("cell").agg(
         F.count("*").alias("size"),
         _blocks(F.sum("units"), block).alias("blocks"),
-        F.max_by("doc_id", "collisions").alias("hub"),
+        F.max_by("doc_id", typical).alias("hub"),
     )
     return materialize(lookup(seats, cells.where(F.col("size") > 1), "cell"))
 
@@ -136,17 +158,16 @@ def _own_blocks(seats: DataFrame) -> DataFrame:
     """Seats for joining each block of a cell with itself. The hub sits in all of them."""
     every_block = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1))
     block = F.explode(every_block.otherwise(F.array(_block_among("blocks"))))
-    placed = seats.withColumn("block", block)
-    return placed.withColumns({"component": F.col("doc_id"), "other": F.col("block")})
+    return seats.withColumn("block", block).withColumn("other", F.col("block"))
 
 
-def _unsettled_blocks(seats: DataFrame, moves: DataFrame, block: int) -> DataFrame:
-    """Seats for joining, in each cell, what lies outside its largest component with everything."""
-    seats = materialize(
-        seats.join(moves, "doc_id", "left").select(
-            "doc_id", "cell", "units", F.coalesce("component", "doc_id").alias("component")
-        )
-    )
+def _unsettled(seats: DataFrame, moves: DataFrame, block: int) -> tuple[DataFrame, int]:
+    """The seats of cells that still have several components, and how many cells are ``costly``.
+
+    A cell's largest component is its ``core``, and all others fill its ``outer_blocks``.
+    """
+    moved = seats.select("doc_id", "cell", "units").join(moves, "doc_id", "left")
+    seats = materialize(moved.withColumn("component", F.coalesce("component", "doc_id")))
     cells = (
         seats.groupBy("cell", "component")
         .agg(F.sum("units").alias("units"))
@@ -157,15 +178,54 @@ def _unsettled_blocks(seats: DataFrame, moves: DataFrame, block: int) -> DataFra
             _blocks(F.sum("units") - F.max("units"), block).alias("outer_blocks"),
         )
         .where(F.col("outer_blocks") > 0)
+        .withColumn("costly", F.col("outer_blocks") > _CHEAP_BLOCKS)
     )
+    cells, costly = materialize_counting(cells, F.col("costly"))
+    return lookup(seats, cells, "cell"), costly
+
+
+def _within_reach(seats: DataFrame, members: DataFrame, rule: MinHash) -> DataFrame:
+    """The seats that could be linked with another component of their cell; no link is lost.
+
+    Such a pair has at most the one's shared shingles in common, and its union holds all of the
+    one's shingles and the other's ``private`` ones.
+    """
+    seats = seats.select("doc_id", "cell", "units", "component")
+    texts = seats.select("doc_id", "component").distinct().join(members["doc_id", "text"], "doc_id")
+    seats = materialize(seats.join(_shingle_counts(texts, rule), "doc_id"))
+    fewest = seats.groupBy("cell").agg(F.min("private").alias("fewest"))
+    least_union = F.col("shared") + F.col("private") + F.col("fewest")
+    return lookup(seats, fewest, "cell").where(100 * F.col("shared") >= rule.percent * least_union)
+
+
+def _shingle_counts(texts: DataFrame, rule: MinHash) -> DataFrame:
+    """How many shingles of each text are ``shared`` with other components, or else ``private``."""
+
+    def shingle(rows: pa.RecordBatch) -> dict:
+        shingles, bounds = rule.sets(rows["text"])
+        sets = as_lists(shingles.view(np.int64), bounds)
+        return {"doc_id": rows["doc_id"], "component": rows["component"], "shingles": sets}
+
+    schema = "doc_id long, component long, shingles array<long>"
+    sets = materialize(map_slices(texts, shingle, schema))
+    postings = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
+    crosses = (F.min("component") < F.max("component")).alias("crosses")
+    crossing = materialize(postings.groupBy("shingle").agg(crosses).where("crosses"))
+    return (
+        lookup(postings, crossing, "shingle", "left")
+        .groupBy("doc_id")
+        .agg(F.count("crosses").alias("shared"), F.count_if(F.isnull("crosses")).alias("private"))
+    )
+
+
+def _all_blocks(seats: DataFrame) -> DataFrame:
+    """Seats for joining, in each cell, what lies outside its largest component with everything."""
     in_core, outer = F.col("component") == F.col("core"), F.col("outer_blocks")
     core_block = outer + _block_among("core_blocks")
     partners = F.when(in_core, outer).otherwise(outer + F.col("core_blocks"))
-    return (
-        lookup(seats, materialize(cells), "cell")
-        .withColumn("block", F.when(in_core, core_block).otherwise(_block_among("outer_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-    )
+    block = F.when(in_core, core_block).otherwise(_block_among("outer_blocks"))
+    other = F.explode(F.sequence(F.lit(0), partners - 1))
+    return seats.withColumn("block", block).withColumn("other", other)
 
 
 def _join_tiles(seats: DataFrame, members: DataFrame, rule: MinHash) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cuadra.llm import near_duplicates
 from cuadra.llm.minhash import MinHash
 from cuadra.llm.near_duplicates import near_duplicate_groups
 from tests.llm.corpora import by_id, documents, prose, with_odd_rows
@@ -50,6 +51,26 @@ def test_groups_are_those_of_comparing_all_pairs(spark, large_tables, blocks):
     assert sorted(map(tuple, found.collect())) == brute_force(by_id(rows))
 
 
+def test_texts_on_one_template_are_settled_without_joining_all_blocks(spark, monkeypatch):
+    # Beside the template's 90 shingles, tails of 30 words in all still link. The shortest has 8.
+    tails = [8, *[22] * 20, *[23] * 20, *range(24, 50), *[30] * 200]
+    texts = [prose(40, 94) + [f"w{n}x{i}" for i in range(tail)] for n, tail in enumerate(tails)]
+    random.Random(2).shuffle(texts)
+    rows = list(enumerate(map(" ".join, texts)))
+    all_blocks, blocks_met = near_duplicates._all_blocks, []
+
+    def watched(seats):
+        blocks_met.extend(seat.outer_blocks for seat in seats.collect())
+        return all_blocks(seats)
+
+    monkeypatch.setattr(near_duplicates, "_all_blocks", watched)
+    found = near_duplicate_groups(documents(spark, rows), first_block=4, later_block=4).collect()
+
+    assert sorted(map(tuple, found)) == brute_force(by_id(rows))
+    assert sum(not row.kept for row in found) == 20
+    assert max(blocks_met, default=0) <= 4
+
+
 def test_signatures_collide_as_often_as_sets_overlap():
     rule = MinHash()
     texts = pa.array(" ".join(prose(seed, words)) for seed in range(500) for words in (104, 79))
