@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
+from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cuadra.operators.checks import REASONS, Screened, reject_repeats, screen
@@ -48,8 +50,8 @@ def load_tables(
 
     The tables of a stage load side by side. A foreign key to a table of an earlier stage sees only
     its accepted rows, so a rejected parent rejects its children; any other parent is one of
-    ``parents`` or an extract. The candidates are counted on their own, and nothing is published
-    unless the written files hold just as many rows.
+    ``parents`` or an extract. Meanwhile the candidates are counted on their own, and nothing is
+    published unless the written files hold just as many rows.
     """
     with target.release() as release:
 
@@ -58,9 +60,15 @@ def load_tables(
             accepted, _ = release.split(rows, REASONS, table.name, f"{table.name}_rejected")
             return table.name, accepted
 
-        for stage in stages:
-            parents.update(side_by_side(source.spark, load, stage))
-        lines = _verified_counts(release, [table for stage in stages for table in stage])
+        def load_stages() -> None:
+            for stage in stages:
+                parents.update(side_by_side(source.spark, load, stage))
+
+        def count_candidates() -> Row:
+            return count_each(**{each.name: each.candidates for each in chain(*stages)}).first()
+
+        _, offered = side_by_side(source.spark, call, [load_stages, count_candidates])
+        lines = _verified_counts(release, offered.asDict())
         release.replace(SUMMARY, literal_table(source.spark, _SUMMARY_COLUMNS, lines))
     return release.figures
 
@@ -93,13 +101,9 @@ def _finder(source: Extracts, parents: dict[str, DataFrame]) -> Tables:
     return lambda name: parents[name] if name in parents else source.table(name)
 
 
-def _verified_counts(release: Release, tables: Sequence[TableLoad]) -> list[tuple]:
-    offered = {f"{table.name}_offered": table.candidates for table in tables}
-    counts = count_each(**offered, **{name: release.read(name) for name in release.figures}).first()
-    lines = [
-        (table.name, *(counts[table.name + part] for part in ("_offered", "", "_rejected")))
-        for table in tables
-    ]
+def _verified_counts(release: Release, offered: dict[str, int]) -> list[tuple]:
+    written = count_each(**{name: release.read(name) for name in release.figures}).first()
+    lines = [(name, n, written[name], written[f"{name}_rejected"]) for name, n in offered.items()]
     if uneven := {name: good + bad - n for name, n, good, bad in lines if good + bad != n}:
         raise PublishRefused(release, "Rows were lost or doubled", **uneven)
     return lines
