@@ -21,9 +21,14 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Limit batches unless the session does, and let workers find this library in a checkout."""
+    """Limit batches unless the session does, and let local workers find a checkout of the library.
+
+    On a cluster the library has to be installed on the executors, or sent with ``--py-files``.
+    """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    if not spark.sparkContext.master.startswith("local"):
+        return
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:
