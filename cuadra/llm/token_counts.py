@@ -14,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from cuadra.llm.batches import (
     BATCH_BYTES,
@@ -27,11 +26,10 @@ from cuadra.llm.batches import (
     text_function,
 )
 from cuadra.llm.corpus import texts_by_id, uniform
-from cuadra.llm.tokenization import pre_tokens, read_vocabulary
+from cuadra.llm.pieces import PieceModel
+from cuadra.llm.tokenization import read_vocabulary
 from cuadra.operators.skew import lookup
 from cuadra.runtime.scratch import materialize
-
-_BLANK_SYMBOL = "▁"
 _MAX_COMMON_BYTES = 32
 
 
@@ -76,47 +74,9 @@ def count_tokens(
     )
 
 
-class _PieceCounter:
-    """Cuts texts into pre-tokens, and counts the pieces that a pre-token has inside a text."""
-
-    def __init__(self, model: bytes) -> None:
-        self._processor = processor = SentencePieceProcessor(model_proto=model)
-        probe = " ﬁ  Ａ\t\n"
-        unchanged = processor.normalize(probe) == f" {probe}".replace(" ", _BLANK_SYMBOL)
-        if not unchanged or not processor.is_byte(processor.piece_to_id("<0x00>")):
-            raise ValueError("The model must leave text as it is and fall back to bytes.")
-        apart = np.ones((256, 256), bool)
-        apart[:, 0x80:0xC0] = False
-        for number in range(processor.vocab_size()):
-            if not (processor.is_byte(number) or processor.is_control(number)):
-                piece = list(processor.id_to_piece(number).replace(_BLANK_SYMBOL, " ").encode())
-                apart[piece[:-1], piece[1:]] = False
-        self._apart = apart.ravel()
-        # The model puts a blank before its input. A character that joins nothing keeps that off.
-        self._shield = chr(1 + np.flatnonzero(apart[1:128].sum(axis=1) == 192)[0])
-        self._shield_pieces = len(processor.encode(self._shield))
-
-    def split(self, texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-        """The pre-tokens of all texts, and the bounds of each text."""
-        texts = pc.replace_substring(texts.cast(pa.string()), _BLANK_SYMBOL, " ")
-        blank = pc.if_else(pc.equal(texts, ""), "", " ")
-        return pre_tokens(pc.binary_join_element_wise(blank, texts, ""), self._cuts)
-
-    def count(self, words: pa.Array) -> pa.Array:
-        """The number of pieces of each pre-token."""
-        shielded = [self._shield + word for word in words.to_pylist()]
-        encoded = self._processor.encode(shielded, num_threads=1)
-        return pa.array([len(ids) - self._shield_pieces for ids in encoded], pa.int32())
-
-    def _cuts(self, data: np.ndarray, _bounds: np.ndarray) -> np.ndarray:
-        cuts = np.ones(len(data), bool)
-        cuts[1:] = self._apart.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        return cuts
-
-
 @lru_cache(maxsize=1)
-def _counter_for(model: bytes) -> _PieceCounter:
-    return _PieceCounter(model)
+def _counter_for(model: bytes) -> PieceModel:
+    return PieceModel(model)
 
 
 def _pieces(word: str, model: bytes) -> Column:
@@ -143,9 +103,7 @@ def _common_pre_tokens(probe: DataFrame, model: bytes, limit: int) -> pa.Table:
     )
 
 
-def _tally(
-    rows: pa.RecordBatch, counter: _PieceCounter, common: pa.Table
-) -> Iterator[pa.RecordBatch]:
+def _tally(rows: pa.RecordBatch, counter: PieceModel, common: pa.Table) -> Iterator[pa.RecordBatch]:
     """Per document, the tokens of its common pre-tokens and the frequencies of the others."""
     parts = [rows[part] for part in slices(rows["text"])]
     split = [counter.split(part["text"]) for part in parts]

@@ -8,7 +8,8 @@ handed to it. The ids are exactly those of the whole text.
 import json
 import os
 import re
-from codecs import charmap_decode
+from abc import ABC, abstractmethod
+from codecs import charmap_build, charmap_decode, charmap_encode
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -53,6 +54,11 @@ def read_vocabulary(path: str) -> bytes:
     return Path(path).read_bytes()
 
 
+def without_added_tokens(vocabulary: bytes) -> bytes:
+    """A ``tokenizers`` vocabulary that reads the strings of its special tokens as plain text."""
+    return json.dumps(json.loads(vocabulary) | {"added_tokens": []}, ensure_ascii=False).encode()
+
+
 def pre_tokens(
     texts: pa.Array, cuts: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> tuple[pa.StringArray, np.ndarray]:
@@ -71,25 +77,10 @@ def encoder_for(vocabulary: bytes) -> "Encoder":
     return Encoder(vocabulary)
 
 
-class Encoder:
-    """A ``tokenizers`` model, without added special tokens, truncation or padding.
-
-    A model whose pre-tokenizer is not one of the two known kinds is given whole texts.
-    """
+class RememberingEncoder(ABC):
+    """Encodes texts from the ids of the pre-tokens met so far. It keeps a bounded number."""
 
-    def __init__(self, vocabulary: bytes) -> None:
-        config = json.loads(vocabulary)
-        self._tokenizer = Tokenizer.from_buffer(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        self._cuts_words = _splits_at_words(config)
-        self._folds_words = self._cuts_words and config["normalizer"] is not None
-        # White space before an added token ends a text of its own, and is split in another way.
-        visible = bytearray(byte_class(_VISIBLE))
-        for token in config["added_tokens"]:
-            visible[token["content"].encode()[0]] = 0
-        self._visible = bytes(visible)
+    def __init__(self) -> None:
         # A hash slot holds the number of a known pre-token; a free one that of the empty text.
         self._known, self._slots = pa.array([""]), np.zeros(_SLOTS, np.int32)
         self._ids, self._bounds = np.zeros(0, ID_TYPE), np.zeros(2, np.int64)
@@ -99,10 +90,18 @@ class Encoder:
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Slice by slice: each ``doc_id``, the ids of each ``text`` then ``end_id``, and bounds."""
         for batch in batches:
-            for group in slices(batch["text"], BATCH_BYTES):
-                yield from self._encode_group(batch[group], end_id)
-
-    def _encode_group(self, rows: pa.RecordBatch, end_id: int) -> Iterator[tuple]:
+            for rows, ids, bounds in self.encode_slices(batch):
+                ended = np.insert(ids, bounds[1:], end_id)
+                yield rows["doc_id"].to_numpy(), ended, bounds + np.arange(len(bounds))
+
+    def encode_slices(
+        self, batch: pa.RecordBatch
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Slice by slice: the rows, the ids of each one's ``text``, and their bounds."""
+        for group in slices(batch["text"], BATCH_BYTES):
+            yield from self._encode_group(batch[group])
+
+    def _encode_group(self, rows: pa.RecordBatch) -> Iterator[tuple]:
         parts = [rows[part] for part in slices(rows["text"])]
         split = [pre_tokens(part["text"], self._cuts) for part in parts]
         numbers, taken = self._look_up([words for words, _ in split]), 0
@@ -111,9 +110,7 @@ class Encoder:
             taken += len(words)
             starts = self._bounds[own]
             lengths = self._bounds[own + 1] - starts
-            bounds = bounds_of(lengths)[text_bounds]
-            ids = np.insert(self._ids[ranges(starts, lengths)], bounds[1:], end_id)
-            yield part["doc_id"].to_numpy(), ids, bounds + np.arange(len(bounds))
+            yield part, self._ids[ranges(starts, lengths)], bounds_of(lengths)[text_bounds]
         # What was met first is, by and large, what is met most often.
         keep = min(np.searchsorted(self._bounds, _REMEMBERED_IDS) - 1, _REMEMBERED_PRE_TOKENS)
         self._known, self._bounds = self._known[:keep], self._bounds[: keep + 1]
@@ -137,12 +134,51 @@ class Encoder:
         ids, lengths = [self._ids], [np.diff(self._bounds)]
         for first in range(0, len(words), _PRE_TOKENS_AT_ONCE):
             some = words[first : first + _PRE_TOKENS_AT_ONCE].to_numpy(zero_copy_only=False)
-            encoded = [*map(self._ids_of, some)]
+            encoded = self._tokenize(some)
             ids.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
             lengths.append(np.fromiter(map(len, encoded), np.int64))
         self._known, self._ids = pa.concat_arrays([self._known, words]), np.concatenate(ids)
         self._bounds = bounds_of(np.concatenate(lengths))
 
+    @abstractmethod
+    def _tokenize(self, words: Iterable[str]) -> list[list[int]]:
+        """The ids that each pre-token has inside a text."""
+
+    @abstractmethod
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Whether a pre-token begins at each byte."""
+
+
+class Encoder(RememberingEncoder):
+    """A ``tokenizers`` model, without added special tokens, truncation or padding.
+
+    A model whose pre-tokenizer is not one of the two known kinds is given whole texts.
+    """
+
+    def __init__(self, vocabulary: bytes) -> None:
+        super().__init__()
+        config = json.loads(vocabulary)
+        self._tokenizer = Tokenizer.from_buffer(vocabulary)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._cuts_words = _splits_at_words(config)
+        self._folds_words = self._cuts_words and config["normalizer"] is not None
+        # White space before an added token ends a text of its own, and is split in another way.
+        visible = bytearray(byte_class(_VISIBLE))
+        for token in config["added_tokens"]:
+            visible[token["content"].encode()[0]] = 0
+        self._visible = bytes(visible)
+
+    def spellings(self) -> pa.BinaryArray:
+        """By id, the bytes that each entry of a byte-level vocabulary stands for."""
+        byte_of = charmap_build(_BYTE_LETTERS)
+        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return pa.array([charmap_encode(entry or "", "ignore", byte_of)[0] for entry in entries])
+
+    def _tokenize(self, words: Iterable[str]) -> list[list[int]]:
+        return [*map(self._ids_of, words)]
+
     def _ids_of(self, word: str) -> list[int]:
         """A plain word goes straight to the model, in a third of the time of the full pipeline."""
         if not (self._cuts_words and _PLAIN_WORD.fullmatch(word)):
