@@ -3,14 +3,19 @@
 Where an operator's real output is bulky, such as ids or spans, the query reports a digest of it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.llm.alignment import align_tokenizers, alignment_measures
 from cuadra.llm.corpus import read_table
 from cuadra.llm.decontamination import benchmark_overlap
+from cuadra.llm.hard_negatives import mine_hard_negatives
 from cuadra.llm.near_duplicates import near_duplicate_groups
 from cuadra.llm.neighbours import nearest_neighbours
 from cuadra.llm.packing import HarmonicClasses, pack_documents
+from cuadra.llm.personal_data import find_personal_data
 from cuadra.llm.secret_scan import find_secrets
 from cuadra.llm.sharding import assign_shards
 from cuadra.llm.token_counts import count_tokens
@@ -30,6 +35,7 @@ URL_RULES = (
 UNWANTED_HOST_TERMS = ("ads", "adult", "porn", "xxx", "bets", "casino", "poker", "pills", "spam")
 
 BASE_SECRET_KINDS = ("assign", "access", "hex")
+BASE_PERSONAL_KINDS = ("email", "ip", "card", "phone")
 RECORD_OVERHEAD_BYTES = 16
 
 
@@ -81,20 +87,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest of the base kinds, and all spans."""
-
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span.kind.isin(*kinds))
-
-    def written(spans: Column) -> Column:
-        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(each, ",")
-
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_SECRET_KINDS),
-        F.sha2(written(of_kinds(*BASE_SECRET_KINDS)), 256).alias("base_sha256"),
-        written(F.col("spans")).alias("spans"),
-    )
+    return _span_digests(find_secrets(read_table(spark, data_dir, "documents")), BASE_SECRET_KINDS)
 
 
 def document_shards(spark: SparkSession, data_dir: str, *, shards: int = 40) -> DataFrame:
@@ -157,3 +150,41 @@ def similar_embeddings(
     """The ``k`` nearest of all vectors, for each vector whose id is a multiple of ``every``."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def training_triplets(spark: SparkSession, data_dir: str, *, every: int = 50) -> DataFrame:
+    """Five positives with three hard negatives each, for the ids that ``every`` divides."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(vectors, F.col("vec_id") % every == 0)
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the base kinds, and all spans."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return _span_digests(found, BASE_PERSONAL_KINDS)
+
+
+def tokenizer_agreement(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    paths = (tokenizer_path(n, tokenizer_dir) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    alignment = align_tokenizers(read_table(spark, data_dir, "documents"), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment_measures(alignment, carry=[digest.alias("groups_sha256")])
+
+
+def _span_digests(found: DataFrame, base: Sequence[str]) -> DataFrame:
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(written(of_kinds(*base)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
