@@ -1,45 +1,104 @@
-"""Nearest neighbours by cosine, with query-aware collision counting (Huang et al., 2015).
+"""Nearest neighbours by cosine, from one stored index that is searched by counting collisions.
 
-An index is one sorted array of the vectors per random projection. A vector collides with a query
-in a projection if it lies in a window around the query's own value. Widening the windows stands in
-for hashing again at a larger radius. Vectors that have collided often enough are scored exactly,
-and the search ends when the radius covers the k-th best of them.
+The vectors are range-partitioned by the values of their first projections, and each range's sorted
+arrays are built once (:mod:`cuadra.llm.projections`). Equal vectors are indexed as one, and a range
+that is still too full is dealt into several parts, so a very common vector fills no task.
 
-Vectors are dealt into blocks of bounded size, each with an index of its own, and queries into
-batches. A task searches one block for one batch and returns k rows per query, so a very common
-vector neither fills a task nor widens the shuffle.
+A query first searches its own range. The radius that it finds there decides which other ranges it
+is sent to, how wide its windows are in them, and what they return.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadra.llm.batches import list_values, prepare_workers
-from cuadra.llm.corpus import one_per_id
+from cuadra.llm.batches import (
+    as_binaries,
+    as_lists,
+    bounds_of,
+    list_values,
+    map_batches,
+    text_bytes,
+)
+from cuadra.llm.corpus import bounded_sample, one_per_id, with_ids
+from cuadra.llm.projections import (
+    PAGE_ENTRIES,
+    PLACE_TYPE,
+    VALUE_TYPE,
+    CollisionCounting,
+    IndexPart,
+    Ranges,
+    distance,
+    projections_for,
+    sorted_arrays,
+)
+from cuadra.operators.skew import lookup
+from cuadra.runtime.scratch import materialize
 
-# The half-width of a window as a multiple of the radius; it best tells near from a little further.
-_WINDOW = 1.5
-_FIRST_RADIUS = 1 / 4
-_RADIUS_GROWTH = 2
-# Unit vectors project into [-1, 1], so arrays this far apart can be searched as a single one.
-_SPACING = 16.0
-_CALIBRATION_DRAWS = 2000
-# A window takes whole pages of its sorted array. A page number fits in a byte, so a vector's
-# collisions are counted by comparing bytes, many at a time.
-_PAGES = 255
+_EXAMPLES_PER_RANGE = 8
+# Each size of vector has ranges of its own, numbered from the size shifted by so many bits.
+_RANGE_BITS = 32
+_ROUTES_AT_ONCE = 1 << 22
+_NO_FLOOR = -2.0
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
-class CollisionCounting:
-    """Each true neighbour is found with a probability of about ``recall`` or more."""
+class VectorIndex:
+    """The stored tables of an index, which serve any number of searches.
 
-    projections: int = 128
-    recall: float = 0.97
-    seed: int = 1
+    Row ``place`` of a part in ``entries`` holds that vector, and that entry of each sorted array.
+    ``parts`` counts the parts of each range. ``copies`` has the ``copy_id`` of every vector that is
+    indexed under a lower ``vec_id``.
+    """
+
+    entries: DataFrame
+    parts: DataFrame
+    copies: DataFrame
+    ranges: Ranges
+    method: CollisionCounting
+
+    def search(self, queries: DataFrame, k: int, *, batch_queries: int = 4096) -> DataFrame:
+        """The result of :func:`nearest_neighbours`. A task takes about ``batch_queries``."""
+        queries = materialize(_usable(queries).withColumnRenamed("vec_id", "query_id"))
+        # One more than asked for, since a query may find itself.
+        at_home = self.routes(queries).withColumn("floor", F.lit(_NO_FLOOR))
+        found = materialize(_nearest(self._visit(at_home, k + 1, batch_queries), k + 1))
+        if len(self.ranges.cuts) > 1:
+            floors = found.where(F.col("rank") == k + 1).selectExpr("query_id", "score AS floor")
+            bounded = queries.join(floors, "query_id", "left").fillna({"floor": _NO_FLOOR})
+            further = self._visit(self.routes(bounded), k + 1, batch_queries)
+            found = materialize(_nearest(further.unionByName(found.drop("rank")), k + 1))
+        place = F.row_number().over(Window.partitionBy("vec_id").orderBy("copy_id"))
+        copies = self.copies.withColumn("place", place).where(F.col("place") <= k)
+        equal = lookup(found, copies, "vec_id").select("query_id", "copy_id", "score")
+        return _nearest(found.drop("rank").union(equal).where("vec_id <> query_id"), k)
+
+    def routes(self, queries: DataFrame) -> DataFrame:
+        """Add ``ranges``: each ``embedding``'s own or, with a cosine ``floor``, others in reach."""
+        return materialize(_with_ranges(queries, self.ranges, self.method))
+
+    def _visit(self, routes: DataFrame, k: int, batch_queries: int) -> DataFrame:
+        """Up to ``k`` rows for each query from each part of its ranges."""
+        method, tile = self.method, ("range", "part", "batch")
+        visits = routes.withColumn("range", F.explode("ranges")).drop("ranges")
+        batches = visits.groupBy("range").agg(F.ceil(F.count("*") / batch_queries).alias("batches"))
+        plan = materialize(batches.join(self.parts, "range"))
+        entries = lookup(self.entries, plan, "range").withColumn("batch", _each_of("batches"))
+        visits = lookup(visits, plan, "range").withColumn("part", _each_of("parts"))
+        visits = visits.withColumn("batch", F.pmod(F.xxhash64("query_id"), F.col("batches")))
+        return (
+            entries.drop("parts", "batches")
+            .groupBy(*tile)
+            .cogroup(visits.drop("parts", "batches").groupBy(*tile))
+            .applyInArrow(lambda part, batch: _search_part(part, batch, k, method), _FOUND)
+        )
 
 
 def nearest_neighbours(
@@ -57,108 +116,113 @@ def nearest_neighbours(
     lower id, and with fewer than ``k`` candidates all are returned. Vectors that are null, empty or
     zero, or hold a null or non-finite number, take no part, and vectors of different lengths are
     not compared. Rows without an id are left out, and of rows that share one the greatest vector
-    stands. The vectors are shuffled once per batch of queries. Other columns are ignored, and if
-    either table is empty so is the result.
+    stands. Other columns are ignored, and if either table is empty so is the result.
+    """
+    index = build_index(vectors, method, block_vectors=block_vectors)
+    return index.search(queries, k, batch_queries=batch_queries)
+
+
+def build_index(
+    vectors: DataFrame,
+    method: CollisionCounting = CollisionCounting(),
+    *,
+    block_vectors: int = 8192,
+    max_examples: int = 131_072,
+) -> VectorIndex:
+    """Index every usable vector, in parts of up to about ``block_vectors`` (60,000 at most).
+
+    The borders of the ranges are fitted on at most ``max_examples`` vectors.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    blocks = max(math.ceil(vectors.count() / block_vectors), 1)
-    batches = max(math.ceil(queries.count() / batch_queries), 1)
-
-    def dealt(rows: DataFrame, block: Column, batch: Column) -> DataFrame:
-        tile = F.size("embedding").alias("size"), block.alias("block"), batch.alias("batch")
-        return rows.select(*tile, "vec_id", "embedding").groupBy("size", "block", "batch")
-
-    def one_of(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def search(block: pa.Table, batch: pa.Table) -> pa.Table:
-        rows = []
-        if len(block) and len(batch):
-            index = ProjectionIndex(*_matrix(block), method)
-            for query_id, query in zip(*_matrix(batch)):
-                found = zip(*index.search(query, k, query_id))
-                rows += [{"query_id": query_id, "vec_id": i, "score": s} for i, s in found]
-        schema = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
-        return pa.Table.from_pylist(rows, pa.schema(schema))
-
-    prepare_workers(vectors.sparkSession)
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    vectors = _usable(vectors)
+    copies = _copies(vectors)
+    distinct = with_ids(vectors, copies.selectExpr("copy_id AS vec_id"), "left_anti")
+    wanted = min(distinct.count() / block_vectors, max_examples / _EXAMPLES_PER_RANGE)
+    depth = min(math.ceil(math.log2(max(wanted, 1))), method.projections)
+    ranges = Ranges.fit(_leading_values(distinct, depth, max_examples, method))
+    placed = _with_ranges(distinct, ranges, method).withColumn("range", F.col("ranges")[0])
+    parts = placed.groupBy("range").agg(F.ceil(F.count("*") / block_vectors).alias("parts"))
+    parts = materialize(parts)
+    part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).alias("part")
+    dealt = lookup(placed, parts, "range").select("range", part, "vec_id", "embedding")
+    schema = f"{dealt.schema.toDDL()}, place long, entries binary, page_values binary"
+    entries = dealt.groupBy("range", "part").applyInArrow(lambda own: _sort(own, method), schema)
+    return VectorIndex(materialize(entries), parts, copies, ranges, method)
+
+
+def _copies(vectors: DataFrame) -> DataFrame:
+    """Equal vectors, told by 128-bit digests so that no vector is shuffled for it."""
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2)))
+    digests = materialize(vectors.select(F.col("vec_id").alias("copy_id"), digest.alias("digest")))
+    ends = F.min("copy_id").alias("vec_id"), F.max("copy_id").alias("last_id")
+    repeated = digests.groupBy("digest").agg(*ends).where("last_id > vec_id")
+    copies = lookup(digests, repeated, "digest").where("copy_id > vec_id")
+    return materialize(copies.select("vec_id", "copy_id"))
+
+
+def _leading_values(
+    vectors: DataFrame, depth: int, max_examples: int, method: CollisionCounting
+) -> np.ndarray:
+    """The values of a sample in the first ``depth`` projections."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, matrix in _by_size(batches, max_examples):
+            values = projections_for(method, matrix.shape[1]).of(matrix)[:, :depth]
+            yield pa.record_batch({"values": _rows_as_binaries(values, np.ones(len(rows), int))})
+
+    if not depth:
+        return np.zeros((0, 0))
+    sample = bounded_sample(vectors.select("vec_id"), max_examples)
+    projected = map_batches(with_ids(vectors, sample, "left_semi"), project, "values binary")
+    return _binaries_as_rows(projected.toArrow()["values"], VALUE_TYPE, depth)
+
+
+def _with_ranges(vectors: DataFrame, ranges: Ranges, method: CollisionCounting) -> DataFrame:
+    has_floor = "floor" in vectors.columns
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, matrix in _by_size(batches, _ROUTES_AT_ONCE // len(ranges.cuts) + 1):
+            size, radii = matrix.shape[1], distance(rows["floor"].to_numpy()) if has_floor else None
+            row, reached = ranges.reached(matrix, radii, projections_for(method, size))
+            if has_floor:
+                row, reached = row[len(rows) :], reached[len(rows) :]
+            numbers = size << _RANGE_BITS | reached[np.argsort(row)]
+            bounds = bounds_of(np.bincount(row, minlength=len(rows)))
+            yield rows.append_column("ranges", as_lists(numbers, bounds))
+
+    return map_batches(vectors, route, f"{vectors.schema.toDDL()}, ranges array<long>")
+
+
+def _sort(part: pa.Table, method: CollisionCounting) -> pa.Table:
+    part, place = part.sort_by("vec_id"), np.arange(len(part))
+    entries, page_values = sorted_arrays(_matrix(part), method)
     return (
-        dealt(vectors, one_of(blocks), each_of(batches))
-        .cogroup(dealt(queries, each_of(blocks), one_of(batches)))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
+        part.append_column("place", pa.array(place))
+        .append_column("entries", _rows_as_binaries(entries.T, np.ones_like(place)))
+        .append_column("page_values", _rows_as_binaries(page_values.T, place % PAGE_ENTRIES == 0))
     )
 
 
-class ProjectionIndex:
-    """The sorted projections of one block of vectors. ``scored`` counts its exact comparisons."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, method: CollisionCounting) -> None:
-        self._ids, self._vectors, self._norms = ids, vectors, np.sqrt((vectors**2).sum(axis=1))
-        chance = np.random.default_rng(method.seed)
-        self._directions = _directions(method.projections, vectors.shape[1], chance)
-        self._threshold, self.scored = _threshold(self._directions, method.recall, chance), 0
-        self._shifts = _SPACING * np.arange(method.projections)
-        projected = self._directions @ vectors.T / self._norms + self._shifts[:, None]
-        order = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, order, 1).ravel()
-        self._page_size, self._pages = math.ceil(len(ids) / _PAGES), np.empty(order.shape, np.uint8)
-        np.put_along_axis(self._pages, order, np.arange(len(ids)) // self._page_size, 1)
-        self._spare = np.empty((2, *order.shape), np.uint8)
-
-    def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the ``k`` nearest vectors found, nearest first."""
-        norm = np.sqrt((query**2).sum())
-        centres = self._directions @ query / norm + self._shifts
-        waiting = self._ids != own_id
-        ids, scores, radius = self._ids[:0], np.zeros(0), _FIRST_RADIUS
-        while True:
-            reach = min(_WINDOW * radius / math.sqrt(len(query)), _SPACING / 2)
-            collisions = np.where(waiting, self._collisions(centres, reach), np.int32(0))
-            # Scoring the k likeliest in any case tells early how far the radius has to grow.
-            likeliest = np.sort(collisions)[-k:][0]
-            rows = np.flatnonzero(waiting & (collisions >= min(self._threshold, max(likeliest, 1))))
-            waiting[rows] = False
-            self.scored += len(rows)
-            # A sum per row, unlike a matrix product, gives equal vectors exactly equal scores.
-            cosines = (self._vectors[rows] * query).sum(axis=1) / (self._norms[rows] * norm)
-            ids, scores = np.append(ids, self._ids[rows]), np.append(scores, cosines)
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            furthest = math.sqrt(max(2 - 2 * scores[-1], 0)) if len(ids) == k else math.inf
-            if furthest <= radius or not waiting.any():
-                return ids, scores
-            radius = min(radius * _RADIUS_GROWTH, furthest)
-
-    def _collisions(self, centres: np.ndarray, reach: float) -> np.ndarray:
-        """For each vector, the number of sorted arrays in which it lies inside the window."""
-        ends = np.searchsorted(self._sorted, [centres - reach, centres + reach])
-        low, high = (ends - len(self._ids) * np.arange(len(centres)))[..., None] / self._page_size
-        first, beyond = np.floor(low).astype(np.uint8), np.ceil(high).astype(np.uint8)
-        along, inside = self._spare
-        np.less(np.subtract(self._pages, first, out=along), beyond - first, out=inside.view(bool))
-        return inside.sum(axis=0, dtype=np.min_scalar_type(len(centres)))
-
-
-def _directions(count: int, size: int, chance: np.random.Generator) -> np.ndarray:
-    """Random unit vectors, as many as possible at right angles, which steadies the counts."""
-    drawn = chance.standard_normal((count, size))
-    return np.vstack([np.linalg.qr(drawn[i : i + size].T)[0].T for i in range(0, count, size)])
-
-
-def _threshold(directions: np.ndarray, recall: float, chance: np.random.Generator) -> int:
-    """The collisions that a vector right at the radius reaches with the probability ``recall``.
-
-    Directions at right angles are not independent, so this is drawn and not taken as binomial.
-    """
-    offsets = chance.standard_normal((directions.shape[1], _CALIBRATION_DRAWS))
-    inside = np.abs(directions @ offsets) <= _WINDOW * np.sqrt((offsets**2).mean(axis=0))
-    return int(np.quantile(inside.sum(axis=0), 1 - recall))
+def _search_part(stored: pa.Table, batch: pa.Table, k: int, method: CollisionCounting) -> pa.Table:
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(stored) and len(batch):
+        stored = stored.sort_by("place")
+        entries = _binaries_as_rows(stored["entries"], PLACE_TYPE, method.projections).T
+        values = _binaries_as_rows(stored["page_values"], VALUE_TYPE, method.projections).T
+        part = IndexPart(stored["vec_id"].to_numpy(), _matrix(stored), entries, values, method)
+        asked = batch["query_id"].to_numpy(), _matrix(batch), batch["floor"].to_numpy()
+        for query_id, query, floor in zip(*asked):
+            ids, scores = part.search(query, k, floor)
+            found.append((np.full(len(ids), query_id), ids, scores))
+    return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -168,8 +232,29 @@ def _usable(rows: DataFrame) -> DataFrame:
     return unique.where(finite & F.exists("embedding", lambda x: x != 0))
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors. Scaling by a power of two changes no cosine and keeps squares finite."""
+def _by_size(
+    batches: Iterator[pa.RecordBatch], most: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """At ``most`` so many rows at a time whose vectors have one size, with their matrix."""
+    for batch in batches:
+        sizes = pc.list_value_length(batch["embedding"])
+        for size in pc.unique(sizes):
+            alike = batch.filter(pc.equal(sizes, size))
+            for first in range(0, len(alike), most):
+                yield (rows := alike[first : first + most]), _matrix(rows)
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The vectors. Scaling by a power of two changes no cosine and keeps squares finite."""
     vectors = list_values(rows["embedding"])[0].astype(np.float64).reshape(len(rows), -1)
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    return rows["vec_id"].to_numpy(), np.ldexp(vectors, -exponents)
+    return np.ldexp(vectors, -exponents)
+
+
+def _rows_as_binaries(matrix: np.ndarray, taken: np.ndarray) -> pa.BinaryArray:
+    """One value for each number in ``taken``, with the bytes of so many rows of the matrix."""
+    return as_binaries(matrix.ravel(), bounds_of(taken) * matrix.shape[1])
+
+
+def _binaries_as_rows(values: pa.ChunkedArray, kind: np.dtype, width: int) -> np.ndarray:
+    return text_bytes(values.combine_chunks())[0].view(kind).reshape(-1, width)

@@ -2,8 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cuadra.llm.neighbours import CollisionCounting, ProjectionIndex, nearest_neighbours
+from cuadra.llm.neighbours import build_index, nearest_neighbours
+from cuadra.llm.projections import CollisionCounting, IndexPart, sorted_arrays
 from tests.llm.corpora import with_clashing_columns
 
 
@@ -17,6 +19,22 @@ def cosines(vectors: np.ndarray, query: int) -> np.ndarray:
     return np.where(np.arange(len(units)) == query, -2, (units * units[query]).sum(axis=1))
 
 
+def clustered(count: int, size: int, spread: float) -> np.ndarray:
+    chance = np.random.default_rng(9)
+    topics = chance.standard_normal((count // 10, size))
+    return topics[np.arange(count) % len(topics)] + spread * chance.standard_normal((count, size))
+
+
+def searched(vectors: np.ndarray) -> tuple[IndexPart, float]:
+    """One part of all vectors after a hundred searches, and their recall."""
+    method, recalled = CollisionCounting(), 0
+    part = IndexPart(np.arange(len(vectors)), vectors, *sorted_arrays(vectors, method), method)
+    for query in range(100):
+        found, _ = part.search(vectors[query], 6, floor=-2)
+        recalled += len(set(found) & set(np.argsort(-cosines(vectors, query))[:5]))
+    return part, recalled / 500
+
+
 def test_recall_is_high_and_copies_of_a_hot_vector_tie_by_id(spark):
     chance = np.random.default_rng(7)
     vectors = chance.standard_normal((3000, 32)) * chance.uniform(0.1, 50, (3000, 1))
@@ -37,14 +55,34 @@ def test_recall_is_high_and_copies_of_a_hot_vector_tie_by_id(spark):
 
 
 def test_an_index_scores_few_vectors_even_where_none_is_close():
-    vectors = np.random.default_rng(8).standard_normal((8000, 64))
-    index, recalled = ProjectionIndex(np.arange(8000), vectors, CollisionCounting()), 0
-    for query in range(100):
-        found, _ = index.search(vectors[query], 5, query)
-        recalled += len(set(found) & set(np.argsort(-cosines(vectors, query))[:5]))
+    part, recall = searched(np.random.default_rng(8).standard_normal((8000, 64)))
+
+    assert recall >= 0.95
+    assert part.scored < 0.1 * 100 * 8000
+    assert part.touched < 0.7 * 100 * 8000 * 128
+
+
+def test_close_neighbours_are_found_from_few_entries_of_the_sorted_arrays():
+    part, recall = searched(clustered(8000, 64, 0.1))
+
+    assert recall >= 0.95
+    assert part.scored < 100 * 15
+    assert part.touched < 0.15 * 100 * 8000 * 128
+
+
+def test_one_index_serves_several_searches_and_a_query_visits_few_ranges(spark, large_tables):
+    vectors = clustered(6400, 32, 0.05)
+    rows = table(spark, enumerate(vectors.tolist()))
+    index = build_index(rows, block_vectors=100, max_examples=2000)
+    queries = rows.where("vec_id < 100").select("vec_id", "embedding")
 
-    assert recalled >= 0.95 * 500
-    assert index.scored < 0.1 * 100 * 8000
+    assert (index.entries.count(), index.parts.count()) == (6400, 64)
+    for k in (1, 5):
+        found = index.search(queries, k).select("query_id", "vec_id").collect()
+        exact = {(n, near) for n in range(100) for near in np.argsort(-cosines(vectors, n))[:k]}
+        assert len(found) == 100 * k and len(exact & set(found)) >= 0.95 * len(exact)
+    routes = index.routes(queries.withColumn("floor", F.lit(0.995)))
+    assert routes.agg(F.avg(F.size("ranges"))).first()[0] < 64 / 8
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
