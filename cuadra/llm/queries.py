@@ -22,7 +22,7 @@ from cuadra.llm.token_counts import count_tokens
 from cuadra.llm.token_files import read_documents, write_token_files
 from cuadra.llm.tokenization import ID_TYPE, tokenizer_path
 from cuadra.llm.toxicity import ToxicityChain, fit_chain, score_toxicity
-from cuadra.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_terms
+from cuadra.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_content
 from cuadra.runtime.scratch import scratch_folder
 
 URL_RULES = (
@@ -31,8 +31,8 @@ URL_RULES = (
     UrlRule("block", "example.com", "/de/"),
     UrlRule("allow", "org", "/fr/"),
 )
-# Words that mark a host as one of advertising, adult content, gambling, drugs or spam.
-UNWANTED_HOST_TERMS = ("ads", "adult", "porn", "xxx", "bets", "casino", "poker", "pills", "spam")
+# Words that mark a site as one of advertising, adult content, gambling, drugs or spam.
+UNWANTED_TERMS = ("ads", "adult", "porn", "xxx", "bets", "casino", "poker", "pills", "spam")
 
 BASE_SECRET_KINDS = ("assign", "access", "hex")
 BASE_PERSONAL_KINDS = ("email", "ip", "card", "phone")
@@ -80,9 +80,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by a rule or else by trees taught on seed labels."""
+    """Whether each page is allowed or blocked, by a rule or else by trees that content taught."""
     pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, URL_RULES, fit_url_model(label_by_terms(pages, UNWANTED_HOST_TERMS)))
+    return judge_urls(pages, URL_RULES, fit_url_model(label_by_content(pages, UNWANTED_TERMS)))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

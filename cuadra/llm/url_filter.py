@@ -1,26 +1,32 @@
 """Judging URLs by host and path rules, and by gradient-boosted trees where no rule fits.
 
-The trees are fitted by Spark's own learner on a bounded sample and then turned into CASE
-expressions, so judging is one pass of built-in functions without a shuffle.
+The trees see a URL's shape, and how often the words and suffixes of its host were blocked among the
+labelled URLs. They are fitted by Spark's own learner on a bounded sample and then turned into CASE
+expressions, so judging takes built-in functions only. Statistics are looked up once per host.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Any, Literal
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.llm.corpus import bounded_sample, uniform
+from cuadra.llm.corpus import bounded_sample
+from cuadra.operators.skew import lookup
+from cuadra.operators.totals import stack
 from cuadra.runtime.scratch import materialize
 
-# A suffix's block rate is drawn towards the overall rate as if by so many more examples.
-_PRIOR_EXAMPLES = 20
-# The share of the examples that gives the suffix statistics. The trees learn from the others, so
-# that no example's features contain its own label.
-_SUFFIX_SHARE = 0.2
+# A block rate is drawn towards what would otherwise be expected, as if by so many more examples.
+_PRIOR_EXAMPLES = 3
+_SUFFIX_LABELS = (1, 2, 3)
+# An example's statistics leave out its own fold, so they never contain its label. One more fold,
+# which leaves nothing out, serves for judging.
+_FOLDS = 5
+_UNSEEN_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>"
 
 
 @dataclass(frozen=True)
@@ -37,15 +43,20 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Boosted trees, whose ``margin`` is SQL for the log-odds of blocking.
+    """Boosted ``trees``, if the examples allowed any, and SQL for their log-odds of blocking.
 
-    ``suffixes`` has the statistics of each host suffix: at most one row per example, keyed by a
-    hash, so it is safe to broadcast.
+    ``statistics`` counts the examples and the blocked ones under each word and suffix of a host.
     """
 
     margin: str
-    suffixes: DataFrame
+    statistics: DataFrame
     block_rate: float
+    trees: GBTClassificationModel | None = None
+
+    def features(self, urls: DataFrame) -> DataFrame:
+        """Add ``host``, ``path`` and then the features of each ``url``, in the trees' order."""
+        urls = split_urls(urls).withColumn("fold", F.lit(_FOLDS))
+        return _with_features(urls, self.statistics, self.block_rate).drop("fold")
 
 
 def split_urls(rows: DataFrame) -> DataFrame:
@@ -56,11 +67,18 @@ def split_urls(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"host": host, "path": F.regexp_extract(url, parts, 2)})
 
 
-def label_by_terms(pages: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Seed labels for a crawl that has none: a ``url`` is ``blocked`` if its host has a term."""
-    words = F.split("host", "[^a-z0-9]+")
-    blocked = F.arrays_overlap(words, F.lit(list(terms))).alias("blocked")
-    return split_urls(pages.select("url")).select("url", blocked)
+def label_by_content(pages: DataFrame, terms: Sequence[str], *, share: float = 0.5) -> DataFrame:
+    """Labels for a crawl that has none: each ``url``, and whether its site should be ``blocked``.
+
+    It should if more than ``share`` of the host's pages have one of the terms as a word of their
+    visible text. One article on a topic so condemns no site, and the spelling of a URL plays no
+    part. Pages without ``html`` do not vote, and a host without votes has no label.
+    """
+    any_term = "|".join(map(re.escape, terms)) or "(?!)"
+    mentions = F.regexp_replace("html", _UNSEEN_MARKUP, " ").rlike(rf"(?iU)\b(?:{any_term})\b")
+    urls = split_urls(pages.select("url", "html"))
+    sites = urls.groupBy("host").agg((F.avg(mentions.cast("int")) > share).alias("blocked"))
+    return lookup(urls.drop("html"), materialize(sites), "host").select("url", "blocked")
 
 
 def fit_url_model(
@@ -72,29 +90,46 @@ def fit_url_model(
     the model always says the same; without examples it allows.
     """
     known = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
-    examples = materialize(split_urls(bounded_sample(known, max_examples)))
+    fold = F.pmod(F.xxhash64("url"), F.lit(_FOLDS)).cast("int")
+    examples = materialize(split_urls(bounded_sample(known, max_examples)).withColumn("fold", fold))
     rate = examples.agg(F.avg("label")).first()[0] or 0.0
-    for_suffixes = uniform("url", F.lit("suffixes")) < _SUFFIX_SHARE
-    smoothed = (F.sum("label") + _PRIOR_EXAMPLES * rate) / (F.count("*") + _PRIOR_EXAMPLES)
-    suffixes = materialize(
-        examples.where(for_suffixes)
-        .groupBy(_suffix().alias("suffix"))
-        .agg(F.count("*").alias("suffix_examples"), smoothed.alias("suffix_rate"))
+    statistics = materialize(_statistics(examples))
+    if rate in (0, 1):
+        return UrlModel("20D" if rate else "-20D", statistics, rate)
+    table = _with_features(examples, statistics, rate).drop("url", "host", "path", "fold")
+    table, names = materialize(table), table.drop("label").columns
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(table)
+    learner = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=64, stepSize=0.3, seed=1)
+    boosted = learner.setMinInfoGain(1e-9).fit(vectors)
+    # The learner's scores are half the log-odds.
+    margin = " + ".join(
+        f"{2 * weight}D * {_as_sql(tree._java_obj.rootNode(), names)}"
+        for tree, weight in zip(boosted.trees, boosted.treeWeights)
+    )
+    return UrlModel(margin, statistics, rate, boosted)
+
+
+def validate_by_host(labelled: DataFrame, *, folds: int = 3, **fitting: int) -> DataFrame:
+    """One row on how well :func:`fit_url_model` judges hosts of which it has seen no URL.
+
+    Each fold of hosts is judged by a model of the others. The row counts the ``urls``, those that
+    are ``unwanted``, ``refused`` or both (``caught``), and has ``precision`` and ``recall``.
+    """
+    fold = F.pmod(F.xxhash64("host"), F.lit(folds))
+    urls = split_urls(labelled.select("url", "blocked").dropna())
+    judged = []
+    for number in range(folds):
+        model = fit_url_model(urls.where(fold != number), **fitting)
+        judged.append(judge_urls(urls.where(fold == number), [], model, id_column="blocked"))
+    counts = stack(judged).selectExpr(
+        "count(*) AS urls",
+        "count_if(blocked) AS unwanted",
+        "count_if(verdict = 'block') AS refused",
+        "count_if(blocked AND verdict = 'block') AS caught",
     )
-    features = _features(rate)
-    table = materialize(
-        _with_suffix(examples.where(~for_suffixes), suffixes).select("label", *features.values())
+    return counts.selectExpr(
+        "*", "try_divide(caught, refused) AS precision", "try_divide(caught, unwanted) AS recall"
     )
-    if table.select("label").distinct().count() < 2:
-        return UrlModel("20D" if rate > 0.5 else "-20D", suffixes, rate)
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
-    boosted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1).fit(vectors)
-    sums = []
-    for tree, weight in zip(boosted.trees, boosted.treeWeights):
-        lines = (line.split() for line in tree.toDebugString.splitlines()[1:])
-        # The learner's scores are half the log-odds.
-        sums.append(f"{2 * weight}D * {_as_sql(lines, list(features))}")
-    return UrlModel(" + ".join(sums), suffixes, rate)
 
 
 def judge_urls(
@@ -118,11 +153,9 @@ def judge_urls(
         fits = in_domain & F.col("path").startswith(each.path)
         rule = F.when(fits, str(each)).otherwise(rule)
         verdict = F.when(fits, each.verdict).otherwise(verdict)
-    urls = split_urls(pages.select(F.col(id_column).alias("id"), "url"))
     by_trees = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     return (
-        _with_suffix(urls, model.suffixes)
-        .select("id", "host", "path", *_features(model.block_rate).values())
+        model.features(pages.select(F.col(id_column).alias("id"), "url"))
         .withColumn("block_probability", 1 / (1 + F.exp(-F.expr(model.margin))))
         .select(
             F.col("id").alias(id_column),
@@ -135,15 +168,59 @@ def judge_urls(
     )
 
 
-def _suffix() -> Column:
-    return F.xxhash64(F.substring_index("host", ".", -1))
+def _names() -> Column:
+    """A row per ``name`` in a host: its suffixes of so many ``labels``, and with 0 its words."""
+
+    def name(labels: int, text: Column) -> Column:
+        return F.struct(F.lit(labels).alias("labels"), text.alias("name"))
+
+    words = F.array_distinct(F.regexp_extract_all("host", F.lit(r"\p{L}{3,}"), 0))
+    suffixes = (name(n, F.substring_index("host", ".", -n)) for n in _SUFFIX_LABELS)
+    return F.inline(F.concat(F.transform(words, lambda word: name(0, word)), F.array(*suffixes)))
+
+
+def _key() -> Column:
+    return F.xxhash64("labels", "name", "fold").alias("key")
+
+
+def _statistics(examples: DataFrame) -> DataFrame:
+    """Under the ``key`` of each name and fold, the ``examples`` and ``blocked`` of all others."""
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(_FOLDS)), F.col("fold"))
+    return (
+        examples.groupBy("host", "fold")
+        .agg(F.count("*").alias("examples"), F.sum("label").alias("blocked"))
+        .select("*", _names())
+        .withColumn("fold", F.explode(others))
+        .groupBy(_key())
+        .agg(F.sum("examples").alias("examples"), F.sum("blocked").alias("blocked"))
+    )
+
+
+def _with_features(urls: DataFrame, statistics: DataFrame, block_rate: float) -> DataFrame:
+    """A host counts as bad as its worst word, until the record of a suffix says otherwise."""
+
+    def rate(blocked: Column, examples: Column, expected: Column | float) -> Column:
+        return (blocked + _PRIOR_EXAMPLES * expected) / (examples + _PRIOR_EXAMPLES)
 
+    def log_odds(share: Column) -> Column:
+        """In steps of a half, which are few enough for the learner to try every border."""
+        return F.round(2 * F.log((share + 1e-5) / (1 - share + 1e-5))) / 2
 
-def _with_suffix(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
-    return urls.withColumn("suffix", _suffix()).join(F.broadcast(suffixes), "suffix", "left")
+    labels, blocked, examples = F.col("labels"), F.col("blocked"), F.col("examples")
+    of_words = F.max(F.when(labels == 0, rate(blocked, examples, block_rate)))
+    worst = F.greatest(of_words, F.lit(block_rate))
+    record = [log_odds(worst).alias("word_odds")]
+    for n in _SUFFIX_LABELS:
+        own = [F.max(F.when(labels == n, count)) for count in (blocked, examples)]
+        record.append(log_odds(rate(*own, worst)).alias(f"suffix_{n}_odds"))
+    site = F.struct("host", "fold").alias("site")
+    names = urls.select("host", "fold").distinct().select("*", _names()).withColumn("key", _key())
+    sites = lookup(names, statistics, "key", "left").fillna(0).groupBy(site).agg(*record)
+    described = lookup(urls.select("*", site), materialize(sites), "site")
+    return described.select(*urls.columns, *sites.drop("site").columns, *_shape())
 
 
-def _features(block_rate: float) -> dict[str, Column]:
+def _shape() -> list[Column]:
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
 
@@ -158,7 +235,6 @@ def _features(block_rate: float) -> dict[str, Column]:
         "host_length": F.length(host),
         "host_depth": occurrences(host, r"[^.]+"),
         "path_depth": occurrences(path, r"[^/]+"),
-        "host_hyphens": occurrences(host, "-"),
         "url_digit_ratio": digit_ratio(url),
         "host_digit_ratio": digit_ratio(host),
         "url_entropy": entropy(url),
@@ -167,10 +243,8 @@ def _features(block_rate: float) -> dict[str, Column]:
         "query_length": F.length(query),
         "extension_length": F.length(F.regexp_extract(path, r"\.([^./]*)\z", 1)),
         "suffix_length": F.length(F.substring_index(host, ".", -1)),
-        "suffix_examples": F.coalesce("suffix_examples", F.lit(0)),
-        "suffix_rate": F.coalesce("suffix_rate", F.lit(block_rate)),
     }
-    return {name: feature.cast("double").alias(name) for name, feature in features.items()}
+    return [feature.cast("double").alias(name) for name, feature in features.items()]
 
 
 def entropy(text: Column) -> Column:
@@ -184,12 +258,11 @@ def entropy(text: Column) -> Column:
     return F.coalesce(F.aggregate(characters, F.lit(0.0), add), F.lit(0.0))
 
 
-def _as_sql(lines: Iterator[list[str]], features: list[str]) -> str:
-    """A tree as Spark prints it: ``Predict: v``, or ``If (feature i <= t)``, a tree, ``Else``..."""
-    words = next(lines)
-    if words[0] == "Predict:":
-        return f"{words[1]}D"
-    below = _as_sql(lines, features)
-    next(lines)
-    condition = f"{features[int(words[2])]} <= {words[4].rstrip(')')}D"
-    return f"CASE WHEN {condition} THEN {below} ELSE {_as_sql(lines, features)} END"
+def _as_sql(node: Any, features: list[str]) -> str:
+    """A node of one of the learner's trees, with all below it."""
+    if not node.numDescendants():
+        return f"{node.prediction()}D"
+    split = node.split()
+    below, above = _as_sql(node.leftChild(), features), _as_sql(node.rightChild(), features)
+    condition = f"{features[split.featureIndex()]} <= {split.threshold()}D"
+    return f"CASE WHEN {condition} THEN {below} ELSE {above} END"

@@ -1,10 +1,22 @@
+import math
 import random
+import re
+from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from cuadra.llm.queries import URL_RULES
-from cuadra.llm.url_filter import entropy, fit_url_model, judge_urls, label_by_terms
+from cuadra.llm.queries import URL_RULES, url_verdicts
+from cuadra.llm.url_filter import (
+    entropy,
+    fit_url_model,
+    judge_urls,
+    label_by_content,
+    validate_by_host,
+)
 from tests.llm.corpora import prose, with_clashing_columns
 
 LABELLED = "url string, blocked boolean"
@@ -61,9 +73,13 @@ def test_the_longest_fitting_rule_decides_and_else_the_model(spark, examples, ot
     assert judge_urls(pages(spark, []), URL_RULES, model).collect() == []
 
 
-def test_the_trees_judge_held_out_urls_without_python(spark):
+@pytest.fixture(scope="module")
+def model(spark):
     taught = [example(number) for number in range(1500)] + [(None, True), ("http://a.com/", None)]
-    model = fit_url_model(spark.createDataFrame(taught, LABELLED), max_examples=1000, trees=8)
+    return fit_url_model(spark.createDataFrame(taught, LABELLED), max_examples=1000, trees=8)
+
+
+def test_the_trees_judge_held_out_urls_without_python(spark, model):
     urls, blocked = zip(*(example(number) for number in range(5000, 5500)))
     judged = judge_urls(pages(spark, urls), [], model)
 
@@ -79,7 +95,64 @@ def test_entropy_is_in_bits_per_character(spark):
     assert list(bits) == pytest.approx([0, 0, 1, 2])
 
 
-def test_seed_labels_match_whole_words_of_the_host(spark):
-    urls = ["http://free-BETS.com/", "http://alphabets.com/", "http://a.com/bets", None]
-    labels = label_by_terms(pages(spark, urls), ["bets"]).collect()
-    assert [row.blocked for row in labels] == [True, False, False, False]
+def test_the_sql_gives_the_probabilities_of_the_fitted_trees(spark, model):
+    table = pages(spark, [example(n)[0] for n in range(1300, 1700)] + [row[0] for row in UNRULED])
+    described = model.features(table.select("page_id", "url"))
+    assembler = VectorAssembler(inputCols=described.columns[4:], outputCol="features")
+    own = model.trees.transform(assembler.transform(described)).orderBy("page_id").collect()
+
+    judged = sorted(judge_urls(table, [], model).collect())
+    expected = [row.probability[1] for row in own]
+    assert [row.block_probability for row in judged] == pytest.approx(expected, abs=1e-12)
+
+
+def test_the_shape_of_a_url_is_measured_as_plain_python_does(spark, model):
+    def bits(text: str) -> float:
+        return sum(n / len(text) * math.log2(len(text) / n) for n in Counter(text).values())
+
+    url, host = "http://M.x-1.example.org/a//b2.html?p=1&&q=22#r&s", "m.x-1.example.org"
+    (row,) = model.features(pages(spark, [url]).select("url")).collect()
+    measures = [len(url), len(host), 4, 2, 5 / len(url), 1 / len(host), bits(url), bits(host)]
+    assert list(row[-12:]) == pytest.approx([*measures, 2, len("p=1&&q=22"), 4, 3])
+
+
+def test_words_and_long_suffixes_carry_over_to_hosts_that_were_not_seen(spark):
+    chance, names, rows = random.Random(5), prose(3, 600), []
+    for name in names:
+        word = chance.choice(["casino", "museum", "garden", "school", "bakery"])
+        suffix = chance.choice(["co.xy", "ac.xy", "or.xy", "go.xy", "co.yx"])
+        unwanted = word == "casino" or suffix == "co.xy"
+        rows += [(f"http://{name}-{word}.{suffix}/{n}", unwanted) for n in range(len(name) % 3)]
+    figures = validate_by_host(spark.createDataFrame(rows, LABELLED), folds=2, trees=4).first()
+
+    assert (figures.urls, figures.unwanted) == (len(rows), sum(label for _, label in rows))
+    assert figures.precision >= 0.98 and figures.recall >= 0.98
+
+
+def test_a_site_is_labelled_by_what_most_of_its_pages_show(spark):
+    hidden = '<script>bets</script><a href="/bets">alphabets</a><!-- bets --><style>bets'
+    rows = [(f"http://a.org/{n}", html) for n, html in enumerate(["<p>BETS!", "bets", "no", None])]
+    rows += [("http://b.org/1", "bets"), ("http://b.org/2", "<" * 200_000)]
+    rows += [("http://bets.org/", hidden), ("http://c.org/", None)]
+    labels = label_by_content(spark.createDataFrame(rows, "url string, html string"), ["bets"])
+    assert [row.blocked for row in sorted(labels.collect())] == [True] * 4 + [False] * 3 + [None]
+
+
+def test_the_sample_pages_teach_words_and_not_hyphens(spark, data_root, tmp_path):
+    sample = pq.read_table(data_root / "sf0.1" / "pages.parquet")
+    names = ["public-library", "my-school", "www.a-b-c", "casino", "pills4you"]
+    unread = [{"page_id": ~n, "url": f"http://{own}.example.com/"} for n, own in enumerate(names)]
+    sample = pa.concat_tables([sample, pa.Table.from_pylist(unread, sample.schema)])
+    pq.write_table(sample, tmp_path / "pages.parquet")
+
+    def plain(page_id: int, url: str) -> tuple:
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        rules = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}")]
+        rules = [rule for rule in rules if path.startswith(rule.path)]
+        if rule := max(rules, key=lambda rule: len(str(rule)), default=None):
+            return page_id, host, path, str(rule), rule.verdict
+        unwanted = re.search("ads|adult|bets|casino|pills|spam", host)
+        return page_id, host, path, None, "block" if unwanted else "allow"
+
+    expected = sorted(map(plain, sample["page_id"].to_pylist(), sample["url"].to_pylist()))
+    assert sorted(row[:5] for row in url_verdicts(spark, str(tmp_path)).collect()) == expected
