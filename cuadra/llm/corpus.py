@@ -32,12 +32,15 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return with_ids(rows, repeated, "left_anti").union(winners.select("row.*"))
 
 
+def id_and_text(documents: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and ``text``, a null text made empty."""
+    text = F.coalesce("text", F.lit("")).alias("text")
+    return documents.select(F.col("doc_id").cast("long"), text)
+
+
 def texts_by_id(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` under the rule of :func:`one_per_id`, a null text made empty."""
-    texts = documents.select(
-        F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    return one_per_id(texts)
+    """:func:`id_and_text` under the rule of :func:`one_per_id`."""
+    return one_per_id(id_and_text(documents))
 
 
 def with_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:

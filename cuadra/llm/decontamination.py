@@ -3,8 +3,8 @@
 Of the k-grams in each window of words, only the one with the lowest hash is kept as a fingerprint.
 Equal windows keep the same one, so joining the fingerprints of documents and items finds every
 shared window. Each hit is then extended to the windows around it, and these are matched with the
-items' own. A phrase that many items and many documents contain thus pairs none of them, unless
-they do share a window.
+items' own. A window is one row however many items have it: windows with the same items form a
+class, and a document meets the items of each of its classes once.
 
 A bit set of fixed size, built from the benchmark's fingerprints, lets the pass over the corpus
 drop most fingerprints that cannot join. A larger benchmark lets more through and loses none.
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.llm.batches import as_lists, bounds_of, map_slices, ranges, run_starts
-from cuadra.llm.corpus import texts_by_id
+from cuadra.llm.corpus import id_and_text, one_per_id, texts_by_id, with_ids
 from cuadra.llm.words import ALPHANUMERIC, Words, mix
 from cuadra.operators.skew import lookup
 from cuadra.runtime.scratch import materialize
@@ -42,6 +42,68 @@ def benchmark_overlap(
     without one marks words but is not listed. Texts of any length are read whole and other columns
     are ignored. Without documents there are no rows, and without items no hits.
     """
+    winnowed, items = _fingerprints(texts_by_id(documents), benchmark, window, gram)
+    classes, members = window_classes(_windows(items).select("window", "item_id"))
+    hits = _hits(_occurrences(winnowed, items, classes, "inner"), members)
+    hit_words = F.coalesce("hit_words", F.array())
+    return winnowed.join(hits, "doc_id", "left").select(
+        "doc_id",
+        "n_words",
+        F.size(hit_words).cast("long").alias("n_hit"),
+        _merged(hit_words).alias("spans"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+    )
+
+
+def without_contaminated(
+    documents: DataFrame, benchmark: DataFrame, *, window: int = 10, gram: int = 5
+) -> DataFrame:
+    """The documents in which :func:`benchmark_overlap` finds no hit, with all their columns.
+
+    It does not matter here which items a window belongs to, so they are never joined.
+    """
+    documents = one_per_id(documents)
+    winnowed, items = _fingerprints(id_and_text(documents), benchmark, window, gram)
+    windows = materialize(_windows(items).select("window").distinct())
+    hit = _occurrences(winnowed, items, windows, "left_semi").select("doc_id").distinct()
+    return with_ids(documents, hit, "left_anti")
+
+
+def window_classes(item_windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``window`` once with its ``class``, and each class once with its ``item_ids``.
+
+    A class is named by a 128-bit digest of its items, which can be added up before a shuffle. Its
+    list is no longer than that of a single document which has one of its windows.
+    """
+    pairs = materialize(item_windows.distinct())
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "item_id")) for seed in (1, 2))
+    classes = materialize(pairs.groupBy("window").agg(F.struct(*halves).alias("class")))
+    examples = classes.groupBy("class").agg(F.min("window").alias("window"))
+    members = lookup(pairs, examples, "window").groupBy("class")
+    return classes, materialize(members.agg(F.collect_list("item_id").alias("item_ids")))
+
+
+def winnow(words: Words, width: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, first word and fingerprint of each run of windows with one lowest k-gram."""
+    gram = min(gram, width)
+    grams, bounds = words.grams(gram)
+    choices = width - gram + 1
+    # With its place in the low half, the minimum names its k-gram, and ties go to the leftmost.
+    ranked = grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64)
+    lowest = ranked[: max(len(grams) - choices + 1, 0)].copy()
+    for shift in range(1, choices):
+        np.minimum(lowest, ranked[shift : shift + len(lowest)], out=lowest)
+    windows = ranges(bounds[:-1], np.maximum(np.diff(bounds) - choices + 1, 0))
+    firsts = windows[run_starts(lowest[windows])]
+    kept = (lowest[firsts] & 0xFFFFFFFF).astype(np.int64)
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(kept, bounds)))
+    return text, firsts - bounds[text], mix(grams[kept] + np.uint64(width)).view(np.int64)
+
+
+def _fingerprints(
+    texts: DataFrame, benchmark: DataFrame, window: int, gram: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``n_words`` and the ``anchors`` that may join; each anchor of each item."""
 
     def winnow_items(rows: pa.RecordBatch) -> dict:
         words = Words.of(rows["text"], ALPHANUMERIC)
@@ -53,7 +115,7 @@ def benchmark_overlap(
     items = map_slices(benchmark.select("item_id", "text"), winnow_items, schema)
     items = materialize(items.select("item_id", F.inline("anchors")))
     widths = sorted({window, *items.agg(F.collect_set("width")).first()[0]})
-    bit_set = documents.sparkSession.sparkContext.broadcast(_bit_set(items))
+    bit_set = texts.sparkSession.sparkContext.broadcast(_bit_set(items))
 
     def may_join(_width: int, _text: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
         bits = fingerprints & (_FILTER_BITS - 1)
@@ -65,50 +127,25 @@ def benchmark_overlap(
         return {"doc_id": rows["doc_id"], "n_words": np.diff(words.bounds), "anchors": anchors}
 
     schema = f"doc_id long, n_words long, {_ANCHORS}"
-    winnowed = materialize(map_slices(texts_by_id(documents), winnow_documents, schema))
-    hits = _extended_hits(winnowed.select("doc_id", F.inline("anchors")), items)
-    hit_words = F.coalesce("hit_words", F.array())
-    return winnowed.join(hits, "doc_id", "left").select(
-        "doc_id",
-        "n_words",
-        F.size(hit_words).cast("long").alias("n_hit"),
-        _merged(hit_words).alias("spans"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-    )
-
-
-def winnow(words: Words, width: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, word position and fingerprint of the lowest k-gram of each ``width`` words."""
-    gram = min(gram, width)
-    grams, bounds = words.grams(gram)
-    choices = width - gram + 1
-    # With its place in the low half, the minimum names its k-gram, and ties go to the leftmost.
-    ranked = grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64)
-    lowest = ranked[: max(len(grams) - choices + 1, 0)].copy()
-    for shift in range(1, choices):
-        np.minimum(lowest, ranked[shift : shift + len(lowest)], out=lowest)
-    lowest = lowest[ranges(bounds[:-1], np.maximum(np.diff(bounds) - choices + 1, 0))]
-    kept = (lowest[run_starts(lowest)] & 0xFFFFFFFF).astype(np.int64)
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(kept, bounds)))
-    return text, kept - bounds[text], mix(grams[kept] + np.uint64(width)).view(np.int64)
+    return materialize(map_slices(texts, winnow_documents, schema)), items
 
 
 def _anchors(words: Words, widths: Sequence[int], gram: int, wanted: Callable) -> pa.ListArray:
-    """Per text, its wanted fingerprints, each with the words of all windows that contain it."""
+    """Per text, its wanted fingerprints, each with the words of the windows that chose it."""
     texts, anchors = [], []
     for width in widths:
-        text, position, fingerprint = winnow(words, width, gram)
+        text, first, fingerprint = winnow(words, width, gram)
         kept = np.flatnonzero(wanted(width, text, fingerprint))
-        text, position, fingerprint = text[kept], position[kept], fingerprint[kept]
-        word = words.bounds[text] + position
-        back = np.minimum(position, max(width - gram, 0))
-        ahead = np.minimum(words.bounds[text + 1] - word, width)
-        context = words.hashes.view(np.int64)[ranges(word - back, back + ahead)]
+        # The run that follows a text's last one starts at word 0 of another text.
+        following = np.append(first, 0)[kept + 1]
+        text, first, fingerprint = text[kept], first[kept], fingerprint[kept]
+        sizes = np.where(following, following + width - 1, np.diff(words.bounds)[text]) - first
+        context = words.hashes.view(np.int64)[ranges(words.bounds[text] + first, sizes)]
         fields = {
             "fingerprint": pa.array(fingerprint),
             "width": pa.array(np.full(len(kept), width, np.int32)),
-            "first": pa.array(position - back),
-            "context": as_lists(context, bounds_of(back + ahead)),
+            "first": pa.array(first),
+            "context": as_lists(context, bounds_of(sizes)),
         }
         texts.append(text)
         anchors.append(pa.StructArray.from_arrays(list(fields.values()), list(fields)))
@@ -130,24 +167,34 @@ def _bit_set(items: DataFrame) -> np.ndarray:
     return bit_set
 
 
-def _extended_hits(anchors: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document with hits, the sorted positions of its ``hit_words`` and its ``item_ids``."""
+def _occurrences(winnowed: DataFrame, items: DataFrame, windows: DataFrame, how: str) -> DataFrame:
+    """The windows around the documents' joining fingerprints that are among ``windows``."""
+    anchors = winnowed.select("doc_id", F.inline("anchors"))
     hits = lookup(anchors, items.select("fingerprint").distinct(), "fingerprint", "left_semi")
-    item_windows = materialize(_windows(items).select("window", "item_id").distinct())
+    return lookup(_windows(hits), windows, "window", how, keys_like=_windows(anchors))
+
+
+def _hits(occurrences: DataFrame, members: DataFrame) -> DataFrame:
+    """Per document with hits, the sorted positions of its ``hit_words`` and its ``item_ids``."""
     spans = F.collect_set(F.struct("start", "width"))
     words = F.transform(spans, lambda span: F.sequence(span.start, span.start + span.width - 1))
-    return (
-        lookup(_windows(hits), item_windows, "window", keys_like=_windows(anchors))
-        .groupBy("doc_id")
-        .agg(
+    hits = materialize(
+        occurrences.groupBy("doc_id").agg(
             F.sort_array(F.array_distinct(F.flatten(words))).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.collect_set("class").alias("classes"),
         )
     )
+    listed = (
+        lookup(hits.select("doc_id", F.explode("classes").alias("class")), members, "class")
+        .select("doc_id", F.explode("item_ids").alias("item_id"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    return hits.join(listed, "doc_id", "left")
 
 
 def _windows(anchors: DataFrame) -> DataFrame:
-    """Each anchor once per window that contains it, with that ``window``'s hash and ``start``."""
+    """Each anchor once per window that chose it, with that ``window``'s hash and ``start``."""
     shift = F.col("shift")
     shifts = F.explode(F.sequence(F.lit(0), F.size("context") - F.col("width")))
     window = F.xxhash64("fingerprint", F.slice("context", shift + 1, F.col("width")))

@@ -4,7 +4,8 @@ import re
 import pyarrow as pa
 import pytest
 
-from cuadra.llm.decontamination import benchmark_overlap, winnow
+from cuadra.llm import decontamination
+from cuadra.llm.decontamination import benchmark_overlap, winnow, without_contaminated
 from cuadra.llm.words import ALPHANUMERIC, Words
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns, with_odd_rows
 
@@ -55,6 +56,27 @@ def test_hits_are_those_of_looking_up_every_window(spark, large_tables, gram):
     assert [row.n_hit for row in found if row.doc_id in (100, 101)] == [0, 10]
 
 
+def test_a_prompt_that_all_items_and_documents_share_pairs_none_of_them(spark, monkeypatch):
+    def counting(*given):
+        joined.append(occurrences(*given))
+        return joined[-1]
+
+    prompt, joined, occurrences = prose(0, 14), [], decontamination._occurrences
+    monkeypatch.setattr(decontamination, "_occurrences", counting)
+    items = [(n, " ".join([*prompt, f"question{n}"])) for n in range(2000)]
+    rows = [(n, " ".join([*prompt, f"question{n * n}"])) for n in range(2000)] + [(2000, "clean")]
+    table, benchmark = documents(spark, rows), spark.createDataFrame(items, ITEMS)
+    found = benchmark_overlap(table, benchmark).drop("spans").toArrow().sort_by("doc_id")
+    kept = without_contaminated(table, benchmark)
+
+    expected = [(*row[:3], row[4]) for row in brute_force(by_id(rows), items)]
+    assert list(zip(*found.to_pydict().values())) == expected
+    assert kept.collect() == table.where("doc_id = 2000").collect()
+    # The prompt has five windows, and 45 documents go on like an item.
+    assert [own.count() for own in joined] == [5 * 2000 + 45] * 2
+    assert not {"item_id", "class"} & set(joined[1].columns)
+
+
 def test_winnowing_keeps_two_in_seven_grams_and_one_in_every_window():
     _, positions, _ = winnow(Words.of(pa.array([" ".join(prose(3, 20_000))]), ALPHANUMERIC), 10, 5)
     assert len(positions) == pytest.approx(20_000 * 2 / 7, rel=0.05)
