@@ -2,6 +2,8 @@
 
 The original replaces one pair at a time. Here a pass replaces every repeated pair wherever it is
 more frequent than the two pairs that overlap it, which includes all of the most frequent pair.
+Passes go on until no pair is worth a rule. Pairs of old symbols only get rarer, so a pass counts
+just those that were still repeated in the last one and those that it has brought together.
 """
 
 from dataclasses import dataclass
@@ -10,11 +12,10 @@ import numpy as np
 
 from cuadra.llm.batches import bounds_of, ranges, run_starts
 from cuadra.llm.tokenization import ID_TYPE
+from cuadra.llm.words import mix
 
 # A rule takes three numbers to store, so it has to save as many.
 _MIN_USES = 3
-# Passes end with the first that shortens the sequence by less than this share.
-_MIN_GAIN = 0.04
 
 
 @dataclass(frozen=True)
@@ -33,21 +34,26 @@ class Grammar:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> "Grammar":
-        """A grammar whose sequence expands to the ids."""
+        """A grammar whose sequence expands to the ids, and holds no pair three times apart."""
         terminals, sequence = int(ids.max(initial=0)) + 1, ids.astype(ID_TYPE)
-        left, right, lengths = sequence[:0], sequence[:0], np.ones(terminals, ID_TYPE)
-        while len(sequence) > _MIN_USES:
-            places, rules = _replacements(sequence, len(lengths))
-            example = np.zeros(rules.max(initial=-1) + 1, np.int64)
-            example[rules] = places
-            first, second = sequence[example], sequence[example + 1]
-            sequence[places] = rules + len(lengths)
-            sequence = np.delete(sequence, places + 1)
-            left, right = np.append(left, first), np.append(right, second)
-            lengths = np.append(lengths, lengths[first] + lengths[second])
-            if len(places) < _MIN_GAIN * len(sequence):
+        left, right, lengths = np.ones((3, terminals + len(ids) // _MIN_USES), ID_TYPE)
+        symbols, counted = terminals, np.arange(len(sequence) - 1)
+        while len(counted):
+            repeated, ranks, overlapping = _repeated(sequence, counted, symbols)
+            if not len(repeated):
                 break
-        return cls(terminals, left, right, lengths[terminals:], sequence)
+            places, rules = _replacements(repeated, ranks)
+            rules += symbols
+            left[rules], right[rules] = sequence[places], sequence[places + 1]
+            new = slice(symbols, symbols := int(rules.max()) + 1)
+            lengths[new] = lengths[left[new]] + lengths[right[new]]
+            sequence[places] = rules
+            kept, is_open = np.ones(len(sequence), bool), np.zeros(len(sequence), bool)
+            kept[places + 1] = False
+            is_open[repeated] = is_open[overlapping] = is_open[places - 1] = True
+            sequence, counted = sequence[kept], np.flatnonzero(is_open[kept][:-1])
+        made = slice(terminals, symbols)
+        return cls(terminals, left[made], right[made], lengths[made], sequence)
 
     def expand(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` up to ``stop``. Only symbols that reach into it are expanded."""
@@ -69,33 +75,48 @@ class Grammar:
         return ids[start - bounds[first] : stop - bounds[first]]
 
 
-def _replacements(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the pairs to replace, none overlapping, and each one's rule, from 0 on."""
-    order, pairs = _sorted_pairs(sequence, symbols)
-    starts = np.flatnonzero(run_starts(pairs))
-    uses = np.diff(starts, append=len(pairs))
-    repeated = np.flatnonzero(uses >= _MIN_USES)
-    repeated = repeated[np.argsort(uses[repeated], kind="stable")]
-    starts, uses = starts[repeated], uses[repeated]
-    padded = np.zeros(len(pairs) + 2, np.int32)
-    rank = padded[1:-1]
-    rank[order[ranges(starts, uses)]] = np.repeat(np.arange(1, len(uses) + 1, dtype=np.int32), uses)
-    places = np.flatnonzero((rank > 0) & (rank >= padded[:-2]) & (rank >= padded[2:]))
-    # Chosen pairs overlap only in a run of one symbol, where every second one is taken.
-    following = np.flatnonzero(np.diff(places) == 1) + 1
+def _repeated(
+    sequence: np.ndarray, places: np.ndarray, symbols: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of the places whose pair is worth a rule, with its rank; and those left uncounted.
+
+    In a run of one symbol the pairs overlap, so only every second one counts. Ranks rise with the
+    uses. Equal uses are ranked by a hash, so each pass shrinks a repeated passage all along.
+    """
+    pairs = sequence.take(places).astype(np.int64)
+    pairs *= symbols
+    pairs += sequence[1:].take(places)
+    following = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
+    following = following[places[following] == places[following - 1] + 1]
     run_start = np.where(np.diff(following, prepend=-1) > 1, following, 0)
-    places = np.delete(places, following[(following - np.maximum.accumulate(run_start)) % 2 == 0])
-    chosen = rank.take(places).astype(np.intp)
+    overlapping = following[(following - np.maximum.accumulate(run_start)) % 2 == 0]
+    pairs[overlapping] = symbols * symbols
+    order, pairs = (own[: len(places) - len(overlapping)] for own in _sorted(pairs, symbols))
+    is_first = run_starts(pairs)
+    enough = pairs[_MIN_USES - 1 :] == pairs[: 1 - _MIN_USES]
+    starts = np.flatnonzero(enough & is_first[: len(enough)])
+    uses = np.flatnonzero(enough & np.append(is_first, True)[_MIN_USES:]) + _MIN_USES - starts
+    rank = np.empty(len(uses), np.int32)
+    tie_break = (mix(pairs[starts].view(np.uint64)) >> 40).view(np.int64)
+    rank[np.argsort(uses << 24 | tie_break)] = np.arange(1, len(uses) + 1)
+    ranks = np.zeros(len(places), np.int32)
+    ranks[order[ranges(starts, uses)]] = np.repeat(rank, uses)
+    ranked = np.flatnonzero(ranks > 0)
+    return places.take(ranked), ranks.take(ranked), places[overlapping]
+
+
+def _replacements(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the pairs to replace, none overlapping, and each one's rule, from 0 on."""
+    apart, rising = np.diff(places) > 1, ranks[1:] > ranks[:-1]
+    peaks = np.flatnonzero(np.append(True, apart | rising) & np.append(apart | ~rising, True))
+    chosen = ranks.take(peaks).astype(np.intp)
     worthwhile = np.bincount(chosen) >= _MIN_USES
     kept = np.flatnonzero(worthwhile.take(chosen))
-    return places.take(kept), (np.cumsum(worthwhile) - 1).take(chosen.take(kept))
+    return places.take(peaks.take(kept)), (np.cumsum(worthwhile) - 1).take(chosen.take(kept))
 
 
-def _sorted_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all adjacent pairs, ordered by pair, and the pairs as numbers."""
-    pairs = sequence[:-1].astype(np.int64)
-    pairs *= symbols
-    pairs += sequence[1:]
+def _sorted(pairs: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the pairs, and the pairs in it. The given array is used up."""
     place_bits = len(pairs).bit_length()
     if (symbols * symbols).bit_length() + place_bits > 63:
         order = np.argsort(pairs)

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -5,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from cuadra.llm import grammar as passes
 from cuadra.llm.grammar import Grammar
 from cuadra.llm.token_files import read_documents, read_range, write_token_files
 from cuadra.llm.tokenization import tokenizer_path
@@ -22,6 +25,15 @@ def numbers(row) -> list[int]:
     return np.frombuffer(row.ids, "<u4").tolist()
 
 
+def most_uses(grammar: Grammar) -> int:
+    """How often any one pair of the sequence could still be replaced."""
+    symbols, uses, last = grammar.sequence.tolist(), Counter(), {}
+    for place, pair in enumerate(zip(symbols, symbols[1:])):
+        if last.get(pair) != place - 1:
+            uses[pair], last[pair] = uses[pair] + 1, place
+    return max(uses.values(), default=0)
+
+
 @given(RUNS, st.integers(0, 200), st.integers(0, 200))
 @settings(deadline=None, database=None, max_examples=400)
 def test_any_range_of_a_grammar_expands_to_the_ids(runs, start, stop):
@@ -30,6 +42,7 @@ def test_any_range_of_a_grammar_expands_to_the_ids(runs, start, stop):
 
     assert grammar.expand().tolist() == ids
     assert grammar.expand(start, stop).tolist() == ids[start:stop]
+    assert most_uses(grammar) < 3
 
 
 def test_the_most_frequent_pair_becomes_a_rule_and_rules_build_on_rules():
@@ -46,6 +59,22 @@ def test_repeated_text_shrinks_to_a_small_grammar():
     assert len(grammar.sequence) + 3 * len(grammar.left) < len(ids) / 50
 
 
+@pytest.mark.parametrize("passage", [np.arange(200), np.random.default_rng(1).permutation(200)])
+def test_one_repeated_passage_is_compressed_fully_by_counting_only_near_it(passage, monkeypatch):
+    def counting(sequence, places, symbols):
+        counted.append(len(places))
+        return repeated(sequence, places, symbols)
+
+    ids = np.random.default_rng(7).integers(200, 50_000, (200, 2600))
+    ids[:, :200], counted, repeated = passage, [], passes._repeated
+    monkeypatch.setattr(passes, "_repeated", counting)
+    grammar = Grammar.of(ids.ravel())
+
+    assert len(grammar.sequence) == 200 * 2401 and grammar.lengths.max() == 200
+    assert most_uses(grammar) < 3 and (grammar.expand() == ids.ravel()).all()
+    assert sum(counted) < 1.3 * ids.size
+
+
 def test_files_give_back_every_document_and_any_range(spark, large_tables, path, tmp_path):
     rows, folder = with_odd_rows(" ".join(prose(n % 20, n)) for n in range(150)), str(tmp_path)
     write_token_files(documents(spark, rows), folder, path, end_id=2, shard_tokens=2000)
