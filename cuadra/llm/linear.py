@@ -1,5 +1,6 @@
 """Sparse logistic regression over sets of hashed features, for samples of bounded size."""
 
+import logging
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,10 +10,15 @@ import numpy as np
 from cuadra.llm.batches import bounds_of, run_sums
 
 FEATURE_BITS = 22
-_SELECTED_FEATURES = 4096
-_REWEIGHTINGS = 3
-_PENALTY = 0.3
-_STEPS = 30
+# What a weight costs: that of a feature by its size, that of a dense input by its square.
+_PENALTY, _DENSE_PENALTY = 0.3, 0.3
+# A fit is done when no weight has a slope of more than this share of its penalty left.
+_TOLERANCE = 0.1
+_FIRST_NEWCOMERS = 1024
+_ROWS_AT_ONCE = 2048
+_STEPS = 1000
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,15 @@ class FeatureSets:
         kept = np.flatnonzero(is_chosen[self.features])
         return FeatureSets(chosen.searchsorted(self.features[kept]), kept.searchsorted(self.bounds))
 
+    def totals(self, by_row: np.ndarray, features: int) -> np.ndarray:
+        """For each feature, the sum of a value over the rows that have it."""
+        totals = np.zeros(features)
+        for first in range(0, len(by_row), _ROWS_AT_ONCE):
+            bounds = self.bounds[first : first + _ROWS_AT_ONCE + 1]
+            values = np.repeat(by_row[first : first + _ROWS_AT_ONCE], np.diff(bounds))
+            np.add.at(totals, self.features[bounds[0] : bounds[-1]], values)
+        return totals
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -48,40 +63,51 @@ class LogisticModel:
 
 
 def fit_logistic(sets: FeatureSets, dense: np.ndarray, labels: np.ndarray) -> LogisticModel:
-    """Fit labels of 0 and 1.
+    """Fit labels of 0 and 1. An L1 penalty alone chooses among all features that two rows have.
+
+    The penalty grows slowly with a feature's rows, since common words agree with the labels by
+    chance more easily. So telling words get large weights, and the length of a text tells nothing.
 
-    Each refit penalises a feature less the more it weighed in the last one. That approaches an L1
-    penalty: a few telling words get large weights, and the length of a text tells nothing.
+    Most weights stay 0, so the fit works on a growing set of features. It ends when no feature
+    outside that set would be worth its penalty.
     """
-    features = _most_telling(sets, labels)
-    sets, sparse = sets.columns(features), len(features)
-    sizes = np.diff(sets.bounds)
-    scales = np.ones(sparse + dense.shape[1] + 1)
+    seen = sets.totals(np.ones(len(labels)), 1 << FEATURE_BITS)
+    repeated = np.flatnonzero(seen > 1)
+    seen, working = seen[repeated], np.zeros(len(repeated), bool)
+    sparse, others = np.zeros(len(repeated)), np.zeros(dense.shape[1] + 1)
+    while True:
+        own, start = sets.columns(repeated[working]), np.append(sparse[working], others)
+        weights = _fit_weights(own, dense, labels, seen[working], start)
+        sparse[working], others = np.split(weights, [-len(others)])
+        errors = _sigmoid(_margins(own, dense, weights)) - labels
+        worth = np.abs(sets.totals(errors, 1 << FEATURE_BITS)[repeated]) / _penalties(seen)
+        wanted = np.flatnonzero(~working & (worth > 1 + _TOLERANCE))
+        if not len(wanted):
+            return LogisticModel(repeated[sparse != 0], np.append(sparse[sparse != 0], others))
+        working[wanted[np.argsort(-worth[wanted])[: max(working.sum(), _FIRST_NEWCOMERS)]]] = True
+
+
+def _penalties(seen: np.ndarray) -> np.ndarray:
+    return _PENALTY * seen**0.25
+
+
+def _fit_weights(
+    sets: FeatureSets, dense: np.ndarray, labels: np.ndarray, seen: np.ndarray, start: np.ndarray
+) -> np.ndarray:
+    """The best weights. Each is scaled by its input's spread, which evens out the steps."""
+    rows = np.append(seen, np.full(dense.shape[1] + 1, len(labels) + 1))
+    scales, is_sparse = np.sqrt(rows), np.arange(len(rows)) < len(seen)
 
     def loss(scaled: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = _margins(sets, dense, scaled * scales)
+        weights = scaled / scales
+        margins, shrink = _margins(sets, dense, weights), _DENSE_PENALTY * weights * ~is_sparse
         errors = _sigmoid(margins) - labels
-        by_feature = np.bincount(sets.features, np.repeat(errors, sizes), sparse)
-        slope = np.concatenate([by_feature, errors @ dense, [errors.sum()]])
-        misfit = np.logaddexp(0, margins).sum() - margins @ labels
-        return misfit + _PENALTY / 2 * scaled @ scaled, slope * scales + _PENALTY * scaled
+        slope = np.concatenate([sets.totals(errors, len(seen)), errors @ dense, [errors.sum()]])
+        misfit = np.logaddexp(0, margins).sum() - (margins * labels).sum()
+        return misfit + (shrink * weights).sum() / 2, (slope + shrink) / scales
 
-    weights = np.zeros_like(scales)
-    for _ in range(_REWEIGHTINGS):
-        weights = _minimise(loss, weights / scales) * scales
-        scales[:sparse] = np.sqrt(np.abs(weights[:sparse])) + 1e-3
-    return LogisticModel(features, weights)
-
-
-def _most_telling(sets: FeatureSets, labels: np.ndarray) -> np.ndarray:
-    """The features with the highest chi-square against the labels, in order."""
-    features, seen = np.unique(sets.features, return_counts=True)
-    repeated, seen, rows = features[seen > 1], seen[seen > 1], len(labels)
-    of_ones = np.sort(sets.rows(labels == 1).features)
-    positive = of_ones.searchsorted(repeated, "right") - of_ones.searchsorted(repeated)
-    excess = positive - seen * labels.sum() / max(rows, 1)
-    score = excess**2 / (seen * (rows - seen + 1))
-    return np.sort(repeated[np.argsort(-score, kind="stable")[:_SELECTED_FEATURES]])
+    costs = _penalties(rows) / scales
+    return _minimise(loss, costs * is_sparse, start * scales, _TOLERANCE * costs) / scales
 
 
 def _margins(sets: FeatureSets, dense: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -93,26 +119,48 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _minimise(loss: Callable, point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search."""
+def _minimise(loss: Callable, costs: np.ndarray, point: np.ndarray, flat: np.ndarray) -> np.ndarray:
+    """The least of ``loss`` plus ``costs`` times the sizes, by OWL-QN (Andrew and Gao, 2007).
+
+    It counts as reached where no slope is steeper than ``flat``.
+    """
     value, slope = loss(point)
     history: deque = deque(maxlen=10)
     for _ in range(_STEPS):
-        direction, shares = slope.copy(), []
-        for moved, turned in reversed(history):
-            shares.append(moved @ direction / (moved @ turned))
-            direction -= shares[-1] * turned
-        if history:
-            moved, turned = history[-1]
-            direction *= moved @ turned / (turned @ turned)
-        else:
-            direction /= max(np.linalg.norm(slope), 1)
-        for (moved, turned), share in zip(history, reversed(shares)):
-            direction += (share - turned @ direction / (moved @ turned)) * moved
-        if slope @ direction < 1e-5 * max(value, 1):
-            break
-        while (trial := loss(point - direction))[0] > value - 1e-4 * (slope @ direction):
+        steepest = slope + np.where(point, costs * np.sign(point), -np.clip(slope, -costs, costs))
+        if (np.abs(steepest) <= flat).all():
+            return point
+        signs = np.sign(np.where(point, point, -steepest))
+        direction = _newton_direction(steepest, history) * (signs != 0)
+        direction[(point == 0) & (direction * steepest < 0)] = 0
+        while True:
+            # A weight that would change its sign stops at 0.
+            moved = np.where((point - direction) * signs * costs < 0, -point, -direction)
+            trial, trial_slope = loss(point + moved)
+            if trial + _dot(costs * signs, moved) <= value + 1e-4 * _dot(steepest, moved):
+                break
             direction /= 2
-        history.append((-direction, trial[1] - slope))
-        point, (value, slope) = point - direction, trial
+        if _dot(moved, turned := (trial_slope - slope) * (moved != 0)) > 0:
+            history.append((moved, turned))
+        point, value, slope = point + moved, trial, trial_slope
+    log.warning("A linear model has not settled after %d steps.", _STEPS)
     return point
+
+
+def _newton_direction(slope: np.ndarray, history: deque) -> np.ndarray:
+    """The slope, corrected for the curvature that the last steps have shown."""
+    direction, shares = slope.copy(), []
+    for moved, turned in reversed(history):
+        shares.append(_dot(moved, direction) / _dot(moved, turned))
+        direction -= shares[-1] * turned
+    if history:
+        moved, turned = history[-1]
+        direction *= _dot(moved, turned) / _dot(turned, turned)
+    for (moved, turned), share in zip(history, reversed(shares)):
+        direction += (share - _dot(turned, direction) / _dot(moved, turned)) * moved
+    return direction
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Unlike ``@``, this starts no threads, which would cost more than they save."""
+    return np.einsum("i,i", left, right)

@@ -40,7 +40,7 @@ class ToxicityChain:
     models: tuple[LogisticModel, ...]
 
     def probabilities(self, text: Column | str) -> Column:
-        """A struct with each category's probability. Null is scored as a text without words."""
+        """A struct with each category's probability; the last is 0 for a text without words."""
         fields = ", ".join(f"`{name}`: double" for name in self.categories)
         return text_function(self.predict, f"struct<{fields}>")(text)
 
@@ -49,6 +49,7 @@ class ToxicityChain:
         sets, earlier = _features(Words.of(texts, ALPHANUMERIC)), np.zeros((len(texts), 0))
         for model in self.models:
             earlier = np.column_stack([earlier, model.predict(sets, earlier)])
+        earlier[np.diff(sets.bounds) == 0, -1] = 0
         return pa.StructArray.from_arrays(list(earlier.T), self.categories)
 
 
@@ -66,7 +67,7 @@ def fit_chain(
     At most ``max_examples`` labelled documents are used, each whole, and fewer if together they
     have more than about ``max_features`` features. A null label leaves its document out of that
     category only. Near copies are mostly one example, and where labels differ the 1 stands.
-    A category without labels gives every text the probability 0.5.
+    A category without labels gives every text with words the probability 0.5.
     """
     marks = [f"mark_{place}" for place in range(len(categories))]
     strictest = [F.max(mark).alias(mark) for mark in marks]
@@ -92,9 +93,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Per input row, repeats and null ids included: ``doc_id``, ``p_<category>`` and ``toxic``.
 
-    A text is toxic if the probability of the chain's last category is above ``threshold``. A null
-    or empty text is scored as one without words. Texts of any length are read whole, other columns
-    are ignored, and an empty table gives no rows.
+    A text is toxic if the probability of the chain's last category is above ``threshold``. A null,
+    empty or wordless text never is, whatever the labels taught. Texts of any length are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     scored = documents.select("doc_id", chain.probabilities("text").alias("p"))
     return scored.select(

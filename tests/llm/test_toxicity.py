@@ -1,11 +1,13 @@
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cuadra.llm.linear import FeatureSets
-from cuadra.llm.toxicity import _out_of_fold, fit_chain, score_toxicity, without_toxic
+from cuadra.llm.linear import FeatureSets, fit_logistic
+from cuadra.llm.toxicity import _features, _out_of_fold, fit_chain, score_toxicity, without_toxic
+from cuadra.llm.words import ALPHANUMERIC, Words
 from tests.llm.corpora import documents, prose, with_odd_rows
 
 # Made-up insults.
@@ -73,3 +75,42 @@ def test_without_examples_nothing_is_toxic(spark):
     assert chain.predict(pa.array(["grubnik"])).to_pylist() == [{"shouting": 0.5, "insult": 0.5}]
     assert without_toxic(documents(spark, [(1, "grubnik")]), chain).count() == 1
     assert score_toxicity(documents(spark, []), chain).collect() == []
+
+
+def test_scores_are_those_of_adding_up_the_weights_word_by_word(spark, chain):
+    def plain(text: str) -> list[float]:
+        each_word = Words.of(pa.array(text.split()), ALPHANUMERIC)
+        features, earlier = set(_features(each_word).features.tolist()), []
+        for model in chain.models:
+            weights = model.weights.tolist()
+            margin = sum(w for n, w in zip(model.features.tolist(), weights) if n in features)
+            margin += sum(p * w for p, w in zip([*earlier, 1], weights[len(model.features) :]))
+            earlier.append(1 / (1 + math.exp(-margin)))
+        return earlier
+
+    rows = [(number, example(number)[0]) for number in range(3000, 3100)]
+    scores = sorted(score_toxicity(documents(spark, rows), chain).collect())
+    for row, (_, text) in zip(scores, rows, strict=True):
+        assert [row.p_shouting, row.p_insult] == pytest.approx(plain(text))
+
+
+def test_a_model_takes_as_many_features_as_are_telling():
+    # Each of 6,000 features marks three rows. All rows have one of seven that tell nothing.
+    own, labels = np.arange(36_000) // 3, (np.arange(36_000) < 18_000).astype(float)
+    own[18_000:] = np.arange(18_000, 36_000)
+    features = np.column_stack([own, 50_000 + np.arange(36_000) % 7])
+    sets, nothing = FeatureSets(features.ravel(), 2 * np.arange(36_001)), np.zeros((36_000, 0))
+    model = fit_logistic(sets, nothing, labels)
+
+    assert model.features.tolist() == list(range(6000))
+    assert ((model.predict(sets, nothing) > 0.5) == labels).all()
+
+
+def test_a_text_without_words_is_clean_even_if_most_examples_are_toxic(spark):
+    rows = [(n, f"w{n}") for n in range(40)]
+    labels = spark.createDataFrame([(n, 0, int(n % 4 > 0)) for n, _ in rows], LABELS)
+    chain = fit_chain(documents(spark, rows), labels, ["shouting", "insult"])
+    table = documents(spark, list(enumerate([None, "", " ?! ", "unknown"])))
+
+    assert [row.toxic for row in sorted(score_toxicity(table, chain).collect())] == [0, 0, 0, 1]
+    assert sorted(row.doc_id for row in without_toxic(table, chain).collect()) == [0, 1, 2]
