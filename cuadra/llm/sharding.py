@@ -4,10 +4,14 @@ Records are ordered by a hash of their key, then by id. A size-weighted sample g
 many more ranges than there are shards. The ranges are measured exactly, the overfull ones are
 sampled and split again, and runs of neighbouring ranges become the shards. Only samples and one
 row per range are collected, and no task has to order more than a range.
+
+A heavy key fills several ranges, which go to one shard together. Such bundles are dealt first,
+wherever they fit, and the other ranges fill up around them.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate, count, groupby
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import count, groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -17,7 +21,7 @@ from cuadra.runtime.scratch import materialize
 
 Splitter = tuple[int, int]
 
-_LOWEST = -(1 << 63)
+_LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
 _SAMPLES_PER_RANGE = 8
 
 
@@ -33,12 +37,14 @@ def assign_shards(
 ) -> DataFrame:
     """The id and ``size`` of each record, what is to ``carry``, its ``shard`` and ``slot`` there.
 
-    A shard misses the mean size by at most two ranges and one record. Slots count from 0 without
-    gaps. Records with equal keys are neighbours, and are parted only if together they are about a
-    range or more. A null size counts as 0 and a null key is a key like any other. Rows without an
-    id are left out, and of rows that share one the largest stands, then the one that carries the
-    greater values. With very few records, some shards stay empty. A record is never cut, however
-    large. Other columns are ignored, and an empty table gives no rows.
+    Records with equal keys are neighbours, and lie in one shard unless together they are larger
+    than the mean shard. A shard misses that mean by at most two ranges and one record, as long as
+    there are light keys to fill up with. Slots count from 0 without gaps.
+
+    A null size counts as 0 and a null key is a key like any other. Rows without an id are left out,
+    and of rows that share one the largest stands, then the one that carries the greater values.
+    With very few records, some shards stay empty. A record is never cut, however large. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -50,7 +56,7 @@ def assign_shards(
     )
     measured = one_per_id(materialize(measured), "id", "size")
     splitters, ranges = _even_ranges(measured, shards * ranges_per_shard)
-    shard_of, first_slot = _deal(ranges, len(splitters), shards)
+    shard_of, first_slot = _deal(ranges, splitters, shards)
     place = F.row_number().over(Window.partitionBy("range").orderBy("hash", "id")) - 1
     return _with_range(measured, splitters).select(
         F.col("id").alias(id_column),
@@ -84,7 +90,10 @@ def _even_ranges(records: DataFrame, wanted: int) -> tuple[list[Splitter], list[
         sample = sorted(sample.select("range", "hash", "id", "size").collect())
         for number, rows in groupby(sample, lambda row: row.range):
             splitters += _quantiles(list(rows), splitters[number], target, unit)
-        splitters = sorted(set(splitters))
+        # A key that is cut has its ranges to itself.
+        cut = {key for key, first_id in splitters if first_id > _LOWEST}
+        around = {(min(key + step, _HIGHEST), _LOWEST) for key in cut for step in (0, 1)}
+        splitters = sorted({*splitters, *around})
 
 
 def _quantiles(sample: list[Row], lower: Splitter, target: float, unit: float) -> list[Splitter]:
@@ -98,17 +107,38 @@ def _quantiles(sample: list[Row], lower: Splitter, target: float, unit: float) -
     return splitters[1:]
 
 
-def _deal(ranges: list[Row], numbers: int, shards: int) -> tuple[list[int], list[int]]:
-    """Per range, the shard in which its middle lies, and the slot of its first record."""
-    shard_of, first_slot, taken = [0] * numbers, [0] * numbers, [0] * shards
-    total = max(sum(row.size for row in ranges), 1)
-    for row, end in zip(ranges, accumulate(row.size for row in ranges)):
-        shard = min((2 * end - row.size) * shards // (2 * total), shards - 1)
-        shard_of[row.range], first_slot[row.range] = shard, taken[shard]
-        taken[shard] += row.rows
+def _deal(ranges: list[Row], splitters: list[Splitter], shards: int) -> tuple[list[int], list[int]]:
+    """Per range, its shard and the slot of its first record."""
+    shard_of, first_slot, taken = [0] * len(splitters), [0] * len(splitters), [0] * shards
+    mean, bundles = max(_size(ranges), 1) / shards, []
+    for _, of_key in groupby(ranges, lambda row: splitters[row.range][0]):
+        own = list(of_key)
+        bundles += [own] if _size(own) <= mean else [[row] for row in own]
+    filled = 0
+    for bundle in _in_turn(bundles, mean):
+        shard = min(int((filled + _size(bundle) / 2) / mean), shards - 1)
+        filled += _size(bundle)
+        for row in bundle:
+            shard_of[row.range], first_slot[row.range] = shard, taken[shard]
+            taken[shard] += row.rows
     return shard_of, first_slot
 
 
+def _in_turn(bundles: list[list[Row]], mean: float) -> Iterator[list[Row]]:
+    """Single ranges in order, and before them the largest other bundle that fits in the shard."""
+    singles = [bundle for bundle in reversed(bundles) if len(bundle) == 1]
+    waiting, filled = sorted((bundle for bundle in bundles if len(bundle) > 1), key=_size), 0
+    while singles or waiting:
+        fitting = bisect_right(waiting, mean - filled % mean, key=_size)
+        bundle = waiting.pop(fitting - 1) if fitting or not singles else singles.pop()
+        filled += _size(bundle)
+        yield bundle
+
+
+def _size(ranges: list[Row]) -> int:
+    return sum(row.size for row in ranges)
+
+
 def _with_range(records: DataFrame, splitters: list[Splitter]) -> DataFrame:
     """Add the number of the last splitter that is not above the record, by binary search."""
     hashes, ids = (_constant(values) for values in zip(*splitters))

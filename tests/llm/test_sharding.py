@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,11 +31,33 @@ def test_shards_are_even_although_one_text_is_a_third_of_all(spark, large_tables
     sizes = [sum(row.size for row in own) for own in by_shard(assigned).values()]
     assert [row.doc_id for row in assigned] == list(range(12_000))
     assert sizes == pytest.approx([sum(sizes) / 10] * 10, rel=0.07)
-    assert sum(a.shard != b.shard for a, b in zip(assigned, assigned[4000:8000])) <= 1
+    assert all(a.shard == b.shard for a, b in zip(assigned, assigned[4000:8000]))
     again = sharded(documents(spark, rows[::-1], partitions=5), 10, ranges_per_shard=32)
     assert sorted(again.collect()) == assigned
 
 
+def test_no_group_that_fits_in_a_shard_is_parted(spark):
+    # A shard takes 1,000 of these records.
+    copies = [990, 900, 700, 600, 400, 200, 100, 70, 40]
+    keys = [key for key, times in enumerate(copies) for _ in range(times)] + [*range(10, 6010)]
+    random.Random(1).shuffle(keys)
+    rows = [(number, f"{key:8}") for number, key in enumerate(keys)]
+    assigned = sorted(sharded(documents(spark, rows), 10).collect())
+
+    assert len({(key, row.shard) for key, row in zip(keys, assigned)}) == len(set(keys))
+    assert [*map(len, by_shard(assigned).values())] == pytest.approx([1000] * 10, rel=0.04)
+
+
+def test_light_keys_are_dealt_as_cutting_their_sorted_list_would(spark):
+    table = documents(spark, [(n, f"{n // 2} " * (n // 2 % 9 + 1)) for n in range(6000)])
+    in_order = sorted(table.select(F.xxhash64("text"), "doc_id", F.length("text")).collect())
+    ends = list(accumulate(size for _, _, size in in_order))
+    assigned = sorted(sharded(table, 8).collect(), key=lambda row: (row.shard, row.slot))
+
+    assert [row.doc_id for row in assigned] == [row.doc_id for row in in_order]
+    assert all(abs(8 * end / ends[-1] - row.shard - 0.5) < 0.53 for row, end in zip(assigned, ends))
+
+
 def test_odd_rows_get_one_slot_each_and_are_written_by_shard(spark, tmp_path):
     rows = with_odd_rows([])
     assigned = sharded(documents(spark, rows), 40, carry=[F.col("text")])
