@@ -32,7 +32,8 @@ class Automaton:
 
         The input is cut into lanes that advance together, each at first from the start state. A
         lane is then run again from the state in which its predecessor ended, until it meets its
-        earlier run, which usually takes a few bytes.
+        earlier run, which usually takes a few bytes. Where it never does, as in a long run of
+        blanks, the lanes after it are mended byte by byte.
         """
         lanes = len(data) // _LANE_BYTES + 1
         padded = data.ljust(lanes * _LANE_BYTES, bytes([SEPARATOR])).translate(self.classes)
@@ -42,16 +43,16 @@ class Automaton:
         states, state = np.empty(steps.shape, np.int32), np.full(lanes, self.start * width)
         for step, read in enumerate(steps):
             states[step] = state = table.take(state + read)
-        lane = np.arange(lanes)
-        while len(lane := lane[lane < lanes - 1] + 1):
-            state = states[-1, lane - 1]
-            for step, read in enumerate(steps):
-                state = table.take(state + read[lane])
-                differs = state != states[step, lane]
-                lane, state = lane[differs], state[differs]
-                if not len(lane):
-                    break
-                states[step, lane] = state
+        lane, state = np.arange(1, lanes), states[-1, :-1]
+        for step, read in enumerate(steps):
+            state = table.take(state + read[lane])
+            differs = state != states[step, lane]
+            lane, state = lane[differs], state[differs]
+            if not len(lane):
+                break
+            states[step, lane] = state
+        if len(lane):
+            _mend_after(lane, states, steps, table.tolist())
         # States are numbered by what they accept, so those that accept nothing come first.
         found = np.flatnonzero(states >= np.count_nonzero(self.accepts == 0) * width)
         positions = found % lanes * _LANE_BYTES + found // lanes
@@ -79,6 +80,17 @@ def start_finder(patterns: Sequence[str]) -> Automaton:
     return _minimised(_Network(patterns, backwards=True).determinised(restart=True))
 
 
+def _mend_after(changed: np.ndarray, states: np.ndarray, steps: np.ndarray, table: list) -> None:
+    """Run each lane that follows one whose last state has changed, once and in order."""
+    is_stale = np.zeros(states.shape[1] + 1, bool)
+    is_stale[changed + 1] = True
+    for lane in range(changed[0] + 1, states.shape[1]):
+        if is_stale[lane]:
+            state, last = states.item(-1, lane - 1), states.item(-1, lane)
+            states[:, lane] = [state := table[state + read] for read in steps[:, lane].tolist()]
+            is_stale[lane + 1] |= state != last
+
+
 class _Network:
     """Thompson's nondeterministic automaton for all patterns, which share state 0."""
 

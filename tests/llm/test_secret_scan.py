@@ -1,4 +1,5 @@
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -58,6 +59,16 @@ def test_the_automaton_agrees_on_arbitrary_texts():
     agree()
 
 
+def test_a_megabyte_of_blanks_is_scanned_in_linear_time():
+    scanner, blanks = Scanner(RULES), " " * 1_000_000
+    texts = [f"{blanks}a", f"token{blanks}={'x' * 12}"]
+    began = time.process_time()
+    found = scanner.spans(pa.array(texts)).to_pylist()
+
+    assert time.process_time() - began < 4
+    assert found == [[], [{"kind": "assign", "start": 0, "end": len(texts[1])}]]
+
+
 def test_equal_languages_get_the_same_minimal_automaton():
     # The textbook's four states, and the one that accepts nothing any more.
     assert len(anchored(["(a|b)*abb"]).accepts) == len(anchored(["(a*b*)*ab{2}"]).accepts) == 5
