@@ -1,6 +1,6 @@
 import random
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pytest
@@ -61,6 +61,27 @@ def test_a_class_fills_its_sequences_with_a_fixed_count(spark, path):
     assert sorted(lengths) == [[17, 17, 17]] * 3 + [[25, 25]] * 4
 
 
+def test_one_worker_places_documents_like_the_textbook_algorithm(spark, path):
+    lengths = random.Random(8).choices([*range(1, 61), *range(1, 16)], k=400)
+    closed, waiting = [], defaultdict(list)
+    for doc_id, length in enumerate(lengths):
+        kind = next((k for k in range(1, 5) if length > 60 / (k + 1)), "small")
+        if kind == "small" and sum(lengths[n] for n in waiting[kind]) + length > 60:
+            closed.append(waiting.pop(kind))
+        waiting[kind].append(doc_id)
+        if len(waiting[kind]) == kind:
+            closed.append(waiting.pop(kind))
+
+    table = documents(spark, [(n, " a" * (length - 1)) for n, length in enumerate(lengths)], 1)
+    rule = HarmonicClasses(capacity=60, classes=5, max_slack=1)
+    pieces = pack_documents(table.sortWithinPartitions("doc_id"), path, end_id=1, rule=rule)
+    sequences = grouped(pieces.collect(), "sequence_id", "offset")
+    placed = [[piece.doc_id for piece in sequences[number]] for number in sorted(sequences)]
+    assert placed[: len(closed)] == closed
+    assert sorted(chain(*placed[len(closed) :])) == sorted(chain(*waiting.values()))
+    assert len(placed) <= len(closed) + len(waiting)
+
+
 @pytest.mark.parametrize(
     ("tokens", "lengths"),
     [(2048, [2048]), (2049, [2048, 1]), (1900, [1900]), (1500, [1024, 476]), (100, [100])],
