@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.llm.batches import as_binaries, as_lists, map_slices, run_sums
-from cuadra.llm.corpus import texts_by_id, with_ids
+from cuadra.llm.corpus import id_and_text, one_per_id, texts_by_id, with_ids
 from cuadra.llm.minhash import MinHash
 from cuadra.llm.words import mix
 from cuadra.operators.components import connected_components
@@ -32,14 +32,15 @@ from cuadra.runtime.scratch import materialize, materialize_counting
 _UNITS_PER_DOCUMENT = 2000
 # Sending a text to so many blocks costs about as much as counting its private shingles.
 _CHEAP_BLOCKS = 4
+_FIRST_BLOCK, _LATER_BLOCK = 64, 384
 
 
 def near_duplicate_groups(
     documents: DataFrame,
     rule: MinHash = MinHash(),
     *,
-    first_block: int = 64,
-    later_block: int = 384,
+    first_block: int = _FIRST_BLOCK,
+    later_block: int = _LATER_BLOCK,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
@@ -50,7 +51,17 @@ def near_duplicate_groups(
     bound the work of a task and do not change the result. Texts of any length are read whole, other
     columns are ignored, and an empty table gives no rows.
     """
-    texts = texts_by_id(documents)
+    return _groups(texts_by_id(documents), rule, first_block, later_block)
+
+
+def without_near_duplicates(documents: DataFrame, rule: MinHash = MinHash()) -> DataFrame:
+    """The documents that :func:`near_duplicate_groups` keeps, with all their columns."""
+    documents = one_per_id(documents)
+    groups = _groups(id_and_text(documents), rule, _FIRST_BLOCK, _LATER_BLOCK)
+    return with_ids(documents, groups.where("NOT kept").select("doc_id"), "left_anti")
+
+
+def _groups(texts: DataFrame, rule: MinHash, first_block: int, later_block: int) -> DataFrame:
     schema = "doc_id long, n_shingles long, digest binary, signature array<long>"
     sketches = materialize(map_slices(texts, lambda rows: _sketch(rows, rule), schema))
     worded = sketches.where(F.col("n_shingles") > 0)
