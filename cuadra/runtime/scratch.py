@@ -1,7 +1,8 @@
 """Scratch tables in the cluster's shared folder, where they outlive any executor."""
 
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cuadra.runtime.files import SharedPath
 
-_handed_out: set[str] = set()
+# Each folder that this process has made, with the thread that asked for it.
+_handed_out: dict[str, int] = {}
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -24,7 +26,7 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = spark.conf.get("spark.sql.warehouse.dir")
     folder = f"{root.rstrip('/')}/cuadra-{context.applicationId}/{uuid.uuid4().hex}"
-    _handed_out.add(folder)
+    _handed_out[folder] = threading.get_ident()
     return folder
 
 
@@ -38,7 +40,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        for folder in _handed_out - earlier:
+        for folder in set(_handed_out) - earlier:
             _remove(spark, folder)
 
 
@@ -60,6 +62,22 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     return stored, observation.get["rows"]
 
 
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply one stage after the other, each to the stored result of the one before.
+
+    Once a result is stored, the scratch tables that led to it are removed, so a long job holds no
+    more than one stage's. A stage must therefore keep none of them for later.
+    """
+    spark, earlier, thread = rows.sparkSession, set(_handed_out), threading.get_ident()
+    for stage in stages:
+        result = stage(rows)
+        used = [name for name in set(_handed_out) - earlier if _handed_out.get(name) == thread]
+        rows = materialize(result)
+        for folder in used:
+            _remove(spark, folder)
+    return rows
+
+
 @contextmanager
 def temporary_table(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """``rows`` as a scratch table read by ``spark``, which is removed when the block ends."""
@@ -72,5 +90,5 @@ def temporary_table(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]
 
 
 def _remove(spark: SparkSession, folder: str) -> None:
-    _handed_out.remove(folder)
+    del _handed_out[folder]
     SharedPath(spark, folder).remove()
