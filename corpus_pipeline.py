@@ -1,46 +1,61 @@
 """From raw documents to packed training sequences.
 
-Each stage takes all that the one before it kept. The filtering stages return the columns that they
-are given, extra ones included. A null or empty text is clean and passes every filter, and an empty
-table stays empty. From the second stage on there is one row per ``doc_id``: rows without one go,
-and of rows that share one the greatest text stays.
+Each stage takes all that the one before it kept, and reads every text whole, however long. The
+filtering stages return the columns that they are given, extra ones included, and an empty table
+stays empty. From the second stage on there is one row per ``doc_id``: rows without one go, and of
+rows that share one the greatest text stays.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cuadra.llm.corpus import one_per_id, read_table, with_ids
-from cuadra.llm.decontamination import benchmark_overlap
-from cuadra.llm.near_duplicates import near_duplicate_groups
+from cuadra.llm.corpus import read_table
+from cuadra.llm.decontamination import without_contaminated
+from cuadra.llm.near_duplicates import without_near_duplicates
 from cuadra.llm.queries import labelled_chain, training_pieces
 from cuadra.llm.secret_scan import mask_secrets
 from cuadra.llm.toxicity import without_toxic
-from cuadra.runtime.scratch import materialize
+from cuadra.runtime.scratch import in_stages
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain, fitted on the folder's labelled documents, finds toxic."""
+    """Drop what a classifier chain, fitted on the folder's labelled documents, finds toxic.
+
+    A null or empty text stays. An insult weighs as much in a very long text as in a short one.
+    """
     return without_toxic(docs, labelled_chain(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near copies."""
-    copies = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return with_ids(one_per_id(docs), copies, "left_anti")
+    """Keep the document with the lowest id of each group of near copies.
+
+    Null and empty texts are copies of nothing and all stay. Very long texts are compared whole.
+    """
+    return without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a window of words with an item of the folder's benchmark."""
-    overlap = benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
-    return with_ids(one_per_id(docs), overlap.where("n_hit > 0").select("doc_id"), "left_anti")
+    """Drop the documents that share a window of words with an item of the folder's benchmark.
+
+    A null or empty text stays. One window drops a text, even at the end of a very long one.
+    """
+    return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and its ``n_chars`` brought up to date."""
+    """Keep every document, with its secrets masked and its ``n_chars`` brought up to date.
+
+    A null or empty text stays as it is, and a very long one is masked to its end.
+    """
     return mask_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids and its place in a training sequence."""
+    """One row per piece of a document: its token ids and its place in a training sequence.
+
+    A null or empty text is the end id alone, and a very long one fills as many pieces as it needs.
+    """
     return training_pieces(docs)
 
 
@@ -54,8 +69,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``; each reads its predecessor's Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for place, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, materialize(docs) if place else docs, sf_dir)
-    return docs
+    """Apply the stages to the folder's ``documents``; each reads its predecessor's Parquet.
+
+    That copy of the corpus is removed as soon as the next one is written.
+    """
+    stages = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return in_stages(read_table(spark, sf_dir, "documents"), stages)
