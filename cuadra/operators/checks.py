@@ -136,12 +136,16 @@ def faulty_keys(rows: DataFrame, key: PrimaryKey) -> DataFrame:
 
 
 def repeated_values(rows: DataFrame, unique: Unique) -> DataFrame:
-    """Each ``repeated_value`` of a column, as text, with its ``row_count``. Nulls never clash."""
-    values = rows.where(unique.among).select(F.col(unique.column).alias("repeated_value"))
+    """Each ``repeated_value`` of a key with its ``row_count``. Nulls never clash.
+
+    The value is text, with commas between the parts of a composite key.
+    """
+    parts = (F.col(name).cast("string") for name in unique.names)
     return (
-        _rows_per_value(values)
-        .where(F.col("repeated_value").isNotNull() & (F.col("row_count") > 1))
-        .withColumn("repeated_value", F.col("repeated_value").cast("string"))
+        _rows_per_value(rows.where(unique.among).select(*unique.names))
+        .dropna()
+        .where(F.col("row_count") > 1)
+        .select(F.concat_ws(",", *parts).alias("repeated_value"), "row_count")
     )
 
 

@@ -7,6 +7,8 @@ from typing import Any, ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadra.functions.columns import any_of
+
 Tables = Callable[[str], DataFrame]
 """Finds a table by its name."""
 
@@ -92,12 +94,27 @@ class PrimaryKey:
 
 @dataclass(frozen=True)
 class Unique:
-    """No two of the rows that meet the SQL condition ``among`` share a value. Null passes."""
+    """No two of the rows that meet the SQL condition ``among`` agree in all of the ``columns``.
 
-    column: str
+    A row with a null in any of them passes.
+    """
+
+    columns: str | Sequence[str]
     among: str = "true"
     kind: ClassVar[str] = "UNIQUE"
 
+    @property
+    def names(self) -> Sequence[str]:
+        return [self.columns] if isinstance(self.columns, str) else self.columns
+
+    @property
+    def column(self) -> str:
+        return ",".join(self.names)
+
+    def applies(self) -> Column:
+        """Whether the row can clash with another."""
+        return F.expr(self.among) & ~any_of(map(F.isnull, self.names))
+
 
 RowRule = Required | Check | Limit
 """A constraint that each row meets or breaks on its own."""

@@ -5,12 +5,21 @@ from dataclasses import dataclass
 from itertools import chain
 from operator import call
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cuadra.operators.checks import REASONS, Screened, reject_repeats, screen
-from cuadra.operators.constraints import Tables
+from cuadra.functions.columns import first_match
+from cuadra.operators.checks import (
+    DUPLICATE,
+    REASONS,
+    Screened,
+    reject_repeats,
+    repeated_values,
+    screen,
+)
+from cuadra.operators.constraints import Tables, Unique
 from cuadra.operators.totals import Figures, count_each
+from cuadra.operators.uniqueness import CLASH_COLUMNS, reject_clashes
 from cuadra.runtime.session import side_by_side
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.literal import literal_table
@@ -24,10 +33,10 @@ _SUMMARY_COLUMNS = "table_name string, rows_in bigint, loaded bigint, rejected b
 class TableLoad:
     """A target table, the rows offered to it and the constraints they must meet.
 
-    Of otherwise sound rows that share a value of ``unique``, the one that is lowest in the first
-    column is loaded. ``complete`` may fill generated columns once it is known, from ``reasons``,
-    which rows pass. If the candidates took a shuffle to find, ``raw`` holds the rows before it; hot
-    keys are then looked for there.
+    ``unique`` names one column or gives any number of keys. Under them, otherwise sound rows fare
+    as if they were inserted one by one in the order of their first column. ``complete`` may fill
+    generated columns once it is known, from ``reasons``, which rows pass. If the candidates took a
+    shuffle to find, ``raw`` holds the rows before it; hot keys are then looked for there.
     """
 
     name: str
@@ -35,12 +44,13 @@ class TableLoad:
     constraints: Screened
     complete: Callable[[DataFrame], DataFrame] = lambda screened: screened
     raw: DataFrame | None = None
-    unique: str | None = None
+    unique: str | Sequence[Unique] = ()
 
     def screened(self, parents: Tables) -> DataFrame:
         """The candidates with their ``reasons``."""
         rows = screen(self.candidates, self.constraints, parents, self.raw)
-        return reject_repeats(rows, self.unique, rows.columns[0]) if self.unique else rows
+        reject = reject_repeats if isinstance(self.unique, str) else reject_clashes
+        return reject(rows, self.unique, rows.columns[0]) if self.unique else rows
 
 
 def load_tables(
@@ -51,13 +61,16 @@ def load_tables(
     The tables of a stage load side by side. A foreign key to a table of an earlier stage sees only
     its accepted rows, so a rejected parent rejects its children; any other parent is one of
     ``parents`` or an extract. Meanwhile the candidates are counted on their own, and nothing is
-    published unless the written files hold just as many rows.
+    published unless the written files hold just as many rows and repeat no unique value.
     """
     with target.release() as release:
 
         def load(table: TableLoad) -> tuple[str, DataFrame]:
             rows = table.complete(table.screened(_finder(source, parents)))
-            accepted, _ = release.split(rows, REASONS, table.name, f"{table.name}_rejected")
+            names = table.name, f"{table.name}_rejected"
+            accepted, _ = release.split(rows, REASONS, *names, evidence=CLASH_COLUMNS)
+            if table.unique:
+                _verify_keys(release, table, accepted)
             return table.name, accepted
 
         def load_stages() -> None:
@@ -97,6 +110,19 @@ def loaded_and_rejected(stored: Snapshot, tables: Iterable[str]) -> DataFrame:
     return rows.withColumn("loaded", F.isnull(REASONS))
 
 
+def load_status() -> Column:
+    """LOADED, DUPLICATE or INVALID, for a row of :func:`loaded_and_rejected`."""
+    statuses = [(F.col("loaded"), "LOADED"), (F.col(REASONS) == DUPLICATE, DUPLICATE)]
+    return first_match(statuses, "INVALID")
+
+
+def _verify_keys(release: Release, table: TableLoad, written: DataFrame) -> None:
+    keys = [Unique(table.unique)] if isinstance(table.unique, str) else table.unique
+    repeats = count_each(**{key.column: repeated_values(written, key) for key in keys}).first()
+    if any(repeats):
+        raise PublishRefused(release, f"Unique values repeat in {table.name}", **repeats.asDict())
+
+
 def _finder(source: Extracts, parents: dict[str, DataFrame]) -> Tables:
     return lambda name: parents[name] if name in parents else source.table(name)
 

@@ -6,13 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.functions.columns import first_match
-from cuadra.operators.checks import DUPLICATE, REASONS
 from cuadra.operators.constraints import ForeignKey, required
 from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.quality import rules
-from cuadra.plans.quality.loading import TableLoad, load_tables, loaded_and_rejected
+from cuadra.plans.quality.loading import TableLoad, load_status, load_tables, loaded_and_rejected
 from cuadra.plans.retail.load import key_accepted_sales
 from cuadra.plans.retail.revisions import valid_sales
 from cuadra.plans.trial import trial_run
@@ -51,11 +49,10 @@ def load_intake(source: Extracts, target: Store, *, as_of: date) -> Figures:
 def shop_intake(spark: SparkSession, data_dir: str, *, as_of: date = PROCESS_DATE) -> DataFrame:
     """Whether each supplier, brand, employee and sale is LOADED, INVALID or a DUPLICATE."""
     stored = trial_run(load_intake, spark, data_dir, as_of=as_of)
-    statuses = [(F.col("loaded"), "LOADED"), (F.col(REASONS) == DUPLICATE, DUPLICATE)]
     return loaded_and_rejected(stored, ["proveedor", "marca", "empleado", "venta"]).select(
         "table_name",
         F.coalesce("nro_cliente", "codigo", "folio", "id_emp").alias("row_key"),
-        first_match(statuses, "INVALID").alias("status"),
+        load_status().alias("status"),
         "duplicate_of",
         "activo",
         "fecha_venta",

@@ -144,17 +144,20 @@ class Release(Snapshot):
         quarantine: str,
         *,
         append: bool = False,
+        evidence: Collection[str] = (),
         **totals: ColumnOrName,
     ) -> tuple[DataFrame, DataFrame]:
         """Write two tables in one pass: rows with a null ``fault`` column, and the others.
 
-        Only the quarantine keeps that column, and only clean rows count in the totals. Returns both
-        parts as written.
+        Only the quarantine keeps that column and those of the ``evidence``, and only clean rows
+        count in the totals. Returns both parts as written.
         """
         folder, is_clean = f"{self.path}/{self._run}/{clean}", F.col(fault).isNull()
         clean_totals = {name: F.when(is_clean, as_column(value)) for name, value in totals.items()}
         rows, observation = observe_totals(rows, faulty=(~is_clean).cast("int"), **clean_totals)
-        rows.withColumn("accepted", is_clean).write.partitionBy("accepted").parquet(folder)
+        if_faulty = {n: F.when(~is_clean, F.col(n)) for n in evidence if n in rows.columns}
+        marked = rows.withColumns(if_faulty | {"accepted": is_clean})
+        marked.write.partitionBy("accepted").parquet(folder)
         for outcome in ("true", "false"):
             SharedPath(self._spark, f"{folder}/accepted={outcome}").make_folder()
         figures = dict(observation.get)
@@ -162,7 +165,7 @@ class Release(Snapshot):
         self.figures[clean] = {**figures, "row_count": figures["row_count"] - faulty}
         self.figures[quarantine] = {"row_count": faulty}
         return (
-            self._enter(clean, f"{clean}/accepted=true", rows.drop(fault).schema, append),
+            self._enter(clean, f"{clean}/accepted=true", rows.drop(fault, *evidence).schema, append),
             self._enter(quarantine, f"{clean}/accepted=false", rows.schema, append),
         )
 
