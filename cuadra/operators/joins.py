@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.columns import ColumnOrName, as_column, decode
 from cuadra.functions.money import Amount, zero_if_null
+from cuadra.operators.intervals import TARIFF_BYTES, Tariff
 from cuadra.operators.skew import lookup, narrowed
 
 FOUND, NOT_FOUND, AMBIGUOUS = "FOUND", "NOT_FOUND", "AMBIGUOUS"
@@ -46,31 +47,31 @@ def join_child_totals(
 
 
 def join_bracket(
-    facts: DataFrame, brackets: DataFrame, amount: str, fallback_low: Amount
+    facts: DataFrame,
+    brackets: DataFrame,
+    amount: str,
+    fallback_low: Amount,
+    *,
+    broadcast_limit: int = TARIFF_BYTES,
 ) -> DataFrame:
     """Add the ``rate`` of the bracket that holds the amount, from ``low`` to ``high`` inclusive.
 
     An amount in no bracket falls back to the one that starts at ``fallback_low``. The column
     ``brackets_applying`` says how many brackets apply; ``rate`` is null unless it is 1.
 
-    A tariff does not grow with the facts, so it reaches every task as one list. The facts are
-    neither shuffled nor multiplied, not even by overlapping brackets.
+    The facts are never multiplied, not even by overlapping brackets, and a tariff may have any
+    size: see :class:`Tariff`.
     """
-    tariff = brackets.agg(F.collect_list(F.struct("low", "high", "rate"))).scalar()
-    holding = F.filter("_tariff", lambda b: F.col(amount).between(b["low"], b["high"]))
-    fallback = F.filter("_tariff", lambda b: b["low"] == fallback_low)
-    applying = F.col("_applying")
+    count = F.count("*").cast("int")
+    sole = F.struct(count.alias("brackets"), F.when(count == 1, F.max("rate")).alias("rate"))
+    fallback = brackets.where(F.col("low") == fallback_low).agg(sole).scalar()
+    own = F.struct("_interval.brackets", "_interval.rate")
     return (
-        facts.withColumn("_tariff", tariff)
-        .withColumn("_applying", holding)
-        .withColumn("_applying", F.when(F.size(applying) > 0, applying).otherwise(fallback))
-        .withColumns(
-            {
-                "brackets_applying": F.size(applying),
-                "rate": F.when(F.size(applying) == 1, F.get(applying, 0)["rate"]),
-            }
-        )
-        .drop("_tariff", "_applying")
+        Tariff(brackets, broadcast_limit)
+        .locate(facts, amount, "_interval")
+        .withColumn("_applying", F.when(own.brackets > 0, own).otherwise(fallback))
+        .select(*facts.columns, "_applying.*")
+        .toDF(*facts.columns, "brackets_applying", "rate")
     )
 
 

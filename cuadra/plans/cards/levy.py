@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.functions.columns import decode
 from cuadra.functions.dates import in_year, month_of
-from cuadra.functions.money import percent_of, total, whole
-from cuadra.operators.joins import join_bracket
+from cuadra.functions.money import percent_of, total, whole, zero_if_null
+from cuadra.operators.intervals import Tariff
+from cuadra.operators.joins import join_bracket, join_child_totals
 from cuadra.operators.totals import Figures
 from cuadra.plans import PROCESS_DATE
 from cuadra.plans.cards.transactions import (
@@ -42,10 +44,7 @@ def cash_advances(transactions: DataFrame, catalog: Catalog) -> DataFrame:
 
 def with_levy(advances: DataFrame, catalog: Catalog) -> DataFrame:
     """Add ``rate`` and ``levy``, in whole pesos; both are null unless one bracket applies."""
-    brackets = catalog.entries("tramo_aporte").selectExpr(
-        "desde AS low", "hasta AS high", "porcentaje AS rate"
-    )
-    rated = join_bracket(advances, brackets, LEVIED_AMOUNT, FALLBACK_BRACKET_START)
+    rated = join_bracket(advances, _brackets(catalog), LEVIED_AMOUNT, FALLBACK_BRACKET_START)
     return rated.withColumn("levy", whole(percent_of(LEVIED_AMOUNT, F.col("rate"))))
 
 
@@ -125,6 +124,32 @@ def levy_by_rate(spark: SparkSession, data_dir: str, *, year: int = PROCESS_DATE
     )
 
 
+def levy_tariff_review(
+    spark: SparkSession, data_dir: str, *, year: int = PROCESS_DATE.year
+) -> DataFrame:
+    """The levy tariff as disjoint intervals, in order, with the year's advances in each.
+
+    Advances in a GAP pay the fallback rate, and those in an OVERLAP stop the levy's release.
+    """
+    source = Extracts(spark, data_dir)
+    tariff = Tariff(_brackets(source.catalog))
+    advances = _advances_of_year(source, year).where(F.col(LEVIED_AMOUNT).isNotNull())
+    located = tariff.locate(advances.dropDuplicates(TRANSACTION_KEY), LEVIED_AMOUNT, "found")
+    status = decode("brackets", {0: "GAP", 1: "COVERED"}, "OVERLAP")
+    return join_child_totals(
+        tariff.intervals().withColumn("status", status),
+        located.withColumn("interval_no", zero_if_null("found.interval_no")),
+        "interval_no",
+        advances=F.count("*"),
+        total_amount=F.sum(LEVIED_AMOUNT),
+    ).orderBy("interval_no")
+
+
+def _brackets(catalog: Catalog) -> DataFrame:
+    entries = catalog.entries("tramo_aporte")
+    return entries.selectExpr("desde AS low", "hasta AS high", "porcentaje AS rate")
+
+
 def _advances_of_year(source: Extracts, year: int) -> DataFrame:
     of_year = source.table("transaccion_tarjeta").where(in_year("fecha_transaccion", year))
     return cash_advances(of_year, source.catalog)
