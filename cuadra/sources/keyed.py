@@ -1,39 +1,90 @@
-"""Tables kept in ranges of their key, so that an upsert costs what its batch touches."""
+"""Tables kept in ranges of their key, so that an upsert costs what its batch touches.
 
-from pyspark.sql import DataFrame
+A range reaches from the lowest to the highest key that it holds, and is split evenly when it holds
+too many. Keys outside all ranges start ranges of their own. So a batch of ever higher keys rewrites
+nothing, however large it is, and scattered keys make no more folders than dense ones.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadra.functions.arrays import leading_count, long_array
 from cuadra.operators.changes import replace_by_key
+from cuadra.operators.ordered import number_rows
 from cuadra.sources.store import Release, parts_of
 
-KEYS_PER_RANGE = 10_000
-# Ranges share folders in turn, so even scattered keys make no more than so many.
-MAX_PARTS = 4096
+KEYS_PER_RANGE = 1_000_000
+
+Ranges = list[Sequence[int]]
+"""The lowest and the highest key of each range, in order."""
 
 
 class KeyedTable:
-    """A table of a release with one row per integer ``key``.
+    """A table of a release with one row per integer ``key``, and a part for each range of keys.
 
-    ``keys_per_range`` is fixed by the first release that writes the table. About the number of keys
-    that a batch adds serves best.
+    A range that is written holds at most ``keys_per_range`` rows.
     """
 
     def __init__(self, release: Release, name: str, key: str, keys_per_range: int) -> None:
         self._release, self._name, self._key = release, name, key
-        width = release.marks.setdefault(f"{name} keys per range", keys_per_range)
-        self._part = F.pmod(F.expr(f"{key} div {width}"), F.lit(MAX_PARTS)).cast("string")
+        self._keys_per_range, self._mark = keys_per_range, f"{name} key ranges"
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the ranges that ``rows`` touch; before the first write, none."""
-        if self._name not in self._release.tables:
-            return rows.limit(0)
-        return self._release.read_parts(self._name, parts_of(rows, self._part), like=rows)
+        if self._mark not in self._release.marks:
+            return self._release.read_or_empty(self._name, like=rows)
+        parts = parts_of(rows, self._part(self._release.marks[self._mark]))
+        return self._release.read_parts(self._name, parts, like=rows)
 
     def upsert(self, fresh: DataFrame) -> None:
-        """Rewrite the ranges that have ``fresh`` rows. These are read several times."""
-        parts = parts_of(fresh, self._part)
-        if parts or self._name not in self._release.tables:
-            stored = self._release.read_parts(self._name, parts, like=fresh)
-            together = fresh.repartitionByRange(self._key)
-            merged = replace_by_key(stored, together, [self._key])
-            self._release.replace_parts(self._name, merged, self._part, parts)
+        """Rewrite the ranges that have ``fresh`` rows. These are read several times.
+
+        A table that was stored in another way is divided into ranges by its first upsert.
+        """
+        release, ranges = self._release, self._release.marks.get(self._mark, [])
+        touched = parts_of(fresh, self._part(ranges))
+        if not touched and self._name in release.tables:
+            return
+        if self._mark in release.marks:
+            stored = release.read_parts(self._name, touched, like=fresh)
+        else:
+            stored = release.read_or_empty(self._name, like=fresh)
+            release.tables.pop(self._name, None)
+        merged = replace_by_key(stored, fresh, [self._key])
+        kept = [(low, high) for low, high in ranges if str(low) not in touched]
+        written = self._divide(merged.select(self._key), kept)
+        part = self._part(written)
+        release.replace_parts(self._name, merged.repartition(part), part, touched)
+        release.marks[self._mark] = sorted(kept + written)
+
+    def _divide(self, keys: DataFrame, kept: Ranges) -> Ranges:
+        """Even ranges for the keys, none of which reaches across a kept one."""
+        stretches = self._measure(keys, _reached([low for low, _ in kept], self._key))
+        if any(count > self._keys_per_range for _, _, count in stretches):
+            firsts, before = [], 0
+            for _, _, count in stretches:
+                pieces = math.ceil(count / self._keys_per_range)
+                firsts += [before + count * piece // pieces for piece in range(pieces)]
+                before += count
+            numbered = number_rows(keys, [self._key], "_place")
+            stretches = self._measure(numbered, _reached(firsts, "_place"))
+        return [(low, high) for low, high, _ in stretches]
+
+    def _measure(self, keys: DataFrame, group: Column) -> list[tuple[int, int, int]]:
+        """The lowest key, highest key and rows of each group. There is at most one per range."""
+        extents = keys.groupBy(group).agg(F.min(self._key), F.max(self._key), F.count("*"))
+        return sorted(row[1:] for row in extents.collect())
+
+    def _part(self, ranges: Ranges) -> Column:
+        """The lowest key of the range that holds the row, as text; null if none does."""
+        lows, highs = [low for low, _ in ranges], [high for _, high in ranges]
+        number = _reached(lows, self._key) - 1
+        inside = F.col(self._key) <= F.get(long_array(highs), number)
+        return F.when(inside, F.get(long_array(lows), number).cast("string"))
+
+
+def _reached(borders: Sequence[int], column: str) -> Column:
+    return leading_count(long_array(borders), lambda border: border <= F.col(column))

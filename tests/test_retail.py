@@ -22,20 +22,20 @@ def test_a_merge_takes_newer_revisions_whole_and_can_be_repeated(extracts, targe
 
 def test_a_merge_rewrites_only_the_ranges_that_it_changes(extracts, target):
     def merged(*rows):
-        revisions.upsert_sales(extracts(venta=list(rows)), target, keys_per_range=10)
+        revisions.upsert_sales(extracts(venta=list(rows)), target, keys_per_range=2)
         return set(target.read("sales").inputFiles())
 
     first = merged(sale(1, 1, 10), sale(2, 1, 20), sale(15, 1, 30), sale(25, 1, 40))
     assert merged(sale(1, 1, 10), sale(15, 0, 99)) == first
     rewritten = first - merged(sale(2, 2, 21), sale(15, 1, 30))
-    assert {file.split("/")[-2] for file in rewritten} == {"table_part=0"}
+    assert {file.split("/")[-2] for file in rewritten} == {"table_part=1"}
     assert values_of(target.read("sales"), "total", by="folio") == [10, 21, 30, 40]
 
 
 def test_a_table_stored_in_one_folder_is_divided_by_its_next_merge(extracts, target):
     with target.release() as release:
         release.replace("sales", extracts(venta=[sale(1, 1, 10), sale(15, 1, 30)]).table("venta"))
-    revisions.upsert_sales(extracts(venta=[sale(1, 2, 11)]), target, keys_per_range=10)
+    revisions.upsert_sales(extracts(venta=[sale(1, 2, 11)]), target, keys_per_range=1)
     assert len(target.current().folders("sales")) == 2
     assert values_of(target.read("sales"), "total", by="folio") == [11, 30]
 

@@ -143,7 +143,7 @@ def test_a_request_rewrites_only_its_own_range_of_rewards(extracts, target):
     def followed(*requests):
         rows = records("id_solicitud nombre", *requests, tipo="PREMIO")
         deliver(source.folder, "solicitud_cliente", rows)
-        rewards.follow_reward_requests(source, target, keys_per_range=10)
+        rewards.follow_reward_requests(source, target, keys_per_range=1)
         return set(target.current().folders("rewards"))
 
     source = extracts(
@@ -152,7 +152,7 @@ def test_a_request_rewrites_only_its_own_range_of_rewards(extracts, target):
     )
     first = followed((1, "A   "), (2, "B   "))
     assert followed((3, "nobody")) == first
-    assert [folder[-2:] for folder in first - followed((4, "B   "))] == ["=1"]
+    assert [folder[-3:] for folder in first - followed((4, "B   "))] == ["=11"]
     assert rows_of(target.read("rewards"), "nro_cliente", "requests") == [(1, 1), (11, 2)]
 
 
