@@ -5,9 +5,10 @@ So the stream keeps a count of sales per month and amount, and a log of the revi
 counted. A batch appends to that log, and rewrites the counts and figures of the months it changes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.functions.columns import any_of
 from cuadra.functions.dates import month_of
 from cuadra.operators.rows import latest_per_key
 from cuadra.operators.skew import lookup
@@ -19,6 +20,7 @@ from cuadra.sources.store import Release, Store, parts_of
 from cuadra.streaming.runner import BATCH_BYTES, run_stream
 
 _REVISION = ("revision", "month", "total")
+_FOLIO_RANGES = 32
 
 
 def follow_sales(
@@ -62,14 +64,21 @@ def _add_batch(batch: DataFrame, release: Release) -> None:
 
 
 def _counted_so_far(log: DataFrame, batch: DataFrame) -> DataFrame:
-    """The revision that counts at present, for the folios of the batch.
+    """The revision that counts at present, for the folios of the batch."""
+    nearby = log.select("folio", *_REVISION).where(_near_folios(batch))
+    touched = lookup(nearby, batch.select("folio").distinct(), "folio", "left_semi")
+    return latest_per_key(touched, "folio", "revision")
+
 
-    Folios grow with time, so their range lets the scan skip most files of the log.
+def _near_folios(batch: DataFrame) -> Column:
+    """A few ranges that hold all folios of the batch, and leave out the wide gaps between them.
+
+    Folios grow with time, so the scan skips most files of the log even if an old sale is corrected.
     """
     lowest, highest = batch.agg(F.min("folio"), F.max("folio")).first()
-    nearby = log.select("folio", *_REVISION).where(F.col("folio").between(lowest, highest))
-    touched = lookup(nearby, batch.select("folio").distinct(), "folio", "left_semi")
-    return latest_per_key(touched, "folio", "revision")
+    width = 1 if lowest is None else (highest - lowest) // _FOLIO_RANGES + 1
+    ranges = batch.groupBy(F.expr(f"folio div {width}")).agg(F.min("folio"), F.max("folio"))
+    return any_of(F.col("folio").between(low, high) for _, low, high in ranges.collect())
 
 
 def _changes_in_amounts(newer: DataFrame) -> DataFrame:
