@@ -5,7 +5,7 @@ and ancestors are never listed pair by pair. Only rows that have children climb;
 are settled in a single step.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.functions.money import total, zero_if_null
@@ -31,6 +31,25 @@ def chains(rows: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
+def held_back(rows: DataFrame, key: str, parent: str, is_faulty: Column) -> DataFrame:
+    """The rows that cannot be inserted after their parents, with ``status`` and ``blocked_by``.
+
+    A chain is followed up to its first faulty row, which is FAULTY itself and blocks those
+    BELOW_FAULTY. Otherwise it is BROKEN at a row whose parent is missing, or a CYCLE, which no one
+    row blocks. A row that is its own parent needs no other.
+    """
+    onward = F.when(~is_faulty & (F.col(parent) != F.col(key)), F.col(parent))
+    links = materialize(rows.select(key, onward.alias(parent), is_faulty.alias("_faulty")))
+    faulty = links.where("_faulty").select(F.col(key).alias("top_id"), "_faulty")
+    of_faulty = F.when(F.col("depth") == 0, "FAULTY").otherwise("BELOW_FAULTY")
+    return (
+        lookup(materialize(chains(links, key, parent)), faulty, "top_id", "left")
+        .withColumn("status", F.when(F.col("_faulty"), of_faulty).otherwise(F.col("status")))
+        .where("status <> 'ROOTED'")
+        .select(key, "status", F.col("top_id").alias("blocked_by"))
+    )
+
+
 def subtree_totals(rows: DataFrame, key: str, parent: str, amount: str) -> DataFrame:
     """For each parent: its ``children``, ``descendants``, ``levels`` and ``amount_below``.
 
