@@ -16,6 +16,7 @@ from itertools import count, groupby
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from cuadra.functions.arrays import long_array
 from cuadra.llm.corpus import one_per_id, uniform
 from cuadra.runtime.scratch import materialize
 
@@ -62,8 +63,8 @@ def assign_shards(
         F.col("id").alias(id_column),
         "size",
         *(["carried.*"] if carry else []),
-        _constant(shard_of)[F.col("range")].cast("int").alias("shard"),
-        (_constant(first_slot)[F.col("range")] + place).alias("slot"),
+        long_array(shard_of)[F.col("range")].cast("int").alias("shard"),
+        (long_array(first_slot)[F.col("range")] + place).alias("slot"),
     )
 
 
@@ -141,8 +142,8 @@ def _size(ranges: list[Row]) -> int:
 
 def _with_range(records: DataFrame, splitters: list[Splitter]) -> DataFrame:
     """Add the number of the last splitter that is not above the record, by binary search."""
-    hashes, ids = (_constant(values) for values in zip(*splitters))
-    steps = _constant([1 << bit for bit in reversed(range(len(splitters).bit_length()))])
+    hashes, ids = (long_array(values) for values in zip(*splitters))
+    steps = long_array([1 << bit for bit in reversed(range(len(splitters).bit_length()))])
 
     def advance(low: Column, step: Column) -> Column:
         its_hash, its_id = F.get(hashes, low + step), F.get(ids, low + step)
@@ -150,8 +151,3 @@ def _with_range(records: DataFrame, splitters: list[Splitter]) -> DataFrame:
         return F.when((its_hash < F.col("hash")) | tie, low + step).otherwise(low)
 
     return records.withColumn("range", F.aggregate(steps, F.lit(0).cast("long"), advance))
-
-
-def _constant(numbers: Sequence[int]) -> Column:
-    """An array that enters the plan as one value, however long it is."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
