@@ -22,7 +22,13 @@ from cuadra.llm.token_counts import count_tokens
 from cuadra.llm.token_files import read_documents, write_token_files
 from cuadra.llm.tokenization import ID_TYPE, tokenizer_path
 from cuadra.llm.toxicity import ToxicityChain, fit_chain, score_toxicity
-from cuadra.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_content
+from cuadra.llm.url_filter import (
+    UrlRule,
+    fit_url_model,
+    judge_urls,
+    label_by_content,
+    validate_by_host,
+)
 from cuadra.runtime.scratch import scratch_folder
 
 URL_RULES = (
@@ -85,6 +91,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, URL_RULES, fit_url_model(label_by_content(pages, UNWANTED_TERMS)))
 
 
+def url_model_validation(spark: SparkSession, data_dir: str, *, folds: int = 3) -> DataFrame:
+    """Precision and recall of the trees of :func:`url_verdicts` on hosts they have not seen."""
+    labelled = label_by_content(read_table(spark, data_dir, "pages"), UNWANTED_TERMS)
+    return validate_by_host(labelled, folds=folds)
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest of the base kinds, and all spans."""
     return _span_digests(find_secrets(read_table(spark, data_dir, "documents")), BASE_SECRET_KINDS)
