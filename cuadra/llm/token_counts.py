@@ -30,6 +30,7 @@ from cuadra.llm.pieces import PieceModel
 from cuadra.llm.tokenization import read_vocabulary
 from cuadra.operators.skew import lookup
 from cuadra.runtime.scratch import materialize
+
 _MAX_COMMON_BYTES = 32
 
 
