@@ -3,7 +3,8 @@ WITH brackets AS (
 ), starts (starts_at, start_included) AS (
     SELECT desde, true FROM brackets UNION SELECT hasta, false FROM brackets UNION SELECT NULL, NULL
 ), intervals AS (
-    SELECT row_number() OVER (ORDER BY starts_at NULLS FIRST, start_included DESC) - 1 AS interval_no,
+    SELECT row_number() OVER (ORDER BY starts_at NULLS FIRST, start_included DESC) - 1
+               AS interval_no,
            starts_at, start_included, count(desde)::INTEGER AS brackets,
            CASE WHEN count(desde) = 1 THEN max(porcentaje) END AS rate
     FROM starts
@@ -20,7 +21,8 @@ WITH brackets AS (
             AND nombre IN ('Avance en Efectivo', 'Súper Avance en Efectivo'))
 ), located AS (
     SELECT amount, (
-        SELECT count(*) FROM starts WHERE starts_at < amount OR starts_at = amount AND start_included
+        SELECT count(*) FROM starts
+        WHERE starts_at < amount OR starts_at = amount AND start_included
     ) AS interval_no
     FROM advances
 )

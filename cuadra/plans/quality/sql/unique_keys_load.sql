@@ -20,7 +20,7 @@ WITH RECURSIVE candidates (table_name, row_key, sound, key_names, key_values) AS
         FROM candidates WHERE sound
     ) WHERE value IS NOT NULL
 ), steps AS (
-    -- Each step drops the rows that want a taken value, and loads those now first for all of theirs.
+    -- Each step drops the rows that want a taken value, and loads those now first for all theirs.
     SELECT table_name, row_key, place, value, false AS loaded FROM claims
     UNION ALL
     SELECT table_name, row_key, place, value,

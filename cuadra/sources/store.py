@@ -164,8 +164,9 @@ class Release(Snapshot):
         faulty = figures.pop("faulty")
         self.figures[clean] = {**figures, "row_count": figures["row_count"] - faulty}
         self.figures[quarantine] = {"row_count": faulty}
+        clean_schema = rows.drop(fault, *evidence).schema
         return (
-            self._enter(clean, f"{clean}/accepted=true", rows.drop(fault, *evidence).schema, append),
+            self._enter(clean, f"{clean}/accepted=true", clean_schema, append),
             self._enter(quarantine, f"{clean}/accepted=false", rows.schema, append),
         )
 

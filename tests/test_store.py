@@ -1,5 +1,6 @@
 """Publishing: together or not at all, repeatably, and without touching what was there."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,7 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cuadra import PublishRefused
-from cuadra.runtime.scratch import materialize, scratch_folder, scratch_scope, temporary_table
+from cuadra.runtime.scratch import (
+    in_stages,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    temporary_table,
+)
 from tests.building import rows_of, table
 
 
@@ -118,6 +125,21 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_stages_leave_only_their_last_result_and_the_tables_of_other_threads(spark):
+    def doubled(rows):
+        own.extend([rows, materialize(rows.selectExpr("id * 2 AS id"))])
+        with ThreadPoolExecutor() as pool:
+            others.append(pool.submit(materialize, spark.range(1)).result())
+        return own[-1]
+
+    def is_there(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    own, others = [], []
+    assert rows_of(in_stages(materialize(spark.range(2)), [doubled, doubled])) == [(0,), (4,)]
+    assert [*map(is_there, own + others)] == [True, False, False, False, True, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
