@@ -84,18 +84,20 @@ def label_by_content(pages: DataFrame, terms: Sequence[str], *, share: float = 0
 def fit_url_model(
     labelled: DataFrame, *, max_examples: int = 50_000, trees: int = 20, depth: int = 4
 ) -> UrlModel:
-    """Fit on at most ``max_examples`` rows of ``url`` and boolean ``blocked``.
+    """Fit on rows of ``url`` and boolean ``blocked``.
 
-    Rows with a null are ignored, and repeated rows count once. If the examples are all of one kind,
-    the model always says the same; without examples it allows.
+    The statistics cover all of them, and the trees learn from at most ``max_examples``. Rows with a
+    null are ignored, and repeated rows count once. If the rows are all of one kind, the model
+    always says the same; without any it allows.
     """
     known = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
     fold = F.pmod(F.xxhash64("url"), F.lit(_FOLDS)).cast("int")
-    examples = materialize(split_urls(bounded_sample(known, max_examples)).withColumn("fold", fold))
-    rate = examples.agg(F.avg("label")).first()[0] or 0.0
-    statistics = materialize(_statistics(examples))
+    known = materialize(known.distinct().withColumn("fold", fold))
+    rate = known.agg(F.avg("label")).first()[0] or 0.0
+    statistics = materialize(_statistics(split_urls(known)))
     if rate in (0, 1):
         return UrlModel("20D" if rate else "-20D", statistics, rate)
+    examples = materialize(split_urls(bounded_sample(known, max_examples)))
     table = _with_features(examples, statistics, rate).drop("url", "host", "path", "fold")
     table, names = materialize(table), table.drop("label").columns
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(table)
