@@ -1,4 +1,4 @@
-"""Shingle sets, their MinHash signatures, and the inverted join of one bounded tile of texts."""
+"""Shingle sets, their MinHash signatures, and the inverted join of bounded tiles of texts."""
 
 import math
 from collections.abc import Iterator
@@ -9,7 +9,17 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 
-from cuadra.llm.batches import bounds_of, list_values, owners, ranges, run_starts, run_sums
+from cuadra.llm.batches import (
+    as_binaries,
+    as_lists,
+    bounds_of,
+    list_values,
+    owners,
+    ranges,
+    run_starts,
+    run_sums,
+    text_bytes,
+)
 from cuadra.llm.words import NOT_BLANK, Words, mix
 
 _HASHES_AT_ONCE = 1 << 16
@@ -55,23 +65,48 @@ class MinHash:
             lowest[first : first + step, filled] = np.minimum.reduceat(hashed, bounds[filled], 1)
         return np.ascontiguousarray(mix(lowest.T + seeds)).view(np.int64)
 
-    def join_tile(self, tile: pa.Table) -> pa.Table:
-        """Edges ``(a, b)`` that span the links between the ``component`` values of a tile.
+    def abridged(self, signatures: np.ndarray) -> pa.BinaryArray:
+        """Two bytes of each coordinate. They collide wherever the keys do, and seldom elsewhere."""
+        bounds = self.coordinates * np.arange(len(signatures) + 1)
+        return as_binaries(signatures.astype(np.uint16).ravel(), bounds)
 
-        Each row that ``probes`` merges the posting lists of its ``prefix`` among the rows that are
-        ``posted``, and skips the entries that it is already connected with. For the others, the
-        longer lists are not merged: their collisions are counted on the signatures. Pairs that
-        reach the threshold are confirmed on their full sets, the likeliest first.
+    def collide(self, seats: pa.Table) -> pa.Table:
+        """The seats that reach the match threshold with another ``component`` in their ``tile``.
+
+        Each seat that ``probes`` merges the posting lists of its ``prefix`` among those that are
+        ``posted``, and skips the entries of its own component. For the others, the longer lists are
+        not merged: their collisions are counted on the ``abridged`` signatures. A seat is returned
+        with its ``place``, and a prober with those of its ``partners``, the likeliest first.
         """
-        shingles, bounds = self.sets(tile["text"].combine_chunks())
-        signatures = self.signatures(shingles, bounds)
-        before = tile["component"].to_numpy()
-        component = before.copy()
-        for probe, others in _prefix_partners(tile):
+        signatures, _ = text_bytes(seats["abridged"].combine_chunks())
+        signatures = signatures.view(np.uint16).reshape(len(seats), self.coordinates)
+        component, partners = seats["component"].to_numpy(), [np.zeros(0, np.int64)] * len(seats)
+        for probe, others in _prefix_partners(seats):
             others = others[component[others] != component[probe]]
-            collisions = np.count_nonzero(signatures[others] == signatures[probe], axis=1)
+            collisions = (signatures[others] == signatures[probe]).sum(axis=1)
             retained = np.count_nonzero(collisions >= self.min_collisions)
-            others, at_once = others[np.argsort(-collisions)[:retained]], 1
+            partners[probe] = others[np.argsort(-collisions)[:retained]]
+        places, bounds = np.concatenate(partners), bounds_of([*map(len, partners)])
+        return (
+            seats.select(["bundle", "doc_id", "component"])
+            .append_column("place", pa.array(np.arange(len(seats))))
+            .append_column("partners", as_lists(places.astype(np.int32), bounds))
+            .take(np.union1d(places, owners(bounds)))
+        )
+
+    def confirm(self, seats: pa.Table) -> pa.Table:
+        """Edges ``(a, b)`` that span the links among seats of :meth:`collide` with their ``text``.
+
+        Pairs are confirmed on their full sets, and skipped once they are connected.
+        """
+        seats = seats.sort_by("place")
+        shingles, bounds = self.sets(seats["text"].combine_chunks())
+        places, lists = list_values(seats["partners"])
+        partners, before = np.searchsorted(seats["place"], places), seats["component"].to_numpy()
+        component = before.copy()
+        for probe in np.flatnonzero(np.diff(lists)):
+            others = partners[lists[probe] : lists[probe + 1]]
+            others, at_once = others[component[others] != component[probe]], 1
             while len(others):
                 tried, others = others[:at_once], others[at_once:]
                 linked = tried[self._confirmed(shingles, bounds, probe, tried)]
@@ -95,15 +130,16 @@ class MinHash:
         return 100 * common >= self.percent * (len(own) + sizes - common)
 
 
-def _prefix_partners(tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """Each probing row with the posted rows that share a prefix key; no pair comes twice."""
-    keys, bounds = list_values(tile["prefix"])
-    posted, rows = tile["posted"].to_numpy(), owners(bounds)
+def _prefix_partners(seats: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each prober with the posted seats of its tile that share a prefix key; no pair twice."""
+    keys, bounds = list_values(seats["prefix"])
+    posted, rows = seats["posted"].to_numpy(), owners(bounds)
+    keys = keys ^ seats["tile"].to_numpy()[rows]
     entries = np.flatnonzero(posted[rows])
     entries = entries[np.argsort(keys[entries])]
     starts, ends = (np.searchsorted(keys[entries], keys, side) for side in ("left", "right"))
     lists = rows[entries]
-    for probe in np.flatnonzero(tile["probes"].to_numpy()):
-        own, met = slice(bounds[probe], bounds[probe + 1]), np.zeros(len(tile), bool)
+    for probe in np.flatnonzero(seats["probes"].to_numpy()):
+        own, met = slice(bounds[probe], bounds[probe + 1]), np.zeros(len(seats), bool)
         met[lists[ranges(starts[own], ends[own] - starts[own])]] = True
         yield probe, np.flatnonzero(met[:probe] if posted[probe] else met)

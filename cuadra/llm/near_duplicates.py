@@ -4,15 +4,16 @@
 2. Each representative is posted under every (coordinate, value) of its signature. Two signatures
    that collide T times share one of the rarest postings of each, all but the last T - 1: its
    prefix. Most documents have fewer than T shared postings, and end here.
-3. The posting lists with the same lowest document form a cell, so a text travels to a few cells
-   and not to every list. Collisions are counted, and links confirmed, inside bounded tiles.
+3. The posting lists with the same lowest document form a cell, so a signature travels to a few
+   cells and not to every list. Collisions are counted inside bounded tiles. Only for pairs that
+   reach the threshold are the texts fetched, to confirm their links.
 4. A crowded cell is first joined only within small blocks, each together with the cell's most
    typical text, which connects a large group of near copies in linear time.
 5. Where many texts of a cell are still apart, they usually share a template. Counting the shingles
    that no other component has proves, in linear time, which of them cannot be linked. Those leave,
    and the others meet the text that is closest to the bare template.
 6. The remaining pairs of a cell are joined block against block, skipping those that lie inside its
-   largest component. No list is capped, and no pairs are written out.
+   largest component. No list is capped, and no pair leaves its tile unless it joins two groups.
 """
 
 import numpy as np
@@ -33,6 +34,7 @@ _UNITS_PER_DOCUMENT = 2000
 # Sending a text to so many blocks costs about as much as counting its private shingles.
 _CHEAP_BLOCKS = 4
 _FIRST_BLOCK, _LATER_BLOCK = 64, 384
+_EDGES = "a long, b long"
 
 
 def near_duplicate_groups(
@@ -62,16 +64,17 @@ def without_near_duplicates(documents: DataFrame, rule: MinHash = MinHash()) ->
 
 
 def _groups(texts: DataFrame, rule: MinHash, first_block: int, later_block: int) -> DataFrame:
-    schema = "doc_id long, n_shingles long, digest binary, signature array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, signature array<long>, abridged binary"
     sketches = materialize(map_slices(texts, lambda rows: _sketch(rows, rule), schema))
     worded = sketches.where(F.col("n_shingles") > 0)
     copies = _exact_copies(worded)
     prefixes = _prefixes(with_ids(worded, copies.select("doc_id"), "left_anti"), rule)
-    units = sketches.select("doc_id", (F.col("n_shingles") + _UNITS_PER_DOCUMENT).alias("units"))
-    members = with_ids(texts, prefixes.select("doc_id"), "left_semi")
-    members = materialize(members.join(prefixes, "doc_id").join(units, "doc_id"))
+    weighed = sketches.selectExpr("doc_id", "abridged", f"n_shingles + {_UNITS_PER_DOCUMENT} units")
+    members = prefixes
+    for table in (texts, weighed):
+        members = members.join(with_ids(table, prefixes.select("doc_id"), "left_semi"), "doc_id")
 
-    moves = _near_copies(members, rule, first_block, later_block)
+    moves = _near_copies(materialize(members), rule, first_block, later_block)
     component = F.coalesce("component", "doc_id")
     return sketches.join(_followed_by(copies, moves), "doc_id", "left").select(
         "doc_id",
@@ -84,12 +87,13 @@ def _groups(texts: DataFrame, rule: MinHash, first_block: int, later_block: int)
 def _sketch(rows: pa.RecordBatch, rule: MinHash) -> dict:
     shingles, bounds = rule.sets(rows["text"])
     digests = np.column_stack([run_sums(shingles, bounds), run_sums(mix(shingles), bounds)])
-    each = np.arange(len(bounds))
+    each, signatures = np.arange(len(bounds)), rule.signatures(shingles, bounds)
     return {
         "doc_id": rows["doc_id"],
         "n_shingles": np.diff(bounds),
         "digest": as_binaries(digests.ravel(), 2 * each),
-        "signature": as_lists(rule.signatures(shingles, bounds).ravel(), rule.coordinates * each),
+        "signature": as_lists(signatures.ravel(), rule.coordinates * each),
+        "abridged": rule.abridged(signatures),
     }
 
 
@@ -131,7 +135,10 @@ def _near_copies(
     """Moves for all links among the members. A seat is one member in one of its cells."""
 
     def linked(seats: DataFrame) -> DataFrame:
-        return _lowest_linked(_join_tiles(seats, members, rule))
+        colliding = _colliding(_tiled(seats, first_block), members, rule)
+        with_texts = lookup(colliding, members.select("doc_id", "text"), "doc_id", keys_like=seats)
+        edges = with_texts.groupBy("bundle").applyInArrow(lambda own: rule.confirm(own), _EDGES)
+        return _lowest_linked(edges)
 
     alone = F.col("doc_id").alias("component")
     seats = members.select("doc_id", "units", "collisions", alone, F.explode("cells").alias("cell"))
@@ -239,27 +246,30 @@ def _all_blocks(seats: DataFrame) -> DataFrame:
     return seats.withColumn("block", block).withColumn("other", other)
 
 
-def _join_tiles(seats: DataFrame, members: DataFrame, rule: MinHash) -> DataFrame:
-    """Join each seat's ``block`` with the ``other`` block of its cell."""
-    seats = seats.select("other", "block", "cell", "component", "doc_id")
+def _tiled(seats: DataFrame, block: int) -> DataFrame:
+    """A ``tile`` joins a ``block`` with an ``other`` one of its cell.
+
+    Most tiles have two or three seats, so they are handed to a task in a ``bundle``.
+    """
+    bundles = seats.agg(_blocks(F.sum("units"), block)).first()[0] or 1
     low, high = F.least("block", "other"), F.greatest("block", "other")
-    return (
-        lookup(seats, members.select("doc_id", "text", "prefix"), "doc_id")
-        .select(
-            "cell",
-            low.alias("low"),
-            high.alias("high"),
-            (F.col("block") == low).alias("probes"),
-            (F.col("block") == high).alias("posted"),
-            "component",
-            "text",
-            "prefix",
-        )
-        .groupBy("cell", "low", "high")
-        .applyInArrow(lambda tile: rule.join_tile(tile), "a long, b long")
+    tile = F.xxhash64("cell", low, high)
+    return seats.select(
+        F.pmod(tile, F.lit(bundles)).alias("bundle"),
+        tile.alias("tile"),
+        (F.col("block") == low).alias("probes"),
+        (F.col("block") == high).alias("posted"),
+        "component",
+        "doc_id",
     )
 
 
+def _colliding(tiles: DataFrame, members: DataFrame, rule: MinHash) -> DataFrame:
+    signed = lookup(tiles, members.select("doc_id", "prefix", "abridged"), "doc_id")
+    schema = "bundle long, doc_id long, component long, place long, partners array<int>"
+    return signed.groupBy("bundle").applyInArrow(lambda own: rule.collide(own), schema)
+
+
 def _lowest_linked(edges: DataFrame) -> DataFrame:
     """Moves from each end of the edges to the lowest id of its component."""
     nodes = connected_components(edges.distinct())

@@ -71,6 +71,23 @@ def test_texts_on_one_template_are_settled_without_joining_all_blocks(spark, mon
     assert max(blocks_met, default=0) <= 4
 
 
+def test_no_text_is_fetched_for_a_pair_that_collides_too_seldom(spark, monkeypatch):
+    def watched(tiles, members, rule):
+        found = colliding(tiles, members.drop("text"), rule)
+        met.append([{row.doc_id for row in seats.collect()} for seats in (tiles, found)])
+        return found
+
+    # Any two of these share at most one of their two passages, except for the last and the first.
+    texts = [prose(a, 60) + prose(b, 60) for a, b in combinations(range(9), 2)]
+    rows = list(enumerate(map(" ".join, [*texts, [*texts[0], "again"]])))
+    colliding, met = near_duplicates._colliding, []
+    monkeypatch.setattr(near_duplicates, "_colliding", watched)
+
+    found = near_duplicate_groups(documents(spark, rows))
+    assert sorted(found.collect()) == brute_force(dict(rows))
+    assert met == [[set(range(37)), {0, 36}], [set(), set()]]
+
+
 def test_signatures_collide_as_often_as_sets_overlap():
     rule = MinHash()
     texts = pa.array(" ".join(prose(seed, words)) for seed in range(500) for words in (104, 79))
