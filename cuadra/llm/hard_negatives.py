@@ -1,40 +1,52 @@
 """Triplets for contrastive training: an anchor, a positive, and negatives almost as close.
 
-Anchors are clustered by direction and dealt, cluster by cluster, into batches. Candidates lie in
-blocks of ascending ids. For one batch and one block, a task sorts each cluster's shared list and
-lets its members walk it (:mod:`cuadra.llm.shared_lists`). Both have a fixed size, so a very common
-vector or label fills no task.
-
-Blocks are searched in growing waves. What the earlier waves found raises the score that a candidate
-needs, so later walks end sooner and return fewer rows. The result is exact.
+Anchors are clustered by direction and dealt into batches. A candidate is sent only to the batches
+that can use it: as a positive to those with its label, and as a negative to those with a cluster
+for which its upper bound reaches the lowest score wanted. There the candidates are dealt into
+blocks. For one block, a task sorts each cluster's shared list and lets the members walk it
+(:mod:`cuadra.llm.shared_lists`). Batches and blocks have a bounded size, so a very common vector or
+label fills no task.
+
+Candidates come in growing waves of ascending ids. What the earlier waves found raises the score
+that is wanted, so later lists are shorter and walks end sooner. The result is exact.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from cuadra.llm.batches import bounds_of, list_values, map_batches, owners, prepare_workers
+from cuadra.llm.batches import (
+    as_lists,
+    bounds_of,
+    list_values,
+    map_batches,
+    owners,
+    ranges,
+    run_starts,
+)
 from cuadra.llm.corpus import bounded_sample, one_per_id
 from cuadra.llm.shared_lists import (
+    Labelled,
     Leaders,
     Vectors,
     cluster_centres,
-    nearest_centres,
+    upper_bounds,
     walk_shared_list,
 )
 from cuadra.operators.ordered import number_rows
+from cuadra.operators.skew import lookup
 from cuadra.runtime.scratch import materialize
 
 _HIGHEST_SCORE = (1 << 63) - 1
 _ANCHORS_PER_CLUSTER = 64
 _EXAMPLES_PER_CLUSTER = 8
 _WAVE_GROWTH = 16
+_ANGLES_AT_ONCE = 1 << 20
 _SEARCH = ["anchor_id", "search_id"]
 
 
@@ -77,17 +89,8 @@ def mine_hard_negatives(
     gives no rows.
     """
     rows = number_rows(_usable(vectors, is_anchor, rule.scale), ["vec_id"], "place")
-    candidates = rows.selectExpr(f"place div {block_vectors} AS block", "vec_id", "label", "vector")
-    anchors = rows.where("is_anchor").select("vec_id", "label", "vector")
-    row_count, anchor_count = rows.agg(F.count("*"), F.count_if("is_anchor")).first()
-    clustered = _clustered(anchors, anchor_count, max_examples)
-    anchors = number_rows(clustered, ["cluster", "anchor_id"], "place")
-    lists = _Lists(
-        candidates,
-        anchors.withColumn("batch", F.expr(f"place div {batch_anchors}")).drop("place"),
-        blocks=max(math.ceil(row_count / block_vectors), 1),
-        batches=max(math.ceil(anchor_count / batch_anchors), 1),
-    )
+    anchors = rows.where("is_anchor").selectExpr("vec_id AS anchor_id", "label", "vector")
+    lists = _Lists(rows, *_clustered(anchors, max_examples), block_vectors, batch_anchors)
     any_score = F.lit(-_HIGHEST_SCORE).alias("low"), F.lit(_HIGHEST_SCORE).alias("high")
     wanted = anchors.select("anchor_id", F.col("anchor_id").alias("search_id"), *any_score)
     positives = lists.best(wanted, rule.positives, same_label=True).selectExpr(
@@ -109,47 +112,83 @@ def mine_hard_negatives(
 
 @dataclass(frozen=True)
 class _Lists:
-    """Candidates in numbered blocks, and clustered anchors in numbered batches."""
+    """Candidates with their ``place`` among all ids, and anchors around their clusters' centres."""
 
     candidates: DataFrame
     anchors: DataFrame
-    blocks: int
-    batches: int
+    centres: np.ndarray
+    block_vectors: int
+    batch_anchors: int
 
     def best(self, searches: DataFrame, k: int, *, same_label: bool) -> DataFrame:
         """Per search, ``rank``, ``vec_id`` and ``score`` of the best from ``low`` to ``high``."""
         rank = F.row_number().over(Window.partitionBy(_SEARCH).orderBy(F.desc("score"), "vec_id"))
-        found, still_open, first = None, searches, 0
-        while first < self.blocks:
-            wave = range(first, min(max(first, 1) * _WAVE_GROWTH, self.blocks))
-            more = self._walk(still_open.where("low <= high"), wave, k, same_label)
+        found, still_open, first, count = None, searches, 0, self.candidates.count()
+        while found is None or first < count:
+            beyond = max(first, self.block_vectors) * _WAVE_GROWTH
+            wave = self.candidates.where(F.col("place").between(first, beyond - 1))
+            walkers = self._walkers(still_open, same_label)
+            entries = _by_label(wave, walkers) if same_label else self._by_bound(wave, walkers)
+            more = self._walk(entries, walkers, k, same_label)
             more = more if found is None else more.unionByName(found.drop("rank"))
             found = materialize(more.withColumn("rank", rank).where(F.col("rank") <= k))
-            # Later blocks hold higher ids, so they have to beat the last leader and not just tie.
+            # Later waves hold higher ids, so they have to beat the last leader and not just tie.
             last = searches.join(found.where(F.col("rank") == k), _SEARCH, "left")
             still_open = last.withColumn("low", F.coalesce(F.col("score") + 1, "low"))
-            first = wave.stop
+            first = beyond
         return found
 
-    def _walk(self, searches: DataFrame, wave: range, k: int, same_label: bool) -> DataFrame:
-        def each_of(numbers: range) -> Column:
-            return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
-
+    def _walkers(self, searches: DataFrame, same_label: bool) -> DataFrame:
+        """The anchors that can still find something, with their ``searches`` and ``batch``."""
+        bands = F.collect_list(F.struct("search_id", "low", "high")).alias("searches")
+        wanted = searches.where("low <= high").groupBy("anchor_id").agg(bands)
+        order = [*(["label"] if same_label else []), "cluster", "anchor_id"]
+        numbered = number_rows(self.anchors.join(wanted, "anchor_id"), order, "batch")
+        return numbered.withColumn("batch", F.expr(f"batch div {self.batch_anchors}"))
+
+    def _by_bound(self, candidates: DataFrame, walkers: DataFrame) -> DataFrame:
+        """Add the ``batches`` in which some member could walk as far as the candidate."""
+        wanted = F.array_min("searches.low") / F.greatest("length", F.lit(1))
+        needs = F.max("angle"), F.min(wanted), F.min("batch"), F.max("batch") + 1
+        # There are fewer clusters than examples.
+        clusters = walkers.groupBy("cluster").agg(*needs).toArrow().sort_by("cluster")
+        numbers, spreads, floors, firsts, ends = (own.to_numpy() for own in clusters.columns)
+        centres, batch_count = self.centres[numbers], int(ends.max(initial=1))
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, vectors in _in_slices(batches, len(centres) + batch_count):
+                row, cluster = np.nonzero(upper_bounds(vectors, centres, spreads) >= floors)
+                routes = ranges(row * batch_count + firsts[cluster], (ends - firsts)[cluster])
+                row, batch = np.divmod(routes[run_starts(routes)], batch_count)
+                bounds = bounds_of(np.bincount(row, minlength=len(rows)))
+                yield rows.append_column("batches", as_lists(batch, bounds))
+
+        return map_batches(candidates, route, f"{candidates.schema.toDDL()}, batches array<long>")
+
+    def _walk(self, entries: DataFrame, walkers: DataFrame, k: int, same_label: bool) -> DataFrame:
         def search(block: pa.Table, batch: pa.Table) -> pa.Table:
             return _search_block(block, batch, k, same_label)
 
-        bands = F.collect_list(F.struct("search_id", "low", "high")).alias("searches")
-        walkers = self.anchors.join(searches.groupBy("anchor_id").agg(bands), "anchor_id")
-        blocks = self.candidates.where(F.col("block").between(wave[0], wave[-1]))
-        prepare_workers(blocks.sparkSession)
+        def dealt(rows: DataFrame, block: Column) -> GroupedData:
+            rows = lookup(rows, blocks, "batch").withColumn("block", block)
+            return rows.drop("blocks").groupBy("batch", "block")
+
+        entries = entries.select(F.explode("batches").alias("batch"), "vec_id", "label", "vector")
+        needed = F.ceil(F.count("*") / self.block_vectors).alias("blocks")
+        blocks = materialize(entries.groupBy("batch").agg(needed))
         return (
-            blocks.withColumn("batch", each_of(range(self.batches)))
-            .groupBy("block", "batch")
-            .cogroup(walkers.withColumn("block", each_of(wave)).groupBy("block", "batch"))
+            dealt(entries, F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
+            .cogroup(dealt(walkers, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
             .applyInArrow(search, "anchor_id long, search_id long, vec_id long, score long")
         )
 
 
+def _by_label(candidates: DataFrame, walkers: DataFrame) -> DataFrame:
+    """The candidates whose label an anchor has, with the ``batches`` of those anchors."""
+    batches = F.sequence(F.min("batch"), F.max("batch")).alias("batches")
+    return lookup(candidates, walkers.groupBy("label").agg(batches), "label")
+
+
 def _search_block(block: pa.Table, batch: pa.Table, k: int, same_label: bool) -> pa.Table:
     names = [*_SEARCH, "vec_id", "score"]
     if not len(block) or not len(batch):
@@ -157,11 +196,11 @@ def _search_block(block: pa.Table, batch: pa.Table, k: int, same_label: bool) ->
     block, labels = block.sort_by("vec_id"), pc.unique(batch["label"])
     width = max(_width(block["vector"]), _width(batch["vector"]))
 
-    def vectors(rows: pa.Table, id_column: str) -> Vectors:
+    def labelled(rows: pa.Table, id_column: str) -> Labelled:
         numbers = pc.index_in(rows["label"], labels).fill_null(-1).to_numpy()
-        return Vectors.of(rows[id_column].to_numpy(), numbers, _padded(rows["vector"], width))
+        return Labelled(rows[id_column].to_numpy(), numbers, _vectors(rows["vector"], width))
 
-    candidates, anchors = vectors(block, "vec_id"), vectors(batch, "anchor_id")
+    candidates, anchors = labelled(block, "vec_id"), labelled(batch, "anchor_id")
     bounds = bounds_of(pc.list_value_length(batch["searches"]).to_numpy())
     search_ids, low, high = (own.to_numpy() for own in pc.list_flatten(batch["searches"]).flatten())
     leaders, clusters = Leaders(bounds, low, high, k), batch["cluster"].to_numpy()
@@ -191,27 +230,39 @@ def _usable(vectors: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     )
 
 
-def _clustered(anchors: DataFrame, count: int, max_examples: int) -> DataFrame:
-    """``anchor_id``, ``label`` and ``vector`` of each anchor, and the number of its ``cluster``."""
+def _clustered(anchors: DataFrame, max_examples: int) -> tuple[DataFrame, np.ndarray]:
+    """The anchors with their ``length``, ``cluster`` and ``angle`` to its centre; the centres."""
     sample = bounded_sample(anchors.select("vector"), max_examples).toArrow()["vector"]
-    clusters = min(count // _ANCHORS_PER_CLUSTER, len(sample) // _EXAMPLES_PER_CLUSTER)
-    centres = cluster_centres(_padded(sample, _width(sample)), clusters)
+    clusters = min(anchors.count() // _ANCHORS_PER_CLUSTER, len(sample) // _EXAMPLES_PER_CLUSTER)
+    centres = cluster_centres(_vectors(sample), clusters)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = _padded(batch["vector"], _width(batch["vector"]))
-            yield batch.append_column("cluster", pa.array(nearest_centres(vectors, centres)))
+        for rows, vectors in _in_slices(batches, len(centres)):
+            angles = vectors.angles(centres)
+            added = [vectors.lengths, angles.argmin(axis=1), angles.min(axis=1)]
+            names = [*rows.column_names, "length", "cluster", "angle"]
+            yield pa.record_batch([*rows.columns, *added], names)
+
+    schema = f"{anchors.schema.toDDL()}, length double, cluster long, angle double"
+    return materialize(map_batches(anchors, assign, schema)), centres
+
 
-    anchors = anchors.withColumnRenamed("vec_id", "anchor_id")
-    return materialize(map_batches(anchors, assign, f"{anchors.schema.toDDL()}, cluster long"))
+def _in_slices(
+    batches: Iterator[pa.RecordBatch], angles_per_row: int
+) -> Iterator[tuple[pa.RecordBatch, Vectors]]:
+    most = _ANGLES_AT_ONCE // angles_per_row + 1
+    for batch in batches:
+        for first in range(0, len(batch), most):
+            yield (rows := batch[first : first + most]), _vectors(rows["vector"])
 
 
-def _width(vectors: pa.Array | pa.ChunkedArray) -> int:
-    return pc.max(pc.list_value_length(vectors)).as_py() or 0
+def _width(lists: pa.Array | pa.ChunkedArray) -> int:
+    return pc.max(pc.list_value_length(lists)).as_py() or 0
 
 
-def _padded(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    values, bounds = list_values(vectors)
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < np.diff(bounds)[:, None]] = values
-    return matrix
+def _vectors(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> Vectors:
+    """The vectors, padded with zeros to ``width`` or else to the longest."""
+    values, bounds = list_values(lists)
+    matrix = np.zeros((len(lists), width or _width(lists)))
+    matrix[np.arange(matrix.shape[1]) < np.diff(bounds)[:, None]] = values
+    return Vectors.of(matrix)

@@ -22,22 +22,30 @@ _CLUSTERING_PASSES = 5
 
 @dataclass(frozen=True)
 class Vectors:
-    """Vectors of integers, with their ids and the numbers of their labels."""
+    """Vectors of integers, held as doubles, with their lengths."""
 
-    ids: np.ndarray
-    labels: np.ndarray
     values: np.ndarray
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, labels: np.ndarray, values: np.ndarray) -> "Vectors":
-        """The vectors in the rows of ``values``."""
-        values = values.astype(np.float64)
-        return cls(ids, labels, values, np.linalg.norm(values, axis=1))
+    def of(cls, values: np.ndarray) -> "Vectors":
+        """The vectors in the rows of a matrix."""
+        values = values.astype(np.float64, copy=False)
+        return cls(values, np.linalg.norm(values, axis=1))
 
     def take(self, rows: np.ndarray) -> "Vectors":
         """The vectors at these places."""
-        return Vectors(self.ids[rows], self.labels[rows], self.values[rows], self.lengths[rows])
+        return Vectors(self.values[rows], self.lengths[rows])
+
+    def units(self) -> np.ndarray:
+        """Each vector scaled to length 1; zero stays zero."""
+        return self.values / np.where(self.lengths > 0, self.lengths, 1)[:, None]
+
+    def angles(self, centres: np.ndarray) -> np.ndarray:
+        """The angle of each with each unit centre. Zero is at right angles to everything."""
+        width = min(self.values.shape[1], centres.shape[1])
+        products = self.values[:, :width] @ centres[:, :width].T
+        return np.arccos(np.clip(products / np.maximum(self.lengths, 1)[:, None], -1, 1))
 
     def scores(self, others: "Vectors") -> np.ndarray:
         """The exact inner product of each with each of the others."""
@@ -46,6 +54,15 @@ class Vectors:
         return self.values.astype(np.int64) @ others.values.astype(np.int64).T
 
 
+@dataclass(frozen=True)
+class Labelled:
+    """Vectors with their ids and the numbers of their labels."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    vectors: Vectors
+
+
 class Leaders:
     """For each search, the ``k`` best candidates so far whose score lies in its band.
 
@@ -89,38 +106,44 @@ class Leaders:
         return search, self._scores[search, rank], self._ids[search, rank]
 
 
+def upper_bounds(candidates: Vectors, centres: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    """Per candidate and centre, its highest score with a unit vector within the centre's spread."""
+    closest = np.maximum(candidates.angles(centres) - spreads - _SLACK, 0)
+    return candidates.lengths[:, None] * (np.cos(closest) + _SLACK)
+
+
 def walk_shared_list(
-    anchors: Vectors, members: np.ndarray, candidates: Vectors, same_label: bool, leaders: Leaders
+    anchors: Labelled, members: np.ndarray, candidates: Labelled, same_label: bool, leaders: Leaders
 ) -> int:
     """Offer each member all candidates that can lead, and return how many scores that took.
 
     ``members`` are the places of one cluster among the anchors. No anchor is offered its own id.
     """
-    order, bounds = _shared_list(anchors.values[members], candidates)
-    scored = 0
+    order, bounds = _shared_list(anchors.vectors.take(members), candidates.vectors)
+    lengths, scored = anchors.vectors.lengths, 0
     for first in range(0, len(members), _WALKERS):
         walking, reached, stretch = members[first : first + _WALKERS], 0, _FIRST_STRETCH
         while reached < len(order):
-            walking = walking[anchors.lengths[walking] * bounds[reached] >= leaders.floors(walking)]
+            walking = walking[lengths[walking] * bounds[reached] >= leaders.floors(walking)]
             if not len(walking):
                 break
-            own, ahead = anchors.take(walking), candidates.take(order[reached : reached + stretch])
-            scores = own.scores(ahead)
-            fits = (own.labels[:, None] == ahead.labels) == same_label
-            fits &= (scores >= leaders.floors(walking)[:, None]) & (own.ids[:, None] != ahead.ids)
-            member, candidate = np.nonzero(fits)
-            leaders.offer(walking[member], scores[member, candidate], ahead.ids[candidate])
+            ahead = order[reached : reached + stretch]
+            scores = anchors.vectors.take(walking).scores(candidates.vectors.take(ahead))
+            fits = scores >= leaders.floors(walking)[:, None]
+            fits &= (anchors.labels[walking, None] == candidates.labels[ahead]) == same_label
+            fits &= anchors.ids[walking, None] != candidates.ids[ahead]
+            member, place = np.nonzero(fits)
+            leaders.offer(walking[member], scores[member, place], candidates.ids[ahead[place]])
             scored += scores.size
             reached, stretch = reached + stretch, min(2 * stretch, _LONGEST_STRETCH)
     return scored
 
 
-def cluster_centres(sample: np.ndarray, count: int) -> np.ndarray:
-    """At most ``count`` unit centres, by spherical k-means from rows that lie far apart."""
-    points = _units(sample)
-    points = points[points.any(axis=1)]
+def cluster_centres(sample: Vectors, count: int) -> np.ndarray:
+    """One to ``count`` unit centres, by spherical k-means from examples that lie far apart."""
+    points = sample.units()[sample.lengths > 0]
     if not len(points):
-        return np.zeros((1, sample.shape[1]))
+        return np.zeros((1, points.shape[1]))
     seeds, nearness = [0], points @ points[0]
     while len(seeds) < count and nearness.min() < 1 - _SLACK:
         seeds.append(nearness.argmin())
@@ -128,30 +151,14 @@ def cluster_centres(sample: np.ndarray, count: int) -> np.ndarray:
     centres = points[seeds]
     for _ in range(_CLUSTERING_PASSES):
         sums = np.zeros_like(centres)
-        np.add.at(sums, nearest_centres(points, centres), points)
-        centres = _units(sums)
+        np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
+        centres = Vectors.of(sums).units()
     return centres
 
 
-def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each vector, the number of the centre at the smallest angle."""
-    width = min(vectors.shape[1], centres.shape[1])
-    parts = np.array_split(vectors[:, :width], len(vectors) // _LONGEST_STRETCH + 1)
-    return np.concatenate([(part @ centres[:, :width].T).argmax(axis=1) for part in parts])
-
-
-def _shared_list(members: np.ndarray, candidates: Vectors) -> tuple[np.ndarray, np.ndarray]:
+def _shared_list(members: Vectors, candidates: Vectors) -> tuple[np.ndarray, np.ndarray]:
     """The candidates by falling bound, and each one's bound for a member of length 1."""
-    directions = _units(members)
-    (centre,) = _units(directions.sum(axis=0, keepdims=True))
-    spread = np.arccos(np.clip(directions @ centre, -1, 1)).max() + _SLACK
-    cosines = candidates.values @ centre / np.maximum(candidates.lengths, 1)
-    closest = np.maximum(np.arccos(np.clip(cosines, -1, 1)) - spread, 0)
-    bounds = candidates.lengths * (np.cos(closest) + _SLACK)
+    centre = Vectors.of(members.units().sum(axis=0, keepdims=True)).units()
+    bounds = upper_bounds(candidates, centre, members.angles(centre).max(axis=0))[:, 0]
     order = np.argsort(-bounds, kind="stable")
     return order, bounds[order]
-
-
-def _units(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(lengths > 0, lengths, 1)

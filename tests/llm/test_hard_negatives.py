@@ -6,15 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cuadra.llm.hard_negatives import mine_hard_negatives
+from cuadra.llm.hard_negatives import _Lists, mine_hard_negatives
 from cuadra.llm.queries import training_triplets
-from cuadra.llm.shared_lists import (
-    Leaders,
-    Vectors,
-    cluster_centres,
-    nearest_centres,
-    walk_shared_list,
-)
+from cuadra.llm.shared_lists import Labelled, Leaders, Vectors, cluster_centres, walk_shared_list
 from tests.llm.corpora import with_clashing_columns
 
 
@@ -38,9 +32,12 @@ def brute_force(rows: list[tuple], every: int) -> list[tuple]:
     return sorted(triplets)
 
 
-def walk(anchors: Vectors, clusters: np.ndarray, candidates: Vectors, low: int, high: int, k: int):
-    """Each anchor's leading ids, and the number of scores computed."""
-    count = len(anchors.ids)
+def walk(values: np.ndarray, clusters: np.ndarray, low: int, high: int, k: int):
+    """The leading ids of the first rows, which have clusters, and the number of scores computed."""
+    count = len(clusters)
+    anchors, candidates = (
+        Labelled(np.arange(n), np.zeros(n), Vectors.of(values[:n])) for n in (count, len(values))
+    )
     leaders = Leaders(np.arange(count + 1), np.full(count, low), np.full(count, high), k)
     members = (np.flatnonzero(clusters == cluster) for cluster in np.unique(clusters))
     scored = sum(walk_shared_list(anchors, own, candidates, True, leaders) for own in members)
@@ -65,6 +62,22 @@ def test_triplets_are_exact_with_ties_a_hot_vector_and_several_waves(spark, larg
     assert sorted(found.collect()) == brute_force(rows, 2)
 
 
+def test_a_candidate_goes_only_to_the_batches_that_can_use_it(spark, monkeypatch):
+    def counting(lists, entries, *others):
+        sent.append(entries.agg(F.sum(F.size("batches"))).first()[0])
+        return walk_all(lists, entries, *others)
+
+    chance, sent, walk_all = np.random.default_rng(6), [], _Lists._walk
+    monkeypatch.setattr(_Lists, "_walk", counting)
+    vectors = np.eye(12)[np.arange(960) % 12] + 0.05 * chance.standard_normal((960, 12))
+    rows = [(n, vector, str(n % 240)) for n, vector in enumerate(vectors.tolist())]
+    found = mine_hard_negatives(table(spark, rows), F.lit(True), batch_anchors=80)
+
+    assert sorted(found.collect()) == brute_force(rows, 1)
+    # Of twelve batches a label lies in one, and a topic's clusters in about two.
+    assert sent[0] == 960 and sent[1] < 2.5 * 960
+
+
 def test_odd_rows_have_a_defined_part(spark):
     usable = [(1, [1.0, 0.0], "a"), (2, [1.0], "a"), (3, [], "a"), (4, [-1.0, 0.0], "a")]
     usable += [(5, [0.5, 0.0], "b"), (6, [0.499, 9.0], "b"), (7, [0.95, 0.0, 3.0], "")]
@@ -87,10 +100,7 @@ def test_odd_rows_have_a_defined_part(spark):
 @settings(deadline=None, database=None, max_examples=150)
 def test_a_walk_never_ends_before_a_leader(members, low, width):
     values = np.vstack([members, np.random.default_rng(1).integers(-3, 4, (600, 3))])
-    candidates = Vectors.of(np.arange(len(values)), np.zeros(len(values)), values)
-    anchors = candidates.take(np.arange(len(members)))
-
-    found, _ = walk(anchors, np.zeros(len(members)), candidates, low, low + width, 3)
+    found, _ = walk(values, np.zeros(len(members)), low, low + width, 3)
     assert found == [exact_leaders(values, n, low, low + width, 3) for n in range(len(members))]
 
 
@@ -98,11 +108,10 @@ def test_members_of_tight_clusters_walk_little_of_their_list():
     chance = np.random.default_rng(2)
     topics = 40 * chance.standard_normal((40, 32))
     values = np.floor(topics[np.arange(8000) % 40] + 6 * chance.standard_normal((8000, 32)))
-    candidates = Vectors.of(np.arange(8000), np.zeros(8000), values)
-    anchors = candidates.take(np.arange(400))
-    clusters = nearest_centres(anchors.values, cluster_centres(anchors.values, 40))
+    anchors = Vectors.of(values[:400])
+    clusters = anchors.angles(cluster_centres(anchors, 40)).argmin(axis=1)
 
-    found, scored = walk(anchors, clusters, candidates, -(10**9), 10**9, 5)
+    found, scored = walk(values, clusters, -(10**9), 10**9, 5)
     assert found == [exact_leaders(values, n, -(10**9), 10**9, 5) for n in range(400)]
     assert scored < 0.06 * 400 * 8000
 
