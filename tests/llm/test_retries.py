@@ -1,10 +1,12 @@
-"""Operators that number their output must number it alike when tasks fail and are run again."""
+"""Operators that number or count rows must do it alike when tasks fail and are run again."""
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadra.llm.alignment import align_tokenizers
+from cuadra.llm.hard_negatives import mine_hard_negatives
 from cuadra.llm.queries import training_pieces
 from cuadra.llm.sharding import assign_shards
 from cuadra.llm.token_files import read_documents, write_token_files
@@ -34,7 +36,19 @@ def stored(docs: DataFrame) -> DataFrame:
     return read_documents(docs.sparkSession, folder)
 
 
-@pytest.mark.parametrize("operator", [training_pieces, sharded, stored])
+def linked_pairs(docs: DataFrame) -> DataFrame:
+    paths = map(tokenizer_path, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokenizers(docs, *paths).pairs
+
+
+def triplets(docs: DataFrame) -> DataFrame:
+    vectors = docs.selectExpr(
+        "doc_id AS vec_id", "array(sin(doc_id), cos(doc_id)) AS embedding", "doc_id % 3 AS label"
+    )
+    return mine_hard_negatives(vectors, F.lit(True))
+
+
+@pytest.mark.parametrize("operator", [training_pieces, sharded, stored, linked_pairs, triplets])
 def test_repeated_tasks_change_no_row(spark, configure, operator):
     rows = [(number, " ".join(prose(number, 7 * number))) for number in range(100)]
     docs = materialize(documents(spark, rows).select("doc_id", "text"))
