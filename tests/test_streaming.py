@@ -141,7 +141,7 @@ def test_a_batch_rewrites_only_the_months_that_it_changes(extracts, target):
 
 def test_a_correction_of_an_old_sale_does_not_read_the_log_in_between(spark):
     log = spark.range(100_000).toDF("folio")
-    batch = log.where("folio = 7 OR folio >= 99_000")
+    batch = log.where("folio = 7 OR folio >= 99000")
     assert log.where(sales._near_folios(batch)).count() == 1001
     assert log.where(sales._near_folios(batch.limit(0))).isEmpty()
 
