@@ -4,6 +4,7 @@ import logging
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -15,7 +16,7 @@ _PENALTY, _DENSE_PENALTY = 0.3, 0.3
 # A fit is done when no weight has a slope of more than this share of its penalty left.
 _TOLERANCE = 0.1
 _FIRST_NEWCOMERS = 1024
-_ROWS_AT_ONCE = 2048
+_ENTRIES_AT_ONCE = 1 << 17
 _STEPS = 1000
 
 log = logging.getLogger(__name__)
@@ -40,14 +41,24 @@ class FeatureSets:
         kept = np.flatnonzero(is_chosen[self.features])
         return FeatureSets(chosen.searchsorted(self.features[kept]), kept.searchsorted(self.bounds))
 
-    def totals(self, by_row: np.ndarray, features: int) -> np.ndarray:
-        """For each feature, the sum of a value over the rows that have it."""
-        totals = np.zeros(features)
-        for first in range(0, len(by_row), _ROWS_AT_ONCE):
-            bounds = self.bounds[first : first + _ROWS_AT_ONCE + 1]
-            values = np.repeat(by_row[first : first + _ROWS_AT_ONCE], np.diff(bounds))
-            np.add.at(totals, self.features[bounds[0] : bounds[-1]], values)
-        return totals
+    def transposed(self, features: int) -> "FeatureSets":
+        """For each of so many features, the rows that have it."""
+        entries, sizes = np.left_shift(self.features, 32, dtype=np.int64), np.diff(self.bounds)
+        entries |= np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        entries.sort()
+        bounds = entries.searchsorted(np.arange(0, (features + 1) << 32, 1 << 32))
+        entries &= (1 << 32) - 1
+        return FeatureSets(entries, bounds)
+
+    def sums(self, by_feature: np.ndarray) -> np.ndarray:
+        """For each row, the sum of a value over its features."""
+        sums = np.empty(len(self.bounds) - 1)
+        firsts = self.bounds.searchsorted(range(0, len(self.features) + 1, _ENTRIES_AT_ONCE))
+        for first, beyond in pairwise([*firsts, len(sums)]):
+            bounds = self.bounds[first : beyond + 1]
+            values = by_feature[self.features[bounds[0] : bounds[-1]]]
+            sums[first:beyond] = run_sums(values, bounds - bounds[0])
+        return sums
 
 
 @dataclass(frozen=True)
@@ -71,16 +82,16 @@ def fit_logistic(sets: FeatureSets, dense: np.ndarray, labels: np.ndarray) -> Lo
     Most weights stay 0, so the fit works on a growing set of features. It ends when no feature
     outside that set would be worth its penalty.
     """
-    seen = sets.totals(np.ones(len(labels)), 1 << FEATURE_BITS)
-    repeated = np.flatnonzero(seen > 1)
-    seen, working = seen[repeated], np.zeros(len(repeated), bool)
+    holders = sets.transposed(1 << FEATURE_BITS)
+    is_repeated = np.diff(holders.bounds) > 1
+    repeated, holders = np.flatnonzero(is_repeated), holders.rows(is_repeated)
     sparse, others = np.zeros(len(repeated)), np.zeros(dense.shape[1] + 1)
+    working = np.zeros(len(repeated), bool)
     while True:
-        own, start = sets.columns(repeated[working]), np.append(sparse[working], others)
-        weights = _fit_weights(own, dense, labels, seen[working], start)
+        start = np.append(sparse[working], others)
+        weights, errors = _fit_weights(holders.rows(working), dense, labels, start)
         sparse[working], others = np.split(weights, [-len(others)])
-        errors = _sigmoid(_margins(own, dense, weights)) - labels
-        worth = np.abs(sets.totals(errors, 1 << FEATURE_BITS)[repeated]) / _penalties(seen)
+        worth = np.abs(holders.sums(errors)) / _penalties(np.diff(holders.bounds))
         wanted = np.flatnonzero(~working & (worth > 1 + _TOLERANCE))
         if not len(wanted):
             return LogisticModel(repeated[sparse != 0], np.append(sparse[sparse != 0], others))
@@ -92,27 +103,31 @@ def _penalties(seen: np.ndarray) -> np.ndarray:
 
 
 def _fit_weights(
-    sets: FeatureSets, dense: np.ndarray, labels: np.ndarray, seen: np.ndarray, start: np.ndarray
-) -> np.ndarray:
-    """The best weights. Each is scaled by its input's spread, which evens out the steps."""
-    rows = np.append(seen, np.full(dense.shape[1] + 1, len(labels) + 1))
-    scales, is_sparse = np.sqrt(rows), np.arange(len(rows)) < len(seen)
+    holders: FeatureSets, dense: np.ndarray, labels: np.ndarray, start: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best weights for features that are given by their rows, and each row's error."""
+    seen = np.diff(holders.bounds)
+    sets, is_sparse = holders.transposed(len(labels)), np.arange(len(start)) < len(seen)
+    seen = np.append(seen, np.full(dense.shape[1] + 1, len(labels) + 1))
+    # Scaling each weight by its input's spread evens out the steps.
+    scales = np.sqrt(seen)
 
     def loss(scaled: np.ndarray) -> tuple[float, np.ndarray]:
         weights = scaled / scales
         margins, shrink = _margins(sets, dense, weights), _DENSE_PENALTY * weights * ~is_sparse
         errors = _sigmoid(margins) - labels
-        slope = np.concatenate([sets.totals(errors, len(seen)), errors @ dense, [errors.sum()]])
-        misfit = np.logaddexp(0, margins).sum() - (margins * labels).sum()
-        return misfit + (shrink * weights).sum() / 2, (slope + shrink) / scales
+        slope = np.concatenate([holders.sums(errors), errors @ dense, [errors.sum()]])
+        misfit = np.logaddexp(0, margins).sum() - _dot(margins, labels)
+        return misfit + _dot(shrink, weights) / 2, (slope + shrink) / scales
 
-    costs = _penalties(rows) / scales
-    return _minimise(loss, costs * is_sparse, start * scales, _TOLERANCE * costs) / scales
+    costs = _penalties(seen) / scales
+    weights = _minimise(loss, costs * is_sparse, start * scales, _TOLERANCE * costs) / scales
+    return weights, _sigmoid(_margins(sets, dense, weights)) - labels
 
 
 def _margins(sets: FeatureSets, dense: np.ndarray, weights: np.ndarray) -> np.ndarray:
     dense_weights = weights[len(weights) - 1 - dense.shape[1] : -1]
-    return run_sums(weights[sets.features], sets.bounds) + dense @ dense_weights + weights[-1]
+    return sets.sums(weights) + dense @ dense_weights + weights[-1]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
