@@ -32,10 +32,22 @@ def leading_count(values: Column, holds: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.sequence(F.greatest(highest_bit, F.lit(0)), F.lit(0)), F.lit(0), advance)
 
 
+def in_runs(values: Column) -> Column:
+    """An array of n elements as consecutive arrays of about the square root of n."""
+
+    def cut(whole: Column) -> Column:
+        size = F.greatest(F.size(whole), F.lit(1))
+        length = F.ceil(F.sqrt(size)).cast("int")
+        firsts = F.sequence(F.lit(1), size, length)
+        return F.transform(firsts, lambda first: F.slice(whole, first, length))
+
+    return once(values, cut)
+
+
 def running_sums(numbers: Column) -> Column:
-    """For each of n integers, its sum with all before it.
+    """For each integer, its sum with all before it.
 
-    Appending to an array copies it, so the sums are built in runs of the square root of n.
+    Appending to an array copies it, so the sums are built :func:`in_runs`.
     """
 
     def scan(values: Column, start: Column) -> Column:
@@ -54,12 +66,7 @@ def running_sums(numbers: Column) -> Column:
         )
         return F.flatten(sums)
 
-    def in_runs(values: Column) -> Column:
-        length = F.greatest(F.ceil(F.sqrt(F.size(values))), F.lit(1)).cast("int")
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), length)
-        return F.transform(firsts, lambda first: F.slice(values, first, length))
-
-    return once(once(numbers, in_runs), by_runs)
+    return once(in_runs(numbers), by_runs)
 
 
 def _plus(left: Column, right: Column) -> Column:

@@ -64,7 +64,7 @@ def join_bracket(
     """
     count = F.count("*").cast("int")
     sole = F.struct(count.alias("brackets"), F.when(count == 1, F.max("rate")).alias("rate"))
-    fallback = brackets.where(F.col("low") == fallback_low).agg(sole).scalar()
+    fallback = brackets.where(F.col("low") == fallback_low).coalesce(1).agg(sole).scalar()
     own = F.struct("_interval.brackets", "_interval.rate")
     return (
         Tariff(brackets, broadcast_limit)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadra.functions.arrays import in_runs, once
 from cuadra.operators.checks import DUPLICATE, REASONS
 from cuadra.operators.components import connected_components
 from cuadra.operators.constraints import Unique
@@ -24,9 +25,12 @@ from cuadra.runtime.scratch import materialize, materialize_counting
 
 CLASH_COLUMNS = ("clash_key", "duplicate_of")
 
+# So few rows are replayed sooner than another round could begin.
+_FEW_ROWS = 2048
+
 
 def reject_clashes(
-    screened: DataFrame, keys: Sequence[Unique], entered: str, *, replayed_rows: int = 8192
+    screened: DataFrame, keys: Sequence[Unique], entered: str, *, replayed_rows: int = 131_072
 ) -> DataFrame:
     """Reject each sound row that shares a key's value with an accepted row ``entered`` before it.
 
@@ -71,7 +75,7 @@ def _owners(claims: DataFrame, replayed_rows: int) -> DataFrame:
     wanting = claims.groupBy("claimant").agg(F.collect_list("value").alias("wanted"))
     waiting, count = materialize_counting(wanting, F.lit(True))
     granted, was_slow = [], False
-    while count > replayed_rows:
+    while count > (replayed_rows if was_slow else min(replayed_rows, _FEW_ROWS)):
         winners = _replay(_heads(waiting, replayed_rows)) if was_slow else _earliest(waiting)
         granted.append(materialize(winners))
         settled = lookup(_claims_of(waiting), granted[-1], "value", "left_semi")
@@ -108,22 +112,32 @@ def _heads(waiting: DataFrame, count: int) -> DataFrame:
 
 
 def _replay(groups: DataFrame) -> DataFrame:
-    """The values that are granted when the rows of each ``label`` are inserted in order."""
+    """The values that are granted when the rows of each ``label`` are inserted in order.
 
-    def insert(taken: Column, row: Column) -> Column:
-        owner = F.array_repeat(row.claimant, F.size(row.wanted))
-        more = F.struct(
-            F.concat(taken.value, row.wanted).alias("value"),
-            F.concat(taken.owner, owner).alias("owner"),
-        )
+    Extending an array copies it, so rows go in runs, and a run meets all earlier values only once.
+    """
+
+    def extended(taken: Column, values: Column, owners: Column) -> Column:
+        value, owner = F.concat(taken.value, values), F.concat(taken.owner, owners)
+        return F.struct(value.alias("value"), owner.alias("owner"))
+
+    def insert_row(taken: Column, row: Column) -> Column:
+        more = extended(taken, row.wanted, F.array_repeat(row.claimant, F.size(row.wanted)))
         return F.when(F.arrays_overlap(taken.value, row.wanted), taken).otherwise(more)
 
-    claimant = groups.schema["claimant"].dataType.simpleString()
-    nothing = F.struct(F.array(), F.array())
-    nothing = nothing.cast(f"struct<value: array<long>, owner: array<{claimant}>>")
+    def insert_run(taken: Column, run: Column) -> Column:
+        free = once(
+            F.array_intersect(taken.value, F.flatten(run.wanted)),
+            lambda gone: F.filter(run, lambda row: ~F.arrays_overlap(gone, row.wanted)),
+        )
+        granted = F.aggregate(free, none, insert_row)
+        return once(granted, lambda new: extended(taken, new.value, new.owner))
+
+    kind = groups.schema["claimant"].dataType.simpleString()
+    none = F.struct(F.array(), F.array()).cast(f"struct<value: array<long>, owner: array<{kind}>>")
     in_order = F.sort_array(F.collect_list(F.struct("claimant", "wanted")))
     return (
         groups.groupBy("label")
-        .agg(F.aggregate(in_order, nothing, insert).alias("taken"))
+        .agg(F.aggregate(in_runs(in_order), none, insert_run).alias("taken"))
         .select(F.inline(F.arrays_zip("taken.value", "taken.owner")))
     )

@@ -64,6 +64,10 @@ def test_long_chains_of_clashes_load_every_second_row(spark):
     assert_as_inserted(spark, values, replayed_rows=30)
 
 
+def test_one_chain_of_thousands_of_rows_is_settled(spark):
+    assert_as_inserted(spark, [(n // 2, (n + 1) // 2, "x") for n in range(20_000)])
+
+
 def test_a_duplicate_names_the_first_key_that_an_earlier_loaded_row_holds(spark):
     rows = [
         (1, 5, 1, "x", "BAD"),
