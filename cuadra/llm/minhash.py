@@ -78,6 +78,8 @@ class MinHash:
         not merged: their collisions are counted on the ``abridged`` signatures. A seat is returned
         with its ``place``, and a prober with those of its ``partners``, the likeliest first.
         """
+        # A task that is run again must give every seat the same place.
+        seats = seats.sort_by([("tile", "ascending"), ("doc_id", "ascending")])
         signatures, _ = text_bytes(seats["abridged"].combine_chunks())
         signatures = signatures.view(np.uint16).reshape(len(seats), self.coordinates)
         component, partners = seats["component"].to_numpy(), [np.zeros(0, np.int64)] * len(seats)

@@ -13,7 +13,7 @@
    that no other component has proves, in linear time, which of them cannot be linked. Those leave,
    and the others meet the text that is closest to the bare template.
 6. The remaining pairs of a cell are joined block against block, skipping those that lie inside its
-   largest component. No list is capped, and no pair leaves its tile unless it joins two groups.
+   largest component. No list is capped, and a text lists only its partners in one tile at a time.
 """
 
 import numpy as np

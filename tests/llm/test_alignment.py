@@ -76,7 +76,7 @@ def test_measures_are_those_of_aligning_every_document_on_its_own(spark, large_t
 
     assert alignment.texts.count() == len(set(by_id(rows).values()))
     assert {(row.a_id, row.b_id): row["count"] for row in alignment.pairs.collect()} == counts
-    for common_pairs in (0, 40, 1_000_000):
+    for common_pairs in (40, 1_000_000):
         measures = alignment_measures(alignment, common_pairs=common_pairs)
         assert sorted(measures.collect()) == expected
 

@@ -88,6 +88,17 @@ def test_no_text_is_fetched_for_a_pair_that_collides_too_seldom(spark, monkeypat
     assert met == [[set(range(37)), {0, 36}], [set(), set()]]
 
 
+def test_seats_get_the_same_partners_in_whatever_order_they_arrive():
+    rule, ids = MinHash(), [0, 1, 2, 3]
+    signatures = rule.signatures(*rule.sets(pa.array(" ".join(prose(1, 99 + n)) for n in ids)))
+    columns = {"bundle": [0] * 4, "tile": [7, 7, 8, 9], "doc_id": ids, "component": ids}
+    columns |= {"probes": [True] * 4, "posted": [True] * 4, "prefix": signatures.tolist()}
+    seats = pa.table(columns | {"abridged": rule.abridged(signatures)})
+
+    assert rule.collide(seats)["partners"].to_pylist() == [[], [0]]
+    assert rule.collide(seats.take(ids[::-1])) == rule.collide(seats)
+
+
 def test_signatures_collide_as_often_as_sets_overlap():
     rule = MinHash()
     texts = pa.array(" ".join(prose(seed, words)) for seed in range(500) for words in (104, 79))
