@@ -209,10 +209,9 @@ def _search_part(stored: pa.Table, batch: pa.Table, k: int, method: CollisionCou
         entries = _binaries_as_rows(stored["entries"], PLACE_TYPE, method.projections).T
         values = _binaries_as_rows(stored["page_values"], VALUE_TYPE, method.projections).T
         part = IndexPart(stored["vec_id"].to_numpy(), _matrix(stored), entries, values, method)
-        asked = batch["query_id"].to_numpy(), _matrix(batch), batch["floor"].to_numpy()
-        for query_id, query, floor in zip(*asked):
-            ids, scores = part.search(query, k, floor)
-            found.append((np.full(len(ids), query_id), ids, scores))
+        query_ids = batch["query_id"].to_numpy()
+        for row, ids, scores in part.search_all(_matrix(batch), k, batch["floor"].to_numpy()):
+            found.append((np.full(len(ids), query_ids[row]), ids, scores))
     return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
 

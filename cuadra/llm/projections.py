@@ -3,16 +3,19 @@
 A part has one sorted array of its vectors per random projection. A vector collides with a query in
 a projection if it lies in a window around the query's own value. Widening the windows stands in for
 hashing again at a larger radius. Vectors that have collided often enough are scored exactly, and
-the search ends when the radius covers the k-th best of them.
+the search ends when the radius covers the k-th best of them. Queries that come with a radius and
+have wide windows are counted together (:mod:`cuadra.llm.prefix_sets`).
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 
 from cuadra.llm.batches import run_starts
+from cuadra.llm.prefix_sets import PrefixSets, words_for
 
 # A projection of a unit vector is kept as a 16-bit number, and so is a place in a part.
 VALUE_TYPE, PLACE_TYPE = np.dtype("<i2"), np.dtype("<u2")
@@ -121,7 +124,8 @@ def sorted_arrays(vectors: np.ndarray, method: CollisionCounting) -> tuple[np.nd
 class IndexPart:
     """Vectors with their :func:`sorted_arrays`.
 
-    ``touched`` counts the entries that searches have read, and ``scored`` their exact comparisons.
+    ``touched`` counts the entries and the words of prefix sets that searches have read, and
+    ``scored`` their exact comparisons.
     """
 
     def __init__(
@@ -139,39 +143,61 @@ class IndexPart:
         self._page_values = (page_values + _SPACING * self._numbers[:, None]).ravel()
         self.touched = self.scored = 0
 
+    def search_all(
+        self, queries: np.ndarray, k: int, floors: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each query's row with what :meth:`search` finds for it, or with something nearer."""
+        windows = self._windows(self._projections.of(queries), distance(floors)[:, None])
+        words = 2 * len(self._numbers) * words_for(len(self._ids))
+        is_wide = (floors >= -1) & ((windows[1] - windows[0]).sum(axis=1) > words)
+        for row in np.flatnonzero(~is_wide):
+            yield row, *self.search(queries[row], k, floors[row])
+        if is_wide.any():
+            sets = PrefixSets(self._entries.reshape(len(self._numbers), -1))
+            colliding = sets.colliding(windows[:, is_wide], self._projections.threshold)
+            for row, places in zip(np.flatnonzero(is_wide), colliding):
+                self.touched += words
+                cosines = self._cosines(places, queries[row])
+                yield row, *_best(self._ids[places], cosines, k, floors[row])
+
     def search(self, query: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the ``k`` nearest found, nearest first and none below ``floor``."""
-        norm, limit = np.sqrt((query**2).sum()), distance(floor)
-        centres = self._projections.of(query) + _SPACING * self._numbers
+        centres, limit = self._projections.of(query), distance(floor)
         waiting, collisions = np.ones(len(self._ids), bool), np.zeros(len(self._ids), np.int64)
         ids, scores, windows = self._ids[:0], np.zeros(0), None
         radius = limit if floor >= -1 else _FIRST_RADIUS
         while True:
-            wider = self._windows(centres, radius)
+            wider = self._windows(centres, radius) + len(self._ids) * self._numbers
             collisions, windows = self._widened(collisions, windows, wider), wider
             # Scoring the k likeliest in any case tells early how far the radius has to grow.
             least = self._projections.threshold
             if radius < limit:
                 least = min(least, np.sort(collisions[waiting])[-k:][0])
-            rows = np.flatnonzero(waiting & (collisions >= least))
-            waiting[rows] = False
-            self.scored += len(rows)
-            # A sum per row, unlike a matrix product, gives equal vectors exactly equal scores.
-            cosines = (self._vectors[rows] * query).sum(axis=1) / (self._norms[rows] * norm)
-            ids, scores = np.append(ids, self._ids[rows]), np.append(scores, cosines)
-            best = np.lexsort((ids, -scores))[: min(k, np.count_nonzero(scores >= floor))]
-            ids, scores = ids[best], scores[best]
+            places = np.flatnonzero(waiting & (collisions >= least))
+            waiting[places] = False
+            scores = np.append(scores, self._cosines(places, query))
+            ids, scores = _best(np.append(ids, self._ids[places]), scores, k, floor)
             furthest = distance(scores[-1]) if len(ids) == k else limit
             if furthest <= radius or not waiting.any():
                 return ids, scores
             radius = min(radius * _RADIUS_GROWTH, furthest)
 
-    def _windows(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """Where each projection's window starts and ends among all entries."""
-        reach = math.ceil(min(radius * self._projections.window, 2) * _UNIT) + 1
-        pages = np.searchsorted(self._page_values, [centres - reach, centres + reach + 1])
-        pages -= self._pages * self._numbers + [[1], [0]]
-        return np.clip(pages * PAGE_ENTRIES, 0, len(self._ids)) + len(self._ids) * self._numbers
+    def _cosines(self, places: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """A sum per row, unlike a matrix product, gives equal vectors exactly equal scores."""
+        self.scored += len(places)
+        products = self._vectors.take(places, axis=0)
+        products *= query
+        return products.sum(axis=1) / (self._norms[places] * np.sqrt((query**2).sum()))
+
+    def _windows(self, centres: np.ndarray, radius: float | np.ndarray) -> np.ndarray:
+        """Where the windows start and where they end, each within its projection's array."""
+        reach = np.ceil(np.minimum(radius * self._projections.window, 2) * _UNIT).astype(int) + 1
+        centres = centres + _SPACING * self._numbers
+        # Transposed, the ends in one array are looked up in a row, while it is in the cache.
+        ends = np.array([centres - reach, centres + reach + 1]).T
+        pages = np.searchsorted(self._page_values, ends).T - self._pages * self._numbers
+        pages[0] -= 1
+        return np.clip(pages * PAGE_ENTRIES, 0, len(self._ids))
 
     def _widened(self, counts: np.ndarray, old: np.ndarray | None, new: np.ndarray) -> np.ndarray:
         """Add the newly covered entries, or count those left outside if they are fewer."""
@@ -193,3 +219,11 @@ class IndexPart:
 def distance(cosine: float | np.ndarray) -> float | np.ndarray:
     """How far apart two unit vectors with this cosine lie."""
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
+
+
+def _best(
+    ids: np.ndarray, scores: np.ndarray, k: int, floor: float
+) -> tuple[np.ndarray, np.ndarray]:
+    ids, scores = ids[scores >= floor], scores[scores >= floor]
+    best = np.lexsort((ids, -scores))[:k]
+    return ids[best], scores[best]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadra.llm.neighbours import build_index, nearest_neighbours
+from cuadra.llm.prefix_sets import PrefixSets
 from cuadra.llm.projections import CollisionCounting, IndexPart, sorted_arrays
 from tests.llm.corpora import with_clashing_columns
 
@@ -70,6 +71,36 @@ def test_close_neighbours_are_found_from_few_entries_of_the_sorted_arrays():
     assert part.touched < 0.15 * 100 * 8000 * 128
 
 
+@pytest.mark.parametrize("arrays, vectors", [(1, 1), (2, 64), (7, 65), (128, 128), (33, 100)])
+def test_prefix_sets_count_what_reading_the_windows_counts(arrays, vectors):
+    chance = np.random.default_rng(arrays)
+    entries = np.array([chance.permutation(vectors) for _ in range(arrays)], np.uint16)
+    windows = np.sort(chance.integers(0, vectors + 1, (2, 20, arrays)), axis=0)
+    counts = np.zeros((20, vectors), int)
+    for query, array in np.ndindex(20, arrays):
+        counts[query, entries[array, slice(*windows[:, query, array])]] += 1
+
+    sets = PrefixSets(entries)
+    for threshold in range(arrays + 2):
+        found = [places.tolist() for places in sets.colliding(windows, threshold)]
+        assert found == [np.flatnonzero(own >= threshold).tolist() for own in counts]
+
+
+def test_queries_counted_together_lose_nothing_and_read_few_entries():
+    vectors, queries = np.split(np.random.default_rng(3).standard_normal((8300, 64)), [8000])
+    queries[:2], floors = vectors[:2], np.array([1 - 1e-9, 0.9, -2, -1, *[0.4] * 296])
+    method = CollisionCounting()
+    part = IndexPart(np.arange(8000), vectors, *sorted_arrays(vectors, method), method)
+    together = {row: scores for row, _, scores in part.search_all(queries, 5, floors)}
+
+    assert part.touched < 0.05 * 300 * 8000 * 128
+    assert part.scored < 0.1 * 300 * 8000
+    for row, (query, floor) in enumerate(zip(queries, floors)):
+        _, alone = part.search(query, 5, floor)
+        assert len(alone) <= len(together[row]) <= 5
+        assert all(together[row][: len(alone)] >= alone) and all(together[row] >= floor)
+
+
 def test_one_index_serves_several_searches_and_a_query_visits_few_ranges(spark, large_tables):
     vectors = clustered(6400, 32, 0.05)
     rows = table(spark, enumerate(vectors.tolist()))
