@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.money import exact, whole
 from cuadra.functions.text import folded, full_name, tax_id
-from cuadra.operators.changes import replace_by_key
 from cuadra.operators.joins import FOUND, NOT_FOUND, join_child_totals, join_exactly_one
 from cuadra.operators.skew import narrowed
 from cuadra.operators.spelling import join_closest
-from cuadra.operators.totals import Figures
+from cuadra.operators.totals import Figures, control_totals
 from cuadra.plans.names import WHOLE_NAME
 from cuadra.plans.trial import trial_run
-from cuadra.runtime.scratch import materialize
+from cuadra.runtime.scratch import materialize, temporary_table
 from cuadra.sources.extracts import Extracts
+from cuadra.sources.keyed import KEYS_PER_RANGE, KeyedTable
 from cuadra.sources.store import Store
 
 REWARD_REQUEST = "PREMIO"
@@ -65,21 +65,36 @@ def rewards_for(served: DataFrame, source: Extracts, rate: Decimal) -> DataFrame
     return with_reward(customers, loans, rate)
 
 
-def serve_requests(requests: DataFrame, source: Extracts, target: Store, rate: Decimal) -> Figures:
-    """Upsert ``rewards`` by customer, and replace ``served_requests`` and ``unserved_requests``."""
+def serve_requests(
+    requests: DataFrame,
+    source: Extracts,
+    target: Store,
+    rate: Decimal,
+    keys_per_range: int = KEYS_PER_RANGE,
+) -> Figures:
+    """Upsert ``rewards`` by customer, and replace ``served_requests`` and ``unserved_requests``.
+
+    Only the ranges of customers that were served are rewritten. The totals cover the whole table.
+    """
     matches = match_requests(requests, eligible_customers(source))
     with target.release() as release:
         served, _ = release.split(matches, "reason", "served_requests", "unserved_requests")
-        fresh = rewards_for(served, source, rate)
-        stored = release.read_or_empty("rewards", like=fresh)
-        rewards = replace_by_key(stored, fresh, ["nro_cliente"])
-        release.replace("rewards", rewards, total_credit="total_credit", total_reward="reward")
-    return release.figures
-
-
-def award_rewards(source: Extracts, target: Store, *, rate: Decimal = REWARD_RATE) -> Figures:
+        with temporary_table(rewards_for(served, source, rate), source.spark) as fresh:
+            KeyedTable(release, "rewards", "nro_cliente", keys_per_range).upsert(fresh)
+        rewards = release.read("rewards")
+        totals = control_totals(rewards, total_credit="total_credit", total_reward="reward").first()
+    return release.figures | {"rewards": totals.asDict()}
+
+
+def award_rewards(
+    source: Extracts,
+    target: Store,
+    *,
+    rate: Decimal = REWARD_RATE,
+    keys_per_range: int = KEYS_PER_RANGE,
+) -> Figures:
     """Serve all reward requests of the extract; the rewards of other customers stay."""
-    return serve_requests(source.table("solicitud_cliente"), source, target, rate)
+    return serve_requests(source.table("solicitud_cliente"), source, target, rate, keys_per_range)
 
 
 def loyalty_rewards(

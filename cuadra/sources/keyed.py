@@ -45,15 +45,17 @@ class KeyedTable:
         A table that was stored in another way is divided into ranges by its first upsert.
         """
         release, ranges = self._release, self._release.marks.get(self._mark, [])
-        touched = parts_of(fresh, self._part(ranges))
-        if not touched and self._name in release.tables:
-            return
-        if self._mark in release.marks:
-            stored = release.read_parts(self._name, touched, like=fresh)
-        else:
-            stored = release.read_or_empty(self._name, like=fresh)
-            release.tables.pop(self._name, None)
-        merged = replace_by_key(stored, fresh, [self._key])
+        touched, merged = set(), fresh
+        if self._name in release.tables:
+            touched = parts_of(fresh, self._part(ranges))
+            if not touched:
+                return
+            if self._mark in release.marks:
+                stored = release.read_parts(self._name, touched, like=fresh)
+            else:
+                stored = release.read(self._name)
+                del release.tables[self._name]
+            merged = replace_by_key(stored, fresh, [self._key])
         kept = [(low, high) for low, high in ranges if str(low) not in touched]
         written = self._divide(merged.select(self._key), kept)
         part = self._part(written)

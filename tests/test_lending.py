@@ -45,6 +45,23 @@ def test_a_later_run_replaces_only_the_rewards_asked_for(extracts, target):
         assert rows_of(target.read("rewards"), "nro_cliente", "reward") == [(1, 25), (2, 0)]
 
 
+def test_a_later_run_rewrites_no_other_range_and_still_totals_all_rewards(extracts, target):
+    def awarded(name: str, rate: str) -> tuple[dict, set[str]]:
+        source = extracts(**reward_tables(name))
+        figures = rewards.award_rewards(source, target, rate=Decimal(rate))
+        return figures["rewards"], set(target.current().folders("rewards"))
+
+    nobody, _ = awarded("NOBODY", "0.1")
+    _, first = awarded("ANA  PAZ ", "0.1")
+    both, second = awarded("BRUNO  PAZ ", "0.1")
+    raised, third = awarded("ANA  PAZ ", "0.5")
+
+    assert nobody == {"row_count": 0, "total_credit": 0, "total_reward": 0}
+    assert both == {"row_count": 2, "total_credit": 50, "total_reward": 5}
+    assert raised == both | {"total_reward": 25}
+    assert first < second and second & third == second - first
+
+
 def test_a_misspelt_name_gets_a_suggestion(extracts):
     typed = ["ANA  PAZ ", " a\u0301na paz", "BRUNO PAS", "CLEO PA", "BRUNA PAS", None]
     suggested = ask(rewards.reward_name_suggestions, extracts(**reward_tables(*typed)))
