@@ -27,6 +27,9 @@ class Recognizer:
 
     Those that ``confirm`` accepts start from ``score``. It rises if one of the ``support`` words is
     near, and falls if one of the ``doubt`` words is. Both are patterns, matched in any case.
+
+    ``needs`` is a simple pattern that occurs in every match, such as the ``@`` of an address. It is
+    sought once for all recognizers that share it, and a text without it has no proposals.
     """
 
     kind: str
@@ -35,6 +38,7 @@ class Recognizer:
     support: str
     doubt: str | None = None
     confirm: Callable[[Column], Column] = lambda found: F.lit(True)
+    needs: str = ""
 
 
 def passes_luhn(found: Column) -> Column:
@@ -73,6 +77,7 @@ def _parts_are_bytes(found: Column) -> Column:
 _PHONE_WORDS = "phone|telephone|tel|mobile|cell|call|fax|teléfono|celular|telefon|téléphone"
 _REFERENCE_WORDS = "order|invoice|serial|tracking|isbn|sku|part|folio|factura"
 _HEX_GROUP = "[0-9A-Fa-f]{1,4}+"
+_DIGIT = "[0-9]"
 
 # The first four score so high that no doubt takes them below the usual threshold. The last three
 # have no checksum and reach it only with support.
@@ -83,6 +88,7 @@ RECOGNIZERS = (
         0.9,
         "e-?mail|contact|correo|courriel",
         "git|ssh|scp",
+        needs="@",
     ),
     Recognizer(
         "ip",
@@ -91,6 +97,7 @@ RECOGNIZERS = (
         "ip|address|host|client|login",
         "version|release|section|chapter",
         _parts_are_bytes,
+        needs=_DIGIT,
     ),
     Recognizer(
         "card",
@@ -99,9 +106,16 @@ RECOGNIZERS = (
         "card|visa|mastercard|amex|credit|debit|tarjeta|karte|carte",
         _REFERENCE_WORDS,
         lambda found: F.when(_has_digits(13, 19)(found), passes_luhn(found)),
+        needs=_DIGIT,
     ),
     Recognizer(
-        "phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, _PHONE_WORDS, _REFERENCE_WORDS, _has_digits(9, 15)
+        "phone",
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        0.7,
+        _PHONE_WORDS,
+        _REFERENCE_WORDS,
+        _has_digits(9, 15),
+        needs=_DIGIT,
     ),
     Recognizer(
         "iban",
@@ -110,6 +124,7 @@ RECOGNIZERS = (
         0.9,
         "iban|account|bank|cuenta|konto|compte",
         confirm=passes_mod_97,
+        needs=_DIGIT,
     ),
     Recognizer(
         "national_id",
@@ -118,6 +133,7 @@ RECOGNIZERS = (
         "rut|run|cédula|carnet",
         _REFERENCE_WORDS,
         passes_mod_11,
+        needs=_DIGIT,
     ),
     Recognizer(
         "ipv6",
@@ -125,6 +141,7 @@ RECOGNIZERS = (
         0.6,
         "ip|ipv6|address|host|client|login",
         "fingerprint|checksum",
+        needs=":[0-9A-Fa-f]",
     ),
     Recognizer(
         "social_security",
@@ -132,6 +149,7 @@ RECOGNIZERS = (
         0.4,
         "ssn|social security",
         _REFERENCE_WORDS,
+        needs=_DIGIT,
     ),
     Recognizer(
         "local_phone",
@@ -140,6 +158,7 @@ RECOGNIZERS = (
         _PHONE_WORDS,
         _REFERENCE_WORDS,
         _has_digits(9, 11),
+        needs=_DIGIT,
     ),
     Recognizer(
         "birth_date",
@@ -147,6 +166,7 @@ RECOGNIZERS = (
         r"(?!\w)",
         0.2,
         "born|birth|birthday|dob|nacimiento|nació|geboren|naissance",
+        needs=_DIGIT,
     ),
 )
 
@@ -183,7 +203,16 @@ def mask_personal_data(
 
 def _spans(recognizers: Sequence[Recognizer], threshold: float) -> Column:
     text = F.coalesce("text", F.lit(""))
-    confirmed = F.concat(*(_confirmed(text, recognizer) for recognizer in recognizers))
+    needs = sorted({recognizer.needs for recognizer in recognizers})
+
+    def if_possible(recognizer: Recognizer, is_met: Column) -> Column:
+        possible = is_met[needs.index(recognizer.needs)]
+        return F.when(possible, _confirmed(text, recognizer)).otherwise(F.array())
+
+    confirmed = once(
+        F.array(*map(text.rlike, needs)),
+        lambda is_met: F.concat(*(if_possible(recognizer, is_met) for recognizer in recognizers)),
+    )
     return F.filter(confirmed, lambda span: span.score >= threshold)
 
 
