@@ -1,29 +1,46 @@
 """Thinning out a large table before a join, with a filter of bounded size."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 3
 # 32 MB. Beyond some 16 million keys the filter lets more rows through, and still loses none.
 _MAX_WORDS = 1 << 22
+# With so many keys it lets about half of the other rows through, and is no longer worth making.
+MAX_USEFUL_KEYS = 32 * _MAX_WORDS
 
 
 def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose ``key`` is in ``wanted``, and about 1% of the others, without a shuffle.
 
-    This is a Bloom filter in which a key's bits share one word. ``wanted`` is read twice.
+    ``wanted`` is read twice.
     """
-    words = min(wanted.count() // _KEYS_PER_WORD + 1, _MAX_WORDS)
-    word = F.pmod(F.xxhash64(key), F.lit(words))
-    each_bit = (f"shiftleft(1L, hash(`{key}`) >> {6 * place})" for place in range(_BITS_PER_KEY))
-    bits = F.expr(" | ".join(each_bit))
+    return rows.where(may_be_among(wanted, key, wanted.count()))
+
+
+def may_be_among(wanted: DataFrame, key: str, count: int) -> Column:
+    """Whether a row's ``key`` may be one of the ``count`` in ``wanted``. False is certain.
+
+    This is a Bloom filter in which a key's bits share one word. The answer is never null, and the
+    row's key is hashed in the type of the wanted ones, so an int finds the equal long.
+    """
+    words = min(count // _KEYS_PER_WORD + 1, _MAX_WORDS)
     bit_set = (
-        rows.sparkSession.range(words)
+        wanted.sparkSession.range(words)
         .selectExpr("id", "0L AS bits")
-        .union(wanted.select(word, bits))
+        .union(wanted.select(*_word_and_bits(wanted[key], words)))
         .groupBy("id")
         .agg(F.bit_or("bits").alias("bits"))
         .agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"])
     )
-    return rows.where(F.get(bit_set.scalar(), word.cast("int")).bitwiseAND(bits) == bits)
+    word, bits = _word_and_bits(F.col(key).try_cast(wanted.schema[key].dataType), words)
+    return F.get(bit_set.scalar(), word.cast("int")).bitwiseAND(bits) == bits
+
+
+def _word_and_bits(key: Column, words: int) -> tuple[Column, Column]:
+    places = (F.shiftright(F.hash(key), 6 * number) for number in range(_BITS_PER_KEY))
+    each_bit = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.pmod(F.xxhash64(key), F.lit(words)), reduce(lambda a, b: a.bitwiseOR(b), each_bit)
