@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.operators.bloom import MAX_USEFUL_KEYS, may_be_among
 from cuadra.runtime.scratch import materialize_counting
 
 # So many ids make a hash table of a few dozen megabytes; more are joined by a shuffle.
@@ -44,11 +45,19 @@ def texts_by_id(documents: DataFrame) -> DataFrame:
 
 
 def with_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join to the one column of ``ids``, which is broadcast if it counts few."""
+    """A semi or anti join to the one column of ``ids``, which is broadcast if it counts few.
+
+    More ids go into a Bloom filter, as long as one of bounded size can hold them. Only the rows
+    that it does not rule out are then shuffled; an anti join reads the others a second time.
+    """
     (key,) = ids.columns
     ids, count = materialize_counting(ids, F.lit(True))
     side = F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids.hint("shuffle_hash")
-    return rows.join(side, rows[key] == ids[key], how)
+    if not MAX_BROADCAST_IDS < count <= MAX_USEFUL_KEYS:
+        return rows.join(side, rows[key] == ids[key], how)
+    doubtful = may_be_among(ids, key, count)
+    joined = rows.where(doubtful).join(side, rows[key] == ids[key], how)
+    return joined.union(rows.where(~doubtful)) if how == "left_anti" else joined
 
 
 def uniform(*columns: Column | str) -> Column:
