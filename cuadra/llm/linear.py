@@ -15,7 +15,11 @@ FEATURE_BITS = 22
 _PENALTY, _DENSE_PENALTY = 0.3, 0.3
 # A fit is done when no weight has a slope of more than this share of its penalty left.
 _TOLERANCE = 0.1
-_FIRST_NEWCOMERS = 1024
+# While features are still joining, a fit need only get within this share of their steepest slope.
+_EARLY_TOLERANCE = 0.5
+# An unused feature leaves the working set if its slope is below this share of its penalty.
+_IDLE_SLOPE = 0.9
+_FIRST_NEWCOMERS = 64
 _ENTRIES_AT_ONCE = 1 << 17
 _STEPS = 1000
 
@@ -43,10 +47,10 @@ class FeatureSets:
 
     def transposed(self, features: int) -> "FeatureSets":
         """For each of so many features, the rows that have it."""
+        bounds = bounds_of(np.bincount(self.features, minlength=features))
         entries, sizes = np.left_shift(self.features, 32, dtype=np.int64), np.diff(self.bounds)
         entries |= np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         entries.sort()
-        bounds = entries.searchsorted(np.arange(0, (features + 1) << 32, 1 << 32))
         entries &= (1 << 32) - 1
         return FeatureSets(entries, bounds)
 
@@ -56,7 +60,7 @@ class FeatureSets:
         firsts = self.bounds.searchsorted(range(0, len(self.features) + 1, _ENTRIES_AT_ONCE))
         for first, beyond in pairwise([*firsts, len(sums)]):
             bounds = self.bounds[first : beyond + 1]
-            values = by_feature[self.features[bounds[0] : bounds[-1]]]
+            values = by_feature.take(self.features[bounds[0] : bounds[-1]])
             sums[first:beyond] = run_sums(values, bounds - bounds[0])
         return sums
 
@@ -79,23 +83,29 @@ def fit_logistic(sets: FeatureSets, dense: np.ndarray, labels: np.ndarray) -> Lo
     The penalty grows slowly with a feature's rows, since common words agree with the labels by
     chance more easily. So telling words get large weights, and the length of a text tells nothing.
 
-    Most weights stay 0, so the fit works on a growing set of features. It ends when no feature
-    outside that set would be worth its penalty.
+    Most weights stay 0, so the fit works on a small set of features, and only roughly while that
+    set still changes. It ends with a full fit after which no feature outside the set would be worth
+    its penalty. An idle feature leaves the set once at most, so that end is always reached.
     """
     holders = sets.transposed(1 << FEATURE_BITS)
     is_repeated = np.diff(holders.bounds) > 1
     repeated, holders = np.flatnonzero(is_repeated), holders.rows(is_repeated)
+    penalties = _penalties(np.diff(holders.bounds))
     sparse, others = np.zeros(len(repeated)), np.zeros(dense.shape[1] + 1)
-    working = np.zeros(len(repeated), bool)
+    working, has_left = np.zeros((2, len(repeated)), bool)
+    tolerance = _TOLERANCE
     while True:
         start = np.append(sparse[working], others)
-        weights, errors = _fit_weights(holders.rows(working), dense, labels, start)
+        weights, errors = _fit_weights(holders.rows(working), dense, labels, start, tolerance)
         sparse[working], others = np.split(weights, [-len(others)])
-        worth = np.abs(holders.sums(errors)) / _penalties(np.diff(holders.bounds))
+        worth = np.abs(holders.sums(errors)) / penalties
         wanted = np.flatnonzero(~working & (worth > 1 + _TOLERANCE))
-        if not len(wanted):
+        if not len(wanted) and tolerance == _TOLERANCE:
             return LogisticModel(repeated[sparse != 0], np.append(sparse[sparse != 0], others))
+        idle = working & ~has_left & (sparse == 0) & (worth < _IDLE_SLOPE)
+        working[idle], has_left[idle] = False, True
         working[wanted[np.argsort(-worth[wanted])[: max(working.sum(), _FIRST_NEWCOMERS)]]] = True
+        tolerance = max(_TOLERANCE, _EARLY_TOLERANCE * (worth[wanted].max(initial=1) - 1))
 
 
 def _penalties(seen: np.ndarray) -> np.ndarray:
@@ -103,7 +113,7 @@ def _penalties(seen: np.ndarray) -> np.ndarray:
 
 
 def _fit_weights(
-    holders: FeatureSets, dense: np.ndarray, labels: np.ndarray, start: np.ndarray
+    holders: FeatureSets, dense: np.ndarray, labels: np.ndarray, start: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best weights for features that are given by their rows, and each row's error."""
     seen = np.diff(holders.bounds)
@@ -121,7 +131,7 @@ def _fit_weights(
         return misfit + _dot(shrink, weights) / 2, (slope + shrink) / scales
 
     costs = _penalties(seen) / scales
-    weights = _minimise(loss, costs * is_sparse, start * scales, _TOLERANCE * costs) / scales
+    weights = _minimise(loss, costs * is_sparse, start * scales, tolerance * costs) / scales
     return weights, _sigmoid(_margins(sets, dense, weights)) - labels
 
 

@@ -106,6 +106,21 @@ def test_a_model_takes_as_many_features_as_are_telling():
     assert ((model.predict(sets, nothing) > 0.5) == labels).all()
 
 
+@pytest.mark.parametrize("noise", [0.0, 0.2, 0.5])
+def test_a_finished_fit_leaves_no_weight_worth_changing(noise):
+    chance = np.random.default_rng(5)
+    has = chance.random((1500, 900)) < np.geomspace(0.5, 0.01, 900)
+    labels = (has[:, 700:730].any(axis=1) ^ (chance.random(1500) < noise)).astype(float)
+    sets = FeatureSets(np.nonzero(has)[1], np.append(0, has.sum(axis=1).cumsum()))
+    model, weights = fit_logistic(sets, np.zeros((1500, 0)), labels), np.zeros(900)
+    weights[model.features] = model.weights[:-1]
+
+    errors = 1 / (1 + np.exp(-(has @ weights + model.weights[-1]))) - labels
+    slope_per_penalty, used = errors @ has / (0.3 * has.sum(axis=0) ** 0.25), weights != 0
+    assert slope_per_penalty[used] == pytest.approx(-np.sign(weights[used]), abs=0.1001)
+    assert np.abs(slope_per_penalty[~used]).max() < 1.1001
+
+
 def test_a_text_without_words_is_clean_even_if_most_examples_are_toxic(spark):
     rows = [(n, f"w{n}") for n in range(40)]
     labels = spark.createDataFrame([(n, 0, int(n % 4 > 0)) for n, _ in rows], LABELS)
