@@ -57,7 +57,7 @@ def with_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
         return rows.join(side, rows[key] == ids[key], how)
     doubtful = may_be_among(ids, key, count)
     joined = rows.where(doubtful).join(side, rows[key] == ids[key], how)
-    return joined.union(rows.where(~doubtful)) if how == "left_anti" else joined
+    return joined.union(rows.where(~doubtful)) if how.lower().endswith("anti") else joined
 
 
 def uniform(*columns: Column | str) -> Column:
