@@ -1,8 +1,8 @@
 """The many-to-one join behind every lookup, safe for a key that holds a large share of the rows."""
 
+from dataclasses import dataclass
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 _PIECES_PER_PARTITION = 8
 # The share of rows that is probed for hot keys. Results always come from all rows.
 _PROBE_FRACTION = 0.02
+# A task that drops copies holds all its rows in memory, at many times their shuffled size.
+_ROWS_PER_TASK = 400_000
 
 
 def lookup(
@@ -34,7 +36,8 @@ def lookup(
         return facts.join(table, key, how)
     # The first other column is usually the row's id, and the input partition splits even copies.
     spread = F.xxhash64(F.spark_partition_id(), *facts.drop(key).columns[:1])
-    return _salted_join(facts, table, key, how, hot, spread).drop("_salt")
+    facts, table = _salted(facts, table, key, hot, spread)
+    return facts.join(table, [key, "_salt"], how).drop("_salt")
 
 
 def lookup_once(
@@ -44,19 +47,31 @@ def lookup_once(
 
     A shuffle for the join brings copies together anyway, so they are dropped right after it and
     the facts cross the network once. Only if the copies of a single row are themselves hot are
-    they merged beforehand, in a shuffle of their own.
+    they merged beforehand, in a shuffle of their own. Tasks are sized as in :func:`drop_copies`.
     """
-    distinct = facts.dropDuplicates([key, row_id])
     if fits_broadcast(table):
-        return distinct.join(F.broadcast(table), key, how)
-    alike, found, spread = [*table.columns, row_id], _probe(facts, key, row_id), F.xxhash64(row_id)
-    if not found.num_rows:
-        return facts.join(table, key, how).dropDuplicates(alike)
-    hot = facts.sparkSession.createDataFrame(found)
-    if max(found["_copy_pieces"].to_pylist()) > 1:
-        return _salted_join(distinct, table, key, how, hot, spread).drop("_salt")
-    joined = _salted_join(facts, table, key, how, hot, spread)
-    return joined.dropDuplicates([*alike, "_salt"]).drop("_salt")
+        return drop_copies(facts, key, row_id).join(F.broadcast(table), key, how)
+    shuffle, on = _sized_shuffle(facts, key, row_id), [key]
+    facts = shuffle.thinned(facts, key, row_id)
+    if shuffle.hot is not None:
+        facts, table = _salted(facts, table, key, shuffle.hot, F.xxhash64(row_id))
+        on.append("_salt")
+    facts, table = shuffle.dealt(facts, *on), shuffle.dealt(table, *on)
+    if shuffle.has_hot_copies:
+        return facts.dropDuplicates([*on, row_id]).join(table, on, how).drop("_salt")
+    return facts.join(table, on, how).dropDuplicates([*table.columns, row_id]).drop("_salt")
+
+
+def drop_copies(rows: DataFrame, *identity: str) -> DataFrame:
+    """Keep one of the rows that are equal in the ``identity`` columns, in tasks of bounded size.
+
+    Spark sizes tasks by compressed bytes, and makes no more than the session's shuffle partitions.
+    Here their number follows the number of rows, so a task's memory does not grow with the table.
+    """
+    if not fits_broadcast(rows):
+        shuffle = _sized_shuffle(rows, *identity)
+        rows = shuffle.dealt(shuffle.thinned(rows, *identity), *identity)
+    return rows.dropDuplicates(list(identity))
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -92,30 +107,76 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     the table is safe to broadcast. It is fixed here, once, because shares come from a probe and
     every later step must see the same ones.
     """
-    hot = _probe(rows, key)
-    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    spark = rows.sparkSession
+    hot = _in_pieces(_probe(rows, key), F.lit(spark._jconf.numShufflePartitions())).toArrow()
+    return spark.createDataFrame(hot) if hot.num_rows else None
+
+
+@dataclass(frozen=True)
+class _Shuffle:
+    """How to bring copies together. ``tasks`` is None where Spark's own are small enough."""
+
+    tasks: int | None
+    hot: DataFrame | None
+    has_hot_copies: bool
+
+    def dealt(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows in a fixed number of partitions, which Spark does not merge again."""
+        return rows.repartition(self.tasks, *columns) if self.tasks else rows
+
+    def thinned(self, rows: DataFrame, *identity: str) -> DataFrame:
+        """One copy per input partition, if dealing all copies of a row would swamp a task."""
+        if not (self.tasks and self.has_hot_copies):
+            return rows
+        marked, alike = rows.withColumn("_origin", F.spark_partition_id()), [*identity, "_origin"]
+        return self.dealt(marked, *alike).dropDuplicates(alike).drop("_origin")
+
+
+def _sized_shuffle(rows: DataFrame, key: str, *row_id: str) -> _Shuffle:
+    """The tasks that the rows need, and the keys and copies that are hot in them, by one probe."""
+    spark, counts = rows.sparkSession, _probe(rows, key, *row_id)
+    usual = spark._jconf.numShufflePartitions()
+    filled = F.ceil(F.sum("count") / (_PROBE_FRACTION * _ROWS_PER_TASK))
+    found = (
+        _in_pieces(counts, F.greatest(filled, F.lit(usual)), _copy_pieces=F.max("count"))
+        .unionByName(counts.agg(filled.alias("_tasks")), allowMissingColumns=True)
+        .toArrow()
+    )
+    needed, copy_pieces = (
+        max(found[name].drop_null().to_pylist(), default=0) for name in ("_tasks", "_copy_pieces")
+    )
+    hot = found.filter(found["_pieces"].is_valid()).select(["_hot_key", "_pieces"])
+    # Spark merges small partitions, but keeps one for each core.
+    fewest = min(usual, spark.sparkContext.defaultParallelism)
+    return _Shuffle(
+        tasks=max(needed, usual) if needed > fewest else None,
+        hot=spark.createDataFrame(hot) if hot.num_rows else None,
+        has_hot_copies=copy_pieces > 1,
+    )
 
 
-def _probe(rows: DataFrame, key: str, row_id: str | None = None) -> pa.Table:
-    """The hot keys; with ``row_id``, also the ``_copy_pieces`` that one row of each fills."""
-    all_pieces = _PIECES_PER_PARTITION * rows.sparkSession._jconf.numShufflePartitions()
-    probe = rows.select(F.col(key).alias("_hot_key"), *filter(None, [row_id]))
-    counts = probe.sample(fraction=_PROBE_FRACTION, seed=1).groupBy(*probe.columns).count()
-    sizes = {"_pieces": F.sum("count")} | ({"_copy_pieces": F.max("count")} if row_id else {})
-    per_row = all_pieces / counts.agg(F.sum("count")).scalar()
+def _probe(rows: DataFrame, key: str, *row_id: str) -> DataFrame:
+    """The ``count`` of each ``_hot_key`` in a sample; with ``row_id``, of each of its rows."""
+    probe = rows.select(F.col(key).alias("_hot_key"), *row_id)
+    return probe.sample(fraction=_PROBE_FRACTION, seed=1).groupBy(*probe.columns).count()
+
+
+def _in_pieces(counts: DataFrame, partitions: Column, **sizes: Column) -> DataFrame:
+    """The hot keys of a probe, with the ``_pieces`` that they and any further ``sizes`` fill."""
+    sizes = {"_pieces": F.sum("count")} | sizes
+    per_row = counts.agg(_PIECES_PER_PARTITION * partitions / F.sum("count")).scalar()
     return (
         counts.groupBy("_hot_key")
         .agg(*(size.alias(name) for name, size in sizes.items()))
         # Meeting a value once says nothing about it, however small the probe is.
         .withColumns({name: ((F.col(name) - 1) * per_row).cast("int") for name in sizes})
         .where("_pieces > 1")
-        .toArrow()
     )
 
 
-def _salted_join(
-    facts: DataFrame, table: DataFrame, key: str, how: str, hot: DataFrame, spread: Column
-) -> DataFrame:
+def _salted(
+    facts: DataFrame, table: DataFrame, key: str, hot: DataFrame, spread: Column
+) -> tuple[DataFrame, DataFrame]:
     """Deal the facts of a hot key into its pieces by ``spread``, and copy its table row to each.
 
     The salt is not random, so a task that is run again after the loss of an executor sends every
@@ -129,4 +190,4 @@ def _salted_join(
     pieces = F.coalesce("_pieces", F.lit(1))
     one_salt = F.pmod(spread, pieces).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    return salted(facts, one_salt).join(salted(table, every_salt), [key, "_salt"], how)
+    return salted(facts, one_salt), salted(table, every_salt)

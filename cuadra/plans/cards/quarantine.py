@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.operators.checks import REASONS, names_that_apply
-from cuadra.operators.skew import lookup, lookup_once
+from cuadra.operators.skew import drop_copies, lookup, lookup_once
 from cuadra.operators.totals import Figures, count_each
 from cuadra.plans.cards.transactions import TRANSACTION_KEY
 from cuadra.plans.customers.identity import by_national_id
@@ -42,7 +42,7 @@ def quarantine_transactions(source: Extracts, target: Store) -> Figures:
             screened_transactions(source), REASONS, "clean_transactions", "quarantined_transactions"
         )
         counts = count_each(
-            offered=source.table("transaccion_tarjeta").select(*TRANSACTION_KEY).distinct(),
+            offered=drop_copies(source.table("transaccion_tarjeta"), *TRANSACTION_KEY),
             stored=clean.unionByName(quarantined.drop(REASONS)),
         ).first()
         if counts.stored != counts.offered:
