@@ -1,11 +1,14 @@
 """Tasks that drop copies stay small, however few shuffle partitions the session has."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from cuadra import Extracts
 from cuadra.plans.cards.quarantine import quarantine_transactions, screened_transactions
-from tests.building import numbered, write_extracts
+from cuadra.plans.cards.segments import spending_habits
+from tests.building import numbered, rows_of, write_extracts
 from tests.samples import ADVANCE, CARD_TABLES, PURCHASE
 
 ROWS, CARDS = 1_200_000, 1_000
@@ -70,3 +73,14 @@ def test_a_large_quarantine_agrees_with_its_count_of_the_input(hot_copies, targe
         "clean_transactions": {"row_count": ROWS - ROWS // CARDS},
         "quarantined_transactions": {"row_count": ROWS // CARDS},
     }
+
+
+def fewest_tasks_by_card(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return min(map(int, re.findall(r"Exchange hashpartitioning\(nro_tarjeta.*?, (\d+)\)", plan)))
+
+
+def test_spending_habits_are_summed_in_small_tasks(even_cards):
+    habits = spending_habits(even_cards)
+    assert ROWS / fewest_tasks_by_card(habits) <= MOST_ROWS_PER_TASK
+    assert rows_of(habits) == [(holder, ROWS // CARDS, 100, 0.25) for holder in range(1, CARDS)]
