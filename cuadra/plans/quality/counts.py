@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadra.functions.dates import in_year
+from cuadra.operators.skew import drop_copies
 from cuadra.operators.statistics import profile
 from cuadra.operators.totals import reconcile, row_counts, stack_labelled
 from cuadra.plans import PROCESS_DATE
@@ -55,10 +56,10 @@ def reconcile_counts(
     jobs = {
         "employee_logins": reconcile(staff, derive_logins(staff, source.catalog, as_of)),
         "card_points_detail": reconcile(
-            booked.dropDuplicates(TRANSACTION_KEY), points_of_year(source, as_of.year)
+            drop_copies(booked, *TRANSACTION_KEY), points_of_year(source, as_of.year)
         ),
         "late_payment_fines": reconcile(
-            late.dropDuplicates(["ate_id"]), fines_of_year(source, as_of.year - 1)
+            drop_copies(late, "ate_id"), fines_of_year(source, as_of.year - 1)
         ),
     }
     return stack_labelled(jobs, "job_name")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cuadra import Extracts
 from cuadra.plans.cards.quarantine import quarantine_transactions, screened_transactions
 from cuadra.plans.cards.segments import spending_habits
-from tests.building import numbered, rows_of, write_extracts
+from cuadra.plans.quality.counts import reconcile_counts
+from tests.building import ask, numbered, rows_of, write_extracts
 from tests.samples import ADVANCE, CARD_TABLES, PURCHASE
 
 ROWS, CARDS = 1_200_000, 1_000
@@ -84,3 +85,10 @@ def test_spending_habits_are_summed_in_small_tasks(even_cards):
     habits = spending_habits(even_cards)
     assert ROWS / fewest_tasks_by_card(habits) <= MOST_ROWS_PER_TASK
     assert rows_of(habits) == [(holder, ROWS // CARDS, 100, 0.25) for holder in range(1, CARDS)]
+
+
+def test_both_sides_of_a_reconciliation_are_counted_in_small_tasks(even_cards):
+    counts = ask(reconcile_counts, even_cards)
+    assert ROWS / fewest_tasks_by_card(counts) <= MOST_ROWS_PER_TASK
+    missed = ROWS // CARDS
+    assert rows_of(counts)[0] == ("card_points_detail", ROWS, ROWS - missed, missed, False)
