@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A hot key is cut into pieces so small that this many fill an even shuffle partition.
@@ -48,6 +48,7 @@ def lookup_once(
     A shuffle for the join brings copies together anyway, so they are dropped right after it and
     the facts cross the network once. Only if the copies of a single row are themselves hot are
     they merged beforehand, in a shuffle of their own. Tasks are sized as in :func:`drop_copies`.
+    A large input loses its copies in the sort that the join needs, so a task holds each row once.
     """
     if fits_broadcast(table):
         return drop_copies(facts, key, row_id).join(F.broadcast(table), key, how)
@@ -59,6 +60,9 @@ def lookup_once(
     facts, table = shuffle.dealt(facts, *on), shuffle.dealt(table, *on)
     if shuffle.has_hot_copies:
         return facts.dropDuplicates([*on, row_id]).join(table, on, how).drop("_salt")
+    if shuffle.tasks:
+        table = _sorted_once(table, *on, *table.drop(*on).columns)
+        return _sorted_once(facts, *on, row_id).join(table, on, how).drop("_salt")
     return facts.join(table, on, how).dropDuplicates([*table.columns, row_id]).drop("_salt")
 
 
@@ -155,6 +159,12 @@ def _sized_shuffle(rows: DataFrame, key: str, *row_id: str) -> _Shuffle:
     )
 
 
+def _sorted_once(rows: DataFrame, *identity: str) -> DataFrame:
+    """One of the rows equal in ``identity``, found by sorting: ``dropDuplicates`` hashes twice."""
+    copy = F.row_number().over(Window.partitionBy(*identity).orderBy(F.lit(0)))
+    return rows.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+
 def _probe(rows: DataFrame, key: str, *row_id: str) -> DataFrame:
     """The ``count`` of each ``_hot_key`` in a sample; with ``row_id``, of each of its rows."""
     probe = rows.select(F.col(key).alias("_hot_key"), *row_id)

@@ -55,6 +55,20 @@ def test_a_lookup_drops_copies_whatever_is_hot(spark, skewed_facts, large_tables
     assert rows_of(once) == rows_of(facts.join(names, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_in_many_tasks_drops_the_copies_of_both_sides(
+    spark, skewed_facts, large_tables, monkeypatch, how
+):
+    monkeypatch.setattr("cuadra.operators.skew._ROWS_PER_TASK", 2_000)
+    without_id = spark.createDataFrame([(None, 7), (None, 8), (None, None)], "id long, key long")
+    facts = skewed_facts.union(without_id).withColumn("note", F.col("id").cast("string"))
+    names = spark.range(1, 20_000).selectExpr("id AS key", "string(id) AS name")
+    names = names.union(spark.createDataFrame([(7, None), (None, "none")], "key long, name string"))
+    once = lookup_once(facts.union(facts), names.union(names), "key", "id", how)
+    assert once.columns == ["key", "id", "note", "name"]
+    assert rows_of(once) == rows_of(facts.join(names, "key", how))
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, skewed_facts, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10000"})
 

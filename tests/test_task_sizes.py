@@ -87,6 +87,17 @@ def test_spending_habits_are_summed_in_small_tasks(even_cards):
     assert rows_of(habits) == [(holder, ROWS // CARDS, 100, 0.25) for holder in range(1, CARDS)]
 
 
+@pytest.mark.parametrize("two_partitions", ["-1"], indirect=True)
+@pytest.mark.parametrize("skew", ["even_cards", "hot_card"])
+def test_a_task_that_sums_habits_holds_each_transaction_once(request, skew):
+    habits = spending_habits(request.getfixturevalue(skew))
+    plan = habits._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"HashAggregate.*nro_transaccion", plan)
+    # One shuffle and one sort for each side of the join.
+    assert plan.count("Exchange hashpartitioning(nro_tarjeta") == 2
+    assert plan.count("Sort [nro_tarjeta") == 2
+
+
 def test_both_sides_of_a_reconciliation_are_counted_in_small_tasks(even_cards):
     counts = ask(reconcile_counts, even_cards)
     assert ROWS / fewest_tasks_by_card(counts) <= MOST_ROWS_PER_TASK
