@@ -1,5 +1,7 @@
 """The many-to-one join behind every lookup, safe for a key that holds a large share of the rows."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -78,6 +80,26 @@ def drop_copies(rows: DataFrame, *identity: str) -> DataFrame:
     return rows.dropDuplicates(list(identity))
 
 
+def drop_copies_in_order(rows: DataFrame, *identity: str, order: Sequence[str]) -> DataFrame:
+    """:func:`drop_copies` and a sort by ``order``, in one shuffle. Copies must agree in ``order``.
+
+    They then fall in the same range and are dropped in its sort, while other ties may fill many
+    ranges. Only the copies of a row that would fill a piece of a task are merged beforehand.
+    """
+    digest, probed_per_task = F.xxhash64(*identity), _PROBE_FRACTION * _ROWS_PER_TASK
+    counts = _probe(rows.select(digest.alias("_digest")), "_digest")
+    if_hot = F.when(F.col("count") > probed_per_task / _PIECES_PER_PARTITION, F.col("_hot_key"))
+    probed, hot = counts.agg(F.sum("count"), F.collect_list(if_hot)).first()
+    if hot:
+        is_hot = digest.isin(hot)
+        rows = rows.where(~is_hot).union(rows.where(is_hot).dropDuplicates(list(identity)))
+    ranged = _in_ranges(rows, math.ceil((probed or 0) / probed_per_task), *order, digest)
+    # With all that chose a row's range among its columns, the window needs no shuffle of its own.
+    alike = dict.fromkeys([*order, *identity, "_digest"])
+    once = _sorted_once(ranged.withColumn("_digest", digest), *alike)
+    return once.drop("_digest").sortWithinPartitions(*order)
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows that a later join to ``wanted`` can match; all rows if ``wanted`` is large.
 
@@ -159,6 +181,14 @@ def _sized_shuffle(rows: DataFrame, key: str, *row_id: str) -> _Shuffle:
     )
 
 
+def _in_ranges(rows: DataFrame, needed: int, *order: Column | str) -> DataFrame:
+    """The rows in the ``needed`` number of ranges, or in Spark's own if those are no larger."""
+    spark = rows.sparkSession
+    if needed > min(spark._jconf.numShufflePartitions(), spark.sparkContext.defaultParallelism):
+        return rows.repartitionByRange(needed, *order)
+    return rows.repartitionByRange(*order)
+
+
 def _sorted_once(rows: DataFrame, *identity: str) -> DataFrame:
     """One of the rows equal in ``identity``, found by sorting: ``dropDuplicates`` hashes twice."""
     copy = F.row_number().over(Window.partitionBy(*identity).orderBy(F.lit(0)))

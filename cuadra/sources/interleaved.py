@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cuadra.functions.arrays import leading_count
+from cuadra.operators.skew import drop_copies_in_order
 from cuadra.sources.store import Release, Snapshot
 
 _RANK_BITS = 10
@@ -43,15 +44,10 @@ class Interleaving:
             for place, name in enumerate(ranks)
             for bit in range(_RANK_BITS)
         )
-        order = ["_cell", *self.columns, F.xxhash64(*rows.columns)]
-        arranged = (
-            rows.distinct()
-            .withColumns(ranks)
-            .select(*rows.columns, F.expr(" + ".join(bits)).alias("_cell"))
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order[:-1])
-            .drop("_cell")
-        )
+        cell = F.expr(" + ".join(bits)).alias("_cell")
+        placed = rows.withColumns(ranks).select(*rows.columns, cell)
+        order = ["_cell", *self.columns]
+        arranged = drop_copies_in_order(placed, *rows.columns, order=order).drop("_cell")
         options = {f"parquet.bloom.filter.expected.ndv#{n}": self.group_rows for n in self.columns}
         writer = arranged.write.option("parquet.block.row.count.limit", self.group_rows)
         writer.options(**options).parquet(release.new_folder(table, arranged.schema))

@@ -56,6 +56,8 @@ def test_no_job_or_stream_runs_python_keeps_state_or_pairs_all_rows(steps):
         ("transaction_verdicts", "nro_tarjeta", 3),
         # Visits; patients arrive grouped by their national id.
         ("late_payment_fines", "pac_run", 1),
+        # Visits and exam requests into their layout, and not beforehand to drop copies.
+        ("clinic_lookup_store", ".*(diagnostico|resultados)", 2),
         ("payroll_statement", "", 0),
         ("employee_logins", "", 0),
     ],

@@ -1,6 +1,7 @@
 """What a lookup or an upsert has to read and write: layouts, key ranges and brackets."""
 
 import random
+from collections import Counter
 from decimal import Decimal
 from itertools import accumulate
 
@@ -94,6 +95,17 @@ def test_rows_that_agree_in_all_lookup_columns_fill_several_files(spark, target,
     assert sum(sizes) == 8000 and max(sizes) < 2000
 
 
+@pytest.mark.parametrize("size", [0, 7])
+def test_only_exact_repeats_are_dropped_from_a_layout(spark, target, large_tables, size):
+    # Rows may share an id or have none, and a hash does not tell which of two columns is null.
+    rows = [(1, 5, "x", None), (1, 5, None, "x"), (1, 5, "x", ""), (1, 6, "x", None)]
+    rows = [*rows, (None, 5, "x", None), (5, None, "x", None), (None, None, None, None)][:size]
+    repeated = table(spark, "id long, a long, b string, c string", rows * 3).repartition(4)
+    with target.release() as release:
+        Interleaving(["a", "b"]).write(repeated, release, "rows")
+    assert Counter(rows_of(target.read("rows"))) == Counter(rows)
+
+
 def upserted(target: Store, keys, version: int) -> set[str]:
     fresh = table(target.spark, "key long, version int", [(key, version) for key in keys])
     with target.release() as release:
