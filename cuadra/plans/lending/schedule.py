fixed_width_export: drop repeated installments only once

Symptom: Exporting the schedule shuffled 94 MB for 6 MB of input.
Evidence: The plan had the same 47 MB shuffle twice, once for the text files and once more for the returned keys and lines.
Fix: The export publishes the rows it prints as exported_installments, and both the files and the returned lines are made from that table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 363 -> 322 s, shuffle 1.17 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.71 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 268 -> 84 MB; at 6 GB of input CPU 1438 -> 1148 s, shuffle 7.03 -> 1.76 GB, spill 3.44 -> 0.00 GB, read 0.74 -> 4.27 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 1074 -> 604 MB; with hot keys, at 1 GB of input CPU 322 -> 283 s, shuffle 1.17 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.71 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 268 -> 84 MB.

@@ -47,10 +47,14 @@ def distinct_installments(source: Extracts) -> DataFrame:
 def export_schedule(
     source: Extracts, target: Store, *, layout: Sequence[Cell] = SCHEDULE_LAYOUT
 ) -> Figures:
-    """Replace the export ``schedule_text``: one fixed-width line per installment."""
+    """Replace the export ``schedule_text``: one fixed-width line per installment.
+
+    A cut cell cannot be read back, so ``exported_installments`` keeps the rows that were printed.
+    """
     with target.release() as release:
+        installments = release.replace("exported_installments", distinct_installments(source))
         folder = release.new_folder("schedule_text")
-        write_lines(distinct_installments(source), layout, folder)
+        write_lines(installments, layout, folder)
     return {"folder": folder}
 
 
@@ -58,9 +62,9 @@ def schedule_lines(
     spark: SparkSession, data_dir: str, *, layout: Sequence[Cell] = SCHEDULE_LAYOUT
 ) -> DataFrame:
     """Export all installments as fixed-width text, and return each one's key with its line."""
-    trial_run(export_schedule, spark, data_dir, layout=layout)
+    exported = trial_run(export_schedule, spark, data_dir, layout=layout)
     line = fixed_width_line(layout).alias("text_line")
-    return distinct_installments(Extracts(spark, data_dir)).select(*INSTALLMENT_KEY, line)
+    return exported.read("exported_installments").select(*INSTALLMENT_KEY, line)
 
 
 def installment_statement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,8 @@ def test_no_job_or_stream_runs_python_keeps_state_or_pairs_all_rows(steps):
         ("late_payment_fines", "pac_run", 1),
         # Visits and exam requests into their layout, and not beforehand to drop copies.
         ("clinic_lookup_store", ".*(diagnostico|resultados)", 2),
+        # Installments, for the files and the returned lines alike.
+        ("schedule_lines", "nro_solic_credito", 1),
         ("payroll_statement", "", 0),
         ("employee_logins", "", 0),
     ],

@@ -198,3 +198,15 @@ def test_the_exported_files_hold_exactly_the_returned_lines(extracts, target):
     assert [len(line) for line in lines] == [101, 101]
     assert lines[0].split() == ["1", "1", "31/01/2025", "1,200", "PENDIENTE", "0", "1,200", "-"]
     assert lines[1].split()[:3] == ["1234567890", "2", "-1,234,567,8"]
+
+
+def test_the_export_has_one_line_per_key_even_if_keys_are_null_or_print_alike(extracts):
+    keys = [(None, None), (None, 1), (1, None), (1, 1), (123456789012, 1), (123456789013, 1)]
+    rows = [installment(number, None, loan=loan) for loan, number in keys]
+    source = extracts(cuota_credito=[*rows, *rows, installment(1, None, 7)])
+    lines = rows_of(ask(schedule.schedule_lines, source))
+
+    assert [line[:2] for line in lines] == keys
+    assert lines[0][2].split() == ["100,000", "PENDIENTE", "0", "100,000", "-"]
+    assert lines[-1][2] == lines[-2][2]
+    assert rows_of(ask(schedule.schedule_lines, extracts())) == []
