fixed_width_export: bring copies together by key range

Symptom: The export's one remaining shuffle was 47 MB for 6 MB of input.
Evidence: The aggregate that dropped copies sent a flag beside every column and scattered each loan's similar rows over all partitions, where they compress badly; its hash tables took 67 MB a task.
Fix: The export shuffles plain rows into ranges of loan and installment, sized by the row count, and drops copies in their sort; other users of distinct_installments keep their plans.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 363 -> 322 s, shuffle 1.17 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.71 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 268 -> 84 MB; at 6 GB of input CPU 1438 -> 1148 s, shuffle 7.03 -> 1.76 GB, spill 3.44 -> 0.00 GB, read 0.74 -> 4.27 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 1074 -> 604 MB; with hot keys, at 1 GB of input CPU 322 -> 283 s, shuffle 1.17 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.71 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 268 -> 84 MB.

@@ -9,6 +9,7 @@ from cuadra.functions.dates import day_text
 from cuadra.functions.money import amount_text, zero_if_null
 from cuadra.operators.ordered import sorted_with_totals
 from cuadra.operators.rows import latest_per_key
+from cuadra.operators.skew import drop_copies_in_order
 from cuadra.operators.totals import Figures, control_totals
 from cuadra.plans.trial import trial_run
 from cuadra.sources.extracts import Extracts
@@ -39,9 +40,12 @@ _TOTALS = {
 }
 
 
-def distinct_installments(source: Extracts) -> DataFrame:
-    """Every installment once."""
-    return source.table("cuota_credito").dropDuplicates(INSTALLMENT_KEY)
+def distinct_installments(source: Extracts, *, in_order: bool = False) -> DataFrame:
+    """Every installment once. ``in_order`` keeps each loan's together, so they compress better."""
+    installments = source.table("cuota_credito")
+    if in_order:
+        return drop_copies_in_order(installments, *INSTALLMENT_KEY, order=INSTALLMENT_KEY)
+    return installments.dropDuplicates(INSTALLMENT_KEY)
 
 
 def export_schedule(
@@ -52,9 +56,9 @@ def export_schedule(
     A cut cell cannot be read back, so ``exported_installments`` keeps the rows that were printed.
     """
     with target.release() as release:
-        installments = release.replace("exported_installments", distinct_installments(source))
+        installments = distinct_installments(source, in_order=True)
         folder = release.new_folder("schedule_text")
-        write_lines(installments, layout, folder)
+        write_lines(release.replace("exported_installments", installments), layout, folder)
     return {"folder": folder}
 
 

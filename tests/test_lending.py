@@ -210,3 +210,13 @@ def test_the_export_has_one_line_per_key_even_if_keys_are_null_or_print_alike(ex
     assert lines[0][2].split() == ["100,000", "PENDIENTE", "0", "100,000", "-"]
     assert lines[-1][2] == lines[-2][2]
     assert rows_of(ask(schedule.schedule_lines, extracts())) == []
+
+
+def test_each_exported_file_holds_a_range_of_installments(extracts, target, large_tables):
+    keys = [(loan, number) for loan in range(1, 41) for number in range(1, 25)]
+    rows = [installment(number, None, loan=loan) for loan, number in reversed(keys)]
+    schedule.export_schedule(extracts(cuota_credito=rows * 2), target)
+
+    files = sorted(target.read("exported_installments").inputFiles())
+    stored = [row[:2] for file in files for row in target.spark.read.parquet(file).collect()]
+    assert len(files) > 1 and stored == keys
