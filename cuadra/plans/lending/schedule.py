fixed_width_export: format each line once

Symptom: With the shuffle down to 29 MB, the export still took 18.2 CPU seconds and kept only 2.6 of 6 cores busy.
Evidence: Every line was formatted twice, for the files and for the result, each time in the few large tasks that read the tightly compressed stored rows.
Fix: Lines are formatted in the bounded tasks that drop copies and published with their keys as schedule_lines, in place of exported_installments; the files and the result come from that table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 363 -> 322 s, shuffle 1.17 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.71 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 268 -> 84 MB; at 6 GB of input CPU 1438 -> 1148 s, shuffle 7.03 -> 1.76 GB, spill 3.44 -> 0.00 GB, read 0.74 -> 4.27 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 1074 -> 604 MB; with hot keys, at 1 GB of input CPU 322 -> 283 s, shuffle 1.17 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.71 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 268 -> 84 MB.

@@ -32,6 +32,8 @@ SCHEDULE_LAYOUT = (
     Cell("saldo_por_pagar", 15, amount_text, missing="0", right_aligned=True),
     Cell("cod_forma_pago", 14, missing=NO_METHOD),
 )
+# Prints a finished line as it is, whatever its length.
+_WHOLE_LINE = (Cell("text_line", 0, widens=True),)
 
 _TOTALS = {
     "total_amount": "valor_cuota",
@@ -53,12 +55,14 @@ def export_schedule(
 ) -> Figures:
     """Replace the export ``schedule_text``: one fixed-width line per installment.
 
-    A cut cell cannot be read back, so ``exported_installments`` keeps the rows that were printed.
+    A cut cell cannot give its key back, so ``schedule_lines`` has the same lines under their keys.
     """
+    line = fixed_width_line(layout).alias("text_line")
     with target.release() as release:
         installments = distinct_installments(source, in_order=True)
+        lines = release.replace("schedule_lines", installments.select(*INSTALLMENT_KEY, line))
         folder = release.new_folder("schedule_text")
-        write_lines(release.replace("exported_installments", installments), layout, folder)
+        write_lines(lines, _WHOLE_LINE, folder)
     return {"folder": folder}
 
 
@@ -66,9 +70,7 @@ def schedule_lines(
     spark: SparkSession, data_dir: str, *, layout: Sequence[Cell] = SCHEDULE_LAYOUT
 ) -> DataFrame:
     """Export all installments as fixed-width text, and return each one's key with its line."""
-    exported = trial_run(export_schedule, spark, data_dir, layout=layout)
-    line = fixed_width_line(layout).alias("text_line")
-    return exported.read("exported_installments").select(*INSTALLMENT_KEY, line)
+    return trial_run(export_schedule, spark, data_dir, layout=layout).read("schedule_lines")
 
 
 def installment_statement(spark: SparkSession, data_dir: str) -> DataFrame:

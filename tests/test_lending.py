@@ -7,6 +7,7 @@ import pytest
 
 from cuadra.plans.lending import deferrals, rewards, schedule
 from cuadra.plans.lending.statements import export_statements
+from cuadra.sources.fixed_width import Cell
 from tests.building import ask, catalog, deliver, lines_in, numbered, rows_of, values_of
 
 TODAY = date(2025, 12, 15)
@@ -217,6 +218,23 @@ def test_each_exported_file_holds_a_range_of_installments(extracts, target, larg
     rows = [installment(number, None, loan=loan) for loan, number in reversed(keys)]
     schedule.export_schedule(extracts(cuota_credito=rows * 2), target)
 
-    files = sorted(target.read("exported_installments").inputFiles())
+    files = sorted(target.read("schedule_lines").inputFiles())
     stored = [row[:2] for file in files for row in target.spark.read.parquet(file).collect()]
     assert len(files) > 1 and stored == keys
+
+
+def test_a_line_is_formatted_once_for_the_files_and_the_table(extracts, target):
+    formatted = []
+
+    def blank(value):
+        formatted.append(value)
+        return value.cast("string").substr(1, 0)
+
+    layout = [Cell("valor_cuota", 2, blank), Cell("nro_cuota", 3)]
+    source = extracts(cuota_credito=[installment(1, None), installment(None, None)])
+    returned = rows_of(ask(schedule.schedule_lines, source, layout=layout))
+    assert len(formatted) == 1
+    assert returned == [(1, None, "      "), (1, 1, "   1  ")]
+
+    folder = schedule.export_schedule(source, target, layout=layout)["folder"]
+    assert sorted(lines_in(folder)) == ["      ", "   1  "]
