@@ -252,12 +252,14 @@ def _shape() -> list[Column]:
 def entropy(text: Column) -> Column:
     """The Shannon entropy of a text's characters, in bits; 0 for an empty text."""
 
-    def add(bits: Column, character: Column) -> Column:
-        share = 1 - F.length(F.replace(text, character)) / F.length(text)
-        return bits - share * F.log2(share)
-
-    characters = F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)."), 0))
-    return F.coalesce(F.aggregate(characters, F.lit(0.0), add), F.lit(0.0))
+    def share_of(character: Column) -> Column:
+        return 1 - F.length(F.replace(text, character)) / F.length(text)
+
+    characters = F.split(F.make_valid_utf8(F.nullif(text, F.lit(""))), "")
+    # A lambda computes an expression anew wherever it uses it, so the shares are found beforehand.
+    shares = F.transform(F.array_distinct(characters), share_of)
+    total = F.aggregate(shares, F.lit(0.0), lambda bits, share: bits - share * F.log2(share))
+    return F.coalesce(total, F.lit(0.0))
 
 
 def _as_sql(node: Any, features: list[str]) -> str:

@@ -95,6 +95,20 @@ def test_entropy_is_in_bits_per_character(spark):
     assert list(bits) == pytest.approx([0, 0, 1, 2])
 
 
+def test_entropy_searches_a_text_once_per_character(spark):
+    bits = spark.range(1).select(entropy(F.col("id").cast("string")).alias("bits"))
+    plan = bits._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("replace(") == 1 and "regexp" not in plan
+
+
+def test_null_blank_and_broken_texts_have_an_entropy(spark):
+    # The last two are deliberately corrupted text, made up for this test.
+    texts = [None, b"", b" ", b"\0\n", "éeñ😀".encode(), b"ab\xff", b"ab\xe2\x82"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text binary")
+    bits = [row[0] for row in rows.select(entropy(F.col("text").cast("string"))).collect()]
+    assert bits == pytest.approx([0, 0, 0, 1, 2, 0, 0])
+
+
 def test_the_sql_gives_the_probabilities_of_the_fitted_trees(spark, model):
     table = pages(spark, [example(n)[0] for n in range(1300, 1700)] + [row[0] for row in UNRULED])
     described = model.features(table.select("page_id", "url"))
